@@ -1,0 +1,226 @@
+"""Matching events with the periods that cover them, and periods with each other.
+
+A join on the key alone compares each event of a key with each of its periods, in one task. Here a
+key is split by time, and whatever only needs a count or one winner is read off a sweep along the
+key's timeline, which forms no pairs.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marginkit.functions.dates import just_before, month_of, month_range
+from marginkit.functions.money import total
+from marginkit.operators.combine import union_all
+from marginkit.operators.sliced_window import MaxBefore, RunningTotal, Scan, SlicedWindow
+from marginkit.sources.scratch import stage
+
+# An event is tested against at most this many periods; a busier month is matched by rank.
+CROWDED_MONTH = 64
+_RANKS_PER_BLOCK = 64
+
+# The kinds of timeline marks, in the order that makes both ends of a period inclusive.
+_START, _EVENT, _END = range(3)
+_TIMELINE_ORDER = ["_time", "_kind", "_id"]
+
+
+@dataclass(frozen=True)
+class Events:
+    """Rows with a unique `id` and a `time`; `like` is a cheaper stand-in to sample them by."""
+
+    rows: DataFrame
+    id: str
+    time: str
+    like: DataFrame | None = None
+
+
+@dataclass(frozen=True)
+class Periods:
+    """Rows with a unique `id` that each span `start` to `end` for some `key`.
+
+    Events carry the key under the same name and share no other column name with the periods. A
+    null key matches nothing.
+    """
+
+    rows: DataFrame
+    key: str
+    id: str
+    start: str
+    end: str
+
+    def where(self, condition: Column | str) -> "Periods":
+        return replace(self, rows=self.rows.where(condition))
+
+
+def join_covering(events: Events, periods: Periods) -> DataFrame:
+    """One row for each event and period of its key with start <= time <= end.
+
+    The work grows with the inputs and the result only. Both sides are split by calendar month,
+    and months after the last start count as one, so an open-ended period is not copied for ever.
+    """
+    periods = _able_to_cover(periods)
+    last_month = F.lit(periods.rows.agg(F.max(month_of(periods.start))).first()[0])
+    months = month_range(month_of(periods.start), F.least(month_of(periods.end), last_month))
+    spans = periods.rows.withColumn("_month", F.explode(months))
+    points = events.rows.withColumn("_month", F.least(month_of(events.time), last_month))
+    cell = [periods.key, "_month"]
+    covers = F.col(events.time).between(F.col(periods.start), F.col(periods.end))
+
+    crowded = spans.groupBy(*cell).count().where(F.col("count") > CROWDED_MONTH)
+    if crowded.isEmpty():
+        return points.join(spans, cell).where(covers).drop("_month")
+    crowded = stage(crowded)
+    tested = points.join(spans.join(crowded, cell, "left_anti"), cell).where(covers)
+    ranked = _join_by_rank(
+        Events(stage(points.join(crowded, cell, "left_semi")), events.id, events.time),
+        replace(periods, rows=stage(spans.join(crowded, cell, "left_semi"))),
+        cell,
+    )
+    return tested.unionByName(ranked).drop("_month")
+
+
+def count_covering(events: Events, periods: Periods) -> DataFrame:
+    """The number of rows that `join_covering` gives, as the column `pairs` of one row."""
+    swept = _sweep(events, _able_to_cover(periods), [periods.key], _open=_open_periods())
+    return swept.where(_is(_EVENT)).agg(total("_open").alias("pairs"))
+
+
+def latest_covering(events: Events, periods: Periods, value: str) -> DataFrame:
+    """Each covered event with `value` from its covering period of latest start, then highest id.
+
+    The sweep finds the period that started last before each event, which nearly always covers it.
+    Only where that one has ended inside a longer one are the covering periods compared.
+    """
+    periods = _able_to_cover(periods)
+    period = F.struct(periods.start, periods.id, periods.end, F.col(value).alias("value"))
+    swept = _sweep(
+        events,
+        periods,
+        [periods.key],
+        _latest=MaxBefore(F.when(_is(_START), period)),
+        _reach=MaxBefore(periods.end),
+    )
+    time, columns = F.col(events.time), events.rows.columns
+    winner = F.when(F.col("_latest")[periods.end] >= time, F.struct("_latest.value"))
+    covered = swept.where(_is(_EVENT) & (F.col("_reach") >= time))
+    covered = stage(covered.select(*columns, winner.alias("_winner")))
+    decided = covered.where("_winner IS NOT NULL").select(*columns, "_winner.value")
+    nested = Events(covered.where("_winner IS NULL").drop("_winner"), events.id, events.time)
+    compared = join_covering(nested, periods).groupBy(*columns).agg(F.max(period)["value"])
+    return decided.union(compared).toDF(*columns, value)
+
+
+def overlapping_pairs(periods: Periods) -> DataFrame:
+    """Pairs of one key's periods in which each starts strictly before the other ends.
+
+    Gives the key, `first_id` below `second_id`, `overlap_start` and `overlap_end`. Of two
+    overlapping periods, one covers the other's start, so only those candidates are formed.
+    """
+    start, end, own_id = F.col(periods.start), F.col(periods.end), F.col(periods.id)
+    other_start, other_id = F.col("_other_start"), F.col("_other_id")
+    return (
+        join_covering(_starts(periods), _half_open(periods))
+        .where((start < F.col("_other_end")) & ((start < other_start) | (own_id < other_id)))
+        .select(
+            periods.key,
+            F.least(own_id, other_id).alias("first_id"),
+            F.greatest(own_id, other_id).alias("second_id"),
+            other_start.alias("overlap_start"),
+            F.least(end, "_other_end").alias("overlap_end"),
+        )
+    )
+
+
+def count_overlaps(periods: Periods) -> DataFrame:
+    """The number of rows that `overlapping_pairs` gives, as the column `pairs` of one row.
+
+    A period overlaps all that are open when it starts. Only the pairs of a period that ends no
+    later than it starts, and so is never open, have to be formed.
+    """
+    proper = _half_open(periods)
+    swept = _sweep(None, proper, [periods.key], _open=_open_periods())
+    among_proper = swept.where(_is(_START)).select((F.col("_open") - 1).alias("pairs"))
+    improper = _starts(periods.where(F.col(periods.end) <= F.col(periods.start)))
+    with_improper = (
+        join_covering(improper, proper)
+        .where(F.col(periods.start) < F.col("_other_end"))
+        .select(F.lit(1).alias("pairs"))
+    )
+    return among_proper.union(with_improper).agg(total("pairs").alias("pairs"))
+
+
+def number_spells(periods: Periods, name: str) -> DataFrame:
+    """Number each key's spells: runs of periods that overlap or touch, even through others."""
+    window = SlicedWindow(periods.rows, [periods.key], [periods.start, periods.id])
+    reached = window.scan(periods.rows, _reach=MaxBefore(periods.end))
+    begins_spell = F.when(F.col(periods.start) <= F.col("_reach"), 0).otherwise(1)
+    return window.scan(reached, **{name: RunningTotal(begins_spell)}).drop("_reach")
+
+
+def _is(kind: int) -> Column:
+    return F.col("_kind") == kind
+
+
+def _open_periods() -> Scan:
+    return RunningTotal(F.when(_is(_START), 1).when(_is(_END), -1).otherwise(0))
+
+
+def _able_to_cover(periods: Periods) -> Periods:
+    in_order = F.col(periods.start) <= F.col(periods.end)
+    return periods.where(F.col(periods.key).isNotNull() & in_order)
+
+
+def _half_open(periods: Periods) -> Periods:
+    """The periods without their last instant, so that those that only touch share none."""
+    rows = periods.rows.withColumn("_last", just_before(periods.end))
+    return _able_to_cover(replace(periods, rows=rows, end="_last"))
+
+
+def _starts(periods: Periods) -> Events:
+    rows = periods.rows.select(periods.key, periods.id, periods.start, periods.end)
+    renamed = rows.toDF(periods.key, "_other_id", "_other_start", "_other_end")
+    return Events(renamed, "_other_id", "_other_start")
+
+
+def _sweep(
+    events: Events | None, periods: Periods, keys: Sequence[str], **scans: Scan
+) -> DataFrame:
+    """Scan each key's starts, events and ends in time order."""
+
+    def marks(rows: DataFrame, kind: int, time: str, row_id: str) -> DataFrame:
+        return rows.withColumns({"_time": F.col(time), "_kind": F.lit(kind), "_id": F.col(row_id)})
+
+    timeline = like = union_all(
+        marks(periods.rows, kind, time, periods.id)
+        for kind, time in [(_START, periods.start), (_END, periods.end)]
+    )
+    if events:
+        stand_in = events.rows if events.like is None else events.like
+        timeline = union_all([timeline, marks(events.rows, _EVENT, events.time, events.id)])
+        like = union_all([like, marks(stand_in, _EVENT, events.time, events.id)])
+    return SlicedWindow(like, keys, _TIMELINE_ORDER).scan(timeline, **scans)
+
+
+def _join_by_rank(events: Events, periods: Periods, keys: Sequence[str]) -> DataFrame:
+    """Rank the events by time; a period then covers a range of ranks, joined block by block."""
+    ranked = stage(_sweep(events, periods, keys, _rank=RunningTotal(_is(_EVENT).cast("int"))))
+
+    def block(rank: str) -> Column:
+        return F.expr(f"{rank} div {_RANKS_PER_BLOCK}")
+
+    ranges = (
+        ranked.where(~_is(_EVENT))
+        .groupBy(*periods.rows.columns)
+        .agg((F.min("_rank") + 1).alias("_from"), F.max("_rank").alias("_to"))
+        .where("_from <= _to")
+        .withColumn("_block", F.explode(F.sequence(block("_from"), block("_to"))))
+    )
+    return (
+        ranked.where(_is(_EVENT))
+        .select(*events.rows.columns, "_rank", block("_rank").alias("_block"))
+        .join(ranges, [*keys, "_block"])
+        .where("_rank BETWEEN _from AND _to")
+        .drop("_block", "_rank", "_from", "_to")
+    )

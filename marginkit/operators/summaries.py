@@ -1,0 +1,43 @@
+"""Finishing steps for report rows, whose number the calendar or the catalog bounds.
+
+These use windows without a partition. They must only follow the aggregation that reduces a table
+to its days, months, plans or buckets.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from marginkit.functions.columns import ColumnLike
+from marginkit.functions.money import ratio
+
+
+def share_of_total(value: str) -> Column:
+    """A report row's share of the sum over all report rows."""
+    return ratio(value, F.sum(value).over(Window.partitionBy()))
+
+
+def total_to_date(value: ColumnLike, period: str) -> Column:
+    """The sum over this and all earlier periods of a report with one row per period."""
+    return F.sum(value).over(Window.orderBy(period))
+
+
+def fill_idle_periods(report: DataFrame, period: str, unit: str) -> DataFrame:
+    """Add a row of zeros for each `DAY` or `MONTH` missing between a report's first and last."""
+    step = F.expr(f"INTERVAL 1 {unit}")
+    until = F.coalesce(F.lead(period).over(Window.orderBy(period)) - step, F.col(period))
+    filled = report.withColumn("_until", until).withColumn(
+        "_period", F.explode(F.sequence(period, "_until", step))
+    )
+    is_original = F.col("_period") == F.col(period)
+    measures = [name for name in report.columns if name != period]
+    return filled.select(
+        F.col("_period").alias(period),
+        *[F.when(is_original, F.col(name)).otherwise(0).alias(name) for name in measures],
+    )
+
+
+def trim_to_active(report: DataFrame, period: str, is_active: Column) -> DataFrame:
+    """Keep a report's rows from its first active period through its last."""
+    active, whole = F.when(is_active, F.col(period)), Window.partitionBy()
+    inside = F.col(period).between(F.min(active).over(whole), F.max(active).over(whole))
+    return report.withColumn("_inside", inside).where("_inside").drop("_inside")
