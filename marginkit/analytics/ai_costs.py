@@ -11,7 +11,7 @@ from marginkit.assumptions import DEFAULT_COSTS, DEFAULT_SEED, CostModel
 from marginkit.functions.columns import first_match
 from marginkit.functions.dates import month_of
 from marginkit.functions.money import EXACT_COST, ratio
-from marginkit.operators.combine import broadcast_if_small
+from marginkit.operators.combine import broadcast_if_small, lookup
 from marginkit.operators.ranking import hash_sample
 from marginkit.operators.sliced_window import RowNumber, RunningTotal, SlicedWindow
 from marginkit.sources.schema import USER
@@ -91,11 +91,12 @@ def ai_cost_by_document_setting(
     """
     tables = open_tables(spark, source)
     document, setting = "document_metadata_id", ["document_type", "tone"]
+    documents = tables.rows("document_metadata", "document_setting_id")
     usage = (
         tables.rows("ai_request", USER, document, "context_length")
         .groupBy(USER, document)
         .agg(F.count("*").alias("requests"), F.sum("context_length").alias("characters"))
-        .join(tables.rows("document_metadata", "document_setting_id"), document, "left")
+        .transform(lookup, documents, document, "left", like=tables.raw("ai_request"))
         .join(broadcast_if_small(tables.rows("document_setting")), "document_setting_id", "left")
         .fillna("unknown", setting)
     )

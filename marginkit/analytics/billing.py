@@ -20,6 +20,7 @@ from marginkit.views.subscriptions import (
     months_per_bill,
     plan_subscriptions,
     priced_subscriptions,
+    with_subscription,
 )
 
 
@@ -116,7 +117,7 @@ def price_as_of(spark: SparkSession, source: Source) -> DataFrame:
     subscribed = priced_subscriptions(tables).select("subscription_id", "plan_price_id", *product)
     return (
         tables.rows("payment", "subscription_id", "payment_date", "amount")
-        .join(subscribed, "subscription_id")
+        .transform(with_subscription, subscribed, tables)
         .join(broadcast_if_small(list_prices), in_effect, "left")
         .select(
             "payment_id",
@@ -146,7 +147,7 @@ def accrued_revenue_by_plan(spark: SparkSession, source: Source) -> DataFrame:
     to_date = Window.partitionBy("plan_name", "currency_code").orderBy("month_ref")
     return (
         succeeded_payments(tables, "currency_code")
-        .join(plans, "subscription_id")
+        .transform(with_subscription, plans, tables)
         .groupBy("month_ref", "plan_name", "currency_code", "months")
         .agg(F.sum("amount").alias("paid"), F.sum(installment).cast(CASH).alias("installment"))
         .withColumn("nth", F.explode(one_to("months")))

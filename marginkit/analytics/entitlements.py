@@ -18,6 +18,7 @@ from marginkit.views.subscriptions import (
     as_periods,
     of_known_users,
     plan_subscriptions,
+    with_account,
 )
 
 # The feature that governs a request is named by this prefix and the request's type.
@@ -33,7 +34,7 @@ def user_entitlements(
     return (
         plan_subscriptions(tables)
         .where((F.col("plan_status") == "active") & (F.col(START) <= now) & (F.col(END) > now))
-        .transform(of_known_users, tables)
+        .transform(with_account, tables)
         .join(broadcast_if_small(grants), "plan_id")
         .join(broadcast_if_small(tables.rows("feature", "feature_name")), "feature_id")
         .select(

@@ -15,7 +15,7 @@ from marginkit.functions.dates import (
     whole_days,
 )
 from marginkit.functions.money import ratio
-from marginkit.operators.combine import union_all
+from marginkit.operators.combine import lookup, union_all
 from marginkit.operators.intervals import number_spells
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
@@ -28,6 +28,8 @@ from marginkit.views.subscriptions import (
     is_free_plan,
     of_known_users,
     plan_subscriptions,
+    with_account,
+    with_subscription,
 )
 
 
@@ -36,7 +38,7 @@ def churn_by_plan(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     statuses = ("canceled", "past_due")
     return (
-        of_known_users(plan_subscriptions(tables), tables)
+        with_account(plan_subscriptions(tables), tables)
         .groupBy(month_of(END).alias("month_ref"), "plan_name", "billing_interval")
         .agg(
             F.count("*").alias("subscriptions"),
@@ -104,7 +106,7 @@ def paid_tenure_survival(
         .groupBy(USER, "spell")
         .agg(earliest_subscription("plan_name").alias("first"), F.max(END).alias(END))
         .select(USER, "first.*", END)
-        .transform(of_known_users, tables)
+        .transform(with_account, tables)
         .groupBy("plan_name", whole_days(START, F.least(END, now)).alias("tenure_days"))
         .agg(F.count("*").alias("spells"), F.count_if(F.col(END) < now).alias("ended"))
         .select(
@@ -151,18 +153,12 @@ def conversion_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_next_step(accounts: DataFrame, events: DataFrame, after: str, step: str) -> DataFrame:
-    """Add `step`: the time of the account's earliest event at or after its time `after`.
-
-    Grouping by the account as one struct keeps the aggregation from relying on the join's
-    partitioning, which leaves Spark free to split a busy account's events across tasks.
-    """
-    events = events.withColumnRenamed(USER, "actor")
-    follows = (F.col(USER) == F.col("actor")) & (F.col(step) >= F.col(after))
+    """Add `step`: the time of the account's earliest event at or after its time `after`."""
     earliest = (
-        events.join(accounts, follows)
-        .groupBy(F.struct(USER).alias("account"))
+        lookup(events, accounts, USER)
+        .where(F.col(step) >= F.col(after))
+        .groupBy(USER)
         .agg(F.min(step).alias(step))
-        .select("account.*", step)
     )
     return accounts.join(earliest, USER, "left")
 
@@ -170,7 +166,7 @@ def _with_next_step(accounts: DataFrame, events: DataFrame, after: str, step: st
 def _user_payments(tables: Tables) -> DataFrame:
     """Succeeded payments, repeats included, with the user of their subscription."""
     payments = tables.raw("payment").where(is_succeeded())
-    return payments.join(tables.rows("user_subscription", USER), "subscription_id")
+    return with_subscription(payments, tables.rows("user_subscription", USER), tables)
 
 
 def _active_user_months(tables: Tables) -> DataFrame:

@@ -21,7 +21,7 @@ from marginkit.views.subscriptions import (
     latest_subscription,
     of_known_users,
     plan_subscriptions,
-    subscription_enriched,
+    with_account,
 )
 
 # How a change in a user's recurring revenue, from `before` to `after`, is classed.
@@ -56,11 +56,12 @@ def renewals_due(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, days: int = 30
 ) -> DataFrame:
     """Active subscriptions that renew within `days` from `as_of`, with contact and price."""
-    renewal = F.col("next_renewal")
+    tables, renewal = open_tables(spark, source), F.col("next_renewal")
     return (
-        subscription_enriched(spark, source)
+        plan_subscriptions(tables)
         .where(F.col("plan_status") == "active")
         .where((renewal >= instant(as_of)) & (renewal < instant(as_of + timedelta(days))))
+        .transform(with_account, tables, "email")
         .select(
             "subscription_id",
             USER,
@@ -83,7 +84,7 @@ def subscription_transitions(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     subscriptions = (
         plan_subscriptions(tables)
-        .transform(of_known_users, tables)
+        .transform(with_account, tables)
         .withColumn("annual_price", annual_price().cast(CASH))
     )
     by_start = SlicedWindow(tables.rows("user_subscription"), [USER], [START, "subscription_id"])

@@ -23,6 +23,7 @@ from marginkit.views.subscriptions import (
     is_free_plan,
     of_known_users,
     plan_subscriptions,
+    with_subscription,
 )
 
 CUTOFF = "cutoff"
@@ -70,7 +71,7 @@ def charge_measures(tables: Tables) -> DataFrame:
     """Each user's charges and failed charges, once both they and their subscription existed."""
     return (
         tables.rows("payment", "subscription_id", "payment_date", "payment_status")
-        .join(tables.rows("user_subscription", USER, START), "subscription_id")
+        .transform(with_subscription, tables.rows("user_subscription", USER, START), tables)
         .select(
             USER,
             month_of(F.greatest("payment_date", START)).alias("month_ref"),

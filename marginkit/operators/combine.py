@@ -1,4 +1,4 @@
-"""Unions, size-checked broadcasts, and group totals that tolerate a hot group."""
+"""Unions and joins that tolerate a hot key, and broadcast nothing of unchecked size."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginkit.operators.skew import hot_key_cuts, slice_count
+
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-_SALTS = 1024
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -15,15 +16,51 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a lookup for broadcast if the tables it reads are small; else Spark shuffles it.
+def broadcast_if_small(catalog: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark catalog rows for broadcast if the tables they come from are small; else they shuffle."""
+    return F.broadcast(catalog) if _input_bytes(catalog) <= limit_bytes else catalog
+
+
+def lookup(
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    parent_key: str | None = None,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows`, of which any number may share a key, with `parents`, of which few do.
+
+    Parents that Spark will broadcast need no care. Otherwise the rows of each hot key, null
+    included, are spread over all tasks and only that key's parents are copied to each. Adaptive
+    execution cannot be left to do this: it gives up when the next step groups by the same key.
 
-    The lookup must not multiply rows. Its inputs are measured, and not its result, because Spark
-    estimates even a join on a key as the product of both sides.
+    Args:
+        on: The key columns of `rows`.
+        how: `inner`, `left`, `left_semi` or `left_anti`.
+        parent_key: The parents' key column, if it has another name; both columns are then kept.
+        like: A stand-in for `rows` that is cheaper to sample.
     """
-    inputs = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return F.broadcast(lookup) if size <= limit_bytes else lookup
+    spark, keys = rows.sparkSession, [on] if isinstance(on, str) else list(on)
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    hot = []
+    if _input_bytes(parents) > threshold:
+        hashes = (rows if like is None else like).select(F.xxhash64(*keys).alias("key"))
+        hot = [key for (key,) in hot_key_cuts(hashes, ["key"])]
+    if not hot:
+        return rows.join(parents, F.col(on) == F.col(parent_key) if parent_key else keys, how)
+
+    # The number of the input partition also tells exact copies apart, and a retry repeats it.
+    salts = slice_count(spark)
+    salt = F.when(F.xxhash64(*keys).isin(hot), F.spark_partition_id() % salts).otherwise(0)
+    is_hot_parent = F.xxhash64(*([parent_key] if parent_key else keys)).isin(hot)
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot_parent, salts - 1).otherwise(0)))
+    rows = rows.withColumn("_salt", salt)
+    if parent_key:
+        matches = (F.col(on) == F.col(parent_key)) & (F.col("_salt") == F.col("_copy"))
+        return rows.join(parents.withColumn("_copy", copies), matches, how).drop("_salt", "_copy")
+    return rows.join(parents.withColumn("_salt", copies), [*keys, "_salt"], how).drop("_salt")
 
 
 def rows_in_groups(
@@ -34,7 +71,8 @@ def rows_in_groups(
     `group_size` is always added. A window would sort a whole group in one task. Here the group is
     reduced before the shuffle and joined back once for each salt that its rows carry.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
+    salts = F.lit(slice_count(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     groups = (
         salted.groupBy(*keys)
         .agg(
@@ -46,3 +84,13 @@ def rows_in_groups(
         .withColumn("_salt", F.explode("_salt"))
     )
     return salted.join(groups, [*keys, "_salt"]).drop("_salt")
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` reads.
+
+    Spark's estimate of the result would not do: it takes even a join on a key for the product of
+    both sides.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marginkit.functions.dates import just_before, month_of, month_range
 from marginkit.functions.money import total
-from marginkit.operators.combine import union_all
+from marginkit.operators.combine import lookup, union_all
 from marginkit.operators.sliced_window import MaxBefore, RunningTotal, Scan, SlicedWindow
 from marginkit.sources.scratch import stage
 
@@ -70,12 +70,12 @@ def join_covering(events: Events, periods: Periods) -> DataFrame:
 
     crowded = spans.groupBy(*cell).count().where(F.col("count") > CROWDED_MONTH)
     if crowded.isEmpty():
-        return points.join(spans, cell).where(covers).drop("_month")
+        return lookup(points, spans, cell).where(covers).drop("_month")
     crowded = stage(crowded)
-    tested = points.join(spans.join(crowded, cell, "left_anti"), cell).where(covers)
+    tested = lookup(points, lookup(spans, crowded, cell, "left_anti"), cell).where(covers)
     ranked = _join_by_rank(
-        Events(stage(points.join(crowded, cell, "left_semi")), events.id, events.time),
-        replace(periods, rows=stage(spans.join(crowded, cell, "left_semi"))),
+        Events(stage(lookup(points, crowded, cell, "left_semi")), events.id, events.time),
+        replace(periods, rows=stage(lookup(spans, crowded, cell, "left_semi"))),
         cell,
     )
     return tested.unionByName(ranked).drop("_month")

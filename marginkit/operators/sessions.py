@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions.dates import time_slot
+from marginkit.operators.combine import lookup
 
 
 def widen_to_sessions(
@@ -32,4 +33,4 @@ def widen_to_sessions(
         .withColumn("_session", F.sum("_begins").over(in_order))
         .withColumns({start: F.min(start).over(session), end: F.max(end).over(session)})
     )
-    return slotted.drop(start, end).join(bounds, [key, "_slot"]).select(*spans.columns)
+    return lookup(slotted.drop(start, end), bounds, [key, "_slot"]).select(*spans.columns)

@@ -4,25 +4,20 @@ A Spark window sorts all rows of a key in one task. `SlicedWindow` samples the t
 key that would overfill a task into ordered slices. The window then runs within each slice, and a
 one-row summary per slice carries the state across the cuts. The sample only balances the work:
 results are exact wherever the cuts fall. The cuts are fixed in the plan, so a retried task
-rebuilds the same slices.
+rebuilds the same slices. The two tables that are broadcast, of cuts and of carries, hold at most
+two rows for each of `skew.MAX_SLICES`.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marginkit.functions.columns import ColumnLike, column
+from marginkit.operators.skew import hot_key_cuts
 from marginkit.sources.literals import literal_table
 
-# These bound the sample and both broadcast tables, whatever the size of the input.
-MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 20
-# Slices reach tasks by hash, and several to a task even out the collisions.
-_SLICES_PER_TASK = 2
-
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
@@ -134,7 +129,7 @@ class SlicedWindow:
     def __init__(self, like: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]):
         self._keys = list(partition_by)
         self._order = list(order_by)
-        self._cuts = _choose_cuts(like, self._keys, self._order)
+        self._cuts = hot_key_cuts(like, self._keys, self._order)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """`rows` with one more column for each named scan."""
@@ -197,26 +192,3 @@ class SlicedWindow:
                 *[s.carry(F.col(n), slices).alias(f"_carry_{n}") for n, s in scans.items()],
             )
         )
-
-
-def _slice_count(spark: SparkSession) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    return min(tasks * _SLICES_PER_TASK, MAX_SLICES)
-
-
-def _choose_cuts(like: DataFrame, keys: list[str], order: list[str]) -> dict[tuple, list[tuple]]:
-    """For each key with more than a slice's share of the rows, the positions to cut it at."""
-    wanted = _slice_count(like.sparkSession) * _SAMPLES_PER_SLICE
-    sample = (
-        like.select(*keys, *order)
-        .sample(fraction=wanted / max(like.count(), wanted), seed=0)
-        .orderBy(*keys, *order)
-        .take(2 * wanted)
-    )
-    cuts = {}
-    for key, members in groupby(sample, key=lambda row: row[: len(keys)]):
-        positions = [row[len(keys) :] for row in members]
-        if len(positions) > _SAMPLES_PER_SLICE:
-            cuts[key] = positions[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-    return cuts

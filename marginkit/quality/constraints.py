@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.functions.columns import any_of, names_where
-from marginkit.operators.combine import broadcast_if_small, rows_in_groups, union_all
+from marginkit.operators.combine import broadcast_if_small, lookup, rows_in_groups, union_all
 from marginkit.sources.schema import SPECS, WAREHOUSE_TABLES, TableSpec, Unique
 from marginkit.sources.tables import Source, Tables, open_tables
 
@@ -40,10 +40,19 @@ def overlong_values(spec: TableSpec) -> dict[str, Column]:
     return {name: F.length(name) > width for name, width in spec.widths.items()}
 
 
-def parent_rows(tables: Tables, name: str) -> DataFrame:
-    """A table to look keys up in; a catalog table is broadcast if it is as small as expected."""
-    rows = tables.rows(name)
-    return broadcast_if_small(rows) if SPECS[name].is_catalog else rows
+def with_parent(
+    rows: DataFrame, foreign_key: str, tables: Tables, parent: str, like: DataFrame
+) -> DataFrame:
+    """Left-join the table `parent`, whose columns can then be qualified by its name.
+
+    `like` is a stand-in for `rows` that is cheap to sample for hot keys.
+    """
+    spec, parents = SPECS[parent], tables.rows(parent).alias(parent)
+    parent_key = f"{parent}.{spec.key[0]}"
+    if spec.is_catalog:
+        matches = F.col(foreign_key) == F.col(parent_key)
+        return rows.join(broadcast_if_small(parents), matches, "left")
+    return lookup(rows, parents, foreign_key, "left", parent_key=parent_key, like=like)
 
 
 def shared_values(rows: DataFrame, spec: TableSpec, rules: Sequence[Unique]) -> DataFrame:
@@ -130,15 +139,22 @@ def foreign_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Every non-null foreign key that its parent table lacks."""
     tables = open_tables(spark, source)
 
-    def violations(spec: TableSpec) -> DataFrame:
-        orphans = union_all(
+    def orphans(spec: TableSpec, name: str, parent: str) -> DataFrame:
+        links = (
             tables.raw(spec.name)
-            .where(F.col(name).isNotNull())
-            .join(parent_rows(tables, parent), name, "left_anti")
-            .select(row_key(spec), F.lit(name).alias("column_name"), F.col(name).alias("missing_id"))
-            for name, parent in spec.parents.items()
+            .select(F.struct(*spec.key).alias("child"), F.col(name).alias("missing_id"))
+            .where("missing_id IS NOT NULL")
         )
-        return tables.once(spec.name, orphans)
+        return (
+            with_parent(links, "missing_id", tables, parent, like=links)
+            .where(f"{parent}.{name} IS NULL")
+            .select("child.*", "missing_id")
+            .select(row_key(spec), F.lit(name).alias("column_name"), "missing_id")
+        )
+
+    def violations(spec: TableSpec) -> DataFrame:
+        found = union_all(orphans(spec, *link) for link in spec.parents.items())
+        return tables.once(spec.name, found)
 
     return _for_each([spec for spec in WAREHOUSE_TABLES if spec.parents], violations)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marginkit.functions.columns import any_of, names_where
 from marginkit.operators.combine import union_all
-from marginkit.quality.constraints import parent_rows
+from marginkit.quality.constraints import with_parent
 from marginkit.sources.schema import SPECS, WAREHOUSE_TABLES
 from marginkit.sources.tables import Tables
 
@@ -159,19 +159,18 @@ def list_offenders(tables: Tables, checks: Sequence[RowCheck], *columns: str) ->
 def _offending(tables: Tables, checks: Sequence[RowCheck]) -> DataFrame:
     """The delivered rows that fail any of the checks on their table, joined with their parents.
 
-    Each declared constraint is there as a boolean column. Both sides of every join are plain
-    shuffles, so adaptive execution splits the rows of a hot or null key across tasks.
+    Each declared constraint is there as a boolean column.
     """
     spec = SPECS[checks[0].table]
     constraints = {name: F.expr(condition) for name, condition in spec.checks.items()}
-    rows, joined = tables.raw(spec.name).withColumns(constraints).alias(spec.name), [spec]
+    rows = delivered = tables.raw(spec.name).withColumns(constraints).alias(spec.name)
+    foreign_keys = _foreign_keys(spec.name)
     for parent in dict.fromkeys(parent for check in checks for parent in check.parents):
-        link = next(
-            f"{child.name}.{column} = {parent}.{column}"
-            for child in joined
-            for column, table in child.parents.items()
-            if table == parent
-        )
-        rows = rows.join(parent_rows(tables, parent).alias(parent), F.expr(link), "left")
-        joined.append(SPECS[parent])
+        rows = with_parent(rows, foreign_keys[parent], tables, parent, like=delivered)
+        foreign_keys = _foreign_keys(parent) | foreign_keys
     return rows.where(any_of(F.expr(check.offends) for check in checks))
+
+
+def _foreign_keys(table: str) -> dict[str, str]:
+    """For each parent of a table, the qualified column that leads to it."""
+    return {parent: f"{table}.{column}" for column, parent in SPECS[table].parents.items()}

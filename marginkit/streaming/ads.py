@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.dates import day_of, time_slot
 from marginkit.functions.money import ESTIMATE
-from marginkit.operators.combine import union_all
+from marginkit.operators.combine import lookup, union_all
 from marginkit.operators.sliced_window import MaxBefore, SlicedWindow
 from marginkit.sources.schema import AD_IMPRESSION, USER
 from marginkit.sources.scratch import stage
@@ -54,7 +54,7 @@ class AdEventIngest(StreamJob):
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         new = unseen(batch, self.events, transaction, self.name, quarantine_of(self.events))
         parents = open_tables(self.spark, self.accounts)
-        admit(transaction, self.events, screen_by_schema(new, self.events, parents))
+        admit(transaction, self.events, screen_by_schema(new, self.events, parents, like=batch))
 
     def present(self, snapshot: Snapshot) -> DataFrame:
         accepted = snapshot.read(self.name).select("impression_date", "event_type")
@@ -113,10 +113,9 @@ class ClickAttribution(DerivedTable):
         # At the same instant, an impression comes before a click.
         timeline = SlicedWindow(ledger, [USER], ["impression_date", "is_click", "ad_impression_id"])
         impression = F.when(is_impression(), F.struct("impression_date", "ad_impression_id"))
+        near_events = lookup(ledger, near_slots, [USER, "slot"], "left_semi")
         matched = (
-            timeline.scan(
-                ledger.join(near_slots, [USER, "slot"], "left_semi"), shown=MaxBefore(impression)
-            )
+            timeline.scan(near_events, shown=MaxBefore(impression))
             .where("is_click")
             .withColumn("earliest", F.col("impression_date") - F.lit(self.window))
             .withColumn("shown", F.expr("if(shown.impression_date >= earliest, shown, NULL)"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.dates import instant, month_of
 from marginkit.functions.money import EXACT_COST
+from marginkit.operators.combine import lookup
 from marginkit.operators.sessions import widen_to_sessions
 from marginkit.operators.sliced_window import RowNumber, RunningTotal, SlicedWindow
 from marginkit.sources.schema import AI_REQUEST, USER
@@ -85,7 +86,7 @@ class BudgetAlerts(DerivedTable):
         touched = stage(_with_month(new).select(*USER_MONTH).distinct())
         ledger = _with_month(transaction.read(self.ledger, months))
         running = SlicedWindow(ledger, USER_MONTH, ["request_time", "ai_request_id"]).scan(
-            ledger.join(touched, USER_MONTH, "left_semi"),
+            lookup(ledger, touched, USER_MONTH, "left_semi"),
             requests_so_far=RowNumber(),
             characters_so_far=RunningTotal("context_length"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginkit.functions.dates import day_of
 from marginkit.functions.money import CASH
+from marginkit.operators.combine import lookup
 from marginkit.sources.schema import PAYMENT
 from marginkit.sources.store import Transaction
 from marginkit.sources.tables import Source, open_tables
@@ -42,7 +43,7 @@ class DailyRevenueByPlan(DerivedTable):
     def update(self, transaction: Transaction, new: DataFrame, months: list[date]) -> None:
         subscriptions = plan_subscriptions(open_tables(self.spark, self.subscriptions))
         plans = subscriptions.select("subscription_id", "plan_name")
-        added = new.join(plans, "subscription_id", "left").select(
+        added = lookup(new, plans, "subscription_id", "left").select(
             day_of("payment_date").alias("payment_day"),
             F.coalesce("plan_name", F.lit(UNATTRIBUTED)).alias("plan_name"),
             "currency_code",

@@ -16,7 +16,7 @@ from marginkit.functions.money import CASH, ESTIMATE, USER_MONTH_AMOUNT, USER_MO
 from marginkit.operators.combine import union_all
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
-from marginkit.views.subscriptions import plan_subscriptions
+from marginkit.views.subscriptions import plan_subscriptions, with_subscription
 
 USER_MONTH = [USER, "month_ref"]
 
@@ -51,7 +51,7 @@ def payment_measures(tables: Tables, since: date | None = None) -> DataFrame:
     """The `subscription_revenue` that each payment adds to its user's month."""
     return (
         succeeded_payments(tables, since=since)
-        .join(tables.rows("user_subscription", USER), "subscription_id")
+        .transform(with_subscription, tables.rows("user_subscription", USER), tables)
         .select(*USER_MONTH, F.col("amount").alias("subscription_revenue"))
     )
 
@@ -136,7 +136,7 @@ def monthly_revenue_by_plan(spark: SparkSession, source: Source) -> DataFrame:
     plans = plan_subscriptions(tables).select("subscription_id", "plan_name", "billing_interval")
     return (
         succeeded_payments(tables, "currency_code")
-        .join(plans, "subscription_id")
+        .transform(with_subscription, plans, tables)
         .groupBy(_month_midnight(), "plan_name", "billing_interval", "currency_code")
         .agg(F.sum("amount").cast(CASH).alias("gross_revenue"), F.count("*").alias("payment_count"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions.dates import just_before, month_of, month_range, next_month_start
-from marginkit.operators.combine import broadcast_if_small
+from marginkit.operators.combine import broadcast_if_small, lookup
 from marginkit.operators.intervals import Events, Periods
 from marginkit.sources.schema import SPECS, USER
 from marginkit.sources.tables import Source, Tables, open_tables
@@ -73,13 +73,24 @@ def plan_subscriptions(tables: Tables) -> DataFrame:
 
 
 def of_known_users(rows: DataFrame, tables: Tables) -> DataFrame:
-    """The rows whose user has an account.
+    """Of rows already reduced to a few per user, those whose user has an account.
 
     This is an inner join because Spark would push a semi join below the aggregation before it.
     """
     return rows.join(tables.rows("user_account", USER), USER)
 
 
+def with_account(subscriptions: DataFrame, tables: Tables, *columns: str) -> DataFrame:
+    """The subscriptions whose user has an account, with some of its columns."""
+    accounts = tables.rows("user_account", USER, *columns)
+    return lookup(subscriptions, accounts, USER, like=tables.rows("user_subscription"))
+
+
+def with_subscription(payments: DataFrame, subscriptions: DataFrame, tables: Tables) -> DataFrame:
+    """The payments whose subscription is among the given ones, with its columns."""
+    return lookup(payments, subscriptions, "subscription_id", like=tables.raw("payment"))
+
+
 def in_force_at_month_starts(tables: Tables, until: date, *columns: Column | str) -> DataFrame:
     """Columns of each user's subscription in force at each first of a month, `snapshot_date`.
 
@@ -121,10 +132,9 @@ def with_attributed_plan(user_months: DataFrame, tables: Tables) -> DataFrame:
 def subscription_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Every subscription with its account, price and plan; one that lacks any of them drops out."""
     tables = open_tables(spark, source)
-    accounts = tables.rows("user_account", "username", "email")
     return (
         plan_subscriptions(tables)
-        .join(accounts, USER)
+        .transform(with_account, tables, "username", "email")
         .select(
             "subscription_id",
             USER,

@@ -32,22 +32,24 @@ def layout_of(spec: TableSpec) -> Layout:
 
 
 def screen(
-    rows: DataFrame, spec: TableSpec, parents: Tables, rules: Mapping[str, Column]
+    rows: DataFrame, spec: TableSpec, parents: Tables, rules: Mapping[str, Column], like: DataFrame
 ) -> DataFrame:
     """Add `reasons`: the names of the rules that a row breaks, in the order given.
 
-    A rule is a condition that is true for a bad row, and may use `lacks_parent`.
+    A rule is a condition that is true for a bad row, and may use `lacks_parent`. `like` is
+    the delivery that the rows come from, which is cheap to sample for hot keys.
     """
     linked = rows
     for name, parent in spec.parents.items():
-        keys = constraints.parent_rows(parents, parent).selectExpr(f"{name} AS _parent_{name}")
-        linked = linked.join(keys, F.col(name) == F.col(f"_parent_{name}"), "left")
+        linked = constraints.with_parent(
+            linked.alias("child"), f"child.{name}", parents, parent, like.alias("child")
+        ).selectExpr("child.*", f"{parent}.{name} IS NULL AS _lacks_{name}")
     return linked.select(*rows.columns, names_where(rules).alias(REASONS))
 
 
 def lacks_parent(foreign_key: str) -> Column:
     """Within `screen`: whether this foreign key is null or matches no parent row."""
-    return F.col(f"_parent_{foreign_key}").isNull()
+    return F.col(f"_lacks_{foreign_key}")
 
 
 def link_rules(spec: TableSpec) -> dict[str, Column]:
@@ -55,7 +57,9 @@ def link_rules(spec: TableSpec) -> dict[str, Column]:
     return {f"no_parent:{name}": lacks_parent(name) for name in spec.parents}
 
 
-def screen_by_schema(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def screen_by_schema(
+    rows: DataFrame, spec: TableSpec, parents: Tables, like: DataFrame
+) -> DataFrame:
     """Screen distinct rows by every constraint that their table declares."""
     by_column = {
         "required": constraints.missing_values(spec),
@@ -64,7 +68,7 @@ def screen_by_schema(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataF
     }
     rules = {f"{kind}:{c}": bad for kind, found in by_column.items() for c, bad in found.items()}
     rules |= constraints.failed_checks(spec) | link_rules(spec)
-    screened = screen(rows, spec, parents, rules)
+    screened = screen(rows, spec, parents, rules, like)
     if spec.event_time:
         # Events with equal keys are copies, so distinct ones cannot collide.
         return screened
@@ -128,5 +132,5 @@ def unseen(events: DataFrame, spec: TableSpec, snapshot: Snapshot, *tables: str)
         return delivered
     months = events.agg(F.collect_set(month_of(spec.event_time))).first()[0]
     stored = union_all(snapshot.read(name, months).select(*spec.key) for name in tables)
-    seen = stored.join(events.select(*spec.key), spec.key, "left_semi")
+    seen = stored.join(delivered.select(*spec.key), spec.key, "left_semi")
     return delivered.join(seen, spec.key, "left_anti")

@@ -24,12 +24,12 @@ from marginkit.warehouse.profiles import count_rows
 
 def load_all_tables(transaction: Transaction, raw: Tables) -> None:
     """Replace the eleven tables by the distinct raw rows that satisfy every constraint."""
-    loaded = Warehouse(transaction)
-    _replace_tables(
-        transaction,
-        WAREHOUSE_TABLES,
-        lambda spec: screen_by_schema(raw.raw(spec.name).distinct(), spec, loaded),
-    )
+
+    def screened(spec: TableSpec) -> DataFrame:
+        delivered = raw.raw(spec.name)
+        return screen_by_schema(delivered.distinct(), spec, Warehouse(transaction), delivered)
+
+    _replace_tables(transaction, WAREHOUSE_TABLES, screened)
     transaction.notes.pop(HAS_REPEATS, None)
 
 
@@ -78,7 +78,7 @@ def reload_activity_tables(spark: SparkSession, source: Source, *, target: str)
         _replace_tables(
             transaction,
             ACTIVITY_TABLES,
-            lambda spec: screen(raw.rows(spec.name), spec, loaded, link_rules(spec)),
+            lambda s: screen(raw.rows(s.name), s, loaded, link_rules(s), like=raw.raw(s.name)),
         )
     return count_rows(
         ACTIVITY_TABLES,

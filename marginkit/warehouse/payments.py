@@ -37,10 +37,10 @@ def append_payments(spark: SparkSession, source: Source, *, target: str) -> Data
         "bad_currency": checks["ck_payment_currency_code_format"],
         "bad_status": unlisted_values(PAYMENT)["payment_status"],
     }
-    outputs = (PAYMENT.name, quarantine_of(PAYMENT))
+    delivery, outputs = tables.raw(PAYMENT.name), (PAYMENT.name, quarantine_of(PAYMENT))
     with Store(spark, target).transaction() as transaction:
-        new = unseen(tables.raw(PAYMENT.name), PAYMENT, transaction, *outputs)
-        admit(transaction, PAYMENT, screen(new, PAYMENT, tables, rules))
+        new = unseen(delivery, PAYMENT, transaction, *outputs)
+        admit(transaction, PAYMENT, screen(new, PAYMENT, tables, rules, like=delivery))
     return (
         union_all(map(transaction.read, outputs))
         .groupBy(
