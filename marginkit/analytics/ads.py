@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
-from marginkit.functions.dates import just_before, month_of, month_range
+from marginkit.functions.dates import just_before, month_of
 from marginkit.functions.money import ESTIMATE
+from marginkit.operators.calendar import for_each_month
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, open_tables
 from marginkit.views.monthly import ad_measures, sum_by_user_month
@@ -21,11 +22,11 @@ def expected_ad_revenue(
     who were shown an ad, which tests the assumed share of ad blockers.
     """
     tables = open_tables(spark, source)
-    months = month_range(month_of(START), month_of(just_before(END)))
     free_periods = (
         plan_subscriptions(tables)
         .where(is_free_plan() & (F.col(START) < F.col(END)))
-        .select(USER, F.explode(months).alias("month_ref"), F.lit(1).alias("free_periods"))
+        .transform(for_each_month, month_of(START), just_before(END), "month_ref")
+        .select(USER, "month_ref", F.lit(1).alias("free_periods"))
     )
     accounts = tables.rows("user_account").selectExpr(USER, "true AS has_account")
     is_free = F.col("has_account") & (F.col("free_periods") > 0)

@@ -9,8 +9,8 @@ from marginkit.analytics.usage import usage_segments
 from marginkit.assumptions import DEFAULT_AS_OF, DEFAULT_COSTS, CostModel
 from marginkit.functions.dates import first_of_month, month_of
 from marginkit.functions.money import CASH, ESTIMATE, USER_MONTH_AMOUNT, margin_pct, ratio, total
+from marginkit.operators.calendar import fill_idle_periods, total_to_date, trim_to_active
 from marginkit.operators.combine import union_all
-from marginkit.operators.summaries import fill_idle_periods, total_to_date, trim_to_active
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.monthly import PROFIT_COLUMNS, user_month_totals, with_profit

@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_AS_OF
-from marginkit.functions.dates import (
-    first_of_month,
-    instant,
-    month_of,
-    month_range,
-    months_apart,
-    whole_days,
-)
+from marginkit.functions.dates import instant, month_of, months_apart, whole_days
 from marginkit.functions.money import ratio
+from marginkit.operators.calendar import for_each_month
 from marginkit.operators.combine import lookup, union_all
 from marginkit.operators.intervals import number_spells
 from marginkit.sources.schema import USER
@@ -70,11 +64,10 @@ def retention_by_plan(
         .groupBy(*cohort, "month_ref")
         .agg(F.count("*").alias("retained_users"))
     )
-    months = month_range("cohort_month", F.lit(first_of_month(as_of)))
     return (
         members.groupBy(*cohort)
         .agg(F.count("*").alias("cohort_users"))
-        .withColumn("month_ref", F.explode(months))
+        .transform(for_each_month, "cohort_month", instant(as_of), "month_ref")
         .join(retained, [*cohort, "month_ref"], "left")
         .fillna({"retained_users": 0})
         .select(

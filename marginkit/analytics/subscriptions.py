@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_AS_OF
-from marginkit.functions.dates import day_of, first_of_month, instant, month_of, month_range
+from marginkit.functions.dates import day_of, first_of_month, instant, month_of
 from marginkit.functions.money import CASH, total
+from marginkit.operators.calendar import for_each_month, share_of_total
 from marginkit.operators.combine import union_all
 from marginkit.operators.sliced_window import Previous, SlicedWindow
-from marginkit.operators.summaries import share_of_total
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, open_tables
 from marginkit.views.subscriptions import (
@@ -138,7 +138,7 @@ def recurring_revenue_movements(
         .agg(F.min(START).alias(START))
         .transform(of_known_users, tables)
         .agg(month_of(F.min(START)).alias("first_snapshot"))
-        .select(F.explode(month_range("first_snapshot", last_snapshot)).alias("snapshot_date"))
+        .transform(for_each_month, "first_snapshot", last_snapshot, "snapshot_date")
     )
     change = F.abs(F.col("after") - F.col("before"))
     return (

@@ -7,9 +7,9 @@ from marginkit.assumptions import DEFAULT_COSTS, SEGMENT_PERCENTILES, SEGMENTS,
 from marginkit.functions.columns import first_match
 from marginkit.functions.dates import day_of
 from marginkit.functions.money import EXACT_COST, ratio, total
+from marginkit.operators.calendar import fill_idle_periods, share_of_total, trim_to_active
 from marginkit.operators.combine import union_all
 from marginkit.operators.ranking import exact_percentiles
-from marginkit.operators.summaries import fill_idle_periods, share_of_total, trim_to_active
 from marginkit.sources.schema import AD_IMPRESSION, AI_REQUEST, PAYMENT, USER, TableSpec
 from marginkit.sources.scratch import stage
 from marginkit.sources.tables import Source, Tables, open_tables

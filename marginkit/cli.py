@@ -56,7 +56,8 @@ def _all(spark: SparkSession, options: Options) -> DataFrame:
 
 def _seed(spark: SparkSession, options: Options) -> DataFrame:
     """Fill a warehouse with generated accounts, billing and activity."""
-    store, parameters = Store(spark, options.warehouse), dict(seed=options.seed, as_of=options.as_of)
+    store = Store(spark, options.warehouse)
+    parameters = {"seed": options.seed, "as_of": options.as_of}
     rebuild_users_and_billing(store, options.users, **parameters)
     seeding.seed_activity(spark, store, target=store.root, **parameters)
     return warehouse.table_row_counts(spark, store)

@@ -29,8 +29,10 @@ def first_match(conditions: Sequence[Column], values: Sequence) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
-    cases = [F.when(condition, name) for name, condition in conditions.items()]
-    return F.array_compact(F.array(*cases))
+    # `array_compact` would do, but it keeps the whole stage from being compiled.
+    cases = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
+    names = F.array_remove(F.array(*cases), "")
+    return F.when(any_of(conditions.values()), names).otherwise(F.array())
 
 
 def one_to(count: ColumnLike) -> Column:

@@ -49,12 +49,6 @@ def months_apart(earlier: ColumnLike, later: ColumnLike) -> Column:
     return (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
 
 
-def month_range(first: ColumnLike, last: ColumnLike) -> Column:
-    """The months from `first` through `last`; null, which explodes to no row, if there is none."""
-    first, last = column(first), column(last)
-    return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-
-
 def plus_months(time: ColumnLike, months: ColumnLike) -> Column:
     """Add calendar months, keeping the time of day and clamping to the end of a shorter month."""
     return column(time) + F.make_ym_interval(F.lit(0), column(months).cast("int"))

@@ -1,5 +1,7 @@
 """Decimal types and ratios. A cast to a decimal type rounds half away from zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +31,9 @@ def ratio(part: ColumnLike, whole: ColumnLike) -> Column:
 def margin_pct(profit: ColumnLike, revenue: ColumnLike) -> Column:
     """Profit as a percentage of revenue, to 2 places; null where revenue is 0.
 
-    The operands are narrowed first, because Spark keeps only 6 places of a quotient of wide
-    decimals and would then round twice.
+    Decimal division rounds, and the result would be rounded twice. Integer division cuts the
+    quotient off after the third place, which leaves the final rounding exact.
     """
-    percent = F.try_divide(column(profit).cast(ESTIMATE) * 100, column(revenue).cast(ESTIMATE))
-    return percent.cast("decimal(18,2)")
+    divisor = F.nullifzero(column(revenue).cast(ESTIMATE))
+    thousandths = F.call_function("div", column(profit).cast(ESTIMATE) * 100_000, divisor)
+    return (thousandths * F.lit(Decimal("0.001"))).cast("decimal(18,2)")

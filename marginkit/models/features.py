@@ -11,7 +11,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.functions.dates import first_of_month, month_of, months_apart, plus_months, whole_days
+from marginkit.functions.dates import (
+    first_of_month,
+    month_of,
+    months_apart,
+    plus_months,
+    whole_days,
+)
 from marginkit.functions.money import total
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Tables

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_AS_OF
-from marginkit.functions.dates import first_of_month, month_range, next_month_start
+from marginkit.functions.dates import first_of_month, next_month_start
+from marginkit.operators.calendar import for_each_month
 from marginkit.sources.literals import literal_table
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
@@ -34,7 +35,7 @@ def monthly_moves(tables: Tables, as_of: date) -> DataFrame:
     return (
         tables.rows("user_account", "created_date")
         .join(plans, USER, "left")
-        .withColumn("snapshot", F.explode(month_range(next_month_start("created_date"), last)))
+        .transform(for_each_month, next_month_start("created_date"), last, "snapshot")
         .groupBy(
             state_on(snapshot).alias("state"),
             F.when(snapshot < last, state_on(F.add_months(snapshot, 1))).alias("next_state"),
@@ -66,4 +67,5 @@ def plan_mix_forecast(
     for months_ahead in range(months + 1):
         forecast += [(months_ahead, state, float(n)) for state, n in zip(states, users)]
         users = users @ shares
-    return literal_table(spark, forecast, "months_ahead int, plan_state string, expected_users double")
+    schema = "months_ahead int, plan_state string, expected_users double"
+    return literal_table(spark, forecast, schema)

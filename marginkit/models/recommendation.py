@@ -1,10 +1,11 @@
-"""Choosing a subscription model: three paid tiers that differ in their AI allowance.
+"""Choosing a subscription model that pays for AI use without driving users away.
 
-Recent months of all subscribers are reduced to a histogram of plan, fee and requests. Candidate
-menus are laid out around the observed fees, request counts and cost per request, and each is
-applied to that histogram:
+Not everyone wants the assistant, so each paid plan is offered as two tiers: `standard`, with a
+small allowance of requests, and `ai`, with a large one for a surcharge. Further requests are
+metered. A menu fixes these terms and a change to the plan's fee. Candidate menus, today's flat fee
+among them, are projected onto the histogram of the plan's recent user-months:
 
-* Every month, a paying user is billed on the tier that is cheapest for that month's requests.
+* Every month, a paying user is billed on the tier that is cheaper for that month's requests.
 * The chance that a user stops paying in a month is the observed one for users with or without AI
   use, times (new bill / present fee) ** `price_sensitivity`. Past data cannot tell this exponent,
   so it is an assumption, and worth varying.
@@ -18,59 +19,65 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginkit.analytics.billing import billing_reconciliation
 from marginkit.analytics.entitlements import AI_FEATURE_PREFIX
 from marginkit.assumptions import DEFAULT_AS_OF, DEFAULT_COSTS, CostModel
-from marginkit.functions.dates import first_of_month
+from marginkit.functions.columns import first_match
 from marginkit.functions.money import CASH, ratio
-from marginkit.operators.combine import broadcast_if_small
-from marginkit.sources.schema import USER
+from marginkit.models.market import Market, observe_market
+from marginkit.operators.combine import broadcast_if_small, union_all
 from marginkit.sources.scratch import stage
 from marginkit.sources.tables import Source, Tables, open_tables
-from marginkit.views.monthly import USER_MONTH, ad_measures, request_measures, sum_by_user_month
-from marginkit.views.subscriptions import (
-    annual_price,
-    in_force_at_month_starts,
-    is_free_plan,
-    of_known_users,
-)
-
-FREE_TIER = "Free"
-# The fees tried for each paid tier, as multiples of the average fee paid today.
-_FEE_MULTIPLES = {"basic": (0.5, 0.7, 0.9), "plus": (1.0, 1.2, 1.4), "power": (1.6, 2.2, 3.0)}
-# The allowances tried, as quantiles of the requests in a paid month that has any. The basic tier
-# includes none.
-_ALLOWANCE_QUANTILES = {"plus": (0.50, 0.70, 0.85), "power": (0.90, 0.95, 0.99)}
-# The prices tried for a further request, as multiples of the average cost of one.
-_OVERAGE_MARKUPS = (1.25, 2.0, 3.0)
+
+# The values tried. Allowances are percentiles of the requests in a paid month that has any; the
+# standard tier also tries none and unlimited. Markups are multiples of the cost of a request, and
+# that of the surcharge can be below 1 because few users exhaust an allowance.
+FEE_FACTORS = (0.8, 0.9, 0.95, 1.0, 1.1)
+STANDARD_PERCENTILES = (25, 50, 75)
+AI_PERCENTILES = (85, 95, 99)
+SURCHARGE_MARKUPS = (0.4, 0.7, 1.0)
+OVERAGE_MARKUPS = (1.25, 2.0, 3.0)
+
+_TERMS = ["fee_factor", "standard_requests", "ai_requests", "ai_surcharge", "overage_price"]
 
 
 @dataclass(frozen=True)
 class Priorities:
-    """How to judge a menu. Each goal is scaled from its worst candidate, 0, to its best, 1."""
+    """How to judge a menu: by the weighted relative changes against today's flat fee.
+
+    Attributes:
+        profit_weight: Weight of the profit from today's paying users over the horizon.
+        access_weight: Weight of the share of their requests that a fee covers.
+        retention_weight: Weight of the share of them who still pay at the end of the horizon.
+        max_retention_loss: A menu that keeps fewer users than today by more than this share ranks
+            after all that do not, whatever it earns.
+    """
 
-    profit_weight: float = 0.5
-    access_weight: float = 0.25
+    profit_weight: float = 0.6
+    access_weight: float = 0.15
     retention_weight: float = 0.25
+    max_retention_loss: float = 0.05
     price_sensitivity: float = 1.5
     observed_months: int = 6
     horizon_months: int = 12
 
 
+DEFAULT_PRIORITIES = Priorities()
+
+
 def subscription_model_candidates(
     spark: SparkSession,
     source: Source,
     *,
     as_of: date = DEFAULT_AS_OF,
-    priorities: Priorities = Priorities(),
+    priorities: Priorities = DEFAULT_PRIORITIES,
     costs: CostModel = DEFAULT_COSTS,
 ) -> DataFrame:
-    """Every candidate menu, ranked, with its projected profit, AI access and retention.
+    """Every candidate menu of every paid plan, ranked, with its profit, AI access and retention.
 
-    Access is the share of requests that an allowance covers. Menus in which no tier loses money
-    rank before all others.
+    A null allowance is unlimited. Today's flat fee scores 0.
     """
-    return _Market(open_tables(spark, source), as_of, priorities, costs).ranked_menus()
+    market = observe_market(open_tables(spark, source), as_of, priorities.observed_months, costs)
+    return _rank_menus(market, priorities)
 
 
 def recommend_subscription_model(
@@ -78,217 +85,189 @@ def recommend_subscription_model(
     source: Source,
     *,
     as_of: date = DEFAULT_AS_OF,
-    priorities: Priorities = Priorities(),
+    priorities: Priorities = DEFAULT_PRIORITIES,
     costs: CostModel = DEFAULT_COSTS,
 ) -> DataFrame:
-    """The tiers of the best menu, each beside what the same users bring at today's prices.
+    """The tiers of each plan's best menu, beside what the same users bring at today's prices.
 
-    A tier has the features that at least half of its users have today, and the AI features if it
-    allows any request. The free tier gets as many requests as its ads pay for. Profits are totals
+    `monthly_fee` is based on the plan's monthly price on sale; yearly and older prices change by
+    the same `fee_factor`. A null allowance is unlimited. A free plan gets as many requests as its
+    ads pay for. A tier that nobody would choose is left out. Profit and retention are projected
     over the horizon.
     """
     tables = open_tables(spark, source)
-    market = _Market(tables, as_of, priorities, costs)
-    best = market.ranked_menus().where("menu_rank = 1").first()
-    chosen = {name: [best[name]] if best else tried for name, tried in market.options.items()}
-    cells = market.apply(chosen).unionByName(market.free_tier(), allowMissingColumns=True)
+    market = observe_market(tables, as_of, priorities.observed_months, costs)
+    best = stage(_rank_menus(market, priorities).where("menu_rank = 1").select("plan_id", *_TERMS))
+    paid = _project(market.cells.where("is_paid").join(best, "plan_id"), market, priorities)
+    list_price = F.coalesce("list_price", "average_bill_today")
+    has_ai = F.expr("tier != 'free' OR included_requests > 0")
+    features = F.when(has_ai, F.col("with_ai")).otherwise(F.col("without_ai"))
+    prices = ("monthly_fee", "overage_price", "average_bill", "average_bill_today")
+    figures = {
+        "users": F.sum("user_months") / market.months,
+        "average_bill": _per_user("bill"),
+        "average_bill_today": _per_user("fee_today"),
+        **_goals(),
+    }
     return (
-        cells.groupBy("tier", "monthly_fee", "included_requests", "overage_price")
-        .agg(
-            (F.sum("user_months") / priorities.observed_months).alias("expected_users"),
-            _per_user("bill").alias("average_bill"),
-            _per_user("fee_now").alias("average_bill_today"),
-            _access().alias("included_request_share"),
-            (1 - _per_user("lapse")).alias("monthly_retention"),
-            (1 - _per_user("lapse_now")).alias("monthly_retention_today"),
-            F.sum("profit").cast(CASH).alias("profit"),
-            F.sum("profit_now").cast(CASH).alias("profit_today"),
+        union_all([paid, _free_tier(market, priorities)])
+        .groupBy("plan_id", "tier", "fee_factor", "surcharge", "included_requests", "overage_price")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .join(broadcast_if_small(_plan_offers(tables)), "plan_id")
+        .select(
+            "plan_id",
+            "plan_name",
+            "tier",
+            (list_price * F.col("fee_factor") + F.col("surcharge")).alias("monthly_fee"),
+            "fee_factor",
+            "included_requests",
+            F.expr("if(included_requests IS NULL, NULL, overage_price) AS overage_price"),
+            F.array_join(F.sort_array(features), ", ").alias("features"),
+            *figures,
         )
-        .join(_tier_features(cells, tables), "tier", "left")
-        .withColumns({c: F.col(c).cast("decimal(10,2)") for c in ("monthly_fee", "overage_price")})
-        .orderBy("monthly_fee", "tier")
+        .withColumns({name: F.col(name).cast("decimal(10,2)") for name in prices})
+        .orderBy("plan_id", "monthly_fee")
     )
 
 
-class _Market:
-    """The observed histogram of subscribers, and the projection of menus onto it."""
-
-    def __init__(self, tables: Tables, as_of: date, priorities: Priorities, costs: CostModel):
-        self.priorities = priorities
-        self.baseline_cost = float(costs.baseline_cost_per_month)
-        self.cells = stage(_usage_histogram(tables, as_of, priorities.observed_months, costs))
-        self.facts = self.cells.selectExpr(
-            _average("fee_now * user_months", "user_months", "is_paid", name="fee"),
-            _average("ai_cost", "requests * user_months", "true", name="request_cost"),
-            _average("ad_revenue", "user_months", "NOT is_paid", name="ad_revenue"),
-            _average("lapses", "user_months", "is_paid AND requests > 0", name="lapse_with_ai"),
-            _average("lapses", "user_months", "is_paid AND requests = 0", name="lapse_without_ai"),
-            *[
-                f"""percentile(requests, array{quantiles}, user_months)
-                    FILTER (WHERE is_paid AND requests > 0) AS {tier}"""
-                for tier, quantiles in _ALLOWANCE_QUANTILES.items()
-            ],
-        ).first()
-        bills = billing_reconciliation(tables.spark, tables, as_of=as_of)
-        settled = "least(greatest(amount_collected, 0), amount_due)"
-        (self.collected_share,) = bills.selectExpr(_average(settled, "amount_due", "true")).first()
-
-    @property
-    def options(self) -> dict[str, list]:
-        """The values to try for each term of a menu; fees end in .99 and allowances in 0 or 5."""
-        fee, cost = self.facts.fee, self.facts.request_cost
-        options = {}
-        for tier, multiples in _FEE_MULTIPLES.items():
-            options[f"{tier}_fee"] = {max(round(fee * m), 1) - 0.01 for m in multiples}
-            counts = (self.facts[tier] or [1]) if tier in _ALLOWANCE_QUANTILES else [0]
-            options[f"{tier}_requests"] = {5 * math.ceil(count / 5) for count in counts}
-        options["overage_price"] = {max(math.ceil(100 * cost * m), 1) / 100 for m in _OVERAGE_MARKUPS}
-        return {term: sorted(values) for term, values in options.items()}
-
-    def apply(self, options: dict[str, list]) -> DataFrame:
-        """Each paid cell under each combination of the options, on its cheapest tier."""
-        cells = self.cells.where("is_paid").repartition("requests")
-        for term, values in options.items():
-            cells = cells.withColumn(term, F.explode(F.lit(values)))
-        offers = [
-            f"""named_struct(
-                'bill', {tier}_fee + overage_price * greatest(requests - {tier}_requests, 0),
-                'monthly_fee', {tier}_fee, 'included_requests', {tier}_requests,
-                'tier', '{tier.title()}')"""
-            for tier in _FEE_MULTIPLES
-        ]
-        lapse_now = F.when(F.col("requests") > 0, self.facts.lapse_with_ai).otherwise(
-            self.facts.lapse_without_ai
-        )
-        pressure = (F.col("bill") / F.col("fee_now")) ** self.priorities.price_sensitivity
-        return (
-            cells.withColumn("offer", F.expr(f"least({', '.join(offers)})"))
-            .select(*cells.columns, "offer.*")
-            .withColumns({"lapse_now": lapse_now, "lapse": F.least(lapse_now * pressure, F.lit(1))})
-            .withColumn("profit", self._horizon_profit(F.col("bill"), F.col("lapse")))
-            .withColumn("profit_now", self._horizon_profit(F.col("fee_now"), F.col("lapse_now")))
-        )
-
-    def free_tier(self) -> DataFrame:
-        """The free cells, whose requests beyond the allowance are refused."""
-        ad_margin, cost = self.facts.ad_revenue - self.baseline_cost, self.facts.request_cost
-        allowance = max(math.floor(ad_margin / cost), 0) if cost > 0 else 0
-        served = F.least(ratio(F.lit(allowance), "requests"), F.lit(1))
-        before_ai = F.col("ad_revenue") - F.col("user_months") * self.baseline_cost
-        scale = self.priorities.horizon_months / self.priorities.observed_months
-        return self.cells.where("NOT is_paid").withColumns(
-            {
-                "tier": F.lit(FREE_TIER),
-                "monthly_fee": F.lit(0.0),
-                "bill": F.lit(0.0),
-                "included_requests": F.lit(allowance),
-                "profit": (before_ai - F.col("ai_cost") * served) * scale,
-                "profit_now": (before_ai - F.col("ai_cost")) * scale,
-            }
-        )
+def _with_menus(cells: DataFrame, market: Market) -> DataFrame:
+    """Each cell under each candidate menu. Allowances end in 0 or 5, and prices are whole cents."""
+
+    def allowances(percentiles: tuple[int, ...]) -> list[int]:
+        return sorted({5 * math.ceil(market.request_percentiles[p] / 5) for p in percentiles})
+
+    def prices(requests: Column, markups: tuple[float, ...]) -> Column:
+        cents = [F.ceil(requests * market.request_cost * markup * 100) for markup in markups]
+        return F.array_distinct(F.array(*[F.greatest(c, F.lit(1)) / 100 for c in cents]))
+
+    options = {
+        "fee_factor": F.lit(list(FEE_FACTORS)),
+        "standard_requests": F.lit([0, *allowances(STANDARD_PERCENTILES), None]),
+        "ai_requests": F.lit(allowances(AI_PERCENTILES)),
+        "ai_surcharge": prices(F.col("ai_requests"), SURCHARGE_MARKUPS),
+        "overage_price": prices(F.lit(1), OVERAGE_MARKUPS),
+    }
+    for term, values in options.items():
+        cells = cells.withColumn(term, F.explode(values))
+    return cells
+
+
+def _project(cells: DataFrame, market: Market, priorities: Priorities) -> DataFrame:
+    """Put paid cells that carry a menu on their cheaper tier, and add their outlook."""
+    cheaper = F.expr(
+        """least(
+            struct(overage_price * greatest(requests - standard_requests, 0) AS extra,
+                   0D AS surcharge, 'standard' AS tier, standard_requests AS included_requests),
+            struct(ai_surcharge + overage_price * greatest(requests - ai_requests, 0) AS extra,
+                   ai_surcharge AS surcharge, 'ai' AS tier, ai_requests AS included_requests))"""
+    )
+    today = _outlook(F.col("fee_today"), market, priorities)
+    return (
+        cells.withColumn("offer", cheaper)
+        .selectExpr(*cells.columns, "offer.*", "fee_today * fee_factor + offer.extra AS bill")
+        .withColumns(_outlook(F.col("bill"), market, priorities))
+        .withColumns({f"{name}_today": value for name, value in today.items()})
+    )
 
-    def ranked_menus(self) -> DataFrame:
-        """One row per menu; the options bound their number, so they are ranked in one task."""
-        terms, everything = list(self.options), Window.partitionBy()
-        tier_profits = [
-            F.sum(F.when(F.col("tier") == tier.title(), F.col("profit"))) for tier in _FEE_MULTIPLES
-        ]
-        menus = (
-            self.apply(self.options)
-            .groupBy(*terms)
-            .agg(
-                F.sum("profit").cast(CASH).alias("profit"),
-                # Rounding keeps the order in which doubles were added from deciding a tie.
-                F.round(_access(), 6).alias("included_request_share"),
-                F.round(1 - _per_user("lapse"), 6).alias("monthly_retention"),
-                (F.least(*tier_profits) >= 0).alias("every_tier_pays"),
-            )
-        )
 
-        def scaled(goal: str) -> Column:
-            worst, best = F.min(goal).over(everything), F.max(goal).over(everything)
-            return F.coalesce(ratio(F.col(goal) - worst, best - worst), F.lit(0))
+def _outlook(bill: Column, market: Market, priorities: Priorities) -> dict[str, Column]:
+    """The `retention` and `profit` of a paid cell over the horizon, at a monthly bill."""
+    horizon = priorities.horizon_months
+    usual = first_match([F.col("requests") > 0], [market.lapse_with_ai, market.lapse_without_ai])
+    lapse = F.least(usual * (bill / F.col("fee_today")) ** priorities.price_sensitivity, F.lit(1))
+    retention = (1 - lapse) ** horizon
+    paid_months = F.coalesce(ratio(1 - retention, lapse), F.lit(horizon))
+    while_paying = bill * market.collected_share - F.col("ai_cost") / F.col("user_months")
+    per_user = (
+        paid_months * while_paying
+        + (horizon - paid_months) * market.ad_revenue
+        - horizon * market.baseline_cost
+    )
+    return {"retention": retention, "profit": per_user * F.col("user_months") / market.months}
+
+
+def _free_tier(market: Market, priorities: Priorities) -> DataFrame:
+    """The free cells, whose requests beyond the allowance are refused."""
+    spare, cost = market.ad_revenue - market.baseline_cost, market.request_cost
+    allowance = F.lit(max(math.floor(spare / cost), 0) if cost > 0 else 0)
+    served = F.least(ratio(allowance, "requests"), F.lit(1))
+    before_ai = F.col("ad_revenue") - F.col("user_months") * market.baseline_cost
+    scale = priorities.horizon_months / market.months
+    return market.cells.where("NOT is_paid").withColumns(
+        {
+            **dict.fromkeys(("fee_factor", "surcharge", "bill"), F.lit(0.0)),
+            "tier": F.lit("free"),
+            "included_requests": allowance,
+            "profit": (before_ai - F.col("ai_cost") * served) * scale,
+            "profit_today": (before_ai - F.col("ai_cost")) * scale,
+        }
+    )
 
-        score = (
-            self.priorities.profit_weight * scaled("profit")
-            + self.priorities.access_weight * scaled("included_request_share")
-            + self.priorities.retention_weight * scaled("monthly_retention")
-        )
-        best_first = Window.orderBy(F.desc("every_tier_pays"), F.desc("score"), *terms)
-        return menus.withColumn("score", score).select(
-            F.row_number().over(best_first).alias("menu_rank"), "*"
-        )
 
-    def _horizon_profit(self, bill: Column, lapse: Column) -> Column:
-        horizon = self.priorities.horizon_months
-        paid_months = F.coalesce(ratio(1 - (1 - lapse) ** horizon, lapse), F.lit(horizon))
-        while_paying = bill * self.collected_share - F.col("ai_cost") / F.col("user_months")
-        per_user = (
-            paid_months * while_paying
-            + (horizon - paid_months) * self.facts.ad_revenue
-            - horizon * self.baseline_cost
-        )
-        return per_user * F.col("user_months") / self.priorities.observed_months
+def _rank_menus(market: Market, priorities: Priorities) -> DataFrame:
+    """One row per paid plan and menu; the catalog and the options bound their number."""
 
+    def gain(goal: str, today: Column) -> Column:
+        return F.coalesce(ratio(F.col(goal) - today, F.abs(today)), F.lit(0))
 
-def _usage_histogram(tables: Tables, as_of: date, months: int, costs: CostModel) -> DataFrame:
-    """The last complete months of all subscribers, idle ones too, by plan, fee and requests."""
-    since, until = first_of_month(as_of, -months), first_of_month(as_of)
-    fee = F.when(~is_free_plan() & (F.col("price") > 0), annual_price() / 12.0).otherwise(0.0)
-    by_month = Window.partitionBy(USER).orderBy("month_ref")
-    next_paid = F.lead(F.when(F.col("is_paid"), F.col("month_ref"))).over(by_month)
-    usage = sum_by_user_month(request_measures(tables, since), ad_measures(tables, since))
-    return (
-        in_force_at_month_starts(tables, until, "plan_id", fee.alias("fee_now"))
-        .withColumns({"month_ref": F.col("snapshot_date"), "is_paid": F.col("fee_now") > 0})
-        .where(F.col("month_ref") >= since)
-        .transform(of_known_users, tables)
-        .withColumn("lapsed", ~next_paid.eqNullSafe(F.add_months("month_ref", 1)))
-        .where(F.col("month_ref") < until)
-        .join(usage, USER_MONTH, "left")
-        .fillna(0, ["requests", "characters", "impressions"])
-        .groupBy("plan_id", "is_paid", "fee_now", "requests")
-        .agg(
-            F.count("*").alias("user_months"),
-            F.count_if("lapsed").alias("lapses"),
-            costs.ai_cost(F.sum("requests"), F.sum("characters")).cast("double").alias("ai_cost"),
-            costs.ad_revenue(F.sum("impressions")).cast("double").alias("ad_revenue"),
-        )
+    score = (
+        priorities.profit_weight * gain("profit", F.col("profit_today"))
+        + priorities.access_weight * gain("included_request_share", F.lit(1))
+        + priorities.retention_weight * gain("retention", F.col("retention_today"))
     )
-
-
-def _tier_features(cells: DataFrame, tables: Tables) -> DataFrame:
-    """For each tier, the comma-separated names of its `features`."""
-    grants = tables.rows("plan_feature").where("is_enabled")
-    features = tables.rows("feature", "feature_name")
-    is_ai = F.col("feature_name").startswith(AI_FEATURE_PREFIX)
-    ai_features = features.where(is_ai).agg(F.collect_set("feature_name")).scalar()
-    usual = F.collect_set(F.when(~is_ai & (F.col("share") >= 0.5), F.col("feature_name")))
-    allows_ai = (F.col("tier") != FREE_TIER) | (F.col("included_requests") > 0)
-    names = F.when(F.col("allows_ai"), F.concat("usual", ai_features)).otherwise(F.col("usual"))
+    keeps_users = gain("retention", F.col("retention_today")) >= -priorities.max_retention_loss
+    order = [F.desc("keeps_users"), F.desc("score"), *_TERMS]
+    goals = _goals()
     return (
-        cells.groupBy("tier", allows_ai.alias("allows_ai"), "plan_id")
-        .agg(F.sum("user_months").alias("users"))
-        .withColumn("share", ratio("users", F.sum("users").over(Window.partitionBy("tier"))))
-        .join(broadcast_if_small(grants), "plan_id", "left")
-        .join(broadcast_if_small(features), "feature_id", "left")
-        .groupBy("tier", "allows_ai", "feature_id", "feature_name")
-        .agg(F.sum("share").alias("share"))
-        .groupBy("tier", "allows_ai")
-        .agg(usual.alias("usual"))
-        .select("tier", F.array_join(F.sort_array(names), ", ").alias("features"))
+        market.cells.where("is_paid")
+        .repartition("plan_id", "requests")
+        .transform(_with_menus, market)
+        .transform(_project, market, priorities)
+        .groupBy("plan_id", *_TERMS)
+        .agg(*[goal.alias(name) for name, goal in goals.items()])
+        .withColumns({"keeps_users": keeps_users, "score": score})
+        .withColumn("menu_rank", F.row_number().over(Window.partitionBy("plan_id").orderBy(*order)))
+        .select("plan_id", "menu_rank", *_TERMS, *goals, "keeps_users", "score")
     )
 
 
-def _average(amount: str, count: str, among: str, name: str = "average") -> str:
-    sums = [f"double(sum({term}) FILTER (WHERE {among}))" for term in (amount, count)]
-    return f"coalesce(try_divide({sums[0]}, {sums[1]}), 0D) AS {name}"
+def _goals() -> dict[str, Column]:
+    """Aggregates over cells, rounded so that the order of adding doubles decides no tie."""
+    included = F.least("requests", "included_requests") * F.col("user_months")
+    access = ratio(F.sum(included), F.sum(F.col("requests") * F.col("user_months")))
+    return {
+        "included_request_share": F.round(access, 6),
+        **{name: F.round(_per_user(name), 6) for name in ("retention", "retention_today")},
+        **{name: F.sum(name).cast(CASH) for name in ("profit", "profit_today")},
+    }
 
 
 def _per_user(value: str) -> Column:
     return ratio(F.sum(F.col(value) * F.col("user_months")), F.sum("user_months"))
 
 
-def _access() -> Column:
-    included = F.least("requests", "included_requests") * F.col("user_months")
-    return ratio(F.sum(included), F.sum(F.col("requests") * F.col("user_months")))
+def _plan_offers(tables: Tables) -> DataFrame:
+    """Each plan's name, monthly `list_price`, and feature names `with_ai` and `without_ai`."""
+    features = tables.rows("feature", "feature_name")
+    is_ai = F.col("feature_name").startswith(AI_FEATURE_PREFIX)
+    granted = (
+        tables.rows("plan_feature")
+        .where("is_enabled")
+        .join(features.where(~is_ai), "feature_id")
+        .groupBy("plan_id")
+        .agg(F.collect_set("feature_name").alias("granted"))
+    )
+    on_sale = (
+        tables.rows("plan_price")
+        .where("is_enabled AND billing_interval = 'monthly'")
+        .groupBy("plan_id")
+        .agg(F.max_by("price", F.struct("effective_date", "plan_price_id")).alias("list_price"))
+    )
+    ai_features = features.where(is_ai).agg(F.collect_set("feature_name")).scalar()
+    return (
+        tables.rows("service_plan", "plan_name")
+        .join(on_sale, "plan_id", "left")
+        .join(granted, "plan_id", "left")
+        .withColumn("without_ai", F.coalesce("granted", F.array()))
+        .withColumn("with_ai", F.concat("without_ai", ai_features))
+    )

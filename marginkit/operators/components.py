@@ -10,7 +10,7 @@ but all that its task's edges connect it to, which saves most of those passes.
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +47,11 @@ def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
     """For each `node`, the `target` of best priority that any task can connect it to."""
 
     # Nested, so that it is shipped by value and executors need not have this package.
-    def connect_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
+    def connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
             return
-        local = pd.concat(frames)
+        local = pa.Table.from_batches(batches)
         priorities = np.concatenate([local["priority_a"], local["priority_b"]])
         _, first_seen, places = np.unique(priorities, return_index=True, return_inverse=True)
         nodes = np.concatenate([local["a"], local["b"]])[first_seen]
@@ -63,7 +63,7 @@ def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pd.DataFrame({"node": nodes, "target": nodes[root]})
+        yield pa.record_batch({"node": nodes, "target": nodes[root]})
 
     # For a fixed seed, xxhash64 maps 64-bit integers one to one, so priorities never tie.
     def priority(node: str):
@@ -71,7 +71,7 @@ def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
 
     return (
         edges.withColumns({"priority_a": priority("a"), "priority_b": priority("b")})
-        .mapInPandas(connect_locally, "node bigint, target bigint")
+        .mapInArrow(connect_locally, "node bigint, target bigint")
         .groupBy("node")
         .agg(F.min_by("target", priority("target")).alias("target"))
     )

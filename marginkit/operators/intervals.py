@@ -11,8 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.functions.dates import just_before, month_of, month_range
+from marginkit.functions.dates import just_before, month_of
 from marginkit.functions.money import total
+from marginkit.operators.calendar import for_each_month
 from marginkit.operators.combine import lookup, union_all
 from marginkit.operators.sliced_window import MaxBefore, RunningTotal, Scan, SlicedWindow
 from marginkit.sources.scratch import stage
@@ -62,8 +63,8 @@ def join_covering(events: Events, periods: Periods) -> DataFrame:
     """
     periods = _able_to_cover(periods)
     last_month = F.lit(periods.rows.agg(F.max(month_of(periods.start))).first()[0])
-    months = month_range(month_of(periods.start), F.least(month_of(periods.end), last_month))
-    spans = periods.rows.withColumn("_month", F.explode(months))
+    until = F.least(month_of(periods.end), last_month)
+    spans = for_each_month(periods.rows, month_of(periods.start), until, "_month")
     points = events.rows.withColumn("_month", F.least(month_of(events.time), last_month))
     cell = [periods.key, "_month"]
     covers = F.col(events.time).between(F.col(periods.start), F.col(periods.end))

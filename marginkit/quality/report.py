@@ -26,6 +26,7 @@ from marginkit.quality.row_checks import (
     count_offenders,
     overdue_renewal_check,
 )
+from marginkit.session import run_concurrently
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.monthly import USER_MONTH
@@ -115,22 +116,22 @@ def all_quality_checks(
     """
     tables = open_tables(spark, source)
     row_checks = (*LINK_CHECKS, *VALUE_CHECKS, *CATALOG_CHECKS, *PAYMENT_CHECKS, *REQUEST_CHECKS)
-    ads, requests = as_events(tables, "ad_impression"), as_events(tables, "ai_request")
-    multiple_subscriptions = user_has_multiple_subscriptions(spark, tables)
-    counts = {
-        "user_has_multiple_subscriptions": multiple_subscriptions.groupBy().count(),
-        "overlapping_active_subscriptions_per_user": count_overlaps(live_periods(tables)),
-        "ad_events_for_paid_users": count_covering(ads, paid_periods(tables)),
-        "ai_requests_for_free_users": count_covering(requests, free_periods(tables)),
-    }
-    return union_all(
-        [
-            count_offenders(tables, (*row_checks, overdue_renewal_check(as_of))),
-            _competing_prices(tables),
-            *[as_check_rows(count.toDF(name)) for name, count in counts.items()],
-            view_consistency_checks(spark, tables),
-        ]
-    )
+    # With the columns that the views need, both share the shuffle that removes repeats.
+    ads = as_events(tables, "ad_impression", "event_type")
+    requests = as_events(tables, "ai_request", "context_length")
+    live, paid, free = live_periods(tables), paid_periods(tables), free_periods(tables)
+    repeat_users = user_has_multiple_subscriptions(spark, tables).groupBy().count()
+    # Several parts sample their input for hot keys while they are planned.
+    parts = [
+        lambda: count_offenders(tables, (*row_checks, overdue_renewal_check(as_of))),
+        lambda: _competing_prices(tables),
+        lambda: _named("user_has_multiple_subscriptions", repeat_users),
+        lambda: _named("overlapping_active_subscriptions_per_user", count_overlaps(live)),
+        lambda: _named("ad_events_for_paid_users", count_covering(ads, paid)),
+        lambda: _named("ai_requests_for_free_users", count_covering(requests, free)),
+        lambda: view_consistency_checks(spark, tables),
+    ]
+    return union_all(run_concurrently(spark, lambda plan: plan(), parts))
 
 
 def quality_report(
@@ -149,4 +150,8 @@ def _competing_prices(tables: Tables) -> DataFrame:
 def _repeated_keys(name: str, keys: DataFrame) -> DataFrame:
     """A check that counts the distinct rows of `keys` which occur more than once."""
     counts = keys.groupBy(*keys.columns).count()
-    return as_check_rows(counts.agg(F.count_if(F.col("count") > 1).alias(name)))
+    return _named(name, counts.agg(F.count_if(F.col("count") > 1)))
+
+
+def _named(name: str, count: DataFrame) -> DataFrame:
+    return as_check_rows(count.toDF(name))

@@ -3,7 +3,9 @@ WITH checks(check_name, rule_name) AS (
     VALUES ('plan_feature_negative_limits', 'ck_plan_feature_limits_nonnegative'),
            ('plan_feature_disabled_with_limits', 'ck_plan_feature_disabled_has_no_limits')
 ), products AS (
-    SELECT count(*) FILTER (is_enabled) AS on_sale FROM plan_price GROUP BY plan_id, billing_interval
+    SELECT count(*) FILTER (is_enabled) AS on_sale
+    FROM plan_price
+    GROUP BY plan_id, billing_interval
 ), subscribed AS (
     FROM user_subscription
     JOIN plan_price USING (plan_price_id)

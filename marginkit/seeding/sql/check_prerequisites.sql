@@ -4,7 +4,8 @@ WITH wanted(prerequisite, plan_name, billing_interval) AS (
 ), counts AS (
     SELECT prerequisite, count(*) FILTER (is_enabled) AS matching_rows
     FROM wanted
-    LEFT JOIN (FROM plan_price JOIN service_plan USING (plan_id)) USING (plan_name, billing_interval)
+    LEFT JOIN (FROM plan_price JOIN service_plan USING (plan_id))
+    USING (plan_name, billing_interval)
     GROUP BY ALL
     UNION ALL SELECT 'free_plan', count(*) FROM service_plan WHERE plan_name = 'Free'
     UNION ALL SELECT 'users', count(*) FROM user_account

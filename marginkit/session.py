@@ -1,7 +1,7 @@
 """Creating a Spark session, and sharing it among independent jobs."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,12 +34,26 @@ def build_session(
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    waits_for: Callable[[Item, Item], bool] = lambda item, earlier: False,
 ) -> list[Result]:
     """Submit one Spark action per item at the same time, so small jobs leave no executor idle.
 
-    Returns the results in order. If an action fails, its error is raised once all have ended.
+    An item starts only when the earlier items that it `waits_for` have succeeded. Returns the
+    results in order. If an action fails, its error is raised once all have ended.
     """
+
+    def perform(item: Item, prerequisites: list[Future]) -> Result:
+        for prerequisite in prerequisites:
+            prerequisite.result()
+        return action(item)
+
+    submitted: list[tuple[Item, Future]] = []
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+        for item in items:
+            prerequisites = [future for earlier, future in submitted if waits_for(item, earlier)]
+            task = inheritable_thread_target(spark)(perform)
+            submitted.append((item, pool.submit(task, item, prerequisites)))
+    return [future.result() for _, future in submitted]

@@ -57,7 +57,7 @@ class Tables(ABC):
         spec = SPECS[name]
         rows = self.raw(name, since)
         if columns:
-            rows = rows.select(*dict.fromkeys([*spec.key, *columns]))
+            rows = rows.selectExpr(*sorted({*spec.key, *columns}, key=list(spec.columns).index))
         return self.once(name, rows)
 
     def once(self, name: str, rows: DataFrame) -> DataFrame:
@@ -84,11 +84,15 @@ class Tables(ABC):
 
 
 class Export(Tables):
-    """A folder holding each raw table as a file or subfolder named `<table>.parquet`."""
+    """A folder holding each raw table as a file or subfolder named `<table>.parquet`.
+
+    A table's files are listed once, so all steps of a job see the same rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | PathLike):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
+        self._scans: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -105,10 +109,14 @@ class Export(Tables):
     def fingerprint(self, specs: Sequence[TableSpec]) -> str:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load([self.path(spec.name) for spec in specs])
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return str(digest)
 
     def _scan(self, spec: TableSpec, since: date | None) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(self.path(spec.name)).select(*spec.columns)
+        if spec.name not in self._scans:
+            files = self.spark.read.schema(spec.ddl).parquet(self.path(spec.name))
+            self._scans.setdefault(spec.name, files.selectExpr(*spec.columns))
+        return self._scans[spec.name]
 
     def _stored_types(self, spec: TableSpec) -> dict[str, str]:
         return dict(self.spark.read.parquet(self.path(spec.name), mergeSchema=True).dtypes)

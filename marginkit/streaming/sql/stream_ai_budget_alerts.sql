@@ -10,4 +10,5 @@ WITH running AS (
 SELECT user_account_id, month_ref, budget, ai_request_id, request_time, requests_so_far, cost_so_far
 FROM (SELECT *, CAST(unnest([1.00, 5.00, 13.99]) AS DECIMAL(10, 2)) AS budget FROM running)
 WHERE cost_so_far >= budget
-QUALIFY requests_so_far = min(requests_so_far) OVER (PARTITION BY user_account_id, month_ref, budget)
+QUALIFY row_number() OVER (PARTITION BY user_account_id, month_ref, budget
+                           ORDER BY requests_so_far) = 1

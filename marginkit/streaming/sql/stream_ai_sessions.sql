@@ -1,6 +1,7 @@
 -- uses: costed_requests
 WITH gaps AS (
-    SELECT *, lag(request_time) OVER (PARTITION BY user_account_id ORDER BY request_time) AS previous
+    SELECT *,
+           lag(request_time) OVER (PARTITION BY user_account_id ORDER BY request_time) AS previous
     FROM costed_requests
     WHERE user_account_id IS NOT NULL
 ), numbered AS (

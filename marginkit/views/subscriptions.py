@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginkit.functions.dates import just_before, month_of, month_range, next_month_start
+from marginkit.functions.dates import just_before, month_of, next_month_start
+from marginkit.operators.calendar import for_each_month
 from marginkit.operators.combine import broadcast_if_small, lookup
 from marginkit.operators.intervals import Events, Periods
 from marginkit.sources.schema import SPECS, USER
@@ -100,7 +101,7 @@ def in_force_at_month_starts(tables: Tables, until: date, *columns: Column | str
     last = F.least(month_of(just_before(END)), month_of(F.lit(until)))
     return (
         plan_subscriptions(tables)
-        .withColumn("snapshot_date", F.explode(month_range(next_month_start(START), last)))
+        .transform(for_each_month, next_month_start(START), last, "snapshot_date")
         .groupBy(USER, "snapshot_date")
         .agg(latest_subscription(*columns).alias("in_force"))
         .select(USER, "snapshot_date", "in_force.*")

@@ -1,12 +1,11 @@
 """Loading a raw export into a warehouse: all of it, or only its activity tables."""
 
 from collections.abc import Callable, Sequence
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginkit.session import run_concurrently
-from marginkit.sources.schema import ACTIVITY_TABLES, SPECS, WAREHOUSE_TABLES, TableSpec
+from marginkit.sources.schema import ACTIVITY_TABLES, WAREHOUSE_TABLES, TableSpec
 from marginkit.sources.store import Store, Transaction
 from marginkit.sources.tables import HAS_REPEATS, Source, Tables, Warehouse, open_tables
 from marginkit.views.publish import publish_views
@@ -95,13 +94,11 @@ def _replace_tables(
 ) -> None:
     """Write each table after its parents; tables that do not wait for each other load together."""
 
-    def replace(name: str) -> None:
-        empty_out(transaction, SPECS[name])
-        admit(transaction, SPECS[name], screened(SPECS[name]))
+    def replace(spec: TableSpec) -> None:
+        empty_out(transaction, spec)
+        admit(transaction, spec, screened(spec))
 
-    names = {spec.name for spec in specs}
-    order = TopologicalSorter({spec.name: names & set(spec.parents.values()) for spec in specs})
-    order.prepare()
-    while ready := order.get_ready():
-        run_concurrently(transaction.spark, replace, ready)
-        order.done(*ready)
+    def is_child(spec: TableSpec, other: TableSpec) -> bool:
+        return other.name in spec.parents.values()
+
+    run_concurrently(transaction.spark, replace, specs, waits_for=is_child)

@@ -3,24 +3,20 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marginkit.operators.combine import union_all
-from marginkit.sources.literals import literal_table
 from marginkit.sources.schema import WAREHOUSE_TABLES, TableSpec
 from marginkit.sources.tables import Source, open_tables
 
 
 def count_rows(specs: Sequence[TableSpec], **kinds: Callable[[TableSpec], DataFrame]) -> DataFrame:
-    """One row per table, even an empty one, with a column counting each named kind of its rows."""
-    tagged = [
-        rows(spec).selectExpr(f"'{spec.name}' AS table_name", f"'{kind}' AS kind")
+    """One row per table, with a column counting each named kind of its rows."""
+    counts = union_all(
+        rows(spec).selectExpr(f"'{spec.name}' AS table_name", f"'{kind}' AS kind", "count(*) AS n")
         for spec in specs
         for kind, rows in kinds.items()
-    ]
-    names = literal_table(tagged[0].sparkSession, [[s.name] for s in specs], "table_name string")
-    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
-    return union_all([*tagged, names]).groupBy("table_name").agg(*counts)
+    )
+    return counts.groupBy("table_name").pivot("kind", list(kinds)).sum("n")
 
 
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -53,5 +53,5 @@ def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [(c, _SPARK_TYPES.get(t, t)) for c, t in zip(expected.columns, types)]
+        assert result.dtypes == list(zip(expected.columns, map(_SPARK_TYPES.get, types, types)))
         assert_same_rows(result, expected.fetchall())

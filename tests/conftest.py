@@ -1,11 +1,13 @@
 """One Spark session, and the exports that the tests read."""
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from marginkit import build_session
+from marginkit.sources.files import Location
 from tests import datasets
 
 pytest.register_assert_rewrite("tests.compare")
@@ -84,3 +86,21 @@ def export(tmp_path_factory):
 def target(tmp_path):
     """A folder for a store."""
     return str(tmp_path / "store")
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Stop a job once, after it has written files and before it publishes them."""
+    publish = Location.publish_text
+
+    def arrange(commits_allowed=0):
+        attempts = count()
+
+        def publish_unless_stopped(location, text):
+            if next(attempts) == commits_allowed:
+                raise InterruptedError("stopped for the test")
+            publish(location, text)
+
+        monkeypatch.setattr(Location, "publish_text", publish_unless_stopped)
+
+    return arrange

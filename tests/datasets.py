@@ -204,12 +204,13 @@ def awkward_tables(seed: int) -> Rows:
 
     def request(i: int) -> tuple:
         kind = dirt.mostly(dirt.choice(["feedback", "suggestion", "rewrite"]), "", "Feedback")
-        length = dirt.mostly(dirt.choice([0, 5, 1000, 1001, 10000, 10001]), -99_005, 99_000, 499_000)
+        usual_length = dirt.choice([0, 5, 1000, 1001, 10_000, 10_001])
+        length = dirt.mostly(usual_length, -99_005, 99_000, 499_000)
         return i, dirt.key(users), dirt.key(documents), kind, length, dirt.time()
 
     def ad_event(i: int) -> tuple:
-        kind = dirt.mostly(dirt.choice(["impression", "impression", "click"]), "Impression", "hover")
-        return i, dirt.key(users), kind, dirt.time()
+        kind = dirt.choice(["impression", "impression", "click"])
+        return i, dirt.key(users), dirt.mostly(kind, "Impression", "hover"), dirt.time()
 
     def change(i: int) -> tuple:
         kind = dirt.mostly(dirt.choice(["insert", "update", "update", "delete"]), "UPDATE")
