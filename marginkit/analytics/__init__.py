@@ -12,6 +12,7 @@ from marginkit.analytics.ai_costs import (
 from marginkit.analytics.billing import (
     accrued_revenue_by_plan,
     billing_reconciliation,
+    duplicate_charges,
     expand_billing_schedule,
     failed_payment_recovery,
     price_as_of,
@@ -23,6 +24,7 @@ from marginkit.analytics.pricing import (
     pricing_scenarios,
 )
 from marginkit.analytics.profitability import (
+    cohort_lifetime_value,
     current_profitability,
     monthly_company_profit,
     profitability_per_segment,
@@ -31,6 +33,7 @@ from marginkit.analytics.profitability import (
     top_loss_making_users,
 )
 from marginkit.analytics.retention import (
+    churn_by_ai_usage,
     churn_by_plan,
     conversion_funnel,
     paid_tenure_survival,
@@ -64,10 +67,13 @@ __all__ = [
     "approx_context_length_quantiles",
     "approx_heavy_users",
     "billing_reconciliation",
+    "churn_by_ai_usage",
     "churn_by_plan",
+    "cohort_lifetime_value",
     "conversion_funnel",
     "credit_rollover_balances",
     "current_profitability",
+    "duplicate_charges",
     "expand_billing_schedule",
     "expected_ad_revenue",
     "failed_payment_recovery",

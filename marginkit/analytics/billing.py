@@ -1,6 +1,6 @@
 """What should have been charged, what was collected, and when it was earned."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from marginkit.functions.columns import one_to
 from marginkit.functions.dates import instant, just_before, months_apart, plus_months
 from marginkit.functions.money import CASH, total
 from marginkit.operators.combine import broadcast_if_small
-from marginkit.operators.sliced_window import RunningTotal, SlicedWindow
+from marginkit.operators.sliced_window import Previous, RunningTotal, SlicedWindow
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, open_tables
 from marginkit.views.monthly import is_succeeded, succeeded_payments
@@ -197,3 +197,26 @@ def failed_payment_recovery(spark: SparkSession, source: Source) -> DataFrame:
             "recovery.amount AS recovered_amount",
         )
     )
+
+
+def duplicate_charges(
+    spark: SparkSession, source: Source, *, within: timedelta = timedelta(days=1)
+) -> DataFrame:
+    """Succeeded payments that repeat the one before within a short time, and may need a refund.
+
+    Both have the same subscription, currency and positive amount, but different ids.
+    """
+    tables, charge = open_tables(spark, source), ["subscription_id", "amount", "currency_code"]
+    in_order = SlicedWindow(tables.raw("payment"), charge, ["payment_date", "payment_id"])
+    payments = succeeded_payments(tables, "currency_code").where(
+        "subscription_id IS NOT NULL AND amount > 0"
+    )
+    return (
+        in_order.scan(
+            payments,
+            previous_payment_id=Previous("payment_id"),
+            previous_payment_date=Previous("payment_date"),
+        )
+        .where(F.col("payment_date") <= F.col("previous_payment_date") + F.lit(within))
+        .select("payment_id", *charge, "payment_date", "previous_payment_id")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginkit.assumptions import DEFAULT_AS_OF
 from marginkit.functions.dates import day_of, instant, month_of
 from marginkit.operators.combine import broadcast_if_small
-from marginkit.operators.intervals import latest_covering
+from marginkit.operators.covering import latest_covering
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, open_tables
 from marginkit.views.subscriptions import (

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from marginkit.analytics.usage import usage_segments
 from marginkit.assumptions import DEFAULT_AS_OF, DEFAULT_COSTS, CostModel
-from marginkit.functions.dates import first_of_month, month_of
+from marginkit.functions.dates import first_of_month, instant, month_of, months_apart
 from marginkit.functions.money import CASH, ESTIMATE, USER_MONTH_AMOUNT, margin_pct, ratio, total
-from marginkit.operators.calendar import fill_idle_periods, total_to_date, trim_to_active
+from marginkit.operators.calendar import (
+    fill_idle_periods,
+    for_each_month,
+    total_to_date,
+    trim_to_active,
+)
 from marginkit.operators.combine import union_all
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
@@ -185,7 +190,7 @@ def monthly_company_profit(
             total("active_users").alias("active_users"),
             *_sums("revenue", "ai_cost"),
         )
-        .transform(fill_idle_periods, "month_ref", "MONTH")
+        .transform(fill_idle_periods, "month_ref", "month")
         .withColumn("accounts", total_to_date("signups", "month_ref"))
         .transform(trim_to_active, "month_ref", F.col("active_users") > 0)
         .select(
@@ -201,6 +206,44 @@ def monthly_company_profit(
     )
 
 
+def cohort_lifetime_value(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    costs: CostModel = DEFAULT_COSTS,
+) -> DataFrame:
+    """What the average account of each sign-up month has earned by each later month.
+
+    Accounts that never did anything count too, so `value_per_account` is what winning a sign-up
+    could have cost and paid back by then. Months run from the sign-up through that of `as_of`.
+    """
+    tables = open_tables(spark, source)
+    accounts = tables.rows("user_account").select(USER, month_of("created_date").alias("cohort"))
+    earned = (
+        with_profit(user_month_totals(tables), costs)
+        .join(accounts, USER)
+        .groupBy("cohort", "month_ref")
+        .agg(*_sums("revenue", "profit"))
+    )
+    so_far = F.sum("profit").over(Window.partitionBy("cohort").orderBy("month_ref"))
+    return (
+        accounts.groupBy("cohort")
+        .agg(F.count("*").alias("accounts"))
+        .transform(for_each_month, "cohort", instant(as_of), "month_ref")
+        .join(earned, ["cohort", "month_ref"], "left")
+        .fillna(0, ["revenue", "profit"])
+        .select(
+            F.col("cohort").alias("signup_month"),
+            months_apart("cohort", "month_ref").alias("months_since"),
+            "accounts",
+            "revenue",
+            "profit",
+            ratio(so_far, "accounts").alias("value_per_account"),
+        )
+    )
+
+
 def _profit_with_plan(tables: Tables, costs: CostModel) -> DataFrame:
     attributed = with_attributed_plan(user_month_totals(tables), tables)
     return with_profit(attributed, costs).fillna({"plan_name": UNATTRIBUTED})

@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginkit.assumptions import DEFAULT_AS_OF
+from marginkit.assumptions import DEFAULT_AS_OF, DEFAULT_COSTS, CostModel
+from marginkit.functions.columns import doubling_bucket
 from marginkit.functions.dates import instant, month_of, months_apart, whole_days
-from marginkit.functions.money import ratio
+from marginkit.functions.money import EXACT_COST, ratio
 from marginkit.operators.calendar import for_each_month
 from marginkit.operators.combine import lookup, union_all
-from marginkit.operators.intervals import number_spells
+from marginkit.operators.overlaps import number_spells
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
-from marginkit.views.monthly import is_succeeded
+from marginkit.views.monthly import USER_MONTH, is_succeeded, request_measures, sum_by_user_month
 from marginkit.views.subscriptions import (
     END,
     START,
@@ -22,6 +23,7 @@ from marginkit.views.subscriptions import (
     is_free_plan,
     of_known_users,
     plan_subscriptions,
+    subscriber_months,
     with_account,
     with_subscription,
 )
@@ -42,6 +44,34 @@ def churn_by_plan(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def churn_by_ai_usage(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    costs: CostModel = DEFAULT_COSTS,
+) -> DataFrame:
+    """Whether the assistant keeps paying users: monthly churn by plan and number of requests.
+
+    A user who pays at the start of a complete month has lapsed if they do not at the next.
+    Requests in the month are bucketed as 0, 1, 2-3, 4-7 and on, named by `min_requests`.
+    """
+    tables = open_tables(spark, source)
+    return (
+        subscriber_months(tables, as_of, "plan_name")
+        .where("is_paid")
+        .join(sum_by_user_month(request_measures(tables)), USER_MONTH, "left")
+        .fillna(0, ["requests", "characters"])
+        .groupBy("plan_name", doubling_bucket("requests").alias("min_requests"))
+        .agg(
+            F.count("*").alias("user_months"),
+            F.count_if(~F.col("pays_next_month")).alias("lapses"),
+            costs.ai_cost(F.sum("requests"), F.sum("characters")).cast(EXACT_COST).alias("ai_cost"),
+        )
+        .withColumn("churn_rate", ratio("lapses", "user_months"))
+    )
+
+
 def retention_by_plan(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

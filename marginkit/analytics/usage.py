@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_COSTS, SEGMENT_PERCENTILES, SEGMENTS, CostModel
-from marginkit.functions.columns import first_match
+from marginkit.functions.columns import doubling_bucket, first_match
 from marginkit.functions.dates import day_of
 from marginkit.functions.money import EXACT_COST, ratio, total
 from marginkit.operators.calendar import fill_idle_periods, share_of_total, trim_to_active
@@ -64,10 +64,9 @@ def usage_distribution(
     spark: SparkSession, source: Source, *, costs: CostModel = DEFAULT_COSTS
 ) -> DataFrame:
     """Accounts, requests and AI cost by an account's number of requests: 0, 1, 2-3, 4-7 and on."""
-    highest_bit = F.expr("if(requests = 0, 0L, shiftleft(1L, length(bin(requests)) - 1))")
     return (
         account_usage(open_tables(spark, source))
-        .groupBy(highest_bit.alias("bucket_min"))
+        .groupBy(doubling_bucket("requests").alias("bucket_min"))
         .agg(
             F.count("*").alias("users"),
             F.sum("requests").alias("requests"),
@@ -122,7 +121,7 @@ def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
             users_if("age = 0 AND is_new").alias("new_users"),
         )
         .transform(trim_to_active, "activity_date", F.col("daily_users") > 0)
-        .transform(fill_idle_periods, "activity_date", "DAY")
+        .transform(fill_idle_periods, "activity_date", "day")
         .withColumn("stickiness", ratio("daily_users", "monthly_users"))
     )
 

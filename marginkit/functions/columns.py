@@ -41,6 +41,11 @@ def one_to(count: ColumnLike) -> Column:
     return F.when(count >= 1, F.sequence(F.lit(1), count)).otherwise(F.array())
 
 
+def doubling_bucket(count: str) -> Column:
+    """The lower bound of the bucket that holds a count: 0, 1, 2, 4, 8 and so on."""
+    return F.expr(f"if({count} = 0, 0L, shiftleft(1L, length(bin({count})) - 1))")
+
+
 def literal_structs(rows: Sequence[Sequence], fields: str) -> Column:
     """An array of parameter rows; exploding it applies each to every row without a join."""
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{fields}>") for row in rows]

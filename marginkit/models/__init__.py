@@ -1,7 +1,7 @@
 """Models that learn from the tables: usage groups, churn, upgrades, cost and plan mix."""
 
 from marginkit.models.clusters import usage_clusters
-from marginkit.models.plan_mix import plan_mix_forecast
+from marginkit.models.plan_mix import plan_migration_matrix, plan_mix_forecast
 from marginkit.models.predictions import ai_cost_forecast, churn_prediction, upgrade_propensity
 from marginkit.models.recommendation import (
     recommend_subscription_model,
@@ -11,6 +11,7 @@ from marginkit.models.recommendation import (
 __all__ = [
     "ai_cost_forecast",
     "churn_prediction",
+    "plan_migration_matrix",
     "plan_mix_forecast",
     "recommend_subscription_model",
     "subscription_model_candidates",

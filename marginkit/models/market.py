@@ -3,23 +3,17 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginkit.analytics.billing import billing_reconciliation
 from marginkit.assumptions import CostModel
 from marginkit.functions.dates import first_of_month
 from marginkit.functions.money import ratio
-from marginkit.sources.schema import USER
 from marginkit.sources.scratch import stage
 from marginkit.sources.tables import Tables
 from marginkit.views.monthly import USER_MONTH, ad_measures, request_measures, sum_by_user_month
-from marginkit.views.subscriptions import (
-    annual_price,
-    in_force_at_month_starts,
-    is_free_plan,
-    of_known_users,
-)
+from marginkit.views.subscriptions import annual_price, is_free_plan, subscriber_months
 
 
 @dataclass(frozen=True)
@@ -81,24 +75,19 @@ def observe_market(tables: Tables, as_of: date, months: int, costs: CostModel) -
 
 
 def _histogram(tables: Tables, as_of: date, months: int, costs: CostModel) -> DataFrame:
-    since, until = first_of_month(as_of, -months), first_of_month(as_of)
-    fee = F.when(~is_free_plan() & (F.col("price") > 0), annual_price() / 12.0).otherwise(0.0)
-    by_month = Window.partitionBy(USER).orderBy("month_ref")
-    next_paid = F.lead(F.when(F.col("is_paid"), F.col("month_ref"))).over(by_month)
+    since = first_of_month(as_of, -months)
+    fee = F.when(is_free_plan(), 0.0).otherwise(annual_price() / 12.0)
     usage = sum_by_user_month(request_measures(tables, since), ad_measures(tables, since))
     return (
-        in_force_at_month_starts(tables, until, "plan_id", "plan_name", fee.alias("fee_today"))
-        .withColumns({"month_ref": F.col("snapshot_date"), "is_paid": F.col("fee_today") > 0})
+        subscriber_months(tables, as_of, "plan_id", fee.alias("fee_today"))
         .where(F.col("month_ref") >= since)
-        .transform(of_known_users, tables)
-        .withColumn("lapsed", ~next_paid.eqNullSafe(F.add_months("month_ref", 1)))
-        .where((F.col("month_ref") < until) & (F.col("is_paid") | is_free_plan()))
+        .where("fee_today > 0 OR NOT is_paid")
         .join(usage, USER_MONTH, "left")
         .fillna(0, ["requests", "characters", "impressions"])
         .groupBy("plan_id", "is_paid", "fee_today", "requests")
         .agg(
             F.count("*").alias("user_months"),
-            F.count_if("lapsed").alias("lapses"),
+            F.count_if(~F.col("pays_next_month")).alias("lapses"),
             costs.ai_cost(F.sum("requests"), F.sum("characters")).cast("double").alias("ai_cost"),
             costs.ad_revenue(F.sum("impressions")).cast("double").alias("ad_revenue"),
         )

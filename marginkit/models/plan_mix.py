@@ -3,11 +3,12 @@
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_AS_OF
 from marginkit.functions.dates import first_of_month, next_month_start
+from marginkit.functions.money import ratio
 from marginkit.operators.calendar import for_each_month
 from marginkit.sources.literals import literal_table
 from marginkit.sources.schema import USER
@@ -44,6 +45,15 @@ def monthly_moves(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
+def plan_migration_matrix(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The share of accounts on each plan, or on none, that are on each plan a month later."""
+    moves = monthly_moves(open_tables(spark, source), as_of).where("next_state IS NOT NULL")
+    leaving = F.sum("accounts").over(Window.partitionBy("state"))
+    return moves.withColumn("share", ratio("accounts", leaving))
+
+
 def plan_mix_forecast(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, months: int = 24
 ) -> DataFrame:

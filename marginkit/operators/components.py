@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginkit.operators.combine import lookup
 from marginkit.sources.scratch import stage
 
 # Bounds the memory of a task, at 32 bytes an edge plus working arrays.
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     labels = edges.selectExpr("a AS node", "b AS component")
     for moves in reversed(passes):
         onward = labels.withColumnRenamed("node", "target")
-        labels = moves.join(onward, "target", "left").select(
+        labels = lookup(moves, onward, "target", "left").select(
             "node", F.coalesce("component", "target").alias("component")
         )
     return labels
@@ -80,8 +81,8 @@ def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
     """The distinct edges that remain between the targets of the nodes."""
     return (
-        edges.join(moves.toDF("a", "target_a"), "a")
-        .join(moves.toDF("b", "target_b"), "b")
+        lookup(edges, moves.toDF("a", "target_a"), "a")
+        .transform(lookup, moves.toDF("b", "target_b"), "b", like=edges)
         .where("target_a != target_b")
         .selectExpr("least(target_a, target_b) AS a", "greatest(target_a, target_b) AS b")
         .distinct()

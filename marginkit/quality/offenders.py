@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.money import EXACT_COST
-from marginkit.operators.intervals import Events, Periods, join_covering, overlapping_pairs
+from marginkit.operators.covering import join_covering
+from marginkit.operators.overlaps import overlapping_pairs
+from marginkit.operators.timeline import Events, Periods
 from marginkit.quality.row_checks import PAYMENT_CHECKS, REQUEST_CHECKS, list_offenders
 from marginkit.sources.schema import AD_IMPRESSION, AI_REQUEST, USER, TableSpec
 from marginkit.sources.tables import Source, Tables, open_tables

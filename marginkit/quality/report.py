@@ -9,7 +9,8 @@ from marginkit import views
 from marginkit.assumptions import DEFAULT_AS_OF
 from marginkit.functions.money import total
 from marginkit.operators.combine import union_all
-from marginkit.operators.intervals import count_covering, count_overlaps
+from marginkit.operators.covering import count_covering
+from marginkit.operators.overlaps import count_overlaps
 from marginkit.quality.offenders import (
     free_periods,
     live_periods,

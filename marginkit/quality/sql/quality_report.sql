@@ -1,21 +1,2 @@
--- uses: orphan_and_null_checks, value_and_date_checks, catalog_checks, view_consistency_checks
--- uses: user_has_multiple_subscriptions, overlapping_active_subscriptions_per_user
--- uses: ad_events_for_paid_users, ai_requests_for_free_users
--- uses: payment_subscription_mismatches, ai_request_document_mismatches
-WITH offences AS (
-    SELECT check_name FROM payment_subscription_mismatches
-    UNION ALL SELECT check_name FROM ai_request_document_mismatches
-    UNION ALL SELECT 'user_has_multiple_subscriptions' FROM user_has_multiple_subscriptions
-    UNION ALL SELECT 'ad_events_for_paid_users' FROM ad_events_for_paid_users
-    UNION ALL SELECT 'ai_requests_for_free_users' FROM ai_requests_for_free_users
-    UNION ALL SELECT 'overlapping_active_subscriptions_per_user'
-              FROM overlapping_active_subscriptions_per_user
-)
-SELECT *
-FROM (FROM orphan_and_null_checks
-      UNION ALL FROM value_and_date_checks
-      UNION ALL FROM catalog_checks
-      UNION ALL FROM view_consistency_checks
-      UNION ALL SELECT check_name, count(*) FROM offences GROUP BY ALL)
-WHERE offending_rows > 0
-ORDER BY check_name
+-- uses: all_quality_checks
+SELECT * FROM all_quality_checks WHERE offending_rows > 0 ORDER BY check_name

@@ -43,9 +43,17 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self._path} was created by another writer")
 
-    def create_for_session(self) -> None:
-        """Create this folder, which must be new, and remove it when the application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self._path} already exists")
+
+class TemporaryFolder(Location):
+    """A folder that is newly made inside `parent`, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name = f"{parent.rstrip('/')}/marginkit-{uuid4().hex}"
+        super().__init__(spark, self.name)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -3,11 +3,10 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginkit.sources.files import Location
+from marginkit.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,9 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one, which lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/marginkit-{uuid4().hex}"
-    Location(spark, folder).create_for_session()
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark)).name
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -37,17 +34,19 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage, makes `count()` a matter of reading footers, and tells the planner the
     true size of the rows when it chooses a join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the actions in a block; lost parts are recomputed."""
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, for rows that only the actions in a block need; they are removed after it."""
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     try:
-        yield rows
+        yield _write_and_read(rows, folder.name)
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -92,15 +92,16 @@ class Snapshot:
         return sorted(month for month in stored if month >= first_of_month(since))
 
     def folders(self, name: str, months: Collection[date] | None = None) -> list[str]:
-        """The folders that hold a table, or only some of its months."""
+        """The folders of a table; if it is stored by month, `months` narrows them down."""
+        entry = self._entry(name)
         return [
             f"{self.root}/{folder}"
-            for folder in self._entry(name).folders
-            if months is None or month_of_folder(folder) in months
+            for folder in entry.folders
+            if months is None or not entry.layout.by_month_of or month_of_folder(folder) in months
         ]
 
     def read(self, name: str, months: Collection[date] | None = None) -> DataFrame:
-        """A table, or only some of its months; the other months' files are not even listed."""
+        """The rows in `folders`; the files of other months are not even listed."""
         schema = ", ".join(f"`{c}` {kind}" for c, kind in self._entry(name).columns.items())
         folders = self.folders(name, months)
         if not folders:
@@ -188,6 +189,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | PathLike | None = None):
         self.spark = spark
         self.root = str(root or scratch_folder(spark)).rstrip("/")
+        self._version = 0
 
     def snapshot(self) -> Snapshot:
         """The tables as last published; later transactions do not change it."""
@@ -208,8 +210,14 @@ class Store:
             self._manifest(version + 1).publish_text(transaction.manifest())
 
     def _latest_version(self) -> int:
-        files = Location(self.spark, f"{self.root}/{_MANIFESTS}").children()
-        return max((int(f.removesuffix(".json")) for f in files if f.endswith(".json")), default=0)
+        """List the manifests once, as a stream leaves many; later, only look for newer ones."""
+        if not self._version:
+            files = Location(self.spark, f"{self.root}/{_MANIFESTS}").children()
+            numbers = [name.removesuffix(".json") for name in files if name.endswith(".json")]
+            self._version = max(map(int, numbers), default=0)
+        while self._manifest(self._version + 1).exists():
+            self._version += 1
+        return self._version
 
     def _load(self, version: int) -> tuple[dict[str, _Entry], dict]:
         if version == 0:

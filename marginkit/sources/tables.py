@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
-from os import PathLike
+from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +91,7 @@ class Export(Tables):
 
     def __init__(self, spark: SparkSession, folder: str | PathLike):
         super().__init__(spark)
-        self.folder = str(folder).rstrip("/")
+        self.folder = fspath(folder).rstrip("/")
         self._scans: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:

@@ -11,7 +11,7 @@ from marginkit.functions.money import ESTIMATE
 from marginkit.operators.combine import lookup, union_all
 from marginkit.operators.sliced_window import MaxBefore, SlicedWindow
 from marginkit.sources.schema import AD_IMPRESSION, USER
-from marginkit.sources.scratch import stage
+from marginkit.sources.scratch import staged
 from marginkit.sources.store import Snapshot, Transaction
 from marginkit.sources.tables import Source, open_tables
 from marginkit.streaming.base import DerivedTable, StreamJob
@@ -102,39 +102,38 @@ class ClickAttribution(DerivedTable):
         near_months = [month for month in from_first if month <= (last + self.window).date()]
 
         slot = time_slot("impression_date", self.window)
-        near_slots = stage(
-            new.select(USER, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+        ledger = transaction.read(self.ledger, near_months).withColumns(
+            {"slot": slot, "is_click": F.col("event_type") == "click"}
         )
-        ledger = (
-            transaction.read(self.ledger, near_months)
-            .where(F.col("event_type").isin("impression", "click"))
-            .withColumns({"slot": slot, "is_click": ~is_impression()})
-        )
-        # At the same instant, an impression comes before a click.
+        around = new.select(USER, F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
+        with staged(around.distinct()) as near_slots:
+            clicks = (
+                transaction.read(self.name, near_months)
+                .unionByName(self._match(ledger, near_slots))
+                .groupBy("click_id", USER, "click_time")
+                .agg(F.max(F.struct("impression_time", "impression_id")).alias("shown"))
+                .select("click_id", USER, "click_time", "shown.*")
+            )
+            transaction.replace_months(self.name, clicks, near_months)
+
+    def _match(self, ledger: DataFrame, slots: DataFrame) -> DataFrame:
+        """Match the events of some slots; at one instant, impressions come before clicks."""
         timeline = SlicedWindow(ledger, [USER], ["impression_date", "is_click", "ad_impression_id"])
         impression = F.when(is_impression(), F.struct("impression_date", "ad_impression_id"))
-        near_events = lookup(ledger, near_slots, [USER, "slot"], "left_semi")
-        matched = (
-            timeline.scan(near_events, shown=MaxBefore(impression))
+        in_time = F.col("shown.impression_date") >= F.col("impression_date") - F.lit(self.window)
+        events = lookup(ledger, slots, [USER, "slot"], "left_semi")
+        return (
+            timeline.scan(events, shown=MaxBefore(impression))
             .where("is_click")
-            .withColumn("earliest", F.col("impression_date") - F.lit(self.window))
-            .withColumn("shown", F.expr("if(shown.impression_date >= earliest, shown, NULL)"))
-            .select(
-                "ad_impression_id",
+            .withColumn("shown", F.when(in_time, F.col("shown")))
+            .selectExpr(
+                "ad_impression_id AS click_id",
                 USER,
-                "impression_date",
-                "shown.ad_impression_id",
-                "shown.impression_date",
+                "impression_date AS click_time",
+                "shown.ad_impression_id AS impression_id",
+                "shown.impression_date AS impression_time",
             )
         )
-        clicks = (
-            transaction.read(self.name, near_months)
-            .union(matched)
-            .groupBy("click_id", USER, "click_time")
-            .agg(F.max(F.struct("impression_time", "impression_id")).alias("shown"))
-            .select("click_id", USER, "click_time", "shown.*")
-        )
-        transaction.replace_months(self.name, clicks, near_months)
 
 
 def stream_ingest_ad_events(

@@ -14,7 +14,7 @@ from marginkit.operators.combine import lookup
 from marginkit.operators.sessions import widen_to_sessions
 from marginkit.operators.sliced_window import RowNumber, RunningTotal, SlicedWindow
 from marginkit.sources.schema import AI_REQUEST, USER
-from marginkit.sources.scratch import stage
+from marginkit.sources.scratch import staged
 from marginkit.sources.store import Layout, Snapshot, Transaction
 from marginkit.streaming.base import DerivedTable
 from marginkit.views.monthly import USER_MONTH, published_ai_cost, sum_by_user_month
@@ -83,8 +83,13 @@ class BudgetAlerts(DerivedTable):
         self.costs = costs
 
     def update(self, transaction: Transaction, new: DataFrame, months: list[date]) -> None:
-        touched = stage(_with_month(new).select(*USER_MONTH).distinct())
         ledger = _with_month(transaction.read(self.ledger, months))
+        with staged(_with_month(new).select(*USER_MONTH).distinct()) as touched:
+            kept = transaction.read(self.name, months).join(touched, USER_MONTH, "left_anti")
+            alerts = kept.unionByName(self._alerts(ledger, touched))
+            transaction.replace_months(self.name, alerts, months)
+
+    def _alerts(self, ledger: DataFrame, touched: DataFrame) -> DataFrame:
         running = SlicedWindow(ledger, USER_MONTH, ["request_time", "ai_request_id"]).scan(
             lookup(ledger, touched, USER_MONTH, "left_semi"),
             requests_so_far=RowNumber(),
@@ -93,15 +98,13 @@ class BudgetAlerts(DerivedTable):
         cost = self.costs.ai_cost("requests_so_far", "characters_so_far").cast(EXACT_COST)
         budgets = F.lit(list(self.budgets)).cast("array<decimal(10,2)>")
         details = ("ai_request_id", "request_time", "requests_so_far", "cost_so_far")
-        alerts = (
+        return (
             running.withColumn("cost_so_far", cost)
             .withColumn("budget", F.explode(budgets))
             .where("cost_so_far >= budget")
             .groupBy(*USER_MONTH, "budget")
             .agg(*[F.min_by(name, "requests_so_far").alias(name) for name in details])
         )
-        kept = transaction.read(self.name, months).join(touched, USER_MONTH, "left_anti")
-        transaction.replace_months(self.name, kept.unionByName(alerts), months)
 
 
 class AiSessions(DerivedTable):

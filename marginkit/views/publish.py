@@ -7,6 +7,7 @@ from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.money import CASH, total
 from marginkit.operators.combine import union_all
 from marginkit.sources.schema import WAREHOUSE_TABLES
+from marginkit.sources.store import Store
 from marginkit.sources.tables import Source, open_tables
 from marginkit.views.monthly import (
     monthly_ad_revenue_by_user,
@@ -22,8 +23,15 @@ TABLE_ALIASES = {"plan": "service_plan", "subscription": "user_subscription"}
 
 
 def publish_tables(spark: SparkSession, source: Source) -> None:
-    """Create or replace a session view of each table, with every event once."""
+    """Create or replace a session view of each table, with every event once.
+
+    A store's further tables, such as its quarantines and reports, get views too.
+    """
     tables = open_tables(spark, source)
+    if isinstance(source, Store):
+        snapshot = source.snapshot()
+        for name in snapshot.names:
+            snapshot.read(name).createOrReplaceTempView(name)
     names = {spec.name: spec.name for spec in WAREHOUSE_TABLES} | TABLE_ALIASES
     for view, table in names.items():
         tables.rows(table).createOrReplaceTempView(view)

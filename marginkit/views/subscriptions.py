@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginkit.functions.dates import just_before, month_of, next_month_start
+from marginkit.functions.dates import first_of_month, just_before, month_of, next_month_start
 from marginkit.operators.calendar import for_each_month
 from marginkit.operators.combine import broadcast_if_small, lookup
-from marginkit.operators.intervals import Events, Periods
+from marginkit.operators.timeline import Events, Periods
 from marginkit.sources.schema import SPECS, USER
 from marginkit.sources.tables import Source, Tables, open_tables
 
@@ -98,7 +98,7 @@ def in_force_at_month_starts(tables: Tables, until: date, *columns: Column | str
     A period includes its start but not its end, and of several the latest wins. Users without an
     account are still there.
     """
-    last = F.least(month_of(just_before(END)), month_of(F.lit(until)))
+    last = F.least(month_of(just_before(END)), F.lit(first_of_month(until)))
     return (
         plan_subscriptions(tables)
         .transform(for_each_month, next_month_start(START), last, "snapshot_date")
@@ -108,6 +108,22 @@ def in_force_at_month_starts(tables: Tables, until: date, *columns: Column | str
     )
 
 
+def subscriber_months(tables: Tables, until: date, *columns: Column | str) -> DataFrame:
+    """Each account's subscription at the start of each month, `month_ref`, before that of `until`.
+
+    `is_paid` tells whether its plan is, and `pays_next_month` the same a month later.
+    """
+    by_month = Window.partitionBy(USER).orderBy("month_ref")
+    next_paid = F.lead(F.when(F.col("is_paid"), F.col("month_ref"))).over(by_month)
+    return (
+        in_force_at_month_starts(tables, until, (~is_free_plan()).alias("is_paid"), *columns)
+        .withColumnRenamed("snapshot_date", "month_ref")
+        .transform(of_known_users, tables)
+        .withColumn("pays_next_month", next_paid.eqNullSafe(F.add_months("month_ref", 1)))
+        .where(F.col("month_ref") < first_of_month(until))
+    )
+
+
 def with_attributed_plan(user_months: DataFrame, tables: Tables) -> DataFrame:
     """Add `plan_name`: that of the user's latest subscription to start before the month ends.
 

@@ -11,7 +11,7 @@ from marginkit.operators.combine import union_all
 from marginkit.quality import constraints
 from marginkit.session import run_concurrently
 from marginkit.sources.schema import TableSpec, Unique
-from marginkit.sources.scratch import cached
+from marginkit.sources.scratch import staged
 from marginkit.sources.store import UNPARTITIONED, Layout, Snapshot, Transaction
 from marginkit.sources.tables import Tables
 
@@ -90,13 +90,13 @@ def screen_by_schema(
 
 def admit(transaction: Transaction, spec: TableSpec, screened: DataFrame) -> None:
     """Append the acceptable rows to their table and the others to its quarantine."""
-    with cached(screened):
-        is_acceptable = F.size(REASONS) == 0
+    declare_with_quarantine(transaction, spec)
+    is_acceptable = F.size(REASONS) == 0
+    with staged(screened) as rows:
         outputs = {
-            spec.name: screened.where(is_acceptable).drop(REASONS),
-            quarantine_of(spec): screened.where(~is_acceptable),
+            spec.name: rows.where(is_acceptable).drop(REASONS),
+            quarantine_of(spec): rows.where(~is_acceptable),
         }
-        declare_with_quarantine(transaction, spec)
         run_concurrently(transaction.spark, lambda t: transaction.append(t, outputs[t]), outputs)
 
 
@@ -120,14 +120,14 @@ def empty_out(transaction: Transaction, spec: TableSpec) -> None:
 
 
 def unseen(events: DataFrame, spec: TableSpec, snapshot: Snapshot, *tables: str) -> DataFrame:
-    """One copy of each event whose id is in none of the given tables, which are stored by month.
+    """One copy of each event whose id is in none of the given tables.
 
     A copy has the time of its original, so only the ids of the delivery's own months are read.
     Those are first cut down to the delivered ids, so that a small delivery is joined with a small
     table and the stored ids need not be sorted.
     """
     delivered = events.distinct()
-    tables = [name for name in tables if name in snapshot and snapshot.months(name)]
+    tables = [name for name in tables if name in snapshot and snapshot.folders(name)]
     if not tables:
         return delivered
     months = events.agg(F.collect_set(month_of(spec.event_time))).first()[0]

@@ -9,7 +9,7 @@ from marginkit.operators.combine import union_all
 from marginkit.operators.sliced_window import Next, RunningTotal, SlicedWindow
 from marginkit.quality.constraints import unlisted_values
 from marginkit.sources.schema import SUBSCRIPTION_CHANGE, USER_SUBSCRIPTION
-from marginkit.sources.scratch import stage
+from marginkit.sources.scratch import staged
 from marginkit.sources.store import Layout, Store, Transaction
 from marginkit.sources.tables import Source, open_tables
 from marginkit.warehouse.admission import REASONS, declare_quarantine, quarantine_of, unseen
@@ -40,7 +40,8 @@ def merge_subscription_changes(spark: SparkSession, source: Source, *, target: s
             start = _entries(tables.rows(USER_SUBSCRIPTION.name), changes.limit(0))
             transaction.replace(STATE_TABLE, _filed(start), Layout("filed_under"))
         _quarantine_unusable(transaction, changes)
-        _merge(transaction, changes)
+        with staged(_filed(_newest(_change_entries(changes)))) as incoming:
+            _merge(transaction, incoming)
     current = transaction.read(STATE_TABLE).where("NOT is_delete")
     return current.select(_KEY, *_VALUES, F.col("change_id").alias("last_change_id"))
 
@@ -110,9 +111,8 @@ def _quarantine_unusable(transaction: Transaction, changes: DataFrame) -> None:
     transaction.append(quarantine, new.withColumn(REASONS, names_where(_unusable())))
 
 
-def _merge(transaction: Transaction, changes: DataFrame) -> None:
+def _merge(transaction: Transaction, incoming: DataFrame) -> None:
     """Rewrite only the months that hold, or will hold, a changed subscription."""
-    incoming = stage(_filed(_newest(_change_entries(changes))))
     contested = transaction.read(STATE_TABLE).join(incoming, _KEY, "left_semi")
     affected = contested.unionByName(incoming).agg(F.collect_set(month_of("filed_under")))
     months = affected.first()[0]

@@ -7,7 +7,7 @@ from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.money import USER_MONTH_AMOUNT
 from marginkit.operators.combine import union_all
 from marginkit.sources.schema import EVENT_TABLES, USER
-from marginkit.sources.scratch import stage
+from marginkit.sources.scratch import staged
 from marginkit.sources.store import Layout, Store, Transaction
 from marginkit.sources.tables import Frames, Source, Tables, open_tables
 from marginkit.views.monthly import (
@@ -56,7 +56,8 @@ def refresh_profitability_table(
         if marks := _highest_ids(arrived):
             progress["loads"] += 1
             progress["marks"] |= marks
-            _add_events(transaction, arrived, progress["loads"], costs)
+            with staged(user_month_totals(arrived).where(F.col(USER).isNotNull())) as added:
+                _add_totals(transaction, added, progress["loads"], costs)
     previous_profit = F.when(
         F.col("written_by_load") == progress["loads"], F.col("profit_before_load")
     ).otherwise(F.col("estimated_profit"))
@@ -81,8 +82,7 @@ def _highest_ids(tables: Tables) -> dict[str, int]:
     return dict(ids.groupBy("source").max("id").collect())
 
 
-def _add_events(transaction: Transaction, events: Tables, load: int, costs: CostModel) -> None:
-    added = stage(user_month_totals(events).where(F.col(USER).isNotNull()))
+def _add_totals(transaction: Transaction, added: DataFrame, load: int, costs: CostModel) -> None:
     months = added.agg(F.collect_set("month_ref")).first()[0]
     restated = (
         union_all([transaction.read(PROFITABILITY_TABLE, months), added])

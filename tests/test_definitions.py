@@ -13,7 +13,10 @@ DEFINED_JOBS = [name for name in defined_names() if name in JOBS]
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 @pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
-def test_job_matches_its_definition(spark, request, target, tables, name):
+def test_job_matches_its_definition(spark, request, settings, target, tables, name):
+    if tables == "awkward":
+        # Its hot keys then take the salted joins that large tables would.
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     folder, job = request.getfixturevalue(tables), JOBS[name]
     arguments = {"target": target} if "target" in inspect.signature(job).parameters else {}
     assert_matches_sql(job(spark, folder, **arguments), definition(name), folder)

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marginkit.operators import intervals
 from marginkit.operators.calendar import fill_idle_periods, for_each_month
 from marginkit.operators.combine import broadcast_if_small, lookup, rows_in_groups
 from marginkit.operators.components import connected_components
+from marginkit.operators.covering import count_covering, join_covering, latest_covering
+from marginkit.operators.overlaps import count_overlaps, overlapping_pairs
 from marginkit.operators.ranking import assign_ids, exact_percentiles, hash_sample
 from marginkit.operators.sessions import widen_to_sessions
 from marginkit.operators.skew import hot_key_cuts
@@ -25,6 +26,7 @@ from marginkit.operators.sliced_window import (
     RunningTotal,
     SlicedWindow,
 )
+from marginkit.operators.timeline import Events, Periods
 from marginkit.sources.literals import literal_table
 from tests.compare import assert_same_rows
 from tests.datasets import MICROSECOND, at
@@ -156,8 +158,8 @@ def timeline(spark, request):
     return (
         [event for event in events if event[0]],
         [period for period in periods if period[0]],
-        intervals.Events(event_rows, "event", "time"),
-        intervals.Periods(period_rows, "who", "period", "since", "until"),
+        Events(event_rows, "event", "time"),
+        Periods(period_rows, "who", "period", "since", "until"),
     )
 
 
@@ -169,8 +171,8 @@ class TestIntervals:
     def test_covering_pairs_and_their_count(self, timeline):
         events, periods, *tables = timeline
         expected = [(e[1], p[1]) for e in events for p in self.covering(e, periods)]
-        assert_same_rows(intervals.join_covering(*tables).select("event", "period"), expected)
-        assert intervals.count_covering(*tables).first().pairs == len(expected)
+        assert_same_rows(join_covering(*tables).select("event", "period"), expected)
+        assert count_covering(*tables).first().pairs == len(expected)
 
     def test_latest_covering_period(self, timeline):
         events, periods, *tables = timeline
@@ -179,7 +181,7 @@ class TestIntervals:
             for event in events
             if (found := self.covering(event, periods))
         ]
-        assert_same_rows(intervals.latest_covering(*tables, "plan"), expected)
+        assert_same_rows(latest_covering(*tables, "plan"), expected)
 
     def test_overlapping_pairs_and_their_count(self, timeline):
         _, periods, _, table = timeline
@@ -188,8 +190,21 @@ class TestIntervals:
             for a, b in combinations(sorted(periods, key=lambda p: p[1]), 2)
             if a[0] == b[0] and a[2] < b[3] and b[2] < a[3]
         ]
-        assert_same_rows(intervals.overlapping_pairs(table), expected)
-        assert intervals.count_overlaps(table).first().pairs == len(expected)
+        assert_same_rows(overlapping_pairs(table), expected)
+        assert count_overlaps(table).first().pairs == len(expected)
+
+    def test_counts_and_winners_form_no_pairs(self, spark):
+        """Nested periods of one key, with more pairs than a join could finish in a test."""
+        n, middle = 200_000, "TIMESTAMP_NTZ '2025-01-15'"
+        before, after = [f"{middle} {sign} make_dt_interval(0, 0, 0, id)" for sign in "-+"]
+        ids = spark.range(1, n + 1)
+        nested = ids.selectExpr("1 AS who", "id", f"{before} AS since", f"{after} AS until")
+        reversed_copies = nested.selectExpr("who", "-id", "until", "since")
+        periods = Periods(nested.union(reversed_copies), "who", "id", "since", "until")
+        events = Events(ids.selectExpr("1 AS who", "id AS event", f"{after} AS t"), "event", "t")
+        assert count_overlaps(periods).first().pairs == n * (n - 1)
+        assert count_covering(events, periods).first().pairs == n * (n + 1) // 2
+        assert latest_covering(events, periods, "id").where("id = event").count() == n
 
 
 def test_a_gap_of_exactly_the_limit_continues_a_session(spark):

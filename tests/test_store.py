@@ -3,11 +3,12 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from marginkit import Store
-from marginkit.sources.scratch import shared_folder, stage
+from marginkit.sources.scratch import shared_folder, stage, staged
 from marginkit.sources.store import Layout
 from marginkit.warehouse.layout import compact
 from tests.compare import assert_same_rows
@@ -78,6 +79,13 @@ def test_staged_rows_lie_in_the_shared_folder(spark, days):
     assert files and all(folder in file for file in files)
 
 
+def test_rows_staged_for_a_block_are_removed_after_it(days):
+    with staged(days) as rows:
+        files = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert rows.count() == 90 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
