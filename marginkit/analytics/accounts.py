@@ -26,13 +26,13 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     links = (
         accounts.select(USER, F.posexplode(contacts).alias("kind", "contact"))
         .where("contact != ''")
-        .transform(rows_in_groups, ["kind", "contact"], USER, hub=F.min(USER))
+        .transform(rows_in_groups, ["kind", "contact"], hub=F.min(USER))
         .selectExpr(f"{USER} AS a", "hub AS b")
     )
     groups = (
         connected_components(links)
         .withColumnRenamed("node", USER)
-        .transform(rows_in_groups, ["component"], USER, group_id=F.min(USER))
+        .transform(rows_in_groups, ["component"], group_id=F.min(USER))
     )
     return accounts.join(groups, USER, "left").select(
         USER,

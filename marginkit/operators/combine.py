@@ -42,17 +42,13 @@ def lookup(
         parent_key: The parents' key column, if it has another name; both columns are then kept.
         like: A stand-in for `rows` that is cheaper to sample.
     """
-    spark, keys = rows.sparkSession, [on] if isinstance(on, str) else list(on)
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    hot = []
-    if _input_bytes(parents) > threshold:
-        hashes = (rows if like is None else like).select(F.xxhash64(*keys).alias("key"))
-        hot = [key for (key,) in hot_key_cuts(hashes, ["key"])]
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = _hot_key_hashes(rows if like is None else like, keys, parents)
     if not hot:
         return rows.join(parents, F.col(on) == F.col(parent_key) if parent_key else keys, how)
 
     # The number of the input partition also tells exact copies apart, and a retry repeats it.
-    salts = slice_count(spark)
+    salts = slice_count(rows.sparkSession)
     salt = F.when(F.xxhash64(*keys).isin(hot), F.spark_partition_id() % salts).otherwise(0)
     is_hot_parent = F.xxhash64(*([parent_key] if parent_key else keys)).isin(hot)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot_parent, salts - 1).otherwise(0)))
@@ -64,26 +60,26 @@ def lookup(
 
 
 def rows_in_groups(
-    rows: DataFrame, keys: Sequence[str], row_id: str, **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None, **aggregates: Column
 ) -> DataFrame:
     """The rows that share their non-null keys with another, each with aggregates of its group.
 
-    `group_size` is always added. A window would sort a whole group in one task. Here the group is
-    reduced before the shuffle and joined back once for each salt that its rows carry.
+    `group_size` is always added. A window would sort a whole group in one task; here it is reduced
+    before the shuffle and looked up.
     """
-    salts = F.lit(slice_count(rows.sparkSession))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    groups = (
-        salted.groupBy(*keys)
-        .agg(
-            F.count("*").alias("group_size"),
-            *[aggregate.alias(name) for name, aggregate in aggregates.items()],
-            F.collect_set("_salt").alias("_salt"),
-        )
-        .where("group_size > 1")
-        .withColumn("_salt", F.explode("_salt"))
-    )
-    return salted.join(groups, [*keys, "_salt"]).drop("_salt")
+    aggregates = {"group_size": F.count("*"), **aggregates}
+    totals = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return lookup(rows, rows.groupBy(*keys).agg(*totals).where("group_size > 1"), keys, like=like)
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], parents: DataFrame) -> list[int]:
+    """The keys worth salting: none if the rows are few or Spark will broadcast the parents."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _input_bytes(rows) <= limit:
+        return []
+    if int(parents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit:
+        return []
+    return [key for (key,) in hot_key_cuts(rows.select(F.xxhash64(*keys).alias("key")), ["key"])]
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -8,6 +8,7 @@ but all that its task's edges connect it to, which saves most of those passes.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from marginkit.sources.scratch import stage
 
 # Bounds the memory of a task, at 32 bytes an edge plus working arrays.
 EDGES_PER_TASK = 2_000_000
+# Idle cores are given a share of the edges only if it is at least this large.
+_MIN_EDGES_PER_TASK = 10_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -28,19 +31,19 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     part of one pass at most.
     """
     edges = stage(edges.select("a", "b").where("a != b"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     passes: list[DataFrame] = []
     while remaining := edges.count():
-        tasks = -(-remaining // edges_per_task)
+        tasks = max(ceil(remaining / edges_per_task), min(cores, remaining // _MIN_EDGES_PER_TASK))
         moves = stage(_choose_moves(edges.repartition(tasks, "a", "b"), seed=len(passes)))
         edges = stage(_contract(edges, moves))
         passes.append(moves)
 
-    labels = edges.selectExpr("a AS node", "b AS component")
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for moves in reversed(passes):
         onward = labels.withColumnRenamed("node", "target")
-        labels = lookup(moves, onward, "target", "left").select(
-            "node", F.coalesce("component", "target").alias("component")
-        )
+        followed = lookup(moves, onward, "target", "left")
+        labels = stage(followed.selectExpr("node", "coalesce(component, target) AS component"))
     return labels
 
 

@@ -1,10 +1,11 @@
 """Matching events with the periods of their key that cover them: start <= time <= end.
 
-A join on the key alone compares each event of a key with each of its periods, in one task. Here a
-key is split by time, and pairs are formed only where they are the result.
+A join on the key alone compares each event of a key with each of its periods, in one task. Here
+both sides are split into cells of one key and calendar month. In an ordinary cell, an event is
+tested against the few periods there. A cell crowded with periods is swept in time order, and pairs
+are formed only if they are the result.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -27,75 +28,70 @@ from marginkit.operators.timeline import (
 )
 from marginkit.sources.scratch import stage
 
-# An event is tested against at most this many periods; a busier month is matched by rank.
-CROWDED_MONTH = 64
+# An event is tested against at most this many periods; a cell with more is crowded.
+CROWDED_CELL = 64
 # Ranks are joined in blocks of two to this power.
 _BLOCK_BITS = 6
 
 
 def join_covering(events: Events, periods: Periods) -> DataFrame:
-    """One row for each event and covering period.
-
-    The work grows with the inputs and the result only. Both sides are split by calendar month,
-    and months after the last start count as one, so an open-ended period is not copied for ever.
-    """
-    periods = periods.able_to_cover()
-    last_month = F.lit(periods.rows.agg(month_of(F.max(periods.start))).first()[0])
-    until = F.least(month_of(periods.end), last_month)
-    spans = for_each_month(periods.rows, month_of(periods.start), until, "_month")
-    points = events.rows.withColumn("_month", F.least(month_of(events.time), last_month))
-    cell = [periods.key, "_month"]
-    covers = F.col(events.time).between(F.col(periods.start), F.col(periods.end))
-
-    crowded = spans.groupBy(*cell).count().where(F.col("count") > CROWDED_MONTH)
-    if crowded.isEmpty():
-        return lookup(points, spans, cell).where(covers).drop("_month")
-    crowded = stage(crowded)
-    tested = lookup(points, lookup(spans, crowded, cell, "left_anti"), cell).where(covers)
-    ranked = _join_by_rank(
-        Events(stage(lookup(points, crowded, cell, "left_semi")), events.id, events.time),
-        replace(periods, rows=stage(lookup(spans, crowded, cell, "left_semi"))),
-        cell,
-    )
-    return tested.unionByName(ranked).drop("_month")
+    """One row for each event and covering period; the work grows with inputs and result only."""
+    pairs, crowded = _split(events, periods)
+    pairs = events.once(pairs)
+    return pairs.unionByName(_join_by_rank(*crowded)) if crowded else pairs
 
 
 def count_covering(events: Events, periods: Periods) -> DataFrame:
     """The number of rows that `join_covering` gives, as the column `pairs` of one row."""
-    swept = sweep(events, periods, [periods.key], _open=open_periods())
-    return swept.where(is_mark(EVENT)).agg(total("_open").alias("pairs"))
+    pairs, crowded = _split(events, periods)
+    counts = events.once(pairs.select(events.id, periods.id)).select(F.lit(1).alias("pairs"))
+    if crowded:
+        swept = sweep(*crowded, _cell(periods), pairs=open_periods())
+        counts = counts.union(swept.where(is_mark(EVENT)).select("pairs"))
+    return counts.agg(total("pairs").alias("pairs"))
 
 
 def latest_covering(events: Events, periods: Periods, value: str) -> DataFrame:
-    """Each covered event with `value` from its covering period of latest start, then highest id.
+    """Each covered event with `value` from its covering period of latest start, then highest id."""
+    pairs, crowded = _split(events, periods)
+    columns = events.rows.columns
+    period = F.struct(periods.start, periods.id, periods.end, F.col(value).alias("_value"))
+    latest = pairs.groupBy(*columns).agg(F.max(period).alias("_best"))
+    if crowded:
+        latest = latest.union(_latest_by_sweep(*crowded, period).select(*columns, "_best"))
+    return latest.select(*columns, F.col("_best._value").alias(value))
 
-    One sweep finds the period that started last before each event, which nearly always covers it.
-    Only where that one has ended inside a longer one does an event need a second look.
+
+def _cell(periods: Periods) -> list[str]:
+    return [periods.key, "_month"]
+
+
+def _split(events: Events, periods: Periods) -> tuple[DataFrame, tuple[Events, Periods] | None]:
+    """The pairs of the ordinary cells, and the events and periods of the crowded ones, if any.
+
+    Months after the last start count as one, so an open-ended period is not copied for ever.
     """
-    period = F.struct(periods.start, periods.id, periods.end, F.col(value).alias("value"))
-    swept = sweep(
-        events,
-        periods,
-        [periods.key],
-        _latest=MaxBefore(F.when(is_mark(OPENING), period)),
-        _reach=MaxBefore(periods.end),
-    )
-    time, columns = F.col(events.time), events.rows.columns
-    is_decided = (F.col("_latest")[periods.end] >= time).alias("_decided")
-    covered = swept.where(is_mark(EVENT) & (F.col("_reach") >= time))
-    covered = stage(covered.select(*columns, F.col("_latest.value").alias(value), is_decided))
-    decided = covered.where("_decided").drop("_decided")
-    nested = Events(covered.where("NOT _decided").select(*columns), events.id, events.time)
-    size = nested.rows.count()
-    if not size:
-        return decided
-    second_look = _greatest_covering(nested, size, periods, period)
-    return decided.union(second_look.select(*columns, "_best.value"))
+    periods, cell = periods.able_to_cover(), _cell(periods)
+    last_month = F.lit(periods.rows.agg(month_of(F.max(periods.start))).first()[0])
+    until = F.least(month_of(periods.end), last_month)
+    spans = for_each_month(periods.rows, month_of(periods.start), until, "_month")
+    points = events.rows.withColumn("_month", F.least(month_of(events.time), last_month))
 
+    crowded = None
+    busy = spans.groupBy(*cell).count().where(F.col("count") > CROWDED_CELL)
+    if not busy.isEmpty():
+        busy = stage(busy)
+        busy_points = stage(events.once(lookup(points, busy, cell, "left_semi")))
+        busy_spans = stage(lookup(spans, busy, cell, "left_semi"))
+        crowded = Events(busy_points, events.id, events.time), replace(periods, rows=busy_spans)
+        spans = lookup(spans, busy, cell, "left_anti")
+    covers = F.col(events.time).between(F.col(periods.start), F.col(periods.end))
+    return lookup(points, spans, cell).where(covers).drop("_month"), crowded
 
-def _ranked(events: Events, periods: Periods, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+
+def _ranked(events: Events, periods: Periods) -> tuple[DataFrame, DataFrame]:
     """The events with their `_rank` in time, and the periods with the ranks `_from` and `_to`."""
-    marks = stage(sweep(events, periods, keys, _rank=events_so_far()).where("_rank > 0"))
+    marks = stage(sweep(events, periods, _cell(periods), _rank=events_so_far()).where("_rank > 0"))
     before = total(F.when(is_mark(OPENING), F.col("_rank")))
     ranges = (
         marks.where(~is_mark(EVENT))
@@ -106,16 +102,40 @@ def _ranked(events: Events, periods: Periods, keys: Sequence[str]) -> tuple[Data
     return marks.where(is_mark(EVENT)).select(*events.rows.columns, "_rank"), ranges
 
 
-def _join_by_rank(events: Events, periods: Periods, keys: Sequence[str]) -> DataFrame:
+def _join_by_rank(events: Events, periods: Periods) -> DataFrame:
     """Join block by block of ranks; only a period's first and last block hold any misfits."""
-    points, ranges = _ranked(events, periods, keys)
+    points, ranges = _ranked(events, periods)
     own, first, last = [F.shiftright(rank, _BLOCK_BITS) for rank in ("_rank", "_from", "_to")]
     return (
         ranges.withColumn("_block", F.explode(F.sequence(first, last)))
-        .transform(lookup, points.withColumn("_block", own), [*keys, "_block"])
+        .transform(lookup, points.withColumn("_block", own), [*_cell(periods), "_block"])
         .where("_rank BETWEEN _from AND _to")
-        .drop("_block", "_rank", "_from", "_to")
+        .drop("_month", "_block", "_rank", "_from", "_to")
+    )
+
+
+def _latest_by_sweep(events: Events, periods: Periods, period: Column) -> DataFrame:
+    """Each covered event with `_best`, the greatest `period`, a struct that leads with the start.
+
+    One sweep finds the period that started last before each event, which nearly always covers it.
+    Only where that one has ended inside a longer one does an event need a second look.
+    """
+    swept = sweep(
+        events,
+        periods,
+        _cell(periods),
+        _best=MaxBefore(F.when(is_mark(OPENING), period)),
+        _reach=MaxBefore(periods.end),
     )
+    time, columns = F.col(events.time), events.rows.columns
+    covered = swept.where(is_mark(EVENT) & (F.col("_reach") >= time))
+    covered = stage(covered.select(*columns, "_best"))
+    is_decided = F.col("_best")[periods.end] >= time
+    nested = replace(events, rows=covered.where(~is_decided).drop("_best"))
+    size = nested.rows.count()
+    if not size:
+        return covered
+    return covered.where(is_decided).union(_greatest_covering(nested, size, periods, period))
 
 
 def _greatest_covering(events: Events, size: int, periods: Periods, value: Column) -> DataFrame:
@@ -124,21 +144,22 @@ def _greatest_covering(events: Events, size: int, periods: Periods, value: Colum
     This is a segment tree as a join. A range of ranks is covered by two aligned blocks of each
     power of two, each block keeps its greatest value, and an event lies in one block of each size.
     """
-    points, ranges = _ranked(events, periods, [periods.key])
-    levels, block = F.explode(F.lit(list(range(size.bit_length())))), ["_level", "_block"]
+    points, ranges = _ranked(events, periods)
+    levels = F.explode(F.lit(list(range(size.bit_length()))))
+    block = [*_cell(periods), "_level", "_block"]
     blocks = (
         ranges.withColumn("_level", levels)
         .withColumn("_first", F.expr("shiftright(_from - 1, _level) + 1"))
         .withColumn("_last", F.expr("shiftright(_to + 1, _level) - 1"))
         .where("_first <= _last")
         .withColumn("_block", F.explode(F.array("_first", "_last")))
-        .groupBy(periods.key, *block)
+        .groupBy(*block)
         .agg(F.max(value).alias("_best"))
     )
     return (
         points.withColumn("_level", levels)
         .withColumn("_block", F.expr("shiftright(_rank, _level)"))
-        .transform(lookup, blocks, [periods.key, *block])
+        .transform(lookup, blocks, block)
         .groupBy(*events.rows.columns)
         .agg(F.max("_best").alias("_best"))
     )

@@ -15,12 +15,16 @@ OPENING, EVENT, CLOSING = range(3)
 
 @dataclass(frozen=True)
 class Events:
-    """Rows with an `id` and a `time`; `like` is a cheaper stand-in to sample them by."""
+    """Rows with an `id` and a `time`; if they have repeats, those count once."""
 
     rows: DataFrame
     id: str
     time: str
-    like: DataFrame | None = None
+    has_repeats: bool = False
+
+    def once(self, rows: DataFrame) -> DataFrame:
+        """Remove the effect of repeats from rows that come from these events."""
+        return rows.distinct() if self.has_repeats else rows
 
 
 @dataclass(frozen=True)
@@ -72,6 +76,5 @@ def sweep(events: Events, periods: Periods, keys: Sequence[str], **scans: Scan)
         position = [f"{events.id} AS _id", f"{EVENT} AS _kind", f"{events.time} AS _time"]
         return union_all([period_marks, event_rows.selectExpr("*", *position)])
 
-    rows = timeline(events.rows)
-    like = rows if events.like is None else timeline(events.like)
-    return SlicedWindow(like, keys, ["_time", "_kind", "_id"]).scan(rows, **scans)
+    in_order = SlicedWindow(timeline(events.rows), keys, ["_time", "_kind", "_id"])
+    return in_order.scan(timeline(events.once(events.rows)), **scans)

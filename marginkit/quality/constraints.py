@@ -55,7 +55,9 @@ def with_parent(
     return lookup(rows, parents, foreign_key, "left", parent_key=parent_key, like=like)
 
 
-def shared_values(rows: DataFrame, spec: TableSpec, rules: Sequence[Unique]) -> DataFrame:
+def shared_values(
+    rows: DataFrame, spec: TableSpec, rules: Sequence[Unique], like: DataFrame | None = None
+) -> DataFrame:
     """`row_key`, `rule_name` and `group_size` of each row that shares a value with another.
 
     The values of all rules are stacked, so they share one aggregation.
@@ -66,13 +68,15 @@ def shared_values(rows: DataFrame, spec: TableSpec, rules: Sequence[Unique]) ->
         parts = [F.expr(f"concat({name}, ':', length({name}), ':')") for name in rule.columns]
         return F.when(F.expr(rule.among), F.concat(*parts))
 
-    values = [column for rule in rules for column in (F.lit(rule.name), value(rule))]
-    return (
-        rows.select(row_key(spec), F.stack(F.lit(len(rules)), *values).alias("rule_name", "value"))
-        .where("value IS NOT NULL")
-        .transform(rows_in_groups, ["rule_name", "value"], "row_key")
-        .select("row_key", "rule_name", "group_size")
-    )
+    group = ["rule_name", "value"]
+    pairs = [column for rule in rules for column in (F.lit(rule.name), value(rule))]
+    values = F.stack(F.lit(len(rules)), *pairs).alias(*group)
+
+    def stacked(table: DataFrame) -> DataFrame:
+        return table.select(row_key(spec), values).where("value IS NOT NULL")
+
+    shared = rows_in_groups(stacked(rows), group, like=None if like is None else stacked(like))
+    return shared.select("row_key", "rule_name", "group_size")
 
 
 def required_value_violations(spark: SparkSession, source: Source) -> DataFrame:

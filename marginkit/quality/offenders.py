@@ -7,11 +7,18 @@ from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.money import EXACT_COST
 from marginkit.operators.covering import join_covering
 from marginkit.operators.overlaps import overlapping_pairs
-from marginkit.operators.timeline import Events, Periods
+from marginkit.operators.timeline import Periods
 from marginkit.quality.row_checks import PAYMENT_CHECKS, REQUEST_CHECKS, list_offenders
-from marginkit.sources.schema import AD_IMPRESSION, AI_REQUEST, USER, TableSpec
+from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
-from marginkit.views.subscriptions import END, START, as_periods, is_free_plan, plan_subscriptions
+from marginkit.views.subscriptions import (
+    END,
+    START,
+    as_events,
+    as_periods,
+    is_free_plan,
+    plan_subscriptions,
+)
 
 LIVE_STATUSES = ("active", "past_due")
 
@@ -80,7 +87,8 @@ def ai_request_document_mismatches(spark: SparkSession, source: Source) -> DataF
 def ad_events_for_paid_users(spark: SparkSession, source: Source) -> DataFrame:
     """Each ad event with each paid subscription of its user that should have prevented it."""
     tables = open_tables(spark, source)
-    return _events_during(tables, AD_IMPRESSION, paid_periods(tables)).select(
+    events = as_events(tables, "ad_impression", "event_type")
+    return join_covering(events, paid_periods(tables)).select(
         "ad_impression_id", "subscription_id", USER, "event_type", "impression_date", "plan_name"
     )
 
@@ -91,12 +99,7 @@ def ai_requests_for_free_users(
     """Each AI request, and its cost, with each free subscription of its user that covers it."""
     tables = open_tables(spark, source)
     cost = costs.ai_cost(F.lit(1), "context_length").cast(EXACT_COST)
-    return _events_during(tables, AI_REQUEST, free_periods(tables)).select(
+    requests = as_events(tables, "ai_request", "context_length")
+    return join_covering(requests, free_periods(tables)).select(
         "ai_request_id", "subscription_id", USER, "request_time", cost.alias("request_cost")
     )
-
-
-def _events_during(tables: Tables, spec: TableSpec, periods: Periods) -> DataFrame:
-    """Few events match, so repeats are removed after the join and not before."""
-    events = Events(tables.raw(spec.name), spec.key[0], spec.event_time)
-    return tables.once(spec.name, join_covering(events, periods))

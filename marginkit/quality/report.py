@@ -111,15 +111,10 @@ def check_views(
 def all_quality_checks(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The count of each of the 44 checks, zeros included.
-
-    The checks that count pairs sweep each user's timeline and do not form the pairs.
-    """
+    """The count of each of the 44 checks, zeros included."""
     tables = open_tables(spark, source)
     row_checks = (*LINK_CHECKS, *VALUE_CHECKS, *CATALOG_CHECKS, *PAYMENT_CHECKS, *REQUEST_CHECKS)
-    # With the columns that the views need, both share the shuffle that removes repeats.
-    ads = as_events(tables, "ad_impression", "event_type")
-    requests = as_events(tables, "ai_request", "context_length")
+    ads, requests = as_events(tables, "ad_impression"), as_events(tables, "ai_request")
     live, paid, free = live_periods(tables), paid_periods(tables), free_periods(tables)
     repeat_users = user_has_multiple_subscriptions(spark, tables).groupBy().count()
     # Several parts sample their input for hot keys while they are planned.

@@ -14,7 +14,7 @@ from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.dates import month_of
 from marginkit.functions.money import CASH, ESTIMATE, USER_MONTH_AMOUNT, USER_MONTH_RATE, total
 from marginkit.operators.combine import union_all
-from marginkit.sources.schema import USER
+from marginkit.sources.schema import AD_IMPRESSION, AI_REQUEST, USER, TableSpec
 from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.subscriptions import plan_subscriptions, with_subscription
 
@@ -58,21 +58,14 @@ def payment_measures(tables: Tables, since: date | None = None) -> DataFrame:
 
 def request_measures(tables: Tables, since: date | None = None) -> DataFrame:
     """The `requests` and `characters` that each AI request adds to its user's month."""
-    return tables.rows("ai_request", USER, "request_time", "context_length", since=since).select(
-        USER,
-        month_of("request_time").alias("month_ref"),
-        F.lit(1).alias("requests"),
-        F.col("context_length").alias("characters"),
-    )
+    characters = F.col("context_length").alias("characters")
+    return _event_measure(tables, AI_REQUEST, characters, since).withColumn("requests", F.lit(1))
 
 
 def ad_measures(tables: Tables, since: date | None = None) -> DataFrame:
     """The `impressions` that each ad event adds to its user's month; a click adds 0."""
-    return tables.rows("ad_impression", since=since).select(
-        USER,
-        month_of("impression_date").alias("month_ref"),
-        is_impression().cast("int").alias("impressions"),
-    )
+    impressions = is_impression().cast("int").alias("impressions")
+    return _event_measure(tables, AD_IMPRESSION, impressions, since)
 
 
 def sum_by_user_month(*measures: DataFrame) -> DataFrame:
@@ -172,5 +165,14 @@ def monthly_user_profitability(
     return with_profit(totals, costs).select(*published_profit_columns())
 
 
+def _event_measure(
+    tables: Tables, spec: TableSpec, measure: Column, since: date | None
+) -> DataFrame:
+    """Cutting the time to its month before repeats are removed nearly halves that shuffle."""
+    month = month_of(spec.event_time).alias("month_ref")
+    events = tables.raw(spec.name, since).select(*spec.key, USER, month, measure)
+    return tables.once(spec.name, events).drop(*spec.key)
+
+
 def _month_midnight() -> Column:
     return F.col("month_ref").cast("timestamp_ntz").alias("month_ref")

@@ -57,8 +57,8 @@ def as_periods(subscriptions: DataFrame, *columns: str) -> Periods:
 def as_events(tables: Tables, name: str, *columns: str) -> Events:
     """A table of user events, with some further columns, to be matched with subscriptions."""
     spec = SPECS[name]
-    rows = tables.rows(name, USER, spec.event_time, *columns)
-    return Events(rows, spec.key[0], spec.event_time, like=tables.raw(name).select(*rows.columns))
+    rows = tables.raw(name).select(*spec.key, USER, spec.event_time, *columns)
+    return Events(rows, *spec.key, spec.event_time, tables.has_repeats)
 
 
 def priced_subscriptions(tables: Tables) -> DataFrame:

@@ -76,7 +76,7 @@ def screen_by_schema(
     uniqueness = [Unique("primary_key", tuple(spec.key)), *spec.unique]
     broken = F.sort_array(F.collect_set(F.concat(F.lit("unique:"), "rule_name")))
     collisions = (
-        constraints.shared_values(rows, spec, uniqueness)
+        constraints.shared_values(rows, spec, uniqueness, like)
         .groupBy("row_key")
         .agg(broken.alias("collisions"))
     )

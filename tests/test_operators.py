@@ -121,7 +121,7 @@ class TestJoins:
     def test_group_totals_reach_every_member_without_gathering_them(self, spark, settings):
         settings(UNAIDED)
         rows, group = skewed(spark, 2_400).select("key", "id"), Window.partitionBy("key")
-        members = rows_in_groups(rows, ["key"], "id", lowest=F.min("id"))
+        members = rows_in_groups(rows, ["key"], lowest=F.min("id"))
         expected = rows.select("*", F.count("*").over(group).alias("n"), F.min("id").over(group))
         assert_same_rows(members, expected.where("key IS NOT NULL AND n > 1"))
         assert largest_share(members) < 0.15
