@@ -55,3 +55,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
         types = [str(kind).lower() for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, map(_SPARK_TYPES.get, types, types)))
         assert_same_rows(result, expected.fetchall())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The text of a result's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()

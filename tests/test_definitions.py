@@ -1,22 +1,43 @@
 """Every job with a SQL definition returns exactly what that SQL does."""
 
 import inspect
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from marginkit import Store
 from marginkit.cli import JOBS
 from marginkit.definitions import defined_names, definition
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
+EXPORTS = ("realistic", "awkward", "empty")
 DEFINED_JOBS = [name for name in defined_names() if name in JOBS]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+    folders = {tables: request.getfixturevalue(tables) for tables in EXPORTS}
+
+    def compare(tables, name):
+        session, job = spark.newSession(), JOBS[name]
+        if tables == "awkward":
+            # Its hot keys then take the salted joins that large tables would.
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        keeps_tables = "target" in inspect.signature(job).parameters
+        arguments = {"target": Store(session).root} if keeps_tables else {}
+        result = job(session, folders[tables], **arguments)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert_matches_sql(result, definition(name), folders[tables])
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
-def test_job_matches_its_definition(spark, request, settings, target, tables, name):
-    if tables == "awkward":
-        # Its hot keys then take the salted joins that large tables would.
-        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    folder, job = request.getfixturevalue(tables), JOBS[name]
-    arguments = {"target": target} if "target" in inspect.signature(job).parameters else {}
-    assert_matches_sql(job(spark, folder, **arguments), definition(name), folder)
+@pytest.mark.parametrize("tables", EXPORTS)
+def test_job_matches_its_definition_without_a_cross_join_or_python_udf(comparisons, tables, name):
+    comparisons[tables, name].result()

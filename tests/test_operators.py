@@ -28,7 +28,7 @@ from marginkit.operators.sliced_window import (
 )
 from marginkit.operators.timeline import Events, Periods
 from marginkit.sources.literals import literal_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.datasets import MICROSECOND, at
 
 # Spark's own remedies are turned off, so any balance is the operator's doing.
@@ -131,7 +131,7 @@ class TestJoins:
 
         def is_broadcast(size):
             joined = spark.range(10).join(broadcast_if_small(spark.range(size)), "id")
-            return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+            return "Broadcast" in plan_of(joined)
 
         assert is_broadcast(100)
         assert not is_broadcast(10**9)

@@ -1,23 +1,11 @@
 """Properties of the physical plans that decide whether a job scales."""
 
-import inspect
 import re
 
 import pytest
 
 from marginkit import Store, analytics, quality, views, warehouse
-from marginkit.cli import JOBS
-
-REPORTS = [
-    name
-    for package in (views, analytics, quality)
-    for name in package.__all__
-    if "target" not in inspect.signature(JOBS[name]).parameters
-]
-
-
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.compare import plan_of
 
 
 def scan_of(result, table: str) -> str:
@@ -36,12 +24,6 @@ def at_scale(settings):
     )
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_runs_python_per_row(spark, clean, name):
-    plan = plan_of(JOBS[name](spark, clean))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-
-
 def test_the_report_reads_only_recent_events_and_needed_columns(spark, clean):
     report = analytics.current_profitability(spark, clean)
     for table in ("payment", "ai_request", "ad_impression"):
