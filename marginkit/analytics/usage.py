@@ -1,6 +1,8 @@
 """How much the accounts use the product, and when."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_COSTS, SEGMENT_PERCENTILES, SEGMENTS, CostModel
@@ -14,31 +16,33 @@ from marginkit.sources.schema import AD_IMPRESSION, AI_REQUEST, PAYMENT, USER, T
 from marginkit.sources.scratch import stage
 from marginkit.sources.tables import Source, Tables, open_tables
 
-USAGE_TOTALS = ("documents", "total_words", "requests", "total_context_length")
+# For each table of activity: the names of its row count and total size, and its size column.
+_USAGE = {
+    "document_metadata": ("documents", "total_words", "word_count"),
+    "ai_request": ("requests", "total_context_length", "context_length"),
+}
+USAGE_TOTALS = [name for names in _USAGE.values() for name in names[:2]]
 
 # How many days, ending with the reported one, each count of active users looks at.
 _ACTIVE_WITHIN_DAYS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
 
 
-def account_usage(tables: Tables) -> DataFrame:
-    """Each account's all-time `USAGE_TOTALS`.
+def account_usage(tables: Tables, activities: Collection[str] = tuple(_USAGE)) -> DataFrame:
+    """Each account's all-time totals of documents and of AI requests, or of one of the two.
 
-    The three tables meet in one aggregation and not in joins, so a busy account is reduced before
-    the shuffle.
+    The tables meet in one aggregation and not in joins, so a busy account is reduced before the
+    shuffle.
     """
-    parts = [
-        tables.rows("user_account").selectExpr(USER, "true AS has_account"),
-        tables.rows("document_metadata").selectExpr(
-            USER, "1 AS documents", "word_count AS total_words"
-        ),
-        tables.rows("ai_request", USER, "context_length").selectExpr(
-            USER, "1 AS requests", "context_length AS total_context_length"
-        ),
-    ]
+    parts, totals = [tables.rows("user_account").selectExpr(USER, "true AS has_account")], []
+    for table in activities:
+        count, total_size, size = _USAGE[table]
+        rows = tables.rows(table, USER, size)
+        parts.append(rows.selectExpr(USER, f"1 AS {count}", f"{size} AS {total_size}"))
+        totals += [total(name).alias(name) for name in (count, total_size)]
     return (
         union_all(parts)
         .groupBy(USER)
-        .agg(F.max("has_account").alias("has_account"), *[total(m).alias(m) for m in USAGE_TOTALS])
+        .agg(F.max("has_account").alias("has_account"), *totals)
         .where("has_account")
         .drop("has_account")
     )
@@ -65,7 +69,7 @@ def usage_distribution(
 ) -> DataFrame:
     """Accounts, requests and AI cost by an account's number of requests: 0, 1, 2-3, 4-7 and on."""
     return (
-        account_usage(open_tables(spark, source))
+        account_usage(open_tables(spark, source), ["ai_request"])
         .groupBy(doubling_bucket("requests").alias("bucket_min"))
         .agg(
             F.count("*").alias("users"),
@@ -107,7 +111,7 @@ def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("users"))
     )
 
-    def users_if(condition: str):
+    def users_if(condition: str) -> Column:
         return total(F.when(F.expr(condition), F.col("users")))
 
     return (

@@ -75,7 +75,8 @@ def _restore(spark: SparkSession, options: Options) -> None:
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Merge the many small folders that appends leave in a month."""
-    log.info("compacted: %s", compact(Store(spark, options.warehouse)))
+    with Store(spark, options.warehouse).transaction() as transaction:
+        log.info("compacting: %s", compact(transaction))
 
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:

@@ -3,7 +3,7 @@
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_AS_OF
@@ -30,7 +30,7 @@ def monthly_moves(tables: Tables, as_of: date) -> DataFrame:
     )
     last, snapshot = F.lit(first_of_month(as_of)), F.col("snapshot")
 
-    def state_on(day):
+    def state_on(day: Column) -> Column:
         return F.coalesce(F.try_element_at("on", day), F.lit(NO_PLAN))
 
     return (

@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginkit.operators.combine import lookup
@@ -70,7 +70,7 @@ def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
         yield pa.record_batch({"node": nodes, "target": nodes[root]})
 
     # For a fixed seed, xxhash64 maps 64-bit integers one to one, so priorities never tie.
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), F.col(node).cast("bigint"))
 
     return (

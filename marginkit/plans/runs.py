@@ -14,7 +14,7 @@ from marginkit.assumptions import DEFAULT_AS_OF, DEFAULT_COSTS, CostModel
 from marginkit.functions.money import ESTIMATE
 from marginkit.operators.combine import union_all
 from marginkit.quality.report import quality_report
-from marginkit.sources.schema import WAREHOUSE_TABLES
+from marginkit.sources.schema import FEATURE, WAREHOUSE_TABLES
 from marginkit.sources.store import Snapshot, Store
 from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.publish import publish_views
@@ -40,7 +40,9 @@ def validate_and_report(
     Returns a summary of what was written: a row for each failing check, and one with the totals
     of each reported month.
     """
-    written = _write_reports(Store(spark, target), open_tables(spark, source), as_of, costs)
+    tables = open_tables(spark, source)
+    tables.verify([spec for spec in WAREHOUSE_TABLES if spec is not FEATURE])
+    written = _write_reports(Store(spark, target), tables, as_of, costs)
     checks = written.read(QUALITY_TABLE).selectExpr(
         "'quality' AS section", "check_name AS item", "offending_rows AS row_count"
     )

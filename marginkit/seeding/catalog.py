@@ -77,8 +77,9 @@ _PRICE_PREREQUISITES = {
     f"{plan.lower()}_{interval}_price": (plan, interval)
     for plan, interval in TIER_PRODUCTS.values()
 }
+_TABLE_PREREQUISITES = {"users": "user_account", "document_settings": "document_setting"}
 BILLING_PREREQUISITES = ("free_plan", *_PRICE_PREREQUISITES)
-ACTIVITY_PREREQUISITES = ("users", "document_settings")
+ACTIVITY_PREREQUISITES = tuple(_TABLE_PREREQUISITES)
 
 
 class MissingPrerequisite(RuntimeError):
@@ -93,23 +94,29 @@ def enabled_prices(tables: Tables) -> DataFrame:
 
 def check_prerequisites(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the plan, prices, accounts and settings that a rebuild depends on are present."""
-    tables = open_tables(spark, source)
-    prices = [
-        F.count_if((F.col("plan_name") == plan) & (F.col("billing_interval") == interval)).alias(n)
-        for n, (plan, interval) in _PRICE_PREREQUISITES.items()
-    ]
-    counts = [
-        tables.rows("service_plan").selectExpr("count_if(plan_name = 'Free') AS free_plan"),
-        enabled_prices(tables).agg(*prices),
-        tables.rows("user_account").selectExpr("count(*) AS users"),
-        tables.rows("document_setting").selectExpr("count(*) AS document_settings"),
-    ]
-    rows = union_all(c.unpivot([], c.columns, "prerequisite", "matching_rows") for c in counts)
-    return rows.withColumn("is_met", F.col("matching_rows") > 0)
+    return _check(open_tables(spark, source), BILLING_PREREQUISITES + ACTIVITY_PREREQUISITES)
 
 
 def require(tables: Tables, prerequisites: Collection[str]) -> None:
     """Raise unless all the named prerequisites are met."""
-    unmet = check_prerequisites(tables.spark, tables).where("NOT is_met").collect()
-    if missing := sorted({row.prerequisite for row in unmet} & set(prerequisites)):
-        raise MissingPrerequisite(f"cannot rebuild without: {', '.join(missing)}")
+    if unmet := _check(tables, prerequisites).where("NOT is_met").collect():
+        names = sorted(row.prerequisite for row in unmet)
+        raise MissingPrerequisite(f"cannot rebuild without: {', '.join(names)}")
+
+
+def _check(tables: Tables, prerequisites: Collection[str]) -> DataFrame:
+    counts = union_all(
+        _matching(tables, name).selectExpr(f"'{name}' AS prerequisite", "count(*) AS matching_rows")
+        for name in prerequisites
+    )
+    return counts.withColumn("is_met", F.col("matching_rows") > 0)
+
+
+def _matching(tables: Tables, prerequisite: str) -> DataFrame:
+    if prerequisite in _TABLE_PREREQUISITES:
+        return tables.rows(_TABLE_PREREQUISITES[prerequisite])
+    if prerequisite == "free_plan":
+        return tables.rows("service_plan").where(F.col("plan_name") == "Free")
+    plan, interval = _PRICE_PREREQUISITES[prerequisite]
+    is_product = (F.col("plan_name") == plan) & (F.col("billing_interval") == interval)
+    return enabled_prices(tables).where(is_product)

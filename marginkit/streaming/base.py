@@ -19,6 +19,7 @@ from marginkit.sources.schema import TableSpec
 from marginkit.sources.store import Layout, Snapshot, Store, Transaction
 from marginkit.sources.tables import Export
 from marginkit.warehouse.admission import unseen
+from marginkit.warehouse.layout import compact
 
 # Bounds the work that a stop can undo.
 FILES_PER_BATCH = 1000
@@ -29,6 +30,8 @@ class StreamJob(ABC):
 
     name: str
     events: TableSpec
+    # Each batch adds a folder to the months it touches; beyond this many, they are merged.
+    max_pieces = 64
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
@@ -77,6 +80,7 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with self.store.transaction() as transaction:
             self.apply(transaction, batch)
+            compact(transaction, self.max_pieces)
 
 
 class DerivedTable(StreamJob):

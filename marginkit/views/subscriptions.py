@@ -76,7 +76,7 @@ def plan_subscriptions(tables: Tables) -> DataFrame:
 def of_known_users(rows: DataFrame, tables: Tables) -> DataFrame:
     """Of rows already reduced to a few per user, those whose user has an account.
 
-    This is an inner join because Spark would push a semi join below the aggregation before it.
+    This is an inner join because Spark may move a semi join ahead of the step that reduces them.
     """
     return rows.join(tables.rows("user_account", USER), USER)
 

@@ -1,4 +1,4 @@
-"""The file layout that does the work of indexes on the event tables."""
+"""The file layout that does the work of indexes on the event tables, and its upkeep."""
 
 from collections import Counter
 
@@ -9,7 +9,7 @@ from marginkit.functions.dates import month_of
 from marginkit.operators.combine import union_all
 from marginkit.session import run_concurrently
 from marginkit.sources.schema import EVENT_TABLES, TableSpec
-from marginkit.sources.store import Store, month_of_folder
+from marginkit.sources.store import Store, Transaction, month_of_folder
 from marginkit.sources.tables import Source, open_tables
 from marginkit.warehouse.admission import layout_of
 
@@ -43,16 +43,15 @@ def write_month_partitioned(
     )
 
 
-def compact(store: Store, max_pieces: int = 8) -> list[str]:
+def compact(transaction: Transaction, max_pieces: int = 8) -> list[str]:
     """Rewrite each month that appends have left in more than `max_pieces` folders.
 
     Returns the names of the tables that changed; their rows stay the same.
     """
     compacted = []
-    with store.transaction() as transaction:
-        for name in [name for name in transaction.names if transaction.layout(name).by_month_of]:
-            pieces = Counter(map(month_of_folder, transaction.folders(name)))
-            if months := [month for month, count in pieces.items() if count > max_pieces]:
-                transaction.replace_months(name, transaction.read(name, months), months)
-                compacted.append(name)
+    for name in [name for name in transaction.names if transaction.layout(name).by_month_of]:
+        pieces = Counter(map(month_of_folder, transaction.folders(name)))
+        if months := [month for month, count in pieces.items() if count > max_pieces]:
+            transaction.replace_months(name, transaction.read(name, months), months)
+            compacted.append(name)
     return compacted

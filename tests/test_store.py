@@ -67,7 +67,8 @@ def test_compaction_keeps_the_rows_and_removes_no_file(store, days):
     with store.transaction() as transaction:
         transaction.append("days", days.where("id = 0"))
     files, rows = set(Path(store.root).rglob("*.parquet")), store.read("days").collect()
-    assert compact(store, max_pieces=1) == ["days"]
+    with store.transaction() as transaction:
+        assert compact(transaction, max_pieces=1) == ["days"]
     assert len(store.snapshot().folders("days")) == 3
     assert_same_rows(store.read("days"), rows)
     assert files < set(Path(store.root).rglob("*.parquet"))

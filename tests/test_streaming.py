@@ -63,8 +63,9 @@ def test_a_batch_replayed_after_its_commit_adds_nothing(spark, awkward, target):
     assert_matches_sql(result, definition("monthly_ai_cost_by_user"), awkward)
 
 
-def test_a_running_stream_keeps_its_table_current(spark, export, target):
+def test_a_running_stream_keeps_its_table_current_and_its_ledger_compact(spark, export, target):
     folder, job = export({}), MonthlyAiCost(spark, target)
+    job.max_pieces = 1
     query = job.start(folder, every="1 second", files_per_batch=1)
     try:
         for requests in (1, 2):
@@ -72,6 +73,7 @@ def test_a_running_stream_keeps_its_table_current(spark, export, target):
             deliver(folder, "ai_request", records("ai_request", [row]))
             query.processAllAvailable()
             assert job.present(job.store.snapshot()).first().total_requests == requests
+            assert len(job.store.snapshot().folders(job.ledger)) == 1
     finally:
         query.stop()
 
