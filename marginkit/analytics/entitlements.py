@@ -1,11 +1,13 @@
 """What the plans allow, and who uses more."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_AS_OF
+from marginkit.functions.columns import first_match
 from marginkit.functions.dates import day_of, instant, month_of
 from marginkit.operators.combine import broadcast_if_small
 from marginkit.operators.covering import latest_covering
@@ -49,12 +51,15 @@ def user_entitlements(
     )
 
 
-def quota_overage(spark: SparkSession, source: Source) -> DataFrame:
+def quota_overage(
+    spark: SparkSession, source: Source, *, feature_names: Mapping[str, str] | None = None
+) -> DataFrame:
     """The user-days and user-months in which AI requests of a type exceed the plan's limit.
 
     A request falls under the latest subscription that covers it. A disabled or missing
     entitlement allows nothing, a null limit everything. Requests without a subscription, or of a
-    type that no feature governs, are ignored.
+    type that no feature governs, are ignored. `feature_names` gives the feature of request types
+    whose feature is not named in the usual way.
     """
     tables = open_tables(spark, source)
     requests = latest_covering(
@@ -68,12 +73,17 @@ def quota_overage(spark: SparkSession, source: Source) -> DataFrame:
     periods = F.create_map(
         F.lit("day"), day_of("request_time"), F.lit("month"), month_of("request_time")
     )
+    named = feature_names or {}
+    feature_name = first_match(
+        [F.col("request_type") == request_type for request_type in named],
+        [*named.values(), F.concat(F.lit(AI_FEATURE_PREFIX), "request_type")],
+    )
     usage = [USER, "plan_id", "request_type"]
     return (
         requests.select(*usage, F.explode(periods).alias("period_type", "period_start"))
         .groupBy(*usage, "period_type", "period_start")
         .agg(F.count("*").alias("requests"))
-        .withColumn("feature_name", F.concat(F.lit(AI_FEATURE_PREFIX), "request_type"))
+        .withColumn("feature_name", feature_name)
         .join(broadcast_if_small(features), "feature_name")
         .join(broadcast_if_small(tables.rows("plan_feature")), ["plan_id", "feature_id"], "left")
         .select(*usage, "period_type", "period_start", "requests", _allowed().alias("allowed"))

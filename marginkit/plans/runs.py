@@ -56,7 +56,7 @@ def validate_and_report(
         )
         .withColumn("section", F.lit("profitability"))
     )
-    return union_all([checks, months])
+    return union_all([checks, months]).orderBy(F.desc("section"), "item")
 
 
 def run_end_to_end(
