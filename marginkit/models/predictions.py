@@ -2,7 +2,7 @@
 
 Each job learns from earlier cut-offs whose outcomes were complete by the scored one, then scores
 the users at that cut-off. The true outcome is returned beside the prediction so that the model can
-be judged; it is only meaningful once the tables cover the horizon.
+be checked; it is only meaningful once the tables cover the horizon.
 """
 
 from datetime import date

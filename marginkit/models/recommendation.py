@@ -42,7 +42,7 @@ _TERMS = ["fee_factor", "standard_requests", "ai_requests", "ai_surcharge", "ove
 
 @dataclass(frozen=True)
 class Priorities:
-    """How to judge a menu: by the weighted relative changes against today's flat fee.
+    """How to score a menu: by the weighted relative changes against today's flat fee.
 
     Attributes:
         profit_weight: Weight of the profit from today's paying users over the horizon.

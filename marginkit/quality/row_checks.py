@@ -1,4 +1,4 @@
-"""The quality checks that judge one row at a time, given the rows that it refers to.
+"""The quality checks that test one row at a time, given the rows that it refers to.
 
 Checks are declared as SQL conditions. All checks on a table share one scan and one join with each
 parent, however many there are.

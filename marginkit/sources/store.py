@@ -27,8 +27,14 @@ from marginkit.sources.files import Location
 from marginkit.sources.literals import literal_table
 from marginkit.sources.scratch import scratch_folder
 
+# The note that names the checkpoint folder of each stream that writes to a store.
+STREAM_CHECKPOINTS = "stream_checkpoints"
+# The month of rows that have no time, such as some in a quarantine.
+NO_MONTH = date.min
+
 _MANIFESTS = "_manifests"
 _MONTH = "month"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -36,7 +42,7 @@ class Layout:
     """How a table's rows are divided among files.
 
     Attributes:
-        by_month_of: A time column, never null; each of its calendar months gets a folder.
+        by_month_of: A time column; each of its calendar months gets a folder.
         order_by: Columns by which the rows of a month are clustered and sorted, so that Parquet
             statistics let a lookup skip most files.
     """
@@ -59,7 +65,8 @@ class _Entry:
 
 def month_of_folder(folder: str) -> date:
     """The month whose rows a folder of a table stored by month holds."""
-    return date.fromisoformat(folder.rpartition(f"/{_MONTH}=")[2])
+    month = folder.rpartition(f"/{_MONTH}=")[2]
+    return NO_MONTH if month == _NULL_PARTITION else date.fromisoformat(month)
 
 
 class Snapshot:

@@ -11,12 +11,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
 from os import PathLike
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marginkit.sources.schema import TableSpec
-from marginkit.sources.store import Layout, Snapshot, Store, Transaction
+from marginkit.sources.store import STREAM_CHECKPOINTS, Layout, Snapshot, Store, Transaction
 from marginkit.sources.tables import Export
 from marginkit.warehouse.admission import unseen
 from marginkit.warehouse.layout import compact
@@ -62,12 +63,14 @@ class StreamJob(ABC):
         """
         with self.store.transaction() as transaction:
             self.declare(transaction)
+            checkpoints = transaction.notes.setdefault(STREAM_CHECKPOINTS, {})
+            checkpoint = checkpoints.setdefault(self.name, f"_checkpoints/{uuid4().hex}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             Export(self.spark, source)
             .stream(self.events.name, files_per_batch)
             .writeStream.foreachBatch(self._process)
-            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
+            .option("checkpointLocation", f"{self.store.root}/{checkpoint}")
             .trigger(**trigger)
             .start()
         )

@@ -12,7 +12,7 @@ from marginkit.quality import constraints
 from marginkit.session import run_concurrently
 from marginkit.sources.schema import TableSpec, Unique
 from marginkit.sources.scratch import staged
-from marginkit.sources.store import UNPARTITIONED, Layout, Snapshot, Transaction
+from marginkit.sources.store import NO_MONTH, UNPARTITIONED, Layout, Snapshot, Transaction
 from marginkit.sources.tables import Tables
 
 # The array column that says why a row is rejected; it is empty for an acceptable row.
@@ -130,7 +130,7 @@ def unseen(events: DataFrame, spec: TableSpec, snapshot: Snapshot, *tables: str)
     tables = [name for name in tables if name in snapshot and snapshot.folders(name)]
     if not tables:
         return delivered
-    months = events.agg(F.collect_set(month_of(spec.event_time))).first()[0]
+    months = [NO_MONTH, *events.agg(F.collect_set(month_of(spec.event_time))).first()[0]]
     stored = union_all(snapshot.read(name, months).select(*spec.key) for name in tables)
     seen = stored.join(delivered.select(*spec.key), spec.key, "left_semi")
     return delivered.join(seen, spec.key, "left_anti")

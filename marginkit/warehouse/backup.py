@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginkit.session import run_concurrently
 from marginkit.sources.schema import WAREHOUSE_TABLES
 from marginkit.sources.scratch import scratch_folder
-from marginkit.sources.store import Snapshot, Store, Transaction
+from marginkit.sources.store import STREAM_CHECKPOINTS, Snapshot, Store, Transaction
 from marginkit.sources.tables import HAS_REPEATS, Source, open_tables
 from marginkit.warehouse.profiles import column_profile
 
@@ -19,7 +19,7 @@ from marginkit.warehouse.profiles import column_profile
 def back_up(spark: SparkSession, source: Source, folder: str) -> str:
     """Copy the source, as it is, into a new time-stamped subfolder, and return that subfolder.
 
-    Of a store, every table and note is copied; of any other source, the eleven warehouse tables.
+    Of a store, every table is copied; of any other source, the eleven warehouse tables.
     """
     backup = Store(spark, f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S_%fZ}")
     with backup.transaction() as transaction:
@@ -62,5 +62,6 @@ def _copy_snapshot(original: Snapshot, copy: Transaction) -> None:
     tables = {name: original.read(name) for name in original.names}
     for name in copy.names:
         copy.drop(name)
-    copy.notes = original.notes
+    # A stream's checkpoint may be ahead of the copy, so the stream reads all its files again.
+    copy.notes = {name: note for name, note in original.notes.items() if name != STREAM_CHECKPOINTS}
     run_concurrently(copy.spark, lambda n: copy.replace(n, tables[n], original.layout(n)), tables)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginkit.functions.columns import any_of
 from marginkit.functions.dates import month_of
 from marginkit.functions.money import CASH
 from marginkit.operators.combine import union_all
-from marginkit.quality.constraints import failed_checks, unlisted_values
+from marginkit.quality.constraints import failed_checks, missing_values, unlisted_values
 from marginkit.sources.schema import PAYMENT
 from marginkit.sources.store import Store
 from marginkit.sources.tables import Source, open_tables
@@ -36,6 +37,7 @@ def append_payments(spark: SparkSession, source: Source, *, target: str) -> Data
         "negative_amount": checks["amount_positive"],
         "bad_currency": checks["ck_payment_currency_code_format"],
         "bad_status": unlisted_values(PAYMENT)["payment_status"],
+        "missing_value": any_of(missing_values(PAYMENT).values()),
     }
     delivery, outputs = tables.raw(PAYMENT.name), (PAYMENT.name, quarantine_of(PAYMENT))
     with Store(spark, target).transaction() as transaction:

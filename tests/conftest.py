@@ -57,7 +57,7 @@ def realistic(data_dir):
 
 @pytest.fixture(scope="session")
 def large(data_dir):
-    """An export with enough accounts to judge a model by."""
+    """An export with enough accounts to score a model on."""
     return str(data_dir / "sf0.1")
 
 

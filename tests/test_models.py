@@ -1,4 +1,4 @@
-"""Models are judged on outcomes that they did not see, or against a brute-force version."""
+"""Models are scored on outcomes that they did not see, or against a brute-force version."""
 
 from collections import Counter
 from datetime import date, timedelta

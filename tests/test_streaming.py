@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from marginkit import Store, streaming, warehouse
 from marginkit.definitions import definition
 from marginkit.streaming.ai_requests import MonthlyAiCost
+from marginkit.warehouse.backup import back_up, restore
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.datasets import MICROSECOND, at, awkward_tables, clean_tables, deliver, records
 
@@ -63,6 +64,18 @@ def test_a_batch_replayed_after_its_commit_adds_nothing(spark, awkward, target):
     assert_matches_sql(result, definition("monthly_ai_cost_by_user"), awkward)
 
 
+def test_a_stream_makes_up_for_what_a_restore_undid(spark, feed, target, tmp_path):
+    def requests_after(i):
+        result = feed(streaming.stream_monthly_ai_cost, (i, 7, None, "rewrite", 0, MIDNIGHT))
+        return result.first().total_requests
+
+    assert requests_after(1) == 1
+    backup = back_up(spark, Store(spark, target), str(tmp_path / "backups"))
+    assert requests_after(2) == 2
+    restore(spark, backup, target)
+    assert requests_after(3) == 3
+
+
 def test_a_running_stream_keeps_its_table_current_and_its_ledger_compact(spark, export, target):
     folder, job = export({}), MonthlyAiCost(spark, target)
     job.max_pieces = 1

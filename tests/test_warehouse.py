@@ -152,6 +152,16 @@ def test_overlapping_payment_deliveries_are_stored_once(spark, export, target, s
     assert set(folders) < set(store.snapshot().folders("payment"))
 
 
+def test_an_event_without_a_time_is_quarantined_once(spark, export, target):
+    tables = clean_tables()
+    tables["payment"][0]["payment_date"] = None
+    warehouse.setup_warehouse(spark, export(tables), target=target)
+    outcomes = warehouse.append_payments(spark, export(tables), target=target)
+    assert_same_rows(
+        outcomes.groupBy("outcome").sum("payments"), [("loaded", 3), ("required:payment_date", 1)]
+    )
+
+
 class TestChanges:
     def test_batches_may_come_in_any_order_and_twice(self, spark, export, target):
         tables = awkward_tables(2)
