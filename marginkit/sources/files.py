@@ -13,6 +13,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
