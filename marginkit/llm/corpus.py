@@ -10,6 +10,7 @@ from marginkit.sources.scratch import stage
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAW_STEPS = 1 << 52
+DOCUMENT_KEY = "struct<id: bigint, variant: int>"
 FOLDS = 4
 HELD_OUT_FOLD = 2
 

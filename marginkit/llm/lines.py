@@ -12,14 +12,14 @@ Lines are compared by 64-bit hashes, and only those are shuffled until the texts
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.llm.corpus import keyed_texts, settle, updated_rows, with_edits
+from marginkit.llm.corpus import DOCUMENT_KEY, keyed_texts, settle, updated_rows, with_edits
 from marginkit.operators.combine import lookup
 
 
@@ -127,14 +127,23 @@ def _later_copies(hashed: DataFrame, rare_documents: int) -> DataFrame:
     `start` and `end` enclose the line's `positions` and the short lines next to them.
     """
     long_lines, number = F.col("long_lines"), F.col("number")
-    long = hashed.select("*", F.posexplode(long_lines).alias("number", "position"))
-    long = long.withColumn("line", F.col("hashes")[F.col("position")])
-    held = long.groupBy("doc", "line").agg(
-        F.min(F.coalesce(F.get(long_lines, number - 1) + 1, F.lit(0))).alias("start"),
-        F.max(F.coalesce(F.get(long_lines, number + 1), F.size("hashes"))).alias("end"),
-        F.collect_list("position").alias("positions"),
+    held = settle(
+        hashed.select("*", F.posexplode(long_lines).alias("number", "position"))
+        # The arrays must be gone before the aggregation, which would copy them for every line.
+        .select(
+            "doc",
+            "position",
+            F.col("hashes")[F.col("position")].alias("line"),
+            F.coalesce(F.get(long_lines, number - 1) + 1, F.lit(0)).alias("start"),
+            F.coalesce(F.get(long_lines, number + 1), F.size("hashes")).alias("end"),
+        )
+        .groupBy("doc", "line")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.collect_list("position").alias("positions"),
+        )
     )
-    held = settle(held)
     shared = (
         held.groupBy("line")
         .agg(F.min(F.struct("doc", "start", "end")).alias("source"), F.count("*").alias("holders"))
@@ -158,25 +167,26 @@ def _aligned_blocks(copies: DataFrame, hashed: DataFrame) -> DataFrame:
         return F.slice("hashes", F.col(start) + 1, F.col(end) - F.col(start))
 
     hashes = hashed.select("doc", "hashes")
-    align = F.arrow_udf(_block_positions, "array<int>")
     return (
         lookup(pairs, hashes.withColumnRenamed("doc", "source"), "source")
         .withColumn("earlier", part("source_start", "source_end"))
         .drop("hashes")
         .transform(lookup, hashes, "doc", like=copies)
-        .select("doc", align("earlier", part("start", "end"), "start", "shared").alias("positions"))
+        .select("doc", "earlier", part("start", "end").alias("later"), "start", "shared")
+        .mapInArrow(_align, f"doc {DOCUMENT_KEY}, positions array<int>")
     )
 
 
-def _block_positions(
-    earlier: pa.Array, later: pa.Array, starts: pa.Array, shared: pa.Array
-) -> pa.Array:
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [_block_positions(**pair) for pair in batch.drop_columns("doc").to_pylist()]
+        positions = pa.array(found, pa.list_(pa.int32()))
+        yield pa.record_batch({"doc": batch["doc"], "positions": positions})
+
+
+def _block_positions(earlier: list, later: list, start: int, shared: list[int]) -> list[int]:
     """The later positions of the runs of aligned lines that have one of the `shared` lines."""
-    found = []
-    columns = (column.to_pylist() for column in (earlier, later, starts, shared))
-    for there, here, start, evidence in zip(*columns):
-        numbered, evidence = enumerate(patience_diff(there, here)), set(evidence)
-        runs = groupby(numbered, lambda step: (step[1][0] - step[0], step[1][1] - step[0]))
-        blocks = ([start + at for _, (_, at) in run] for _, run in runs)
-        found.append([at for block in blocks if not evidence.isdisjoint(block) for at in block])
-    return pa.array(found, pa.list_(pa.int32()))
+    numbered, evidence = enumerate(patience_diff(earlier, later)), set(shared)
+    runs = groupby(numbered, lambda step: (step[1][0] - step[0], step[1][1] - step[0]))
+    blocks = ([start + at for _, (_, at) in run] for _, run in runs)
+    return [at for block in blocks if not evidence.isdisjoint(block) for at in block]

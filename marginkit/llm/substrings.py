@@ -29,7 +29,7 @@ from marginkit.llm.batches import (
     spread,
     text_slices,
 )
-from marginkit.llm.corpus import keyed_texts, settle, updated_rows, with_edits
+from marginkit.llm.corpus import DOCUMENT_KEY, keyed_texts, settle, updated_rows, with_edits
 from marginkit.llm.words import Words, mix, window_hashes, window_minima
 from marginkit.operators.combine import lookup
 
@@ -231,11 +231,8 @@ def _extend(chains: DataFrame, min_words: int) -> DataFrame:
             for rows in text_slices(batch["passage"]):
                 yield from extend(batch[rows])
 
-    return chains.mapInArrow(
-        extend_all,
-        "doc struct<id: bigint, variant: int>, source_id bigint, start bigint, end bigint, "
-        "fingerprint binary",
-    )
+    columns = "source_id bigint, start bigint, end bigint, fingerprint binary"
+    return chains.mapInArrow(extend_all, f"doc {DOCUMENT_KEY}, {columns}")
 
 
 def _match_leftovers(extended: DataFrame) -> DataFrame:
