@@ -5,6 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginkit.llm.sieve import hashed, sift
+from marginkit.operators.combine import union_all
 from marginkit.sources.scratch import stage
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -57,9 +59,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(document_key(), "text")
 
 
+def with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the `text` of each chosen `doc`; hardly any other text is shuffled."""
+    return sift(texts, chosen, "doc.id")[0].join(hashed(chosen), "doc").dropDuplicates(["doc"])
+
+
 def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
-    """Each document as the struct `row`, beside the columns of its row of `edits`, if it has one."""
-    return docs.select(document_key(), F.struct("*").alias("row")).join(edits, "doc", "left")
+    """Each document as the struct `row`, beside its row of `edits` if it has one."""
+    wrapped = docs.select(document_key(), F.struct("*").alias("row"))
+    concerned, others = sift(wrapped, edits, "doc.id")
+    return union_all([concerned.join(hashed(edits), "doc", "left"), others])
 
 
 def updated_rows(wrapped: DataFrame, **changes: Column) -> DataFrame:

@@ -28,7 +28,8 @@ from marginkit.llm.batches import (
     matrix_of,
     offsets_of,
 )
-from marginkit.llm.corpus import document_key, keyed_texts, settle
+from marginkit.llm.corpus import document_key, keyed_texts, settle, with_texts
+from marginkit.llm.sieve import hashed, sift
 from marginkit.llm.words import Words, mix, window_hashes
 from marginkit.operators.combine import lookup, union_all
 
@@ -92,7 +93,7 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
         .join(distinct_sets.select("id", "variant", "bytes", "copies"), "id")
         .withColumn("doc", F.struct("id", "variant"))
     )
-    texts = contenders.join(keyed_texts(docs), "doc").dropDuplicates(["doc"]).drop("doc", "variant")
+    texts = with_texts(contenders, keyed_texts(docs)).drop("doc", "variant")
     shingle = partial(_shingle_sets, shingle_words=settings.shingle_words)
     linked = linking.verify(
         settle(expand_texts(texts, shingle, "shingles binary")),
@@ -105,9 +106,10 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows of the documents that `near_duplicate_classes` keeps, and those without an id."""
-    dropped = near_duplicate_classes(docs, settings).where("NOT kept").select("doc_id")
-    dropped = settle(dropped)
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = settle(near_duplicate_classes(docs, settings).where("NOT kept").select("doc_id"))
+    wrapped = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    concerned, others = sift(wrapped, dropped, "doc_id")
+    return concerned.join(hashed(dropped), "doc_id", "left_anti").union(others).select("row.*")
 
 
 def _run_until_recall(sets: DataFrame, count: int, settings: JoinSettings) -> DataFrame:

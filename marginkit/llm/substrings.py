@@ -29,7 +29,14 @@ from marginkit.llm.batches import (
     spread,
     text_slices,
 )
-from marginkit.llm.corpus import DOCUMENT_KEY, keyed_texts, settle, updated_rows, with_edits
+from marginkit.llm.corpus import (
+    DOCUMENT_KEY,
+    keyed_texts,
+    settle,
+    updated_rows,
+    with_edits,
+    with_texts,
+)
 from marginkit.llm.words import Words, mix, window_hashes, window_minima
 from marginkit.operators.combine import lookup
 
@@ -147,11 +154,7 @@ def _with_passages(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
     involved = chains.select(F.explode(F.array("doc", "source")).alias("doc")).distinct()
     cut = partial(_segments, margin=margin)
     segments = settle(
-        expand_texts(
-            texts.join(involved, "doc", "left_semi").dropDuplicates(["doc"]),
-            cut,
-            "segment bigint, hashes binary",
-        )
+        expand_texts(with_texts(settle(involved), texts), cut, "segment bigint, hashes binary")
     )
 
     def passage(start: Column, segment: str) -> Column:

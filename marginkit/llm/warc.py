@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marginkit.llm.corpus import settle
-from marginkit.operators.combine import lookup
+from marginkit.llm.sieve import hashed, sift
+from marginkit.operators.combine import lookup, union_all
 from marginkit.sources.files import Location
 
 INDEX = pa.schema(
@@ -88,19 +89,6 @@ def write_archives(
     """
     spark = pages.sparkSession
     root = Location(spark, folder).uri()
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    hashed = pages.select(
-        F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1")
-    )
-    digests = settle(hashed.where(F.length("payload") >= revisit_min_bytes).select("sha1", "page_id"))
-    originals = (
-        digests.groupBy("sha1")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    records = lookup(hashed, originals, "sha1", "left", like=digests).select(
-        "page_id", "url", "payload", "sha1", F.nullif("original", "page_id").alias("refers_to")
-    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _archive_folder(root)
@@ -115,6 +103,7 @@ def write_archives(
                     if archive.tell() >= archive_bytes:
                         break
 
+    records = _with_originals(pages, revisit_min_bytes)
     records.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
@@ -166,6 +155,27 @@ def coalesce_ranges(ranges: Iterable[ByteRange]) -> Iterator[list[ByteRange]]:
         yield near
 
 
+def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """`page_id`, `url`, `payload`, its `sha1`, and for a revisit the page that it `refers_to`."""
+    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload)
+    rows, page = rows.withColumn("sha1", F.sha1("payload")), F.struct("page_id", "sha1")
+    digests = settle(rows.where(F.length("payload") >= min_bytes).select("page_id", "sha1"))
+    originals = (
+        digests.groupBy("sha1")
+        .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    revisits = settle(
+        lookup(digests, originals, "sha1")
+        .where("page_id IS DISTINCT FROM refers_to")
+        .select(page.alias("page"), "refers_to")
+        .distinct()
+    )
+    concerned, others = sift(rows.withColumn("page", page), revisits, "page.page_id")
+    return union_all([concerned.join(hashed(revisits), "page", "left"), others]).drop("page")
+
+
 def _archive_folder(root: str) -> tuple[FileSystem, str]:
     system, path = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     return system, f"{path}/archives"

@@ -6,7 +6,7 @@ import pytest
 
 from marginkit.llm import definitions, queries, substrings
 from tests.compare import assert_matches_sql
-from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, text, words
+from tests.llm.samples import ODD_TEXTS, documents, prose, text, words
 
 
 def kept_words(texts, size):
