@@ -21,7 +21,7 @@ from marginkit.sources.scratch import stage
 # Bounds the memory of a task, at 32 bytes an edge plus working arrays.
 EDGES_PER_TASK = 2_000_000
 # Idle cores are given a share of the edges only if it is at least this large.
-_MIN_EDGES_PER_TASK = 10_000
+_MIN_EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -35,9 +35,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     passes: list[DataFrame] = []
     while remaining := edges.count():
         tasks = max(ceil(remaining / edges_per_task), min(cores, remaining // _MIN_EDGES_PER_TASK))
-        moves = stage(_choose_moves(edges.repartition(tasks, "a", "b"), seed=len(passes)))
-        edges = stage(_contract(edges, moves))
-        passes.append(moves)
+        passes.append(stage(_choose_moves(edges.repartition(tasks), seed=len(passes))))
+        if tasks == 1:
+            # So few edges were left that one task saw them all.
+            break
+        edges = stage(_contract(edges, passes[-1]))
 
     labels = (passes.pop() if passes else edges).toDF("node", "component")
     for moves in reversed(passes):
