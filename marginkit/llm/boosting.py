@@ -58,7 +58,8 @@ def fit_forest(
     log_odds, grown = np.full(len(rows), bias), []
     for _ in range(trees):
         guess = logistic(log_odds)
-        features, splits, values, leaves = _grow(bins, labels - guess, guess * (1 - guess), directions, depth)
+        errors, curvatures = labels - guess, guess * (1 - guess)
+        features, splits, values, leaves = _grow(bins, errors, curvatures, directions, depth)
         log_odds += rate * values[leaves]
         thresholds = np.column_stack([cuts, np.full(len(cuts), np.inf)])[features, splits]
         grown.append((features, thresholds, rate * values))
@@ -80,7 +81,7 @@ def _grow(
     nodes = np.zeros(len(bins), int)
     for node in range(inner_nodes):
         here, children = np.flatnonzero(nodes == node), [2 * node + 1, 2 * node + 2]
-        error, curvature = (_side_sums(bins[here], weights[here]) for weights in (errors, curvatures))
+        error, curvature = (_side_sums(bins[here], each[here]) for each in (errors, curvatures))
         sides = np.clip(error / (curvature + _PENALTY), *bounds[node])
         unsplit = _gain(error.sum(axis=0), curvature.sum(axis=0), values[node])
         gains = _gain(error, curvature, sides).sum(axis=0) - unsplit
@@ -89,7 +90,8 @@ def _grow(
 
         values[children], bounds[children] = values[node], bounds[node]
         if gains[feature, split] > _LEAST_GAIN:
-            features[node], splits[node], values[children] = feature, split, sides[:, feature, split]
+            features[node], splits[node] = feature, split
+            values[children] = sides[:, feature, split]
             if directions[feature]:
                 lower, higher = children[:: directions[feature]]
                 bounds[lower, 1] = bounds[higher, 0] = values[children].mean()

@@ -121,7 +121,8 @@ class Codec:
         self._known = {text: array("i", [number]).tobytes() for text, number in specials.items()}
 
         spelled = {number: text.encode() for text, number in specials.items()}
-        spelled |= {n: bytes(map(byte_of.get, token)) for token, n in ids.items() if n not in spelled}
+        for token in ids.keys() - specials.keys():
+            spelled[ids[token]] = bytes(map(byte_of.get, token))
         self._spellings = pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)])
 
     def encode_stream(self, chunks: Iterable[str]) -> Iterator[bytes]:
@@ -147,7 +148,7 @@ class Codec:
         yield self._encode_words(unmerged, self._words(pending))
 
     def decode_stream(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
-        """The text of ids that come in chunks. The state is the bytes of an unfinished character."""
+        """The text of ids that come in chunks. The state is one unfinished character."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
         for ids in chunks:
             known = ids[(ids >= 0) & (ids < len(self._spellings))]
@@ -237,7 +238,7 @@ def _require_plain_byte_level(definition: dict) -> None:
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         model.get("ignore_merges"),
-        *(t[flag] for t in definition["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
+        *(t["single_word"] or t["lstrip"] or t["rstrip"] for t in definition["added_tokens"]),
     ]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(variations):
         raise ValueError("only plain byte-level BPE tokenizers are supported")

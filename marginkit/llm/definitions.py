@@ -1,8 +1,9 @@
-"""What the corpus queries return, stated by brute force in DuckDB's SQL. Tests compare with these."""
+"""What the corpus queries return, stated by brute force in DuckDB's SQL for the tests."""
 
 _WORDS = r"""
 texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
 """
@@ -23,7 +24,7 @@ classes AS (
 SUBSTRING_DEDUP_SQL = f"""
 WITH {_WORDS},
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER fifty = 50 THEN md5(string_agg(word, ' ') OVER fifty) END AS content
+    SELECT *, if(count(*) OVER fifty = 50, md5(string_agg(word, ' ') OVER fifty), NULL) AS content
     FROM words
     WINDOW fifty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ),
@@ -32,11 +33,13 @@ judged AS (
     FROM windows
 ),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
@@ -86,7 +89,8 @@ marked AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(
-           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1] FOR i IN range(1, 160, 5)], ''
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1]
+            FOR i IN range(1, 160, 5)], ''
        ) AS payload_digest,
        CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type,
        refers_to

@@ -141,7 +141,9 @@ def _may_link(settings: SearchSettings, left: pa.RecordBatch, right: pa.RecordBa
     return estimates + settings.confidence * errors >= settings.threshold
 
 
-def _are_linked(settings: SearchSettings, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
+def _are_linked(
+    settings: SearchSettings, left: pa.RecordBatch, right: pa.RecordBatch
+) -> np.ndarray:
     """Recompute, in double precision, the pairs that the codes could not rule out."""
     linked = _may_link(settings, left, right)
     a, b = _scaled(_components(left["vector"])), _scaled(_components(right["vector"]))
@@ -154,7 +156,7 @@ def _are_linked(settings: SearchSettings, left: pa.RecordBatch, right: pa.Record
 
 
 def _with_codes(vectors: DataFrame, bucketings: int, planes: int, seed: int) -> DataFrame:
-    """Add the codes, `bytes`, `fingerprint` and `buckets` of each vector; nulls if it is unusable."""
+    """Add the codes, `bytes`, `fingerprint` and `buckets` of each vector that can have links."""
     added = (
         "signs binary, factor double, levels binary, low double, step double, "
         "bytes bigint, fingerprint binary, buckets array<bigint>"
@@ -162,7 +164,8 @@ def _with_codes(vectors: DataFrame, bucketings: int, planes: int, seed: int) ->
 
     def encode(rows: pa.RecordBatch, values: np.ndarray, quantiser: Quantiser) -> pa.RecordBatch:
         scaled = _scaled(values)
-        normals = np.random.default_rng(seed).standard_normal((values.shape[1], bucketings * planes))
+        random = np.random.default_rng(seed)
+        normals = random.standard_normal((values.shape[1], bucketings * planes))
         sides = (scaled @ normals > 0).reshape(len(rows), bucketings, planes)
         prefixes = values.shape[1] * bucketings + np.arange(bucketings)
         buckets = prefixes << planes | sides @ (1 << np.arange(planes))

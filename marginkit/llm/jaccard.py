@@ -76,12 +76,11 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
     """
     embed = partial(_embed, shingle_words=settings.shingle_words)
     identified = docs.where("doc_id IS NOT NULL").select(document_key(), "text")
-    sets = settle(
-        expand_texts(identified, embed, "fingerprint binary, bytes bigint, sketch binary, tokens binary")
-        .groupBy("doc.id")
-        .agg(F.min(F.struct("doc.variant", "fingerprint", "bytes", "sketch", "tokens")).alias("set"))
-        .select("id", "set.*")
+    embedded = expand_texts(
+        identified, embed, "fingerprint binary, bytes bigint, sketch binary, tokens binary"
     )
+    first = F.min(F.struct("doc.variant", *embedded.drop("doc").columns)).alias("first")
+    sets = settle(embedded.groupBy("doc.id").agg(first).select("id", "first.*"))
     groups = linking.copy_groups(sets)
     distinct_sets = sets.drop("fingerprint").join(groups.drop("fingerprint"), "id")
 
@@ -127,8 +126,8 @@ def _run_until_recall(sets: DataFrame, count: int, settings: JoinSettings) -> Da
     runs = ceil(allowed_miss / shallow_miss)
     leaves = _split(sets, range(runs), levels, settings.bucket_size)
     worse = F.sum(F.log(1 - F.pow(F.lit(survival), "level")) - shallow_miss)
-    misses = leaves.where("level > 1").groupBy("id").agg((runs * shallow_miss + worse).alias("miss"))
-    short = misses.where(F.col("miss") > allowed_miss)
+    miss = (runs * shallow_miss + worse).alias("miss")
+    short = leaves.where("level > 1").groupBy("id").agg(miss).where(F.col("miss") > allowed_miss)
     worst = short.agg(F.max("miss")).first()[0]
     if worst is None:
         return leaves
@@ -201,7 +200,7 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, dict
 
 
 def _embed(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, dict]:
-    """Of each set: a `fingerprint`, its `bytes`, its sampled `tokens`, and a byte of each of them."""
+    """Of each set: a `fingerprint`, its `bytes`, its sampled `tokens`, and a `sketch` of those."""
     sets = _shingles(texts, shingle_words)
     sizes = np.array([len(members) for members in sets])
     filled = np.flatnonzero(sizes)
@@ -226,7 +225,8 @@ def _sketches_agree(left: pa.RecordBatch, right: pa.RecordBatch, threshold: floa
     equal = matrix_of(left["sketch"])[:, None] == matrix_of(right["sketch"])
     agreeing = np.bitwise_count(equal.view(np.uint64)).sum(axis=2, dtype=np.uint8)
     a, b = left["bytes"].to_numpy()[:, None], right["bytes"].to_numpy()
-    return (agreeing >= least * _SAMPLED_TOKENS) & (np.minimum(a, b) / np.maximum(a, b) >= threshold)
+    sizes_allow = np.minimum(a, b) / np.maximum(a, b) >= threshold
+    return sizes_allow & (agreeing >= least * _SAMPLED_TOKENS)
 
 
 def _are_similar(left: pa.RecordBatch, right: pa.RecordBatch, threshold: float) -> np.ndarray:

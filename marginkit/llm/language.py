@@ -48,7 +48,7 @@ class Vocabulary:
         self._steps = pd.Index([nodes[path[:-1]] * 256 + path[-1] for path in nodes if path])
 
     def matches(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
-        """For each size: which of the spans of `data` begin with a piece that long, and that piece."""
+        """For each size: the spans of `data` that begin with a piece so long, and that piece."""
         spans, nodes, size = np.arange(len(starts)), np.full(len(starts), self._root), 0
         while spans.size:
             at = starts[spans] + size
@@ -69,14 +69,17 @@ class Vocabulary:
 class Lattice:
     """All segmentations of some spans of bytes: a node per boundary and an edge per piece."""
 
-    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    def __init__(
+        self, vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ):
         self.sizes = ends - starts
         nodes = offsets_of(self.sizes + 1)
         self.first, self.last = nodes[:-1], nodes[1:] - 1
         self._edges = []
         for place in range(self.sizes.max()):
             longer = np.flatnonzero(self.sizes > place)
-            for size, found, pieces in vocabulary.matches(data, starts[longer] + place, ends[longer]):
+            rests = starts[longer] + place, ends[longer]
+            for size, found, pieces in vocabulary.matches(data, *rests):
                 spans = longer[found]
                 self._edges.append((spans, self.first[spans] + place, size, pieces))
 
@@ -178,7 +181,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return updated_rows(guessed, lang_pred=F.col("guess.lang"), score=F.col("guess.score"))
 
 
-def _expected_uses(word_counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
+def _expected_uses(
+    word_counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray
+) -> np.ndarray:
     """One expectation step over all words. Its result is bounded by pieces times languages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -90,9 +90,11 @@ def with_copies(items: DataFrame, groups: DataFrame, linked: DataFrame) -> DataF
         (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
         F.coalesce("class_id", "id").alias("class_id"),
     )
-    return lookup(
-        items.select("id", "fingerprint"), by_fingerprint.where("n_links > 0"), "fingerprint", "left"
-    ).selectExpr("id", "coalesce(n_links, 0) AS n_links", "coalesce(class_id, id) AS class_id")
+    return (
+        items.select("id", "fingerprint")
+        .transform(lookup, by_fingerprint.where("n_links > 0"), "fingerprint", "left")
+        .selectExpr("id", "coalesce(n_links, 0) AS n_links", "coalesce(class_id, id) AS class_id")
+    )
 
 
 def _compare_tiles(items: DataFrame, scope: Column | str, compare: Comparison) -> DataFrame:
@@ -150,8 +152,8 @@ def _compare_tile(tile: pa.RecordBatch, compare: Comparison) -> pa.RecordBatch |
     copies = tile["copies"].to_numpy()
     links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
     roots = tile["id"].to_numpy()[_first_connected(len(tile), a, b)]
-    kept = {name: tile[name] for name in ("tile", "id", "bytes")}
-    return pa.record_batch(kept | {"root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+    found = tile.select(["tile", "id", "bytes"]).append_column("root", roots)
+    return found.append_column("links", links.astype(np.int64)).filter(links > 0)
 
 
 def _first_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

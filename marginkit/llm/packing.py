@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
 
 
 def assemble(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
-    """One row per `sequence_id`: its padded `ids`, `n_tokens`, and its pieces' `doc_ids` and `offsets`.
+    """One row per `sequence_id`: padded `ids`, `n_tokens`, and its `doc_ids` and `offsets`.
 
     A sequence is padded to `window` unless its length is a power of two.
     """

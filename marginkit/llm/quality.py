@@ -110,11 +110,12 @@ def _matrix(features: pa.Array) -> np.ndarray:
 
 def _measure(texts: pa.Array) -> pa.Array:
     words = Words(texts)
-    counted = np.array([[byte in chosen for chosen in _COUNTED_BYTES.values()] for byte in range(256)])
+    counted = np.array([np.bincount(list(own), minlength=256) for own in _COUNTED_BYTES.values()])
     by_text = []
     for data in np.split(words.data, words.text_offsets[1:-1]):
         lines = [line for line in data.tobytes().split(b"\n") if line.strip()]
-        by_text.append([*np.bincount(data, minlength=256) @ counted, len(lines), len(lines) - len(set(lines))])
+        characters = counted @ np.bincount(data, minlength=256)
+        by_text.append([*characters, len(lines), len(lines) - len(set(lines))])
     columns = [
         words.counts,
         *np.array(by_text).T,

@@ -42,7 +42,9 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
     )
 
 
-def document_languages(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def document_languages(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
     """The language of each document, by a model trained on those that are not `held_out`."""
     docs = read_table(spark, folder, "documents")
     vocabulary = tokenizer_file(MULTILINGUAL_VOCABULARY, tokenizers)
@@ -111,8 +113,8 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, by a model trained on those that are not `held_out`."""
-    score = toxicity.score("text", toxicity_model(spark, folder))
-    scored = _texts(spark, folder).select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    score = toxicity.score("text", toxicity_model(spark, folder)).alias("score")
+    scored = _texts(spark, folder).select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
 
 

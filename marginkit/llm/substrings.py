@@ -194,7 +194,7 @@ def _segments(texts: pa.Array, margin: int) -> tuple[np.ndarray, dict]:
 
 
 def _extend(chains: DataFrame, min_words: int) -> DataFrame:
-    """The matches of each chain, and with a `fingerprint` the windows left over in contested ones."""
+    """The matches of each chain, and with a `fingerprint` what contested ones leave over."""
 
     def extend(chains: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         own, offsets = flat_bytes(chains["passage"])

@@ -55,7 +55,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int, end_id: int
 
 
 class _Encoder:
-    """Encodes each distinct word just once, if the tokenizer encodes words apart from each other."""
+    """Encodes each distinct word just once, if the tokenizer treats words independently."""
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
@@ -82,7 +82,8 @@ class _Encoder:
         stems = pc.if_else(is_marked, pc.ascii_rtrim(words, _MARKS), words)
         ids = self._cached(stems.to_pylist())
         for mark in _MARKS:
-            ending = pc.if_else(pc.and_(is_marked, pc.ends_with(words, mark)), self._cached([mark])[0], b"")
+            has_mark = pc.and_(is_marked, pc.ends_with(words, mark))
+            ending = pc.if_else(has_mark, self._cached([mark])[0], b"")
             ids = pc.binary_join_element_wise(ids, ending, b"")
         data, offsets = flat_bytes(ids.take(numbers))
         return data.view(np.uint32), offsets[text_offsets] // 4

@@ -134,7 +134,11 @@ def _train_dictionaries(counts: DataFrame) -> Dictionaries:
     """Choose the contents, given in how many `toxic` and `ordinary` documents each `word` is."""
     markers = _markers(counts)
     alone = Dictionaries.of(markers)
-    saving = text_udf(lambda words: pa.array(alone.savings(words.cast(pa.binary()).to_pylist())), "long")
+
+    @F.arrow_udf("bigint")
+    def saving(entries: pa.Array) -> pa.Array:
+        return pa.array(alone.savings(entries.cast(pa.binary()).to_pylist()))
+
     lookalikes = (
         counts.groupBy(F.concat(F.lit(" "), "word", F.lit(" ")).alias("entry"))
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
@@ -157,7 +161,8 @@ def _markers(counts: DataFrame) -> list[str]:
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
 
     spaced = F.concat(F.lit(" "), "word", F.lit(" "))
-    forms = F.array_distinct(F.array(spaced, *[F.left(spaced, F.lit(1 + n)) for n in _BEGINNING_SIZES]))
+    beginnings = [F.left(spaced, F.lit(1 + size)) for size in _BEGINNING_SIZES]
+    forms = F.array_distinct(F.array(spaced, *beginnings))
     strongest = (
         counts.select(F.explode(forms).alias("entry"), "toxic", "ordinary")
         .groupBy("entry")
@@ -221,5 +226,6 @@ def _windows(words: list[bytes]) -> list[bytes]:
 
 
 def _vocabularies(texts: pa.Array) -> pa.Array:
-    distinct = [[w for w in set(words) if len(w) <= _LONGEST_ENTRY] for words in _plain_words(texts)]
-    return pa.array(distinct, pa.list_(pa.string()))
+    distinct = map(set, _plain_words(texts))
+    fitting = [[word for word in words if len(word) <= _LONGEST_ENTRY] for words in distinct]
+    return pa.array(fitting, pa.list_(pa.string()))

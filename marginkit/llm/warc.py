@@ -98,8 +98,8 @@ def write_archives(
             name = f"{uuid4().hex}.warc.gz"
             with system.open_output_stream(f"{path}/{name}", compression=None) as archive:
                 for batch in chain([first], batches):
-                    entries = [_append(archive, date, **row) | {"file": name} for row in batch.to_pylist()]
-                    yield pa.RecordBatch.from_pylist(entries, INDEX)
+                    entries = (_append(archive, date, **row) for row in batch.to_pylist())
+                    yield pa.RecordBatch.from_pylist([e | {"file": name} for e in entries], INDEX)
                     if archive.tell() >= archive_bytes:
                         break
 

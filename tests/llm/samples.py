@@ -12,7 +12,7 @@ ODD_TEXTS = [
     " \t\n\r ",
     "one",
     "naïve café 日本語 😀 é ΟΔΟΣ",
-    "no break em\x1cunit\x00nul",
+    "no\u00a0break\u2003em\x1cunit\x00nul",
     "before<|endoftext|>after <|endoftext|>",
     "12345 !!! ###",
     "x" * 30_000,

@@ -15,7 +15,7 @@ from marginkit.llm.corpus import tokenizer_file
 from marginkit.sources.literals import literal_table
 from tests.llm.samples import ODD_TEXTS, by_id, documents
 
-FRAGMENTS = ["a", "the", " ", "\n", "'", "'s", "'ll", "l", "<|endoftext|>", "<|", "é", "日", "😀", "1", "="]
+FRAGMENTS = [*"a \n'lé日😀1=", "the", "'s", "'ll", "<|endoftext|>", "<|"]
 RUNS = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 3, 70, 300]))
 TEXTS = st.lists(RUNS | st.text(max_size=5), max_size=12).map("".join)
 

@@ -62,8 +62,8 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_odd_rows_get_a_defined_answer(spark, model):
-    docs = documents(spark, [*ODD_TEXTS, (3, "one"), (None, "ab")]).withColumn("score", F.lit("old"))
-    rows = language.identify(docs, model).collect()
+    docs = documents(spark, [*ODD_TEXTS, (3, "one"), (None, "ab")])
+    rows = language.identify(docs.withColumn("score", F.lit("old")), model).collect()
     undetermined = Counter(row.text for row in rows if row.lang_pred == "und" and row.score == 0)
     assert undetermined == Counter([None, "", " \t\n\r ", "12345 !!! ###"])
     assert sum(0.5 <= row.score <= 1 for row in rows) == len(ODD_TEXTS) + 2 - 4

@@ -15,7 +15,8 @@ def page(letters):
 
 
 def deduplicated(spark, pages, **options):
-    result = by_id(lines.remove_common_blocks(documents(spark, map(page, pages)), **options), "text")
+    docs = documents(spark, map(page, pages))
+    result = by_id(lines.remove_common_blocks(docs, **options), "text")
     return ["".join(line[:1] for line in result[n].split("\n")) for n in range(len(pages))]
 
 

@@ -45,7 +45,9 @@ def test_least_squares_beats_the_greedy_rule():
     assert layouts == [packing.Layout((5, 4, 4), 1_000)]
 
 
-@pytest.mark.parametrize("window, median, copies", [(4_096, 700, 10**6), (4_096, 30, 1), (1_001, 300, 1)])
+@pytest.mark.parametrize(
+    "window, median, copies", [(4_096, 700, 10**6), (4_096, 30, 1), (1_001, 300, 1)]
+)
 def test_plan_wastes_little_and_stays_small(window, median, copies):
     lengths = np.random.default_rng(0).lognormal(np.log(median), 1, 50_000).astype(int) % window + 1
     histogram = {length: count * copies for length, count in Counter(lengths.tolist()).items()}

@@ -21,9 +21,9 @@ ODD = dict(enumerate(ODD_TEXTS, start=300))
 
 
 def write_corpus(folder, texts):
-    types = {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "n_removed": pa.int64()}
-    rows = [{"doc_id": n, "text": t, "n_chars": t and len(t) or 0, "n_removed": -1} for n, t in texts.items()]
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), folder / "documents.parquet")
+    schema = pa.schema(dict(doc_id="int64", text="string", n_chars="int64", n_removed="int64"))
+    rows = [dict(zip(schema.names, (n, t, len(t or ""), -1))) for n, t in texts.items()]
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "documents.parquet")
     labels = {"doc_id": [*CLEAN, *TOXIC], "toxic": [0] * len(CLEAN) + [1] * len(TOXIC)}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     return str(folder)
@@ -49,7 +49,8 @@ def test_each_stage_takes_effect(spark, corpus):
         assert docs.dtypes == columns
         expected = {n: (t, len(t or ""), -1) for n, t in texts.items()}
         assert by_id(docs, "text", "n_chars", "n_removed") == expected
-    assert {piece.doc_id for piece in corpus_pipeline.pack(spark, docs, corpus).collect()} == set(texts)
+    pieces = corpus_pipeline.pack(spark, docs, corpus).collect()
+    assert {piece.doc_id for piece in pieces} == set(texts)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

@@ -29,20 +29,23 @@ def base_statistics(text):
 
 def test_odd_texts_and_boundaries_without_usable_labels(spark):
     twice = prose(1, 15) * 2
-    texts = [*ODD_TEXTS, "a\n\n\na\na\r\n \n ", "a b c", "a b c", text(prose(2, 49)), text(prose(2, 50))]
+    texts = [*ODD_TEXTS, "a\n\n\na\na\r\n \n ", "a b c", "a b c"]
+    texts += [text(prose(2, 49)), text(prose(2, 50))]
     texts += [text(twice, prose(3, 30)), text(twice, prose(3, 29))]
     labels = literal_table(spark, [(1, None), (None, 1), (2, 7)], "doc_id bigint, quality int")
-    statistics = quality.with_statistics(documents(spark, texts).selectExpr("*", "'old' AS n_words"))
+    docs = documents(spark, texts).selectExpr("*", "'old' AS n_words")
+    statistics = quality.with_statistics(docs)
     judged = quality.judge(statistics, quality.train(statistics, labels))
-    expected = map(base_statistics, texts)
-    assert by_id(judged, *BASE, "kept") == {n: (*own, not own[-1]) for n, own in enumerate(expected)}
+    expected = enumerate(map(base_statistics, texts))
+    assert by_id(judged, *BASE, "kept") == {n: (*own, not own[-1]) for n, own in expected}
 
 
 def test_repeated_rows_and_empty_tables(spark):
     labels = literal_table(spark, [(1, 0), (1, 1)], "doc_id bigint, quality int")
     for rows in ([], [(1, "a"), (1, "a"), (None, "b")]):
         statistics = quality.with_statistics(documents(spark, rows))
-        assert len(quality.judge(statistics, quality.train(statistics, labels)).collect()) == len(rows)
+        judged = quality.judge(statistics, quality.train(statistics, labels))
+        assert len(judged.collect()) == len(rows)
 
 
 def test_constraints_hold_even_against_the_data():
@@ -50,7 +53,8 @@ def test_constraints_hold_even_against_the_data():
     rows = random.random((4_000, 3))
     wavy = np.sin(9 * rows[:, 0]) + np.sin(9 * rows[:, 1]) + np.sin(9 * rows[:, 2])
     forest = boosting.fit_forest(rows, (wavy > 0).astype(int), np.array([1, -1, 0]))
-    changes = [forest.probabilities(rows + 0.1 * axis) - forest.probabilities(rows) for axis in np.eye(3)]
+    before = forest.probabilities(rows)
+    changes = [forest.probabilities(rows + 0.1 * axis) - before for axis in np.eye(3)]
     assert changes[0].min() >= 0 and changes[1].max() <= 0
     assert changes[2].min() < -0.1 and changes[2].max() > 0.1
 

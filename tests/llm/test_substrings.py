@@ -49,7 +49,8 @@ def test_repeats_are_maximal_and_name_their_source(spark):
 
 
 def test_white_space_other_columns_and_odd_ids(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (2, "x\ty\n\na  b\nc d"), (2, "a b d"), (None, "a b c"), (3, None)]
+    rows = [(1, "a b c"), (1, "a b c"), (2, "x\ty\n\na  b\nc d"), (2, "a b d")]
+    rows += [(None, "a b c"), (3, None)]
     docs = documents(spark, rows).selectExpr("*", "1 AS doc", "2 AS row", "3 AS bounds")
     result = substrings.remove_repeats(docs, 3, 2)
     assert result.columns == [*docs.columns, "n_removed"]

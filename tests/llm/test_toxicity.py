@@ -13,8 +13,8 @@ INSULTS = ["zorvex", "quizzwax", "jyxxy"]
 
 
 def rant(seed, count):
-    chance = random.Random(seed)
-    return [chance.choice(INSULTS) if at % 25 == 3 else w for at, w in enumerate(prose(seed, count))]
+    chance, words = random.Random(seed), prose(seed, count)
+    return [chance.choice(INSULTS) if at % 25 == 3 else word for at, word in enumerate(words)]
 
 
 def labels_of(spark, rows):
@@ -55,6 +55,7 @@ def test_too_few_labels_find_nothing_toxic(spark, labels):
 
 def test_held_out_precision_and_recall(spark, large):
     labels = spark.read.parquet(f"{large}/labels.parquet")
-    rows = queries.document_toxicity(spark, large).where("held_out").join(labels, "doc_id").collect()
+    scored = queries.document_toxicity(spark, large)
+    rows = scored.where("held_out").join(labels, "doc_id").collect()
     assert np.mean([row.toxic for row in rows if row.predicted]) > 0.9
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.8

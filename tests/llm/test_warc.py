@@ -19,14 +19,15 @@ def pages(spark, rows):
 
 def test_odd_pages_come_back_from_well_formed_archives(spark, tmp_path):
     # Made up for the test: a payload and a URL that imitate the archive's own syntax.
-    tricky, url = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", "http://a.test/ü\r\nWARC-Type: x"
-    long = "<p>" * 1_000_000
-    rows = [(1, url, tricky), (2, None, None), (3, "", ""), (4, "u", long), (4, "u", long), (None, "u", long)]
+    tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
+    url, long = "http://a.test/ü\r\nWARC-Type: x", "<p>" * 1_000_000
+    rows = [(1, url, tricky), (2, None, None), (3, "", "")]
+    rows += [(4, "u", long), (4, "u", long), (None, "u", long)]
     folder = str(tmp_path / "with space")
     index = warc.write_archives(pages(spark, rows).selectExpr("*", "1 AS payload"), folder)
     records = warc.read_records(index, folder)
-    found = records.select("page_id", "record_type", "refers_to", "payload_bytes", "payload").collect()
-    assert sorted(found, key=lambda row: row.page_id or 0) == [
+    found = records.select("page_id", "record_type", "refers_to", "payload_bytes", "payload")
+    assert sorted(found.collect(), key=lambda row: row.page_id or 0) == [
         (None, "revisit", 4, len(long), None),
         (1, "response", None, len(tricky.encode()), tricky.encode()),
         (2, "revisit", 3, 0, None),
