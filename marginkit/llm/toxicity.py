@@ -20,12 +20,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.llm.batches import offsets_of, text_udf
 from marginkit.llm.boosting import logistic
 from marginkit.llm.corpus import draw, label_sample, settle
+from marginkit.llm.words import Words, mix, window_hashes
 
 TOXIC_SCORE = 0.3
 WINDOW_WORDS = 8
@@ -37,8 +38,10 @@ SAVING_THRESHOLDS = (1, 2, 4)
 _PRIOR_WINDOWS = 4
 _CALIBRATION_SHARE = 0.25
 _RIDGE = 0.02
+# Texts are taken for copies if they agree in one of so many min-wise samples of word triples.
+_COPY_SAMPLES = 4
 _DICTIONARY_ENTRIES = 1_500
-_BEGINNING_SIZES = (4, 5, 6)
+_BEGINNING_SIZES = (4, 5, 6, 7, 8)
 _LONGEST_ENTRY = 40
 # A marker is found in toxic documents this often at least, with at least this log likelihood ratio.
 _MARKER_PRECISION = 0.8
@@ -97,17 +100,14 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000) -> ToxicityModel:
     """Learn `labels.toxic` from the texts of at most `max_documents` labelled documents.
 
+    Near copies count once, or every rare word of a much copied text would pass for a marker.
     Scores are calibrated on a quarter of them, under dictionaries trained on the others; the final
     dictionaries are trained on all. Without toxic examples, no text is found toxic.
     """
-    labelled = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(label_sample(labels, "toxic", max_documents)), "doc_id")
-        .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.round(F.avg("label")).cast("int").alias("label"))
-        .withColumn("calibrates", draw("calibration") < _CALIBRATION_SHARE)
-    )
-    examples = settle(labelled)
+    sample = F.broadcast(label_sample(labels, "toxic", max_documents))
+    labelled = settle(docs.select("doc_id", "text").join(sample, "doc_id").distinct())
+    calibrates = draw("calibration") < _CALIBRATION_SHARE
+    examples = settle(_without_copies(labelled).withColumn("calibrates", calibrates))
     vocabulary = text_udf(_vocabularies, "array<string>").asNondeterministic()
     counts = settle(
         examples.select("label", "calibrates", F.explode(vocabulary("text")).alias("word"))
@@ -130,6 +130,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_S
     return docs.where(score("text", model) < threshold)
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """The texts that agree with no earlier one. The sample's size bounds all groups here."""
+    samples = text_udf(_sampled_triples, "array<bigint>").asNondeterministic()
+    copies = (
+        labelled.select("doc_id", F.explode(samples("text")).alias("triple"))
+        .withColumn("earliest", F.min("doc_id").over(Window.partitionBy("triple")))
+        .where("earliest < doc_id")
+    )
+    return labelled.join(F.broadcast(copies), "doc_id", "left_anti")
+
+
+def _sampled_triples(texts: pa.Array) -> pa.Array:
+    words, seeds = Words(texts), np.arange(_COPY_SAMPLES, dtype=np.uint64)[:, None]
+    triples = (window_hashes(own, 3) for own in np.split(words.hashes(), words.offsets[1:-1]))
+    lowest = [mix(own + seeds).view(np.int64).min(axis=1) if len(own) else [] for own in triples]
+    return pa.array(lowest, pa.list_(pa.int64()))
+
+
 def _train_dictionaries(counts: DataFrame) -> Dictionaries:
     """Choose the contents, given in how many `toxic` and `ordinary` documents each `word` is."""
     markers = _markers(counts)
@@ -142,7 +160,7 @@ def _train_dictionaries(counts: DataFrame) -> Dictionaries:
     lookalikes = (
         counts.groupBy(F.concat(F.lit(" "), "word", F.lit(" ")).alias("entry"))
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .where((F.col("ordinary") > F.greatest("toxic", F.lit(1))) & (saving("entry") > 0))
+        .where((F.col("ordinary") > F.col("toxic")) & (saving("entry") > 0))
         .orderBy(F.desc("ordinary"), "entry")
         .take(_DICTIONARY_ENTRIES)
     )

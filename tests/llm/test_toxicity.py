@@ -47,6 +47,15 @@ def test_odd_and_repeated_rows_are_kept_with_their_columns(spark, model):
     assert toxicity.drop_toxic(docs, model).collect() == [(*row, 1.0) for row in clean]
 
 
+def test_near_copies_of_one_toxic_text_do_not_taint_its_ordinary_words(spark):
+    copies = [text(rant(0, 200), prose(n, 2)) for n in range(60)]
+    texts = [*copies, *(text((prose if n % 4 else rant)(n, 200)) for n in range(60, 260))]
+    labels = labels_of(spark, [(n, int(n < 60 or n % 4 == 0)) for n in range(260)])
+    model = toxicity.train(documents(spark, texts), labels)
+    kept = toxicity.drop_toxic(documents(spark, [text(prose(0, 200)), texts[0]]), model)
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]])
 def test_too_few_labels_find_nothing_toxic(spark, labels):
     docs = documents(spark, [text(rant(1, 90)), ""])
