@@ -1,16 +1,23 @@
 """Whether ads earn what the business plan assumes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.dates import just_before, month_of
-from marginkit.functions.money import ESTIMATE
-from marginkit.operators.calendar import for_each_month
+from marginkit.functions.money import ESTIMATE, total
+from marginkit.operators.calendar import fill_idle_periods, total_to_date
+from marginkit.operators.combine import union_all
 from marginkit.sources.schema import USER
-from marginkit.sources.tables import Source, open_tables
+from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.monthly import ad_measures, sum_by_user_month
-from marginkit.views.subscriptions import END, START, is_free_plan, plan_subscriptions
+from marginkit.views.subscriptions import (
+    END,
+    START,
+    is_free_plan,
+    of_known_users,
+    plan_subscriptions,
+)
 
 
 def expected_ad_revenue(
@@ -19,27 +26,51 @@ def expected_ad_revenue(
     """Per month, the ad income assumed for the free users against what all ads really earned.
 
     A user is free in every month that a free period touches. `reached_users` counts those of them
-    who were shown an ad, which tests the assumed share of ad blockers.
+    who were shown an ad, which tests the assumed share of ad blockers. Free users are counted by
+    a step up and a step down for each spell, so an open-ended period costs no more than another.
     """
     tables = open_tables(spark, source)
-    free_periods = (
-        plan_subscriptions(tables)
-        .where(is_free_plan() & (F.col(START) < F.col(END)))
-        .transform(for_each_month, month_of(START), just_before(END), "month_ref")
-        .select(USER, "month_ref", F.lit(1).alias("free_periods"))
+    spells = _free_spells(tables)
+    steps = spells.selectExpr("stack(2, since, 1, add_months(until, 1), -1) AS (month_ref, step)")
+    in_spell = F.expr(f"{USER} = free_user AND month_ref BETWEEN since AND until")
+    ads = (
+        sum_by_user_month(ad_measures(tables))
+        .join(spells, in_spell, "left")
+        .selectExpr("month_ref", "impressions", "impressions > 0 AND since IS NOT NULL AS reached")
     )
-    accounts = tables.rows("user_account").selectExpr(USER, "true AS has_account")
-    is_free = F.col("has_account") & (F.col("free_periods") > 0)
     return (
-        sum_by_user_month(free_periods, ad_measures(tables).withColumn("ad_events", F.lit(1)))
-        .join(accounts, USER, "left")
-        .where(is_free | (F.col("ad_events") > 0))
+        union_all([steps, ads])
         .groupBy("month_ref")
         .agg(
-            F.count_if(is_free).alias("free_users"),
-            F.count_if(is_free & (F.col("impressions") > 0)).alias("reached_users"),
-            costs.assumed_ad_revenue(F.count_if(is_free)).cast(ESTIMATE).alias("expected_revenue"),
-            costs.ad_revenue(F.sum("impressions")).cast(ESTIMATE).alias("actual_revenue"),
+            total("step").alias("step"),
+            total("impressions").alias("impressions"),
+            F.count("reached").alias("users_with_ads"),
+            F.count_if("reached").alias("reached_users"),
+        )
+        .transform(fill_idle_periods, "month_ref", "month")
+        .withColumn("free_users", total_to_date("step", "month_ref"))
+        .where("free_users > 0 OR users_with_ads > 0")
+        .select(
+            "month_ref",
+            "free_users",
+            "reached_users",
+            costs.assumed_ad_revenue("free_users").cast(ESTIMATE).alias("expected_revenue"),
+            costs.ad_revenue("impressions").cast(ESTIMATE).alias("actual_revenue"),
         )
         .withColumn("revenue_gap", F.expr("actual_revenue - expected_revenue").cast(ESTIMATE))
     )
+
+
+def _free_spells(tables: Tables) -> DataFrame:
+    """The months `since` through `until` in which a `free_user` is free, as disjoint ranges."""
+    earlier = Window.partitionBy(USER).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        plan_subscriptions(tables)
+        .where(is_free_plan() & (F.col(START) < F.col(END)))
+        .groupBy(USER, month_of(START).alias("first"))
+        .agg(F.max(month_of(just_before(END))).alias("until"))
+        .withColumn("since", F.greatest("first", F.add_months(F.max("until").over(earlier), 1)))
+        .where("since <= until")
+        .transform(of_known_users, tables)
+        .selectExpr(f"{USER} AS free_user", "since", "until")
+    )

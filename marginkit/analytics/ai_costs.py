@@ -96,7 +96,7 @@ def ai_cost_by_document_setting(
         tables.rows("ai_request", USER, document, "context_length")
         .groupBy(USER, document)
         .agg(F.count("*").alias("requests"), F.sum("context_length").alias("characters"))
-        .transform(lookup, documents, document, "left", like=tables.raw("ai_request"))
+        .transform(lookup, documents, document, "left", like=tables.sample("ai_request"))
         .join(broadcast_if_small(tables.rows("document_setting")), "document_setting_id", "left")
         .fillna("unknown", setting)
     )

@@ -12,7 +12,7 @@ from marginkit.functions.dates import day_of, instant, month_of
 from marginkit.operators.combine import broadcast_if_small
 from marginkit.operators.covering import latest_covering
 from marginkit.sources.schema import USER
-from marginkit.sources.tables import Source, open_tables
+from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.subscriptions import (
     END,
     START,
@@ -67,33 +67,43 @@ def quota_overage(
         as_periods(plan_subscriptions(tables), "plan_id"),
         "plan_id",
     )
-    features = (
-        tables.rows("feature").groupBy("feature_name").agg(F.min("feature_id").alias("feature_id"))
-    )
     periods = F.create_map(
         F.lit("day"), day_of("request_time"), F.lit("month"), month_of("request_time")
     )
-    named = feature_names or {}
-    feature_name = first_match(
-        [F.col("request_type") == request_type for request_type in named],
-        [*named.values(), F.concat(F.lit(AI_FEATURE_PREFIX), "request_type")],
-    )
+    allowed = allowance(F.expr("if(period_type = 'day', daily_limit, monthly_limit)"))
     usage = [USER, "plan_id", "request_type"]
     return (
         requests.select(*usage, F.explode(periods).alias("period_type", "period_start"))
         .groupBy(*usage, "period_type", "period_start")
         .agg(F.count("*").alias("requests"))
-        .withColumn("feature_name", feature_name)
-        .join(broadcast_if_small(features), "feature_name")
-        .join(broadcast_if_small(tables.rows("plan_feature")), ["plan_id", "feature_id"], "left")
-        .select(*usage, "period_type", "period_start", "requests", _allowed().alias("allowed"))
+        .transform(with_entitlement, tables, feature_names)
+        .select(*usage, "period_type", "period_start", "requests", allowed.alias("allowed"))
         .withColumn("excess_requests", F.col("requests") - F.col("allowed"))
         .where("excess_requests > 0")
         .transform(of_known_users, tables)
     )
 
 
-def _allowed() -> Column:
-    """The requests allowed in a period; null if they are unlimited."""
-    limit = F.expr("if(period_type = 'day', daily_limit, monthly_limit)")
-    return F.when(F.col("is_enabled"), F.when(limit < 0, 0).otherwise(limit)).otherwise(0)
+def with_entitlement(
+    usage: DataFrame, tables: Tables, feature_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add the `feature_id` that governs each row's `request_type`, and its plan's terms for it."""
+    features = (
+        tables.rows("feature").groupBy("feature_name").agg(F.min("feature_id").alias("feature_id"))
+    )
+    named = feature_names or {}
+    feature_name = first_match(
+        [F.col("request_type") == request_type for request_type in named],
+        [*named.values(), F.concat(F.lit(AI_FEATURE_PREFIX), "request_type")],
+    )
+    return (
+        usage.withColumn("feature_name", feature_name)
+        .join(broadcast_if_small(features), "feature_name", "left")
+        .join(broadcast_if_small(tables.rows("plan_feature")), ["plan_id", "feature_id"], "left")
+    )
+
+
+def allowance(limit: Column) -> Column:
+    """After `with_entitlement`: the requests that a limit allows; null if nothing limits them."""
+    granted = F.when(F.col("is_enabled"), F.when(limit < 0, 0).otherwise(limit)).otherwise(0)
+    return F.when(F.col("feature_id").isNotNull(), granted)

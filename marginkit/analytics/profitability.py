@@ -16,6 +16,7 @@ from marginkit.operators.calendar import (
     trim_to_active,
 )
 from marginkit.operators.combine import union_all
+from marginkit.operators.skew import slice_count
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.monthly import PROFIT_COLUMNS, user_month_totals, with_profit
@@ -50,7 +51,7 @@ def current_profitability(
     is put on the event tables, where it skips older files.
     """
     tables = open_tables(spark, source)
-    totals = user_month_totals(tables, since=first_of_month(as_of, 1 - months))
+    totals = user_month_totals(tables.between(since=first_of_month(as_of, 1 - months)))
     types = {**PROFIT_COLUMNS, "total_revenue": USER_MONTH_AMOUNT}
     return (
         with_profit(totals, costs)
@@ -125,16 +126,17 @@ def top_loss_making_users(
 ) -> DataFrame:
     """The `k` users who lose the most money on each plan in each month.
 
-    Spark applies a rank limit of up to `spark.sql.optimizer.windowGroupLimitThreshold` in every
-    task before the shuffle, so the free plan's users never meet in one.
+    The users are first ranked within shares of a plan, so the free plan's never meet in one task.
     """
-    worst_first = Window.partitionBy("month_ref", "plan_name").orderBy("estimated_profit", USER)
+    group, share = ["month_ref", "plan_name"], F.hash(USER) % slice_count(spark)
+    worst_first = Window.partitionBy(*group).orderBy("estimated_profit", USER)
     return (
         _profit_with_plan(open_tables(spark, source), costs)
         .where(F.col(USER).isNotNull() & (F.col("estimated_profit") < 0))
+        .withColumn("rank_in_share", F.row_number().over(worst_first.partitionBy(*group, share)))
+        .where(F.col("rank_in_share") <= k)
         .select(
-            "month_ref",
-            "plan_name",
+            *group,
             F.row_number().over(worst_first).alias("loss_rank"),
             USER,
             F.col("total_revenue").cast(ESTIMATE),

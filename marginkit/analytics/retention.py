@@ -13,6 +13,7 @@ from marginkit.operators.calendar import for_each_month
 from marginkit.operators.combine import lookup, union_all
 from marginkit.operators.overlaps import number_spells
 from marginkit.sources.schema import USER
+from marginkit.sources.scratch import stage
 from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.monthly import USER_MONTH, is_succeeded, request_measures, sum_by_user_month
 from marginkit.views.subscriptions import (
@@ -158,7 +159,7 @@ def conversion_funnel(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         accounts.transform(_with_next_step, documents, after="signed_up", step="wrote")
-        .transform(_with_next_step, payments, after="wrote", step="paid")
+        .transform(_with_next_step, stage(payments), after="wrote", step="paid")
         .join(last_requests, USER, "left")
         .withColumn("days_to_pay", whole_days("signed_up", "paid"))
         .groupBy(month_of("signed_up").alias("signup_month"))

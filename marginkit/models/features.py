@@ -11,14 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.functions.dates import (
-    first_of_month,
-    month_of,
-    months_apart,
-    plus_months,
-    whole_days,
-)
+from marginkit.functions.dates import month_of, months_apart, plus_months, whole_days
 from marginkit.functions.money import total
+from marginkit.operators.calendar import for_each_month
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Tables
 from marginkit.views.monthly import USER_MONTH, sum_by_user_month
@@ -34,7 +29,6 @@ from marginkit.views.subscriptions import (
 
 CUTOFF = "cutoff"
 USER_CUTOFF = [USER, CUTOFF]
-TRAINING_CUTOFFS = 12
 
 # Activity is summed over each of these numbers of months before the cut-off.
 _LOOKBACKS = (1, 3, 12)
@@ -52,18 +46,14 @@ def covers(moment: Column) -> Column:
     return (F.col(START) < moment) & (F.col(END) >= moment)
 
 
-def cutoffs_for(scored: date, horizon_months: int) -> list[date]:
-    """The cut-off to score, after the latest earlier ones whose outcomes are known by then."""
+def at_cutoffs(
+    rows: DataFrame, scored: date, first: Column, last: Column | None = None
+) -> DataFrame:
+    """Each row once for each cut-off from its `first` through its `last` or the `scored` one."""
     if scored.day != 1:
         raise ValueError(f"a cut-off must be the first of a month, not {scored}")
-    earlier = [first_of_month(scored, -horizon_months - n) for n in range(TRAINING_CUTOFFS)]
-    return [*sorted(earlier), scored]
-
-
-def at_cutoffs(rows: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Each row once for each cut-off."""
-    midnights = F.lit([cutoff.isoformat() for cutoff in cutoffs]).cast("array<timestamp_ntz>")
-    return rows.withColumn(CUTOFF, F.explode(midnights))
+    repeated = for_each_month(rows, first, F.least(F.lit(last), F.lit(scored)), CUTOFF)
+    return repeated.withColumn(CUTOFF, F.col(CUTOFF).cast("timestamp_ntz"))
 
 
 def document_measures(tables: Tables) -> DataFrame:
@@ -88,21 +78,22 @@ def charge_measures(tables: Tables) -> DataFrame:
 
 
 def user_features(
-    tables: Tables, cutoffs: Sequence[date], population: str, activity: Sequence[Measures]
+    tables: Tables, scored: date, population: str, activity: Sequence[Measures]
 ) -> DataFrame:
     """The user, the cut-off and numeric predictors, for the accounts in `population` then.
 
-    `population` is a SQL condition on `is_paying` and `is_on_free_plan`.
+    Every cut-off from a user's first subscription through the `scored` one is there. `population`
+    is a SQL condition on `is_paying` and `is_on_free_plan`.
     """
-    subscribers = _subscription_history(tables, cutoffs).where(population)
+    subscribers = _subscription_history(tables, scored).where(population)
     return (
         of_known_users(subscribers.drop("is_paying", "is_on_free_plan"), tables)
-        .join(_activity_history(tables, cutoffs, activity), USER_CUTOFF, "left")
+        .join(_activity_history(tables, scored, activity), USER_CUTOFF, "left")
         .fillna(0.0)
     )
 
 
-def _subscription_history(tables: Tables, cutoffs: Sequence[date]) -> DataFrame:
+def _subscription_history(tables: Tables, scored: date) -> DataFrame:
     cutoff, is_paid = F.col(CUTOFF), ~is_free_plan()
 
     def when_paid(value: Column) -> Column:
@@ -120,8 +111,7 @@ def _subscription_history(tables: Tables, cutoffs: Sequence[date]) -> DataFrame:
         "price": log_scale(F.max(F.when(covers(cutoff), annual_price()))),
     }
     return (
-        at_cutoffs(plan_subscriptions(tables), cutoffs)
-        .where(F.col(START) < cutoff)
+        at_cutoffs(plan_subscriptions(tables), scored, F.add_months(month_of(START), 1))
         .groupBy(*USER_CUTOFF)
         .agg(
             F.bool_or(is_paid & covers(cutoff)).alias("is_paying"),
@@ -131,9 +121,7 @@ def _subscription_history(tables: Tables, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
-def _activity_history(
-    tables: Tables, cutoffs: Sequence[date], activity: Sequence[Measures]
-) -> DataFrame:
+def _activity_history(tables: Tables, scored: date, activity: Sequence[Measures]) -> DataFrame:
     """Events are summed by month once, and only those sums are copied to the cut-offs."""
     monthly = sum_by_user_month(*[measures(tables) for measures in activity])
     sums = [
@@ -142,10 +130,10 @@ def _activity_history(
         if name not in USER_MONTH
         for months in _LOOKBACKS
     ]
+    first, last = (F.add_months("month_ref", age) for age in (1, max(_LOOKBACKS)))
     return (
-        at_cutoffs(monthly, cutoffs)
+        at_cutoffs(monthly, scored, first, last)
         .withColumn("age", months_apart("month_ref", CUTOFF))
-        .where(F.col("age").between(1, max(_LOOKBACKS)))
         .groupBy(*USER_CUTOFF)
         .agg(*sums)
     )

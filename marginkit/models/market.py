@@ -1,97 +1,137 @@
-"""The recent months of all subscribers, reduced to what a pricing decision needs."""
+"""The past months of all subscribers, reduced to what a pricing decision needs."""
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.analytics.billing import billing_reconciliation
+from marginkit.analytics.entitlements import allowance, with_entitlement
 from marginkit.assumptions import CostModel
-from marginkit.functions.dates import first_of_month
+from marginkit.functions.dates import day_of, first_of_month, month_of
 from marginkit.functions.money import ratio
+from marginkit.models.features import document_measures
+from marginkit.operators.combine import broadcast_if_small
+from marginkit.sources.schema import USER
 from marginkit.sources.scratch import stage
 from marginkit.sources.tables import Tables
-from marginkit.views.monthly import USER_MONTH, ad_measures, request_measures, sum_by_user_month
+from marginkit.views.monthly import USER_MONTH, ad_measures, sum_by_user_month
 from marginkit.views.subscriptions import annual_price, is_free_plan, subscriber_months
 
+# A plan's lapse rate leans on that of all plans, as if it had this many more user-months of it.
+POOLED_USER_MONTHS = 20
+
 
 @dataclass(frozen=True)
 class Market:
     """A histogram of user-months, and averages over it; an average over nothing is 0.
 
     Attributes:
-        cells: For each `plan_id`, `is_paid`, monthly `fee_today` and number of `requests`, the
-            `user_months`, how many of them were `lapses`, and their `ai_cost` and `ad_revenue`.
-        months: How many calendar months the histogram covers.
-        fee: The monthly fee of a paying user.
+        cells: One row for each `plan_id`, `is_paid`, monthly `fee_today`, number of `requests`,
+            the user's `usual_requests` on the plan, and `activity` (AI use, only writing, or
+            none). It has the `user_months`, the `users` that these make in an average month, their
+            `entitled` requests, `ai_cost` and `ad_revenue`, and the `lapse_rate`: the share of the
+            plan's users with that activity who no longer pay a month later.
         request_cost: The cost of a request.
         ad_revenue: What a free user earns in a month.
         baseline_cost: What any user costs in a month.
-        lapse_with_ai: The share of paying users with a request who no longer pay a month later.
-        lapse_without_ai: The same for those without a request.
         collected_share: The share of billed amounts that is really paid.
         request_percentiles: Percentiles 0 to 100 of the requests in a paid month that has any.
     """
 
     cells: DataFrame
-    months: int
-    fee: float
     request_cost: float
     ad_revenue: float
     baseline_cost: float
-    lapse_with_ai: float
-    lapse_without_ai: float
     collected_share: float
     request_percentiles: list[float]
 
 
-def observe_market(tables: Tables, as_of: date, months: int, costs: CostModel) -> Market:
-    """The market in the last complete months before `as_of`; idle months count too.
-
-    Months on a paid plan whose price is not above 0 are left out.
-    """
-    cells = stage(_histogram(tables, as_of, months, costs))
-    uses_ai, is_idle = "is_paid AND requests > 0", "is_paid AND requests = 0"
+def observe_market(tables: Tables, as_of: date, months: int | None, costs: CostModel) -> Market:
+    """The plans still on sale, in all complete months before `as_of` or just the last `months`."""
+    since = first_of_month(as_of, -months) if months else None
+    cells = stage(_with_lapse_rates(stage(_histogram(tables.between(since), as_of, since, costs))))
     shares = tuple(percent / 100 for percent in range(101))
-    percentiles = F.expr(f"percentile(if({uses_ai}, requests, NULL), array{shares}, user_months)")
+    used = "if(is_paid AND requests > 0, requests, NULL)"
+    percentiles = F.expr(f"percentile({used}, array{shares}, user_months)")
     averages = cells.agg(
-        _average("fee_today * user_months", "user_months", "is_paid").alias("fee"),
         _average("ai_cost", "requests * user_months").alias("request_cost"),
         _average("ad_revenue", "user_months", "NOT is_paid").alias("ad_revenue"),
-        _average("lapses", "user_months", uses_ai).alias("lapse_with_ai"),
-        _average("lapses", "user_months", is_idle).alias("lapse_without_ai"),
         F.coalesce(percentiles, F.array_repeat(F.lit(1.0), 101)).alias("request_percentiles"),
     ).first()
     bills = billing_reconciliation(tables.spark, tables, as_of=as_of)
     settled = "least(greatest(amount_collected, 0), amount_due)"
     return Market(
         cells,
-        months,
         baseline_cost=float(costs.baseline_cost_per_month),
         collected_share=bills.agg(_average(settled, "amount_due")).first()[0],
         **averages.asDict(),
     )
 
 
-def _histogram(tables: Tables, as_of: date, months: int, costs: CostModel) -> DataFrame:
-    since = first_of_month(as_of, -months)
-    fee = F.when(is_free_plan(), 0.0).otherwise(annual_price() / 12.0)
-    usage = sum_by_user_month(request_measures(tables, since), ad_measures(tables, since))
+def _histogram(tables: Tables, as_of: date, since: date | None, costs: CostModel) -> DataFrame:
+    fee = F.when(is_free_plan(), 0.0).otherwise(annual_price() / 12.0).alias("fee_today")
+    subscribers = subscriber_months(tables, as_of, "plan_id", "is_active", fee).where("is_active")
+    subscribers = stage(subscribers.where(F.col("month_ref") >= since) if since else subscribers)
+    usage = sum_by_user_month(
+        _requests(tables, subscribers), ad_measures(tables), document_measures(tables)
+    )
+    usual = F.round(F.avg("requests").over(Window.partitionBy(USER, "plan_id"))).cast("bigint")
+    activity = F.expr("CASE WHEN requests > 0 THEN 'ai' WHEN documents > 0 THEN 'writing' END")
+    on_sale = subscribers.groupBy("plan_id").agg(F.count_distinct("month_ref").alias("months"))
     return (
-        subscriber_months(tables, as_of, "plan_id", fee.alias("fee_today"))
-        .where(F.col("month_ref") >= since)
-        .where("fee_today > 0 OR NOT is_paid")
-        .join(usage, USER_MONTH, "left")
-        .fillna(0, ["requests", "characters", "impressions"])
-        .groupBy("plan_id", "is_paid", "fee_today", "requests")
+        subscribers.join(usage, USER_MONTH, "left")
+        .fillna(0, ["requests", "entitled", "characters", "impressions"])
+        .withColumns({"usual_requests": usual, "activity": F.coalesce(activity, F.lit("none"))})
+        .groupBy("plan_id", "is_paid", "fee_today", "requests", "usual_requests", "activity")
         .agg(
             F.count("*").alias("user_months"),
             F.count_if(~F.col("pays_next_month")).alias("lapses"),
+            F.sum("entitled").alias("entitled"),
             costs.ai_cost(F.sum("requests"), F.sum("characters")).cast("double").alias("ai_cost"),
             costs.ad_revenue(F.sum("impressions")).cast("double").alias("ad_revenue"),
         )
+        .join(on_sale, "plan_id")
+        .withColumn("users", F.col("user_months") / F.col("months"))
+    )
+
+
+def _requests(tables: Tables, subscribers: DataFrame) -> DataFrame:
+    """For each user, month and type: `requests`, `characters`, and how many were `entitled`."""
+    requests = F.col("requests")
+    return (
+        tables.rows("ai_request", USER, "request_type", "context_length", "request_time")
+        .groupBy(USER, "request_type", day_of("request_time").alias("day"))
+        .agg(F.count("*").alias("requests"), F.sum("context_length").alias("characters"))
+        .withColumn("month_ref", month_of("day"))
+        .join(subscribers.select(*USER_MONTH, "plan_id"), USER_MONTH)
+        .transform(with_entitlement, tables)
+        .groupBy(*USER_MONTH, "request_type")
+        .agg(
+            F.sum(requests).alias("requests"),
+            F.sum("characters").alias("characters"),
+            F.least(
+                F.sum(F.least(requests, allowance(F.col("daily_limit")))),
+                F.min(allowance(F.col("monthly_limit"))),
+            ).alias("entitled"),
+        )
+        .drop("request_type")
+    )
+
+
+def _with_lapse_rates(cells: DataFrame) -> DataFrame:
+    all_plans = Window.partitionBy("activity")
+    pooled = F.sum("lapses").over(all_plans) / F.sum("user_months").over(all_plans)
+    leaning = F.col("lapses") + POOLED_USER_MONTHS * pooled
+    rates = (
+        cells.where("is_paid")
+        .groupBy("plan_id", "activity")
+        .agg(F.sum("lapses").alias("lapses"), F.sum("user_months").alias("user_months"))
+        .withColumn("lapse_rate", leaning / (F.col("user_months") + POOLED_USER_MONTHS))
+        .drop("lapses", "user_months")
     )
+    return cells.join(broadcast_if_small(rates), ["plan_id", "activity"], "left")
 
 
 def _average(amount: str, count: str, among: str = "true") -> Column:

@@ -1,6 +1,6 @@
 """Predicting churn, upgrades and AI cost per user.
 
-Each job learns from earlier cut-offs whose outcomes were complete by the scored one, then scores
+Each job learns from all earlier cut-offs whose outcomes were known by the scored one, then scores
 the users at that cut-off. The true outcome is returned beside the prediction so that the model can
 be checked; it is only meaningful once the tables cover the horizon.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_AS_OF, DEFAULT_COSTS, CostModel
-from marginkit.functions.dates import first_of_month, instant, plus_months
+from marginkit.functions.dates import first_of_month, instant, month_of, plus_months
 from marginkit.functions.money import EXACT_COST
 from marginkit.models.features import (
     CUTOFF,
@@ -21,7 +21,6 @@ from marginkit.models.features import (
     at_cutoffs,
     charge_measures,
     covers,
-    cutoffs_for,
     document_measures,
     log_scale,
     user_features,
@@ -30,7 +29,7 @@ from marginkit.sources.schema import USER
 from marginkit.sources.scratch import stage
 from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.monthly import ad_measures, request_measures, sum_by_user_month
-from marginkit.views.subscriptions import START, is_free_plan, plan_subscriptions
+from marginkit.views.subscriptions import END, START, is_free_plan, plan_subscriptions
 
 HORIZON_MONTHS = 2
 
@@ -46,14 +45,14 @@ def churn_prediction(
     The cut-off defaults to the latest one whose outcome is known at `as_of`.
     """
     tables = open_tables(spark, source)
-    cutoffs = cutoffs_for(cutoff or first_of_month(as_of, -HORIZON_MONTHS), HORIZON_MONTHS)
+    cutoff = cutoff or first_of_month(as_of, -HORIZON_MONTHS)
     activity = [document_measures, request_measures, charge_measures]
     examples = (
-        user_features(tables, cutoffs, "is_paying", activity)
-        .transform(_with_paid_period, tables, cutoffs, covers(_horizon()))
+        user_features(tables, cutoff, "is_paying", activity)
+        .transform(_with_paid_period, tables, cutoff, covers(_horizon()))
         .withColumn("outcome", ~F.col("outcome"))
     )
-    scored = _fit_and_score(examples, cutoffs[-1], F.col("outcome"), "binomial")
+    scored = _fit_and_score(examples, cutoff, HORIZON_MONTHS, F.col("outcome"), "binomial")
     return scored.toDF(USER, "churned", "churn_probability")
 
 
@@ -65,12 +64,12 @@ def upgrade_propensity(
     The cut-off defaults to the latest one whose outcome is known at `as_of`.
     """
     tables = open_tables(spark, source)
-    cutoffs = cutoffs_for(cutoff or first_of_month(as_of, -HORIZON_MONTHS), HORIZON_MONTHS)
+    cutoff = cutoff or first_of_month(as_of, -HORIZON_MONTHS)
     activity = [document_measures, request_measures, ad_measures]
     starts_in_time = (F.col(START) >= F.col(CUTOFF)) & (F.col(START) < _horizon())
-    candidates = user_features(tables, cutoffs, "is_on_free_plan AND NOT is_paying", activity)
-    examples = _with_paid_period(candidates, tables, cutoffs, starts_in_time)
-    scored = _fit_and_score(examples, cutoffs[-1], F.col("outcome"), "binomial")
+    candidates = user_features(tables, cutoff, "is_on_free_plan AND NOT is_paying", activity)
+    examples = _with_paid_period(candidates, tables, cutoff, starts_in_time)
+    scored = _fit_and_score(examples, cutoff, HORIZON_MONTHS, F.col("outcome"), "binomial")
     return scored.toDF(USER, "upgraded", "upgrade_probability")
 
 
@@ -88,18 +87,18 @@ def ai_cost_forecast(
     cost, not a mean. The cut-off defaults to the start of the last complete month at `as_of`.
     """
     tables = open_tables(spark, source)
-    cutoffs = cutoffs_for(cutoff or first_of_month(as_of, -1), horizon_months=1)
+    cutoff = cutoff or first_of_month(as_of, -1)
     spent = sum_by_user_month(request_measures(tables)).select(
         USER,
         F.col("month_ref").cast("timestamp_ntz").alias(CUTOFF),
         costs.ai_cost("requests", "characters").alias("outcome"),
     )
     examples = (
-        user_features(tables, cutoffs, "is_paying", [document_measures, request_measures])
+        user_features(tables, cutoff, "is_paying", [document_measures, request_measures])
         .join(spent, USER_CUTOFF, "left")
         .withColumn("outcome", F.greatest("outcome", F.lit(0)).cast(EXACT_COST))
     )
-    return _fit_and_score(examples, cutoffs[-1], log_scale(F.col("outcome")), "gaussian").select(
+    return _fit_and_score(examples, cutoff, 1, log_scale(F.col("outcome")), "gaussian").select(
         USER,
         F.col("outcome").alias("actual_cost"),
         F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_cost"),
@@ -111,11 +110,12 @@ def _horizon() -> Column:
 
 
 def _with_paid_period(
-    examples: DataFrame, tables: Tables, cutoffs: list[date], condition: Column
+    examples: DataFrame, tables: Tables, scored: date, condition: Column
 ) -> DataFrame:
     """Add `outcome`: whether the user has a paid subscription that meets the condition."""
+    first, last = F.add_months(month_of(START), -HORIZON_MONTHS), month_of(F.greatest(START, END))
     matches = (
-        at_cutoffs(plan_subscriptions(tables).where(~is_free_plan()), cutoffs)
+        at_cutoffs(plan_subscriptions(tables).where(~is_free_plan()), scored, first, last)
         .where(condition)
         .select(*USER_CUTOFF, F.lit(True).alias("outcome"))
         .distinct()
@@ -123,8 +123,10 @@ def _with_paid_period(
     return examples.join(matches, USER_CUTOFF, "left").fillna({"outcome": False})
 
 
-def _fit_and_score(examples: DataFrame, cutoff: date, label: Column, family: str) -> DataFrame:
-    """Learn `label` before the cut-off; give the user, `outcome` and `prediction` at it.
+def _fit_and_score(
+    examples: DataFrame, cutoff: date, horizon_months: int, label: Column, family: str
+) -> DataFrame:
+    """Learn the labels known by the cut-off; give the user, `outcome` and `prediction` at it.
 
     Reweighted least squares needs only a handful of passes, each reduced to one small matrix.
     Without two different labels to learn from, the only label seen, or else 0, is predicted.
@@ -132,7 +134,7 @@ def _fit_and_score(examples: DataFrame, cutoff: date, label: Column, family: str
     predictors = [name for name in examples.columns if name not in (*USER_CUTOFF, "outcome")]
     examples = stage(examples.withColumn("label", label.cast("double")))
     vectors = VectorAssembler(inputCols=predictors, outputCol="features").transform(examples)
-    training = vectors.where(F.col(CUTOFF) < instant(cutoff))
+    training = vectors.where(F.col(CUTOFF) <= instant(first_of_month(cutoff, -horizon_months)))
     scoring = vectors.where(F.col(CUTOFF) == instant(cutoff))
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:

@@ -2,13 +2,16 @@
 
 Not everyone wants the assistant, so each paid plan is offered as two tiers: `standard`, with a
 small allowance of requests, and `ai`, with a large one for a surcharge. Further requests are
-metered. A menu fixes these terms and a change to the plan's fee. Candidate menus, today's flat fee
-among them, are projected onto the histogram of the plan's recent user-months:
-
-* Every month, a paying user is billed on the tier that is cheaper for that month's requests.
-* The chance that a user stops paying in a month is the observed one for users with or without AI
-  use, times (new bill / present fee) ** `price_sensitivity`. Past data cannot tell this exponent,
-  so it is an assumption, and worth varying.
+metered. A menu fixes these terms and a change to the plan's fee; a flat menu has one tier without
+a limit. Candidate menus are projected onto the histogram of the plan's past user-months, and
+compared with today's fee and the entitlements that the plan really grants:
+
+* A paying user holds one tier, that which is cheaper for their usual number of requests, and is
+  billed on it in busier and quieter months too.
+* The chance that a user stops paying in a month is that observed on their plan for users as active
+  as they are, times (new bill / present fee) ** `price_sensitivity`. That exponent is an
+  assumption; `analytics.price_change_impact` shows what past price changes suggest for it. Users
+  who pay nothing today are taken not to react.
 * A user who stops paying goes on as an average free user. Usage does not change with its price.
 """
 
@@ -21,7 +24,6 @@ from pyspark.sql import functions as F
 
 from marginkit.analytics.entitlements import AI_FEATURE_PREFIX
 from marginkit.assumptions import DEFAULT_AS_OF, DEFAULT_COSTS, CostModel
-from marginkit.functions.columns import first_match
 from marginkit.functions.money import CASH, ratio
 from marginkit.models.market import Market, observe_market
 from marginkit.operators.combine import broadcast_if_small, union_all
@@ -29,8 +31,8 @@ from marginkit.sources.scratch import stage
 from marginkit.sources.tables import Source, Tables, open_tables
 
 # The values tried. Allowances are percentiles of the requests in a paid month that has any; the
-# standard tier also tries none and unlimited. Markups are multiples of the cost of a request, and
-# that of the surcharge can be below 1 because few users exhaust an allowance.
+# standard tier also tries none. Markups are multiples of the cost of a request, and that of the
+# surcharge can be below 1 because few users exhaust an allowance.
 FEE_FACTORS = (0.8, 0.9, 0.95, 1.0, 1.1)
 STANDARD_PERCENTILES = (25, 50, 75)
 AI_PERCENTILES = (85, 95, 99)
@@ -42,14 +44,16 @@ _TERMS = ["fee_factor", "standard_requests", "ai_requests", "ai_surcharge", "ove
 
 @dataclass(frozen=True)
 class Priorities:
-    """How to score a menu: by the weighted relative changes against today's flat fee.
+    """How to score a menu: by the weighted relative changes against today's terms.
 
     Attributes:
         profit_weight: Weight of the profit from today's paying users over the horizon.
-        access_weight: Weight of the share of their requests that a fee covers.
+        access_weight: Weight of the share of their requests that a fee covers. As it may be 0
+            today, its change is a difference.
         retention_weight: Weight of the share of them who still pay at the end of the horizon.
         max_retention_loss: A menu that keeps fewer users than today by more than this share ranks
             after all that do not, whatever it earns.
+        observed_months: Learn from only so many of the latest months; by default from all.
     """
 
     profit_weight: float = 0.6
@@ -57,7 +61,7 @@ class Priorities:
     retention_weight: float = 0.25
     max_retention_loss: float = 0.05
     price_sensitivity: float = 1.5
-    observed_months: int = 6
+    observed_months: int | None = None
     horizon_months: int = 12
 
 
@@ -72,9 +76,9 @@ def subscription_model_candidates(
     priorities: Priorities = DEFAULT_PRIORITIES,
     costs: CostModel = DEFAULT_COSTS,
 ) -> DataFrame:
-    """Every candidate menu of every paid plan, ranked, with its profit, AI access and retention.
+    """Every candidate menu of every paid plan on sale, ranked, with profit, access and retention.
 
-    A null allowance is unlimited. Today's flat fee scores 0.
+    A flat menu has nulls for all terms but its `fee_factor`. Today's terms would score 0.
     """
     market = observe_market(open_tables(spark, source), as_of, priorities.observed_months, costs)
     return _rank_menus(market, priorities)
@@ -92,8 +96,9 @@ def recommend_subscription_model(
 
     `monthly_fee` is based on the plan's monthly price on sale; yearly and older prices change by
     the same `fee_factor`. A null allowance is unlimited. A free plan gets as many requests as its
-    ads pay for. A tier that nobody would choose is left out. Profit and retention are projected
-    over the horizon.
+    ads pay for. `added_features` are those of a tier's `features` that its plan lacks today.
+    Retired plans and tiers that nobody would choose are left out. Profit and retention are
+    projected over the horizon.
     """
     tables = open_tables(spark, source)
     market = observe_market(tables, as_of, priorities.observed_months, costs)
@@ -102,9 +107,10 @@ def recommend_subscription_model(
     list_price = F.coalesce("list_price", "average_bill_today")
     has_ai = F.expr("tier != 'free' OR included_requests > 0")
     features = F.when(has_ai, F.col("with_ai")).otherwise(F.col("without_ai"))
+    added = F.array_except(features, "granted")
     prices = ("monthly_fee", "overage_price", "average_bill", "average_bill_today")
     figures = {
-        "users": F.sum("user_months") / market.months,
+        "users": F.sum("users"),
         "average_bill": _per_user("bill"),
         "average_bill_today": _per_user("fee_today"),
         **_goals(),
@@ -121,8 +127,9 @@ def recommend_subscription_model(
             (list_price * F.col("fee_factor") + F.col("surcharge")).alias("monthly_fee"),
             "fee_factor",
             "included_requests",
-            F.expr("if(included_requests IS NULL, NULL, overage_price) AS overage_price"),
+            "overage_price",
             F.array_join(F.sort_array(features), ", ").alias("features"),
+            F.array_join(F.sort_array(added), ", ").alias("added_features"),
             *figures,
         )
         .withColumns({name: F.col(name).cast("decimal(10,2)") for name in prices})
@@ -137,34 +144,44 @@ def _with_menus(cells: DataFrame, market: Market) -> DataFrame:
         return sorted({5 * math.ceil(market.request_percentiles[p] / 5) for p in percentiles})
 
     def prices(requests: Column, markups: tuple[float, ...]) -> Column:
-        cents = [F.ceil(requests * market.request_cost * markup * 100) for markup in markups]
+        cost = requests * market.request_cost
+        cents = [F.ceil(F.round(cost * markup * 100, 6)) for markup in markups]
         return F.array_distinct(F.array(*[F.greatest(c, F.lit(1)) / 100 for c in cents]))
 
     options = {
         "fee_factor": F.lit(list(FEE_FACTORS)),
         "standard_requests": F.lit([0, *allowances(STANDARD_PERCENTILES), None]),
-        "ai_requests": F.lit(allowances(AI_PERCENTILES)),
-        "ai_surcharge": prices(F.col("ai_requests"), SURCHARGE_MARKUPS),
+    }
+    # Without a larger allowance to offer, a menu has the standard tier alone.
+    allowance, standard = F.col("ai_requests"), F.col("standard_requests")
+    metered_options = {
+        "ai_requests": F.filter(F.lit(allowances(AI_PERCENTILES)), lambda size: size > standard),
+        "ai_surcharge": F.when(allowance.isNotNull(), prices(allowance, SURCHARGE_MARKUPS)),
         "overage_price": prices(F.lit(1), OVERAGE_MARKUPS),
     }
     for term, values in options.items():
         cells = cells.withColumn(term, F.explode(values))
+    is_metered = F.col("standard_requests").isNotNull()
+    for term, values in metered_options.items():
+        cells = cells.withColumn(term, F.explode_outer(F.when(is_metered, values)))
     return cells
 
 
 def _project(cells: DataFrame, market: Market, priorities: Priorities) -> DataFrame:
-    """Put paid cells that carry a menu on their cheaper tier, and add their outlook."""
-    cheaper = F.expr(
-        """least(
-            struct(overage_price * greatest(requests - standard_requests, 0) AS extra,
-                   0D AS surcharge, 'standard' AS tier, standard_requests AS included_requests),
-            struct(ai_surcharge + overage_price * greatest(requests - ai_requests, 0) AS extra,
-                   ai_surcharge AS surcharge, 'ai' AS tier, ai_requests AS included_requests))"""
+    """Put paid cells that carry a menu on their users' tier, and add their outlook."""
+    chosen = F.expr(
+        """if(ai_surcharge + overage_price * greatest(usual_requests - ai_requests, 0)
+                  < overage_price * greatest(usual_requests - standard_requests, 0),
+              struct('ai' AS tier, ai_surcharge AS surcharge, ai_requests AS included_requests),
+              struct('standard' AS tier, 0D AS surcharge, standard_requests AS included_requests)
+           )"""
     )
+    overage = "coalesce(overage_price * greatest(requests - included_requests, 0), 0)"
     today = _outlook(F.col("fee_today"), market, priorities)
     return (
-        cells.withColumn("offer", cheaper)
-        .selectExpr(*cells.columns, "offer.*", "fee_today * fee_factor + offer.extra AS bill")
+        cells.withColumn("offer", chosen)
+        .select(*cells.columns, "offer.*")
+        .withColumn("bill", F.expr(f"fee_today * fee_factor + surcharge + {overage}"))
         .withColumns(_outlook(F.col("bill"), market, priorities))
         .withColumns({f"{name}_today": value for name, value in today.items()})
     )
@@ -173,8 +190,8 @@ def _project(cells: DataFrame, market: Market, priorities: Priorities) -> DataFr
 def _outlook(bill: Column, market: Market, priorities: Priorities) -> dict[str, Column]:
     """The `retention` and `profit` of a paid cell over the horizon, at a monthly bill."""
     horizon = priorities.horizon_months
-    usual = first_match([F.col("requests") > 0], [market.lapse_with_ai, market.lapse_without_ai])
-    lapse = F.least(usual * (bill / F.col("fee_today")) ** priorities.price_sensitivity, F.lit(1))
+    change = F.when(F.col("fee_today") > 0, bill / F.col("fee_today")).otherwise(1)
+    lapse = F.least(F.col("lapse_rate") * change**priorities.price_sensitivity, F.lit(1))
     retention = (1 - lapse) ** horizon
     paid_months = F.coalesce(ratio(1 - retention, lapse), F.lit(horizon))
     while_paying = bill * market.collected_share - F.col("ai_cost") / F.col("user_months")
@@ -183,7 +200,7 @@ def _outlook(bill: Column, market: Market, priorities: Priorities) -> dict[str,
         + (horizon - paid_months) * market.ad_revenue
         - horizon * market.baseline_cost
     )
-    return {"retention": retention, "profit": per_user * F.col("user_months") / market.months}
+    return {"retention": retention, "profit": per_user * F.col("users")}
 
 
 def _free_tier(market: Market, priorities: Priorities) -> DataFrame:
@@ -192,7 +209,7 @@ def _free_tier(market: Market, priorities: Priorities) -> DataFrame:
     allowance = F.lit(max(math.floor(spare / cost), 0) if cost > 0 else 0)
     served = F.least(ratio(allowance, "requests"), F.lit(1))
     before_ai = F.col("ad_revenue") - F.col("user_months") * market.baseline_cost
-    scale = priorities.horizon_months / market.months
+    scale = priorities.horizon_months * F.col("users") / F.col("user_months")
     return market.cells.where("NOT is_paid").withColumns(
         {
             **dict.fromkeys(("fee_factor", "surcharge", "bill"), F.lit(0.0)),
@@ -207,15 +224,17 @@ def _free_tier(market: Market, priorities: Priorities) -> DataFrame:
 def _rank_menus(market: Market, priorities: Priorities) -> DataFrame:
     """One row per paid plan and menu; the catalog and the options bound their number."""
 
-    def gain(goal: str, today: Column) -> Column:
+    def gain(goal: str) -> Column:
+        today = F.col(f"{goal}_today")
         return F.coalesce(ratio(F.col(goal) - today, F.abs(today)), F.lit(0))
 
+    access_gain = F.expr("coalesce(included_request_share - included_request_share_today, 0)")
     score = (
-        priorities.profit_weight * gain("profit", F.col("profit_today"))
-        + priorities.access_weight * gain("included_request_share", F.lit(1))
-        + priorities.retention_weight * gain("retention", F.col("retention_today"))
+        priorities.profit_weight * gain("profit")
+        + priorities.access_weight * access_gain
+        + priorities.retention_weight * gain("retention")
     )
-    keeps_users = gain("retention", F.col("retention_today")) >= -priorities.max_retention_loss
+    keeps_users = gain("retention") >= -priorities.max_retention_loss
     order = [F.desc("keeps_users"), F.desc("score"), *_TERMS]
     goals = _goals()
     return (
@@ -234,9 +253,10 @@ def _rank_menus(market: Market, priorities: Priorities) -> DataFrame:
 def _goals() -> dict[str, Column]:
     """Aggregates over cells, rounded so that the order of adding doubles decides no tie."""
     included = F.least("requests", "included_requests") * F.col("user_months")
-    access = ratio(F.sum(included), F.sum(F.col("requests") * F.col("user_months")))
+    requests = F.sum(F.col("requests") * F.col("user_months"))
     return {
-        "included_request_share": F.round(access, 6),
+        "included_request_share": F.round(ratio(F.sum(included), requests), 6),
+        "included_request_share_today": F.round(ratio(F.sum("entitled"), requests), 6),
         **{name: F.round(_per_user(name), 6) for name in ("retention", "retention_today")},
         **{name: F.sum(name).cast(CASH) for name in ("profit", "profit_today")},
     }
@@ -247,13 +267,13 @@ def _per_user(value: str) -> Column:
 
 
 def _plan_offers(tables: Tables) -> DataFrame:
-    """Each plan's name, monthly `list_price`, and feature names `with_ai` and `without_ai`."""
+    """Each plan's name, monthly `list_price`, and features: `granted`, `with_ai`, `without_ai`."""
     features = tables.rows("feature", "feature_name")
     is_ai = F.col("feature_name").startswith(AI_FEATURE_PREFIX)
     granted = (
         tables.rows("plan_feature")
         .where("is_enabled")
-        .join(features.where(~is_ai), "feature_id")
+        .join(features, "feature_id")
         .groupBy("plan_id")
         .agg(F.collect_set("feature_name").alias("granted"))
     )
@@ -268,6 +288,7 @@ def _plan_offers(tables: Tables) -> DataFrame:
         tables.rows("service_plan", "plan_name")
         .join(on_sale, "plan_id", "left")
         .join(granted, "plan_id", "left")
-        .withColumn("without_ai", F.coalesce("granted", F.array()))
-        .withColumn("with_ai", F.concat("without_ai", ai_features))
+        .withColumn("granted", F.coalesce("granted", F.array()))
+        .withColumn("without_ai", F.array_except("granted", ai_features))
+        .withColumn("with_ai", F.array_union("granted", ai_features))
     )

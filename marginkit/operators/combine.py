@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.operators.skew import hot_key_cuts, slice_count
+from marginkit.operators.skew import Sample, hot_key_cuts, hot_values, input_bytes, slice_count
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
@@ -18,7 +18,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def broadcast_if_small(catalog: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark catalog rows for broadcast if the tables they come from are small; else they shuffle."""
-    return F.broadcast(catalog) if _input_bytes(catalog) <= limit_bytes else catalog
+    return F.broadcast(catalog) if input_bytes(catalog) <= limit_bytes else catalog
 
 
 def lookup(
@@ -28,7 +28,8 @@ def lookup(
     how: str = "inner",
     *,
     parent_key: str | None = None,
-    like: DataFrame | None = None,
+    like: DataFrame | Sample | None = None,
+    hot_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join `rows`, of which any number may share a key, with `parents`, of which few do.
 
@@ -40,17 +41,19 @@ def lookup(
         on: The key columns of `rows`.
         how: `inner`, `left`, `left_semi` or `left_anti`.
         parent_key: The parents' key column, if it has another name; both columns are then kept.
-        like: A stand-in for `rows` that is cheaper to sample.
+        like: A stand-in for `rows` that is cheaper to sample, or a sample of one.
+        hot_by: Those of the key columns that decide whether a key is hot; by default all.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = _hot_key_hashes(rows if like is None else like, keys, parents)
+    hot_by = hot_by or keys
+    hot = _hot_key_hashes(rows if like is None else like, hot_by, parents)
     if not hot:
         return rows.join(parents, F.col(on) == F.col(parent_key) if parent_key else keys, how)
 
     # The number of the input partition also tells exact copies apart, and a retry repeats it.
     salts = slice_count(rows.sparkSession)
-    salt = F.when(F.xxhash64(*keys).isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    is_hot_parent = F.xxhash64(*([parent_key] if parent_key else keys)).isin(hot)
+    salt = F.when(F.xxhash64(*hot_by).isin(hot), F.spark_partition_id() % salts).otherwise(0)
+    is_hot_parent = F.xxhash64(*([parent_key] if parent_key else hot_by)).isin(hot)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot_parent, salts - 1).otherwise(0)))
     rows = rows.withColumn("_salt", salt)
     if parent_key:
@@ -59,6 +62,17 @@ def lookup(
     return rows.join(parents.withColumn("_salt", copies), [*keys, "_salt"], how).drop("_salt")
 
 
+def is_listed(rows: DataFrame, value: Column, listed: DataFrame, name: str) -> DataFrame:
+    """Add the column `name`: whether a row's `value` is among the distinct ones of `listed`."""
+    probing = rows.withColumn("_value", value)
+    listed = listed.toDF("_value").withColumn(name, F.lit(True))
+    if input_bytes(listed) <= BROADCAST_LIMIT_BYTES:
+        found = probing.join(F.broadcast(listed), "_value", "left")
+    else:
+        found = lookup(probing, listed, "_value", "left")
+    return found.drop("_value").fillna({name: False})
+
+
 def rows_in_groups(
     rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None, **aggregates: Column
 ) -> DataFrame:
@@ -72,21 +86,14 @@ def rows_in_groups(
     return lookup(rows, rows.groupBy(*keys).agg(*totals).where("group_size > 1"), keys, like=like)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], parents: DataFrame) -> list[int]:
+def _hot_key_hashes(like: DataFrame | Sample, keys: Sequence[str], parents: DataFrame) -> list[int]:
     """The keys worth salting: none if the rows are few or Spark will broadcast the parents."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _input_bytes(rows) <= limit:
+    limit = parents.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if input_bytes(like.table if isinstance(like, Sample) else like) <= limit:
         return []
     if int(parents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit:
         return []
-    return [key for (key,) in hot_key_cuts(rows.select(F.xxhash64(*keys).alias("key")), ["key"])]
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that `rows` reads.
-
-    Spark's estimate of the result would not do: it takes even a join on a key for the product of
-    both sides.
-    """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+    key = F.xxhash64(*keys).alias("key")
+    if isinstance(like, Sample):
+        return hot_values(like.rows().select(key))
+    return [key for (key,) in hot_key_cuts(like.select(key), ["key"])]

@@ -4,16 +4,19 @@ A join on the key alone compares each event of a key with each of its periods, i
 both sides are split into cells of one key and calendar month. In an ordinary cell, an event is
 tested against the few periods there. A cell crowded with periods is swept in time order, and pairs
 are formed only if they are the result.
+
+A long period, such as an open-ended one, is not copied to its months. It goes to one further cell
+of its key, which holds all the key's events. So no date, however odd, multiplies the rows.
 """
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.functions.dates import month_of
+from marginkit.functions.dates import instant, months_apart
 from marginkit.functions.money import total
-from marginkit.operators.calendar import for_each_month
 from marginkit.operators.combine import lookup
 from marginkit.operators.sliced_window import MaxBefore
 from marginkit.operators.timeline import (
@@ -30,8 +33,12 @@ from marginkit.sources.scratch import stage
 
 # An event is tested against at most this many periods; a cell with more is crowded.
 CROWDED_CELL = 64
+# A period is long if it ends this many months after it starts, or more.
+LONG_PERIOD_MONTHS = 24
 # Ranks are joined in blocks of two to this power.
 _BLOCK_BITS = 6
+# Stands for the month in the cell of a key's long periods.
+_ALL_TIME = 2**31 - 1
 
 
 def join_covering(events: Events, periods: Periods) -> DataFrame:
@@ -56,10 +63,10 @@ def latest_covering(events: Events, periods: Periods, value: str) -> DataFrame:
     pairs, crowded = _split(events, periods)
     columns = events.rows.columns
     period = F.struct(periods.start, periods.id, periods.end, F.col(value).alias("_value"))
-    latest = pairs.groupBy(*columns).agg(F.max(period).alias("_best"))
+    covering = pairs.select(*columns, period.alias("_best"))
     if crowded:
-        latest = latest.union(_latest_by_sweep(*crowded, period).select(*columns, "_best"))
-    return latest.select(*columns, F.col("_best._value").alias(value))
+        covering = covering.union(_latest_by_sweep(*crowded, period).select(*columns, "_best"))
+    return covering.groupBy(*columns).agg(F.max("_best")["_value"].alias(value))
 
 
 def _cell(periods: Periods) -> list[str]:
@@ -67,26 +74,31 @@ def _cell(periods: Periods) -> list[str]:
 
 
 def _split(events: Events, periods: Periods) -> tuple[DataFrame, tuple[Events, Periods] | None]:
-    """The pairs of the ordinary cells, and the events and periods of the crowded ones, if any.
-
-    Months after the last start count as one, so an open-ended period is not copied for ever.
-    """
+    """The pairs of the ordinary cells, and the events and periods of the crowded ones, if any."""
     periods, cell = periods.able_to_cover(), _cell(periods)
-    last_month = F.lit(periods.rows.agg(month_of(F.max(periods.start))).first()[0])
-    until = F.least(month_of(periods.end), last_month)
-    spans = for_each_month(periods.rows, month_of(periods.start), until, "_month")
-    points = events.rows.withColumn("_month", F.least(month_of(events.time), last_month))
+    first, last, own = (
+        months_apart(instant(date.min), time) for time in (periods.start, periods.end, events.time)
+    )
+    months = F.when(last - first < LONG_PERIOD_MONTHS, F.sequence(first, last))
+    spans = periods.rows.withColumn("_month", F.explode(months.otherwise(F.lit([_ALL_TIME]))))
+    sizes = spans.groupBy(*cell).count()
+    fullest, last_cell = sizes.agg(F.max("count"), F.max("_month")).first()
+    if last_cell == _ALL_TIME:
+        own = F.explode(F.array(own, F.lit(_ALL_TIME)))
+    points = events.rows.withColumn("_month", own)
+
+    def in_cells(cells: DataFrame, how: str) -> DataFrame:
+        return lookup(points, cells, cell, how, like=events.sample, hot_by=[periods.key])
 
     crowded = None
-    busy = spans.groupBy(*cell).count().where(F.col("count") > CROWDED_CELL)
-    if not busy.isEmpty():
-        busy = stage(busy)
-        busy_points = stage(events.once(lookup(points, busy, cell, "left_semi")))
+    if fullest and fullest > CROWDED_CELL:
+        busy = stage(sizes.where(F.col("count") > CROWDED_CELL))
+        busy_points = stage(events.once(in_cells(busy, "left_semi")))
         busy_spans = stage(lookup(spans, busy, cell, "left_semi"))
         crowded = Events(busy_points, events.id, events.time), replace(periods, rows=busy_spans)
         spans = lookup(spans, busy, cell, "left_anti")
     covers = F.col(events.time).between(F.col(periods.start), F.col(periods.end))
-    return lookup(points, spans, cell).where(covers).drop("_month"), crowded
+    return in_cells(spans, "inner").where(covers).drop("_month"), crowded
 
 
 def _ranked(events: Events, periods: Periods) -> tuple[DataFrame, DataFrame]:

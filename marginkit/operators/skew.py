@@ -3,16 +3,21 @@
 What is found here only decides where rows are sent. No result depends on it.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # These bound the sample, and so all that is derived from it, whatever the size of the input.
 MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
 # Slices reach tasks by hash, and several to a task even out the collisions.
 _SLICES_PER_TASK = 2
+# Stored rows are taken to be no larger than this, so that a table's bytes tell how many to draw.
+_STORED_ROW_BYTES = 64
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -22,6 +27,49 @@ def slice_count(spark: SparkSession) -> int:
     return min(tasks * _SLICES_PER_TASK, MAX_SLICES)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` reads.
+
+    Spark's estimate of the result would not do: it takes even a join on a key for the product of
+    both sides.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
+class Sample:
+    """Enough rows of a table to find its hot keys, drawn in one pass when first asked for."""
+
+    def __init__(self, table: DataFrame, name: str):
+        self.table = table
+        self._name = name
+        self._rows: DataFrame | None = None
+        self._drawing = Lock()
+
+    def rows(self) -> DataFrame:
+        """The drawn rows, whose columns may be qualified by the table's name."""
+        with self._drawing:
+            if self._rows is None:
+                spark = self.table.sparkSession
+                wanted = slice_count(spark) * _SAMPLES_PER_SLICE
+                drawn = self.table.sample(fraction=wanted / max(self._size(), wanted), seed=0)
+                drawn = drawn.orderBy(F.rand(seed=1)).limit(wanted).toArrow()
+                self._rows = spark.createDataFrame(drawn, self.table.schema).alias(self._name)
+            return self._rows
+
+    def _size(self) -> float:
+        if self.table.inputFiles():
+            return input_bytes(self.table) / _STORED_ROW_BYTES
+        return self.table.count()
+
+
+def hot_values(sample: DataFrame) -> list:
+    """The values in the one column of a `Sample`'s rows that would overfill a slice."""
+    counts = Counter(value for (value,) in sample.collect())
+    least = max(counts.total() / slice_count(sample.sparkSession), 1)
+    return [value for value, count in counts.items() if count > least]
+
+
 def hot_key_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> dict[tuple, list[tuple]]:

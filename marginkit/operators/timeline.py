@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginkit.operators.combine import union_all
+from marginkit.operators.skew import Sample
 from marginkit.operators.sliced_window import RunningTotal, Scan, SlicedWindow
 
 # The kinds of marks on a timeline, in the order that makes both ends of a period inclusive.
@@ -15,12 +16,16 @@ OPENING, EVENT, CLOSING = range(3)
 
 @dataclass(frozen=True)
 class Events:
-    """Rows with an `id` and a `time`; if they have repeats, those count once."""
+    """Rows with an `id` and a `time`; if they have repeats, those count once.
+
+    A `sample` of their table saves drawing another to find hot keys.
+    """
 
     rows: DataFrame
     id: str
     time: str
     has_repeats: bool = False
+    sample: Sample | None = None
 
     def once(self, rows: DataFrame) -> DataFrame:
         """Remove the effect of repeats from rows that come from these events."""

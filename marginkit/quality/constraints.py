@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marginkit.functions.columns import any_of, names_where
 from marginkit.operators.combine import broadcast_if_small, lookup, rows_in_groups, union_all
+from marginkit.operators.skew import Sample
 from marginkit.sources.schema import SPECS, WAREHOUSE_TABLES, TableSpec, Unique
 from marginkit.sources.tables import Source, Tables, open_tables
 
@@ -41,7 +42,7 @@ def overlong_values(spec: TableSpec) -> dict[str, Column]:
 
 
 def with_parent(
-    rows: DataFrame, foreign_key: str, tables: Tables, parent: str, like: DataFrame
+    rows: DataFrame, foreign_key: str, tables: Tables, parent: str, like: DataFrame | Sample
 ) -> DataFrame:
     """Left-join the table `parent`, whose columns can then be qualified by its name.
 
@@ -55,27 +56,23 @@ def with_parent(
     return lookup(rows, parents, foreign_key, "left", parent_key=parent_key, like=like)
 
 
-def shared_values(
-    rows: DataFrame, spec: TableSpec, rules: Sequence[Unique], like: DataFrame | None = None
-) -> DataFrame:
-    """`row_key`, `rule_name` and `group_size` of each row that shares a value with another.
-
-    The values of all rules are stacked, so they share one aggregation.
-    """
+def unique_value(rule: Unique) -> Column:
+    """What a row must not share with another under a rule, as text; null if it cannot collide."""
+    # Each part is followed by its length, which keeps different combinations different.
+    parts = [F.expr(f"concat({name}, ':', length({name}), ':')") for name in rule.columns]
+    return F.when(F.expr(rule.among), F.concat(*parts))
 
-    def value(rule: Unique) -> Column:
-        # Each part is followed by its length, which keeps different combinations different.
-        parts = [F.expr(f"concat({name}, ':', length({name}), ':')") for name in rule.columns]
-        return F.when(F.expr(rule.among), F.concat(*parts))
 
-    group = ["rule_name", "value"]
-    pairs = [column for rule in rules for column in (F.lit(rule.name), value(rule))]
-    values = F.stack(F.lit(len(rules)), *pairs).alias(*group)
+def unique_values(rows: DataFrame, rules: Sequence[Unique], *columns: Column) -> DataFrame:
+    """`rule_name` and `value` for each row and rule, stacked so that they share one aggregation."""
+    pairs = [column for rule in rules for column in (F.lit(rule.name), unique_value(rule))]
+    values = F.stack(F.lit(len(rules)), *pairs).alias("rule_name", "value")
+    return rows.select(*columns, values).where("value IS NOT NULL")
 
-    def stacked(table: DataFrame) -> DataFrame:
-        return table.select(row_key(spec), values).where("value IS NOT NULL")
 
-    shared = rows_in_groups(stacked(rows), group, like=None if like is None else stacked(like))
+def shared_values(rows: DataFrame, spec: TableSpec, rules: Sequence[Unique]) -> DataFrame:
+    """`row_key`, `rule_name` and `group_size` of each row that shares a value with another."""
+    shared = rows_in_groups(unique_values(rows, rules, row_key(spec)), ["rule_name", "value"])
     return shared.select("row_key", "rule_name", "group_size")
 
 

@@ -163,10 +163,10 @@ def _offending(tables: Tables, checks: Sequence[RowCheck]) -> DataFrame:
     """
     spec = SPECS[checks[0].table]
     constraints = {name: F.expr(condition) for name, condition in spec.checks.items()}
-    rows = delivered = tables.raw(spec.name).withColumns(constraints).alias(spec.name)
+    rows = tables.raw(spec.name).withColumns(constraints).alias(spec.name)
     foreign_keys = _foreign_keys(spec.name)
     for parent in dict.fromkeys(parent for check in checks for parent in check.parents):
-        rows = with_parent(rows, foreign_keys[parent], tables, parent, like=delivered)
+        rows = with_parent(rows, foreign_keys[parent], tables, parent, tables.sample(spec.name))
         foreign_keys = _foreign_keys(parent) | foreign_keys
     return rows.where(any_of(F.expr(check.offends) for check in checks))
 

@@ -83,7 +83,8 @@ def rebuild_users_and_billing(
     """
     spark = store.spark
     built = {name: literal_table(spark, rows, SPECS[name].ddl) for name, rows in catalog.items()}
-    ids = spark.range(1, size + 1, numPartitions=size // _ACCOUNTS_PER_TASK + 1).toDF(USER)
+    tasks = max(size // _ACCOUNTS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    ids = spark.range(1, size + 1, numPartitions=tasks).toDF(USER)
     built["user_account"] = _accounts(ids, seed, as_of)
     tables = Frames(spark, built)
     require(tables, BILLING_PREREQUISITES)

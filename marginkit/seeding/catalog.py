@@ -35,8 +35,8 @@ _FEATURES = {
     "document_setup": "Tunes the other tools to a kind of text, its readers and its tone.",
     "ad_free_experience": "Shows no ads.",
     "priority_customer_support": "Puts support requests first in line.",
-    "ai_feedback": "Lets the assistant comment on a text.",
-    "ai_suggestions": "Lets the assistant propose how to go on.",
+    "assist_feedback": "Lets the assistant comment on a text.",
+    "assist_suggestion": "Lets the assistant propose how to go on.",
 }
 # The features of the free plan, with their daily limit.
 _FREE_FEATURES = {"spelling_and_grammar_checking": None, "limited_grading_suggestion_system": 5}

@@ -47,6 +47,10 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self._path} was created by another writer")
 
+    def remove(self) -> None:
+        """Remove a folder that the caller made in this run."""
+        self._fs.delete(self._path, True)
+
 
 class TemporaryFolder(Location):
     """A folder that is newly made inside `parent`, and removed when the application ends."""
@@ -58,6 +62,5 @@ class TemporaryFolder(Location):
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove the folder now."""
-        self._fs.delete(self._path, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

@@ -2,25 +2,28 @@
 
 Every write goes to a new subfolder. A transaction ends by publishing one small numbered manifest
 that names the subfolders of each table, and readers follow the newest manifest. A job that stops
-halfway has therefore changed nothing, and no file is ever overwritten or removed.
+halfway has therefore changed nothing, and no file is ever overwritten.
 
     <root>/_manifests/0000000007.json
-    <root>/user_account/<write>/part-*.parquet
-    <root>/payment/<write>/month=2025-05-01/part-*.parquet
+    <root>/user_account/write=<id>/table=user_account/part-*.parquet
+    <root>/payment/write=<id>/table=payment/month=2025-05-01/part-*.parquet
+    <root>/payment/write=<id>/table=payment_quarantine/month=2025-05-01/part-*.parquet
 
 A store takes one writer at a time.
 """
 
 import hashlib
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from itertools import chain
 from os import PathLike
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginkit.functions.dates import first_of_month, month_of
 from marginkit.sources.files import Location
@@ -33,8 +36,10 @@ STREAM_CHECKPOINTS = "stream_checkpoints"
 NO_MONTH = date.min
 
 _MANIFESTS = "_manifests"
-_MONTH = "month"
+_WRITE, _TABLE, _MONTH = "write", "table", "month"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A filter on the sort order skips whole pages, so this many rows are the least that it reads.
+_PAGE_ROWS = 2_000
 
 
 @dataclass(frozen=True)
@@ -43,8 +48,8 @@ class Layout:
 
     Attributes:
         by_month_of: A time column; each of its calendar months gets a folder.
-        order_by: Columns by which the rows of a month are clustered and sorted, so that Parquet
-            statistics let a lookup skip most files.
+        order_by: Columns by which the rows, or those of each month, are clustered and sorted, so
+            that Parquet statistics let a lookup skip most files and pages.
     """
 
     by_month_of: str | None = None
@@ -62,6 +67,10 @@ class _Entry:
     layout: Layout
     folders: list[str]
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+
 
 def month_of_folder(folder: str) -> date:
     """The month whose rows a folder of a table stored by month holds."""
@@ -109,12 +118,20 @@ class Snapshot:
 
     def read(self, name: str, months: Collection[date] | None = None) -> DataFrame:
         """The rows in `folders`; the files of other months are not even listed."""
-        schema = ", ".join(f"`{c}` {kind}" for c, kind in self._entry(name).columns.items())
-        folders = self.folders(name, months)
+        schema, folders = self._entry(name).ddl, self.folders(name, months)
         if not folders:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def read_with_month(self, name: str, months: Collection[date], column: str) -> DataFrame:
+        """Some months, with each row's month in `column`; a filter on it skips whole folders."""
+        entry, folders = self._entry(name), self.folders(name, months)
+        if not folders:
+            return literal_table(self.spark, [], f"{entry.ddl}, {column} date")
+        schema = f"{entry.ddl}, `{_WRITE}` string, `{_TABLE}` string, {_MONTH} date"
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*folders).select(*entry.columns, F.col(_MONTH).alias(column))
+
     def fingerprint(self, names: Sequence[str]) -> str:
         """A text that changes with every write to one of these tables."""
         folders = [self._entries[name].folders if name in self else None for name in names]
@@ -133,6 +150,10 @@ class Transaction(Snapshot):
     from different threads.
     """
 
+    def __init__(self, store: "Store", entries: dict[str, _Entry], notes: dict):
+        super().__init__(store, entries, notes)
+        self.written: set[str] = set()
+
     def declare(
         self, name: str, columns: Mapping[str, str], layout: Layout = UNPARTITIONED
     ) -> None:
@@ -151,43 +172,65 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> Snapshot:
         """Add `rows` to a table, leaving its files as they are."""
-        return self._write(name, rows, keep=self._entry(name).folders)
+        columns = self._entry(name).columns
+        if dict(rows.dtypes) != columns:
+            raise ValueError(f"{name} has columns {columns}, not {dict(rows.dtypes)}")
+        return self.deal([name], rows.select(*columns), F.lit(name))
+
+    def deal(
+        self,
+        names: Sequence[str],
+        rows: DataFrame,
+        table: Column,
+        when_clustered: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Snapshot:
+        """Append each row to the one of `names` that `table` gives, with one shuffle and one write.
+
+        The first table's layout holds for all. `when_clustered` may work on the rows after that
+        shuffle, where grouping them by all their columns needs no other.
+        """
+        layout, folder = self.layout(names[0]), f"{names[0]}/{_WRITE}={uuid4().hex}"
+        months = [_MONTH] if layout.by_month_of else []
+        if months:
+            rows = rows.withColumn(_MONTH, month_of(layout.by_month_of))
+        # Each task gets few months, while a large month or a hot key is shared by many tasks.
+        if layout.order_by:
+            rows = rows.repartitionByRange(*months, *layout.order_by)
+        elif months:
+            rows = rows.hint("rebalance", *months)
+        (
+            when_clustered(rows)
+            .withColumn(_TABLE, table)
+            .sortWithinPartitions(_TABLE, *months, *layout.order_by)
+            .write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+            .parquet(f"{self.root}/{folder}", partitionBy=[_TABLE, *months])
+        )
+        written = {name: self._enlist(name, f"{folder}/{_TABLE}={name}") for name in names}
+        return Snapshot(self.store, written, {})
 
     def replace_months(self, name: str, rows: DataFrame, months: Collection[date]) -> Snapshot:
-        """Put `rows` in the place of some months, leaving the other months' files as they are."""
-        others = [f for f in self._entry(name).folders if month_of_folder(f) not in months]
-        return self._write(name, rows, keep=others)
+        """Put `rows` in the place of what `read` gives for some months; other files stay."""
+        entry, replaced = self._entry(name), set(self.folders(name, months))
+        others = [folder for folder in entry.folders if f"{self.root}/{folder}" not in replaced]
+        self._entries[name] = replace(entry, folders=others)
+        return self.append(name, rows)
 
     def manifest(self) -> str:
         """The text that publishes this state."""
         tables = {name: asdict(self._entries[name]) for name in self.names}
         return json.dumps({"tables": tables, "notes": self.notes}, indent=1)
 
-    def _write(self, name: str, rows: DataFrame, keep: list[str]) -> Snapshot:
+    def _enlist(self, name: str, folder: str) -> _Entry:
+        """Add what was written to `folder` to a table, and return an entry of just that."""
         entry = self._entry(name)
-        if dict(rows.dtypes) != entry.columns:
-            raise ValueError(f"{name} has columns {entry.columns}, not {dict(rows.dtypes)}")
-        rows = rows.select(*entry.columns)
-        folder = f"{name}/{uuid4().hex}"
-        path = f"{self.root}/{folder}"
+        children = Location(self.spark, f"{self.root}/{folder}").children()
         if entry.layout.by_month_of:
-            _arrange_by_month(rows, entry.layout).write.partitionBy(_MONTH).parquet(path)
-            children = Location(self.spark, path).children()
             written = [f"{folder}/{child}" for child in children if child.startswith(_MONTH)]
         else:
-            rows.write.parquet(path)
-            written = [folder]
-        self._entries[name] = replace(entry, folders=keep + written)
-        return Snapshot(self.store, {name: replace(entry, folders=written)}, {})
-
-
-def _arrange_by_month(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Give each task few months, while a large month or a hot key is shared by many tasks."""
-    rows = rows.withColumn(_MONTH, month_of(layout.by_month_of))
-    if not layout.order_by:
-        return rows.hint("rebalance", _MONTH)
-    order = [_MONTH, *layout.order_by]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            written = [folder] if children else []
+        self.written.update(f"{self.root}/{folder}" for folder in written)
+        self._entries[name] = replace(entry, folders=entry.folders + written)
+        return replace(entry, folders=written)
 
 
 class Store:
@@ -197,6 +240,10 @@ class Store:
         self.spark = spark
         self.root = str(root or scratch_folder(spark)).rstrip("/")
         self._version = 0
+        # The folders that this object wrote: those in use, and for the others the first manifest
+        # that is known not to name them.
+        self._in_use: set[str] = set()
+        self._unused_since: dict[str, int] = {}
 
     def snapshot(self) -> Snapshot:
         """The tables as last published; later transactions do not change it."""
@@ -215,6 +262,19 @@ class Store:
         yield transaction
         if transaction.manifest() != unchanged:
             self._manifest(version + 1).publish_text(transaction.manifest())
+            own = self._in_use | transaction.written
+            self._in_use = own.intersection(chain(*map(transaction.folders, transaction.names)))
+            self._unused_since |= dict.fromkeys(own - self._in_use, version + 1)
+
+    def expire(self, retained: int) -> None:
+        """Remove the folders that this object wrote and none of the `retained` newest states use.
+
+        A snapshot older than those may no longer be readable. Folders of other runs always stay.
+        """
+        oldest = self._latest_version() - max(retained, 1) + 1
+        for folder in [folder for folder, since in self._unused_since.items() if since <= oldest]:
+            Location(self.spark, folder).remove()
+            del self._unused_since[folder]
 
     def _latest_version(self) -> int:
         """List the manifests once, as a stream leaves many; later, only look for newer ones."""

@@ -2,13 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from copy import copy
 from datetime import date
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginkit.functions.dates import instant
+from marginkit.functions.dates import instant, month_of
+from marginkit.operators.skew import Sample
 from marginkit.session import run_concurrently
 from marginkit.sources.files import Location
 from marginkit.sources.schema import SPECS, TableSpec
@@ -19,6 +21,8 @@ HAS_REPEATS = "has_repeats"
 
 # Stored and declared types between which the Parquet reader converts without loss.
 _SAFE_WIDENINGS = {("int", "bigint")}
+# By default a stream silently skips files dated over a week before the newest, as a backfill is.
+_UNLIMITED_FILE_AGE = "10000000d"
 
 
 class SchemaMismatch(ValueError):
@@ -33,33 +37,59 @@ class Tables(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        self._since: date | None = None
+        self._until: date | None = None
+        self._samples: dict[str, Sample] = {}
 
     @abstractmethod
-    def _scan(self, spec: TableSpec, since: date | None) -> DataFrame:
-        """The table in its declared schema; events before `since` may be left out."""
+    def __contains__(self, name: str) -> bool:
+        """Whether the source has this table at all."""
+
+    @abstractmethod
+    def _scan(self, spec: TableSpec) -> DataFrame:
+        """The table in its declared schema; events outside the time bounds may be left out."""
 
     @abstractmethod
     def _stored_types(self, spec: TableSpec) -> dict[str, str]:
         """The columns and types that the table really has."""
 
-    def raw(self, name: str, since: date | None = None) -> DataFrame:
-        """A table as delivered, repeats included; `since` bounds an event table's time."""
-        spec = SPECS[name]
-        rows = self._scan(spec, since)
-        return rows.where(F.col(spec.event_time) >= instant(since)) if since else rows
-
-    def rows(self, name: str, *columns: str, since: date | None = None) -> DataFrame:
+    def between(self, since: date | None = None, until: date | None = None) -> "Tables":
+        """The same tables, with only the events from `since` on and before `until`."""
+        if not (since or until):
+            return self
+        bounded = copy(self)
+        bounded._since = max(filter(None, (since, self._since)), default=None)
+        bounded._until = min(filter(None, (until, self._until)), default=None)
+        bounded._samples = {}
+        return bounded
+
+    def raw(self, name: str) -> DataFrame:
+        """A table as delivered, repeats included."""
+        return self._in_bounds(SPECS[name], self._scan(SPECS[name]))
+
+    def by_month(self, name: str) -> DataFrame:
+        """An event table as delivered, with each event's month as `month_ref`."""
+        return self.raw(name).withColumn("month_ref", month_of(SPECS[name].event_time))
+
+    def rows(self, name: str, *columns: str) -> DataFrame:
         """Each row once, with its key and the named columns, or with all if none is named.
 
         Removing repeats takes a shuffle, so naming columns keeps it narrow. Copies are combined
         before that shuffle, and filters on the result still reach the scan.
         """
         spec = SPECS[name]
-        rows = self.raw(name, since)
+        rows = self.raw(name)
         if columns:
             rows = rows.selectExpr(*sorted({*spec.key, *columns}, key=list(spec.columns).index))
         return self.once(name, rows)
 
+    def sample(self, name: str) -> Sample:
+        """The one sample of a table's foreign keys that all joins on them share."""
+        if name not in self._samples:
+            foreign_keys = self.raw(name).select(*SPECS[name].parents)
+            self._samples.setdefault(name, Sample(foreign_keys, name))
+        return self._samples[name]
+
     def once(self, name: str, rows: DataFrame) -> DataFrame:
         """Remove the effect of repeated deliveries from rows that come from `raw(name)`."""
         return rows.distinct() if SPECS[name].event_time and self.has_repeats else rows
@@ -82,28 +112,42 @@ class Tables(ABC):
         """A text that changes whenever these tables do; None if the source cannot tell."""
         return None
 
+    def _in_bounds(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        if spec.event_time and self._since:
+            rows = rows.where(F.col(spec.event_time) >= instant(self._since))
+        if spec.event_time and self._until:
+            rows = rows.where(F.col(spec.event_time) < instant(self._until))
+        return rows
+
 
 class Export(Tables):
     """A folder holding each raw table as a file or subfolder named `<table>.parquet`.
 
-    A table's files are listed once, so all steps of a job see the same rows.
+    A table's files are listed once, so all steps of a job see the same rows. Opening a table that
+    lacks a declared column raises, since the column would otherwise read as nulls.
     """
 
     def __init__(self, spark: SparkSession, folder: str | PathLike):
         super().__init__(spark)
         self.folder = fspath(folder).rstrip("/")
         self._scans: dict[str, DataFrame] = {}
+        self._types: dict[str, dict[str, str]] = {}
+
+    def __contains__(self, name: str) -> bool:
+        return Location(self.spark, self.path(name)).exists()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A table as a stream of its files, present and future."""
+        """A table as a stream of its files, present and future, whatever their dates."""
         spec, path = SPECS[name], self.path(name)
         if Location(self.spark, path).is_file():
             # A stream takes a folder or a pattern, but not the name of a file.
             path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=_UNLIMITED_FILE_AGE
+        )
         return reader.schema(spec.ddl).parquet(path).select(*spec.columns)
 
     def fingerprint(self, specs: Sequence[TableSpec]) -> str:
@@ -112,14 +156,19 @@ class Export(Tables):
         (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return str(digest)
 
-    def _scan(self, spec: TableSpec, since: date | None) -> DataFrame:
+    def _scan(self, spec: TableSpec) -> DataFrame:
         if spec.name not in self._scans:
-            files = self.spark.read.schema(spec.ddl).parquet(self.path(spec.name))
+            path = self.path(spec.name)
+            stored = self._types.get(spec.name) or self.spark.read.parquet(path).columns
+            if missing := [f"{spec.name}.{c} is missing" for c in spec.columns if c not in stored]:
+                raise SchemaMismatch("; ".join(missing))
+            files = self.spark.read.schema(spec.ddl).parquet(path)
             self._scans.setdefault(spec.name, files.selectExpr(*spec.columns))
         return self._scans[spec.name]
 
     def _stored_types(self, spec: TableSpec) -> dict[str, str]:
-        return dict(self.spark.read.parquet(self.path(spec.name), mergeSchema=True).dtypes)
+        merged = self.spark.read.parquet(self.path(spec.name), mergeSchema=True)
+        return self._types.setdefault(spec.name, dict(merged.dtypes))
 
 
 class Warehouse(Tables):
@@ -130,10 +179,25 @@ class Warehouse(Tables):
         self.has_repeats = snapshot.notes.get(HAS_REPEATS, False)
         self._snapshot = snapshot
 
-    def _scan(self, spec: TableSpec, since: date | None) -> DataFrame:
-        can_prune = since and self._snapshot.layout(spec.name).by_month_of
-        months = self._snapshot.months(spec.name, since) if can_prune else None
-        return self._snapshot.read(spec.name, months).select(*spec.columns)
+    def __contains__(self, name: str) -> bool:
+        return name in self._snapshot
+
+    def by_month(self, name: str) -> DataFrame:
+        """Here the month is that of the folder, so a later filter on it opens no other folder."""
+        spec = SPECS[name]
+        if (months := self._months(spec)) is None:
+            return super().by_month(name)
+        return self._in_bounds(spec, self._snapshot.read_with_month(name, months, "month_ref"))
+
+    def _scan(self, spec: TableSpec) -> DataFrame:
+        return self._snapshot.read(spec.name, self._months(spec)).select(*spec.columns)
+
+    def _months(self, spec: TableSpec) -> list[date] | None:
+        """The months within the bounds, if these are events stored by month."""
+        if not spec.event_time or self._snapshot.layout(spec.name).by_month_of != spec.event_time:
+            return None
+        months = self._snapshot.months(spec.name, self._since or date.min)
+        return [month for month in months if not self._until or month < self._until]
 
     def _stored_types(self, spec: TableSpec) -> dict[str, str]:
         return dict(self._snapshot.read(spec.name).dtypes)
@@ -146,7 +210,10 @@ class Frames(Tables):
         super().__init__(spark)
         self._frames = frames
 
-    def _scan(self, spec: TableSpec, since: date | None) -> DataFrame:
+    def __contains__(self, name: str) -> bool:
+        return name in self._frames
+
+    def _scan(self, spec: TableSpec) -> DataFrame:
         declared = [F.col(name).cast(kind) for name, kind in spec.columns.items()]
         return self._frames[spec.name].select(*declared)
 

@@ -1,6 +1,6 @@
 """Tables kept current from the stream of ad events: the validated events, and click attribution."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +9,21 @@ from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.dates import day_of, time_slot
 from marginkit.functions.money import ESTIMATE
 from marginkit.operators.combine import lookup, union_all
+from marginkit.operators.days import Days
 from marginkit.operators.sliced_window import MaxBefore, SlicedWindow
 from marginkit.sources.schema import AD_IMPRESSION, USER
 from marginkit.sources.scratch import staged
-from marginkit.sources.store import Snapshot, Transaction
+from marginkit.sources.store import Layout, Snapshot, Transaction
 from marginkit.sources.tables import Source, open_tables
-from marginkit.streaming.base import DerivedTable, StreamJob
+from marginkit.streaming.base import DerivedTable, Journal, StreamJob
 from marginkit.views.monthly import is_impression
 from marginkit.warehouse.admission import (
+    EVENT_DAY,
     REASONS,
     admit,
     declare_with_quarantine,
     quarantine_of,
-    screen_by_schema,
+    screened_by_schema,
     unseen,
 )
 
@@ -54,7 +56,8 @@ class AdEventIngest(StreamJob):
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         new = unseen(batch, self.events, transaction, self.name, quarantine_of(self.events))
         parents = open_tables(self.spark, self.accounts)
-        admit(transaction, self.events, screen_by_schema(new, self.events, parents, like=batch))
+        with staged(new) as rows, screened_by_schema(rows, self.events, parents) as judged:
+            admit(transaction, self.events, judged)
 
     def present(self, snapshot: Snapshot) -> DataFrame:
         accepted = snapshot.read(self.name).select("impression_date", "event_type")
@@ -71,24 +74,31 @@ class AdEventIngest(StreamJob):
         )
 
 
+class _Matches(Journal):
+    """More events can only bring a later impression, so of a click's entries the latest holds."""
+
+    def fold(self, entries: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("impression_time", "impression_id"))
+        return entries.groupBy(*self.key).agg(*[latest[name].alias(name) for name in self.values])
+
+
+_CLICKS = _Matches(
+    "click_attribution",
+    {"click_id": "bigint", USER: "bigint", "click_time": "timestamp_ntz"},
+    {"impression_id": "bigint", "impression_time": "timestamp_ntz"},
+    Layout("click_time"),
+)
+
+
 class ClickAttribution(DerivedTable):
     """Each click with its user's latest impression at most `window` before it, if there is one.
 
-    Only the ledger's events near a new event of the same user are matched again. More events can
-    only bring a later impression, so a stored match and a new one are merged by taking the later.
+    Only the ledger's events near a new event of the same user are matched again.
     """
 
-    name = "click_attribution"
+    journals = [_CLICKS]
     events = AD_IMPRESSION
     ledger_columns = (USER, "event_type")
-    columns = {
-        "click_id": "bigint",
-        USER: "bigint",
-        "click_time": "timestamp_ntz",
-        "impression_id": "bigint",
-        "impression_time": "timestamp_ntz",
-    }
-    by_month_of = "click_time"
 
     def __init__(
         self, spark: SparkSession, target: str | None = None, window: timedelta = CLICK_WINDOW
@@ -96,32 +106,26 @@ class ClickAttribution(DerivedTable):
         super().__init__(spark, target)
         self.window = window
 
-    def update(self, transaction: Transaction, new: DataFrame, months: list[date]) -> None:
-        first, last = new.agg(F.min("impression_date"), F.max("impression_date")).first()
-        from_first = transaction.months(self.ledger, since=first - self.window)
-        near_months = [month for month in from_first if month <= (last + self.window).date()]
-
+    def update(self, transaction: Transaction, new: DataFrame) -> None:
+        near = Days.around(new, "impression_date", self.window)
         slot = time_slot("impression_date", self.window)
-        ledger = transaction.read(self.ledger, near_months).withColumns(
-            {"slot": slot, "is_click": F.col("event_type") == "click"}
+        ledger = (
+            transaction.read(self.ledger, near.months)
+            .where(near.touch(EVENT_DAY))
+            .withColumns({"slot": slot, "is_click": F.col("event_type") == "click"})
         )
         around = new.select(USER, F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
-        with staged(around.distinct()) as near_slots:
-            clicks = (
-                transaction.read(self.name, near_months)
-                .unionByName(self._match(ledger, near_slots))
-                .groupBy("click_id", USER, "click_time")
-                .agg(F.max(F.struct("impression_time", "impression_id")).alias("shown"))
-                .select("click_id", USER, "click_time", "shown.*")
-            )
-            transaction.replace_months(self.name, clicks, near_months)
-
-    def _match(self, ledger: DataFrame, slots: DataFrame) -> DataFrame:
-        """Match the events of some slots; at one instant, impressions come before clicks."""
-        timeline = SlicedWindow(ledger, [USER], ["impression_date", "is_click", "ad_impression_id"])
+        with (
+            staged(around.distinct()) as slots,
+            staged(lookup(ledger, slots, [USER, "slot"], "left_semi")) as events,
+        ):
+            _CLICKS.record(transaction, self._match(events))
+
+    def _match(self, events: DataFrame) -> DataFrame:
+        """Match the clicks among some events; at one instant, impressions come before clicks."""
+        timeline = SlicedWindow(events, [USER], ["impression_date", "is_click", "ad_impression_id"])
         impression = F.when(is_impression(), F.struct("impression_date", "ad_impression_id"))
         in_time = F.col("shown.impression_date") >= F.col("impression_date") - F.lit(self.window)
-        events = lookup(ledger, slots, [USER, "slot"], "left_semi")
         return (
             timeline.scan(events, shown=MaxBefore(impression))
             .where("is_click")

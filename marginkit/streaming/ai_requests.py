@@ -8,30 +8,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
-from marginkit.functions.dates import instant, month_of
+from marginkit.functions.dates import day_of, month_of
 from marginkit.functions.money import EXACT_COST
-from marginkit.operators.combine import lookup
+from marginkit.operators.combine import lookup, union_all
+from marginkit.operators.days import Days
 from marginkit.operators.sessions import widen_to_sessions
-from marginkit.operators.sliced_window import RowNumber, RunningTotal, SlicedWindow
+from marginkit.operators.sliced_window import RunningTotal, SlicedWindow
 from marginkit.sources.schema import AI_REQUEST, USER
 from marginkit.sources.scratch import staged
 from marginkit.sources.store import Layout, Snapshot, Transaction
-from marginkit.streaming.base import DerivedTable
+from marginkit.streaming.base import DerivedTable, Journal
 from marginkit.views.monthly import USER_MONTH, published_ai_cost, sum_by_user_month
+from marginkit.warehouse.admission import EVENT_DAY
 
 # The last budget is the whole monthly fee.
 BUDGETS = (Decimal("1.00"), Decimal("5.00"), Decimal("13.99"))
 SESSION_GAP = timedelta(minutes=30)
 
+_MONTH_KEY = {USER: "bigint", "month_ref": "date"}
+_SESSION_KEY = {USER: "bigint", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
+_USAGE = {"requests": "bigint", "characters": "bigint"}
+_CROSSING = {
+    "ai_request_id": "bigint",
+    "request_time": "timestamp_ntz",
+    "requests_so_far": "bigint",
+    "cost_so_far": EXACT_COST,
+}
+
+_MONTHLY_USAGE = Journal("monthly_ai_usage", _MONTH_KEY, _USAGE, Layout("month_ref"))
+_BUDGET_USAGE = Journal("ai_budget_usage", _MONTH_KEY, _USAGE, Layout("month_ref"))
+_ALERTS = Journal(
+    "ai_budget_alert",
+    {**_MONTH_KEY, "budget": "decimal(10,2)", **_CROSSING},
+    {"raised": "bigint"},
+    Layout("month_ref"),
+)
+_SESSIONS = Journal(
+    "ai_session",
+    _SESSION_KEY,
+    {"requests": "bigint", "documents": "bigint", "ai_cost": EXACT_COST},
+    Layout("session_end"),
+)
+_SESSION_PARTS = Journal(
+    "ai_session_document",
+    {**_SESSION_KEY, "first_day": "date", "last_day": "date", "document_metadata_id": "bigint"},
+    _USAGE,
+    Layout("session_end", ["session_end", USER, "document_metadata_id"]),
+)
+
 
 class MonthlyAiCost(DerivedTable):
     """Requests and characters per user and month; new requests are added to the stored sums."""
 
-    name = "monthly_ai_usage"
+    journals = [_MONTHLY_USAGE]
     events = AI_REQUEST
     ledger_columns = (USER, "context_length")
-    columns = {USER: "bigint", "month_ref": "date", "requests": "bigint", "characters": "bigint"}
-    by_month_of = "month_ref"
 
     def __init__(
         self, spark: SparkSession, target: str | None = None, costs: CostModel = DEFAULT_COSTS
@@ -39,37 +70,23 @@ class MonthlyAiCost(DerivedTable):
         super().__init__(spark, target)
         self.costs = costs
 
-    def update(self, transaction: Transaction, new: DataFrame, months: list[date]) -> None:
-        added = _with_month(new).selectExpr(
-            *USER_MONTH, "1 AS requests", "context_length AS characters"
-        )
-        totals = sum_by_user_month(transaction.read(self.name, months), added)
-        transaction.replace_months(self.name, totals, months)
+    def update(self, transaction: Transaction, new: DataFrame) -> None:
+        _MONTHLY_USAGE.record(transaction, _with_usage(new))
 
     def present(self, snapshot: Snapshot) -> DataFrame:
-        return published_ai_cost(snapshot.read(self.name), self.costs)
+        return published_ai_cost(super().present(snapshot), self.costs)
 
 
 class BudgetAlerts(DerivedTable):
     """The request at which each user's running cost in a month first reaches each budget.
 
-    A late request shifts everything after it, so the user-months that a batch touches are worked
-    out again from the ledger.
+    A late request shifts everything after it. So a user's month is replayed from the earliest new
+    request on, starting from the month's totals less the replayed requests.
     """
 
-    name = "ai_budget_alert"
+    journals = [_ALERTS, _BUDGET_USAGE]
     events = AI_REQUEST
     ledger_columns = (USER, "context_length")
-    columns = {
-        USER: "bigint",
-        "month_ref": "date",
-        "budget": "decimal(10,2)",
-        "ai_request_id": "bigint",
-        "request_time": "timestamp_ntz",
-        "requests_so_far": "bigint",
-        "cost_so_far": EXACT_COST,
-    }
-    by_month_of = "month_ref"
 
     def __init__(
         self,
@@ -82,28 +99,44 @@ class BudgetAlerts(DerivedTable):
         self.budgets = budgets
         self.costs = costs
 
-    def update(self, transaction: Transaction, new: DataFrame, months: list[date]) -> None:
-        ledger = _with_month(transaction.read(self.ledger, months))
-        with staged(_with_month(new).select(*USER_MONTH).distinct()) as touched:
-            kept = transaction.read(self.name, months).join(touched, USER_MONTH, "left_anti")
-            alerts = kept.unionByName(self._alerts(ledger, touched))
-            transaction.replace_months(self.name, alerts, months)
+    def update(self, transaction: Transaction, new: DataFrame) -> None:
+        _BUDGET_USAGE.record(transaction, _with_usage(new))
+        days = Days.around(new, "request_time").to_month_ends()
+        ledger = transaction.read(self.ledger, days.months).where(days.touch(EVENT_DAY))
+        earliest = _with_usage(new).groupBy(*USER_MONTH).agg(F.min("request_time").alias("since"))
+        with staged(earliest) as touched:
+            totals, standing = (
+                journal.fold(transaction.read(journal.name, days.months)).join(touched, USER_MONTH)
+                for journal in (_BUDGET_USAGE, _ALERTS)
+            )
+            unshaken = standing.where("request_time < since")
+            alerts = (
+                union_all([unshaken, self._over_budget(_with_usage(ledger), totals)])
+                .groupBy(*USER_MONTH, "budget")
+                .agg(*[F.min_by(name, "requests_so_far").alias(name) for name in _CROSSING])
+            )
+            _ALERTS.record(transaction, alerts.withColumn("raised", F.lit(1)), withdrawn=standing)
 
-    def _alerts(self, ledger: DataFrame, touched: DataFrame) -> DataFrame:
+    def present(self, snapshot: Snapshot) -> DataFrame:
+        return super().present(snapshot).drop("raised")
+
+    def _over_budget(self, ledger: DataFrame, totals: DataFrame) -> DataFrame:
+        """Each replayed request with each `budget` that the running cost has then reached."""
+        replayed = lookup(ledger, totals.drop(*_USAGE), USER_MONTH).where("request_time >= since")
+        less_replayed = replayed.select(*USER_MONTH, *[(-F.col(n)).alias(n) for n in _USAGE])
+        before = sum_by_user_month(totals.drop("since"), less_replayed)
+        # The sums from before have no time, so they come first.
         running = SlicedWindow(ledger, USER_MONTH, ["request_time", "ai_request_id"]).scan(
-            lookup(ledger, touched, USER_MONTH, "left_semi"),
-            requests_so_far=RowNumber(),
-            characters_so_far=RunningTotal("context_length"),
+            union_all([replayed, before]),
+            requests_so_far=RunningTotal("requests"),
+            characters_so_far=RunningTotal("characters"),
         )
         cost = self.costs.ai_cost("requests_so_far", "characters_so_far").cast(EXACT_COST)
         budgets = F.lit(list(self.budgets)).cast("array<decimal(10,2)>")
-        details = ("ai_request_id", "request_time", "requests_so_far", "cost_so_far")
         return (
             running.withColumn("cost_so_far", cost)
             .withColumn("budget", F.explode(budgets))
-            .where("cost_so_far >= budget")
-            .groupBy(*USER_MONTH, "budget")
-            .agg(*[F.min_by(name, "requests_so_far").alias(name) for name in details])
+            .where("request_time IS NOT NULL AND cost_so_far >= budget")
         )
 
 
@@ -114,13 +147,9 @@ class AiSessions(DerivedTable):
     with past requests, so even a robot's endless session is extended without being read again.
     """
 
-    name = "ai_session"
-    parts = "ai_session_document"
+    journals = [_SESSIONS, _SESSION_PARTS]
     events = AI_REQUEST
     ledger_columns = (USER, "document_metadata_id", "context_length")
-    _key = {USER: "bigint", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
-    columns = {**_key, "requests": "bigint", "documents": "bigint", "ai_cost": EXACT_COST}
-    by_month_of = "session_end"
 
     def __init__(
         self,
@@ -133,45 +162,36 @@ class AiSessions(DerivedTable):
         self.gap = gap
         self.costs = costs
 
-    def declare(self, transaction: Transaction) -> None:
-        super().declare(transaction)
-        counts = dict.fromkeys(("document_metadata_id", "requests", "characters"), "bigint")
-        transaction.declare(self.parts, self._key | counts, Layout(self.by_month_of))
-
-    def update(self, transaction: Transaction, new: DataFrame, months: list[date]) -> None:
-        # Only a session that ends from here on can be joined by a new request.
-        horizon = new.agg(F.min("request_time")).first()[0] - self.gap
-        open_months = transaction.months(self.parts, since=horizon)
-        stored = transaction.read(self.parts, open_months)
-        in_reach = F.col("session_end") >= instant(horizon)
-        arrived = new.where(F.col(USER).isNotNull()).selectExpr(
-            USER,
-            "request_time AS session_start",
-            "request_time AS session_end",
-            "document_metadata_id",
-            "1 AS requests",
-            "context_length AS characters",
-        )
-        merged = (
-            arrived.unionByName(stored.where(in_reach))
-            .transform(widen_to_sessions, USER, "session_start", "session_end", self.gap)
-            .groupBy(*self._key, "document_metadata_id")
-            .agg(F.sum("requests").alias("requests"), F.sum("characters").alias("characters"))
+    def update(self, transaction: Transaction, new: DataFrame) -> None:
+        near, time = Days.around(new, "request_time", self.gap), F.col("request_time")
+        days = {"first_day": day_of("session_start"), "last_day": day_of("session_end")}
+        arrived = (
+            _with_usage(new.where(F.col(USER).isNotNull()))
+            .withColumns({"session_start": time, "session_end": time})
+            .withColumns(days)
+            .select(*_SESSION_PARTS.key, *_USAGE)
         )
-        rewritten = transaction.replace_months(
-            self.parts, merged.unionByName(stored.where(~in_reach)), open_months
+        # A session that reaches into these days may end in any later month.
+        months = transaction.months(_SESSION_PARTS.name, since=min(near.months, default=date.max))
+        in_reach = (
+            transaction.read(_SESSION_PARTS.name, months)
+            .where(near.touch("first_day", "last_day"))
+            .transform(lookup, arrived.select(USER).distinct(), USER, "left_semi")
         )
+        with staged(_SESSION_PARTS.fold(in_reach)) as old:
+            spans = arrived.unionByName(old)
+            joined = widen_to_sessions(spans, USER, "session_start", "session_end", self.gap)
+            with staged(_SESSION_PARTS.fold(joined.withColumns(days))) as parts:
+                _SESSION_PARTS.record(transaction, parts, withdrawn=old)
+                _SESSIONS.record(transaction, self._sessions(parts), withdrawn=self._sessions(old))
+
+    def _sessions(self, parts: DataFrame) -> DataFrame:
         cost = self.costs.ai_cost(F.sum("requests"), F.sum("characters")).cast(EXACT_COST)
-        sessions = (
-            rewritten.read(self.parts)
-            .groupBy(*self._key)
-            .agg(
-                F.sum("requests").alias("requests"),
-                F.count("document_metadata_id").alias("documents"),
-                cost.alias("ai_cost"),
-            )
+        return parts.groupBy(*_SESSION_KEY).agg(
+            F.sum("requests").alias("requests"),
+            F.count("document_metadata_id").alias("documents"),
+            cost.alias("ai_cost"),
         )
-        transaction.replace_months(self.name, sessions, open_months)
 
 
 def stream_monthly_ai_cost(
@@ -193,5 +213,6 @@ def stream_ai_sessions(spark: SparkSession, source: str, *, target: str | None =
     return AiSessions(spark, target).catch_up(source)
 
 
-def _with_month(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("month_ref", month_of("request_time"))
+def _with_usage(requests: DataFrame) -> DataFrame:
+    usage = {"requests": F.lit(1), "characters": F.col("context_length")}
+    return requests.withColumns({"month_ref": month_of("request_time"), **usage})

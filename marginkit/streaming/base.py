@@ -2,25 +2,30 @@
 
 Copies of an event can arrive any time apart and no late event may be dropped, so a watermark
 could never let Spark discard state. These jobs therefore keep no streaming state. Each batch is
-compared with the ids already stored for its months, and only the new events update the result.
+compared with the ids already stored for its days, and only the new events update the result.
 Ids and result are published in one transaction, so a batch that is replayed after a stop finds
 nothing new.
+
+A batch rewrites nothing. It appends its changes to journals, which are folded when they are read,
+and for good when a month's many small folders are merged.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from datetime import date
+from dataclasses import dataclass
 from os import PathLike
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marginkit.functions.dates import day_of
 from marginkit.sources.schema import TableSpec
 from marginkit.sources.store import STREAM_CHECKPOINTS, Layout, Snapshot, Store, Transaction
 from marginkit.sources.tables import Export
-from marginkit.warehouse.admission import unseen
-from marginkit.warehouse.layout import compact
+from marginkit.warehouse.admission import EVENT_DAY, unseen
+from marginkit.warehouse.layout import Fold, compact
 
 # Bounds the work that a stop can undo.
 FILES_PER_BATCH = 1000
@@ -33,6 +38,8 @@ class StreamJob(ABC):
     events: TableSpec
     # Each batch adds a folder to the months it touches; beyond this many, they are merged.
     max_pieces = 64
+    # A result stays readable for this many batches; then folders that this run merged are removed.
+    retained_batches = 100
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
@@ -46,9 +53,13 @@ class StreamJob(ABC):
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         """Take in one batch, of which any part may have been taken in before."""
 
+    @abstractmethod
     def present(self, snapshot: Snapshot) -> DataFrame:
         """The job's result, given its stored tables."""
-        return snapshot.read(self.name)
+
+    def folds(self) -> dict[str, Fold]:
+        """How the entries of the job's journals are merged."""
+        return {}
 
     def start(
         self,
@@ -83,34 +94,76 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with self.store.transaction() as transaction:
             self.apply(transaction, batch)
-            compact(transaction, self.max_pieces)
+            compact(transaction, self.max_pieces, self.folds())
+        self.store.expire(self.retained_batches)
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A table of changes. A key's row is the sum of its entries, and is gone if its count is 0.
+
+    Attributes:
+        key: Column names and types.
+        values: The same for the other columns, of which the first is the count.
+    """
+
+    name: str
+    key: Mapping[str, str]
+    values: Mapping[str, str]
+    layout: Layout
+
+    def fold(self, entries: DataFrame) -> DataFrame:
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in self.values.items()]
+        return entries.groupBy(*self.key).agg(*sums).where(F.col(next(iter(self.values))) != 0)
+
+    def record(
+        self, transaction: Transaction, added: DataFrame, withdrawn: DataFrame | None = None
+    ) -> None:
+        """Append the net change, in which a row that is both withdrawn and added has no part."""
+        entries = added.select(*self.key, *self.values)
+        if withdrawn is not None:
+            entries = entries.union(withdrawn.select(*self.key, *[-F.col(v) for v in self.values]))
+        transaction.append(self.name, self.fold(entries))
 
 
 class DerivedTable(StreamJob):
-    """A table, stored by month, that is computed from the events in a ledger of its own."""
+    """A table that is computed from the events in a ledger of its own."""
 
-    columns: Mapping[str, str]
-    by_month_of: str
+    # The first is the result, and any others are working tables.
+    journals: Sequence[Journal]
     # The event columns that the job needs besides the id and the time.
     ledger_columns: Sequence[str]
 
+    @property
+    def name(self) -> str:
+        return self.journals[0].name
+
     @property
     def ledger(self) -> str:
         return f"{self.name}_ledger"
 
     @abstractmethod
-    def update(self, transaction: Transaction, new: DataFrame, months: list[date]) -> None:
-        """Bring the table up to date with the `new` events, of `months`, now in the ledger."""
+    def update(self, transaction: Transaction, new: DataFrame) -> None:
+        """Bring the journals up to date with the `new` events, which are now in the ledger."""
 
     def declare(self, transaction: Transaction) -> None:
-        transaction.declare(self.ledger, self._ledger_schema(), Layout(self.events.event_time))
-        transaction.declare(self.name, self.columns, Layout(self.by_month_of))
+        in_time_order = Layout(self.events.event_time, [self.events.event_time, *self.events.key])
+        transaction.declare(self.ledger, self._ledger_schema() | {EVENT_DAY: "date"}, in_time_order)
+        for journal in self.journals:
+            transaction.declare(journal.name, {**journal.key, **journal.values}, journal.layout)
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         new = unseen(batch.select(*self._ledger_schema()), self.events, transaction, self.ledger)
-        added = transaction.append(self.ledger, new)
-        if months := added.months(self.ledger):
-            self.update(transaction, added.read(self.ledger), months)
+        dated = new.withColumn(EVENT_DAY, day_of(self.events.event_time))
+        added = transaction.append(self.ledger, dated)
+        if added.folders(self.ledger):
+            self.update(transaction, added.read(self.ledger))
+
+    def present(self, snapshot: Snapshot) -> DataFrame:
+        return self.journals[0].fold(snapshot.read(self.name))
+
+    def folds(self) -> dict[str, Fold]:
+        return {journal.name: journal.fold for journal in self.journals}
 
     def _ledger_schema(self) -> dict[str, str]:
         names = [*self.events.key, self.events.event_time, *self.ledger_columns]

@@ -1,7 +1,5 @@
 """Daily revenue, kept current from the stream of payments."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,19 +7,23 @@ from marginkit.functions.dates import day_of
 from marginkit.functions.money import CASH
 from marginkit.operators.combine import lookup
 from marginkit.sources.schema import PAYMENT
-from marginkit.sources.store import Transaction
+from marginkit.sources.store import Layout, Transaction
 from marginkit.sources.tables import Source, open_tables
-from marginkit.streaming.base import DerivedTable
+from marginkit.streaming.base import DerivedTable, Journal
 from marginkit.views.monthly import is_succeeded
 from marginkit.views.subscriptions import UNATTRIBUTED, plan_subscriptions
 
-_KEY = {"payment_day": "date", "plan_name": "string", "currency_code": "string"}
-_SUMS = {
-    "attempts": "bigint",
-    "succeeded_payments": "bigint",
-    "failed_payments": "bigint",
-    "gross_revenue": CASH,
-}
+_REVENUE = Journal(
+    "daily_revenue_by_plan",
+    {"payment_day": "date", "plan_name": "string", "currency_code": "string"},
+    {
+        "attempts": "bigint",
+        "succeeded_payments": "bigint",
+        "failed_payments": "bigint",
+        "gross_revenue": CASH,
+    },
+    Layout("payment_day"),
+)
 
 
 class DailyRevenueByPlan(DerivedTable):
@@ -30,17 +32,15 @@ class DailyRevenueByPlan(DerivedTable):
     A payment's plan is looked up in `subscriptions` when it arrives.
     """
 
-    name = "daily_revenue_by_plan"
+    journals = [_REVENUE]
     events = PAYMENT
     ledger_columns = ("subscription_id", "amount", "currency_code", "payment_status")
-    columns = _KEY | _SUMS
-    by_month_of = "payment_day"
 
     def __init__(self, spark: SparkSession, subscriptions: Source, target: str | None = None):
         super().__init__(spark, target)
         self.subscriptions = subscriptions
 
-    def update(self, transaction: Transaction, new: DataFrame, months: list[date]) -> None:
+    def update(self, transaction: Transaction, new: DataFrame) -> None:
         subscriptions = plan_subscriptions(open_tables(self.spark, self.subscriptions))
         plans = subscriptions.select("subscription_id", "plan_name")
         added = lookup(new, plans, "subscription_id", "left").select(
@@ -52,12 +52,7 @@ class DailyRevenueByPlan(DerivedTable):
             (F.col("payment_status") == "failed").cast("int").alias("failed_payments"),
             F.when(is_succeeded(), F.col("amount")).otherwise(0).alias("gross_revenue"),
         )
-        days = (
-            added.unionByName(transaction.read(self.name, months))
-            .groupBy(*_KEY)
-            .agg(*[F.sum(name).cast(kind).alias(name) for name, kind in _SUMS.items()])
-        )
-        transaction.replace_months(self.name, days, months)
+        _REVENUE.record(transaction, added)
 
 
 def stream_daily_revenue_by_plan(

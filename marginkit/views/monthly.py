@@ -3,6 +3,9 @@
 Revenue is cash: a payment counts wholly in the month it was made, in whatever currency. The
 figures come in two steps. `user_month_totals` holds plain sums, which incremental loads can add
 to, and `with_profit` prices them, so AI cost is rounded once.
+
+Every view can be limited to the events from `since` on and before `until`. On a loaded warehouse it
+then opens no other month's files, and neither does it under a filter on its `month_ref`.
 """
 
 from datetime import date
@@ -11,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
-from marginkit.functions.dates import month_of
 from marginkit.functions.money import CASH, ESTIMATE, USER_MONTH_AMOUNT, USER_MONTH_RATE, total
 from marginkit.operators.combine import union_all
 from marginkit.sources.schema import AD_IMPRESSION, AI_REQUEST, USER, TableSpec
@@ -40,32 +42,35 @@ def is_impression() -> Column:
     return F.col("event_type") == "impression"
 
 
-def succeeded_payments(tables: Tables, *columns: str, since: date | None = None) -> DataFrame:
+def succeeded_payments(tables: Tables, *columns: str) -> DataFrame:
     """Each succeeded payment once, with its subscription, amount, date and `month_ref`."""
-    needed = ["subscription_id", "amount", "payment_date", "payment_status", *columns]
-    payments = tables.rows("payment", *needed, since=since).where(is_succeeded())
-    return payments.withColumn("month_ref", month_of("payment_date"))
+    needed = ["payment_id", "subscription_id", "amount", "payment_date", *columns, "month_ref"]
+    return tables.once("payment", tables.by_month("payment").where(is_succeeded()).select(*needed))
 
 
-def payment_measures(tables: Tables, since: date | None = None) -> DataFrame:
+def payment_measures(tables: Tables) -> DataFrame:
     """The `subscription_revenue` that each payment adds to its user's month."""
     return (
-        succeeded_payments(tables, since=since)
+        succeeded_payments(tables)
         .transform(with_subscription, tables.rows("user_subscription", USER), tables)
         .select(*USER_MONTH, F.col("amount").alias("subscription_revenue"))
     )
 
 
-def request_measures(tables: Tables, since: date | None = None) -> DataFrame:
+def request_measures(tables: Tables) -> DataFrame:
     """The `requests` and `characters` that each AI request adds to its user's month."""
     characters = F.col("context_length").alias("characters")
-    return _event_measure(tables, AI_REQUEST, characters, since).withColumn("requests", F.lit(1))
+    return _event_measure(tables, AI_REQUEST, characters).withColumn("requests", F.lit(1))
 
 
-def ad_measures(tables: Tables, since: date | None = None) -> DataFrame:
+def ad_measures(tables: Tables) -> DataFrame:
     """The `impressions` that each ad event adds to its user's month; a click adds 0."""
-    impressions = is_impression().cast("int").alias("impressions")
-    return _event_measure(tables, AD_IMPRESSION, impressions, since)
+    return _event_measure(tables, AD_IMPRESSION, is_impression().cast("int").alias("impressions"))
+
+
+def event_measures(tables: Tables) -> list[DataFrame]:
+    """The measures of all three kinds of event."""
+    return [payment_measures(tables), request_measures(tables), ad_measures(tables)]
 
 
 def sum_by_user_month(*measures: DataFrame) -> DataFrame:
@@ -75,10 +80,9 @@ def sum_by_user_month(*measures: DataFrame) -> DataFrame:
     return rows.groupBy(*USER_MONTH).agg(*sums)
 
 
-def user_month_totals(tables: Tables, since: date | None = None) -> DataFrame:
+def user_month_totals(tables: Tables) -> DataFrame:
     """All measures of each user-month with a succeeded payment, an AI request or an ad event."""
-    sources = (payment_measures, request_measures, ad_measures)
-    return sum_by_user_month(*[measures(tables, since) for measures in sources])
+    return sum_by_user_month(*event_measures(tables))
 
 
 def with_profit(totals: DataFrame, costs: CostModel) -> DataFrame:
@@ -123,54 +127,72 @@ def published_ai_cost(totals: DataFrame, costs: CostModel) -> DataFrame:
     )
 
 
-def monthly_revenue_by_plan(spark: SparkSession, source: Source) -> DataFrame:
+def monthly_revenue_by_plan(
+    spark: SparkSession, source: Source, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Cash collected per month, plan, billing interval and currency of the payment."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).between(since, until)
     plans = plan_subscriptions(tables).select("subscription_id", "plan_name", "billing_interval")
     return (
         succeeded_payments(tables, "currency_code")
         .transform(with_subscription, plans, tables)
-        .groupBy(_month_midnight(), "plan_name", "billing_interval", "currency_code")
+        .groupBy("month_ref", "plan_name", "billing_interval", "currency_code")
         .agg(F.sum("amount").cast(CASH).alias("gross_revenue"), F.count("*").alias("payment_count"))
+        .withColumn("month_ref", _month_midnight())
     )
 
 
-def monthly_subscription_revenue_by_user(spark: SparkSession, source: Source) -> DataFrame:
+def monthly_subscription_revenue_by_user(
+    spark: SparkSession, source: Source, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Cash collected from each user per month, whatever the status of the subscription."""
-    totals = sum_by_user_month(payment_measures(open_tables(spark, source)))
+    totals = sum_by_user_month(payment_measures(open_tables(spark, source).between(since, until)))
     return totals.select(USER, _month_midnight(), F.col("subscription_revenue").cast(CASH))
 
 
 def monthly_ai_cost_by_user(
-    spark: SparkSession, source: Source, *, costs: CostModel = DEFAULT_COSTS
+    spark: SparkSession,
+    source: Source,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    costs: CostModel = DEFAULT_COSTS,
 ) -> DataFrame:
     """Requests, characters and estimated AI cost per user and month."""
-    return published_ai_cost(sum_by_user_month(request_measures(open_tables(spark, source))), costs)
+    totals = sum_by_user_month(request_measures(open_tables(spark, source).between(since, until)))
+    return published_ai_cost(totals, costs)
 
 
 def monthly_ad_revenue_by_user(
-    spark: SparkSession, source: Source, *, costs: CostModel = DEFAULT_COSTS
+    spark: SparkSession,
+    source: Source,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    costs: CostModel = DEFAULT_COSTS,
 ) -> DataFrame:
     """Impressions and estimated ad revenue per user and month; a month of clicks only has zeros."""
-    totals = sum_by_user_month(ad_measures(open_tables(spark, source)))
+    totals = sum_by_user_month(ad_measures(open_tables(spark, source).between(since, until)))
     revenue = costs.ad_revenue("impressions").cast(USER_MONTH_RATE).alias("estimated_ad_revenue")
     return totals.select(USER, _month_midnight(), "impressions", revenue)
 
 
 def monthly_user_profitability(
-    spark: SparkSession, source: Source, *, costs: CostModel = DEFAULT_COSTS
+    spark: SparkSession,
+    source: Source,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    costs: CostModel = DEFAULT_COSTS,
 ) -> DataFrame:
     """Profit of every user in every active month: payments and ads, less AI and baseline cost."""
-    totals = user_month_totals(open_tables(spark, source))
+    totals = user_month_totals(open_tables(spark, source).between(since, until))
     return with_profit(totals, costs).select(*published_profit_columns())
 
 
-def _event_measure(
-    tables: Tables, spec: TableSpec, measure: Column, since: date | None
-) -> DataFrame:
+def _event_measure(tables: Tables, spec: TableSpec, measure: Column) -> DataFrame:
     """Cutting the time to its month before repeats are removed nearly halves that shuffle."""
-    month = month_of(spec.event_time).alias("month_ref")
-    events = tables.raw(spec.name, since).select(*spec.key, USER, month, measure)
+    events = tables.by_month(spec.name).select(*spec.key, *USER_MONTH, measure)
     return tables.once(spec.name, events).drop(*spec.key)
 
 

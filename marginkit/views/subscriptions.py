@@ -58,7 +58,7 @@ def as_events(tables: Tables, name: str, *columns: str) -> Events:
     """A table of user events, with some further columns, to be matched with subscriptions."""
     spec = SPECS[name]
     rows = tables.raw(name).select(*spec.key, USER, spec.event_time, *columns)
-    return Events(rows, *spec.key, spec.event_time, tables.has_repeats)
+    return Events(rows, *spec.key, spec.event_time, tables.has_repeats, tables.sample(name))
 
 
 def priced_subscriptions(tables: Tables) -> DataFrame:
@@ -84,12 +84,12 @@ def of_known_users(rows: DataFrame, tables: Tables) -> DataFrame:
 def with_account(subscriptions: DataFrame, tables: Tables, *columns: str) -> DataFrame:
     """The subscriptions whose user has an account, with some of its columns."""
     accounts = tables.rows("user_account", USER, *columns)
-    return lookup(subscriptions, accounts, USER, like=tables.rows("user_subscription"))
+    return lookup(subscriptions, accounts, USER, like=tables.sample("user_subscription"))
 
 
 def with_subscription(payments: DataFrame, subscriptions: DataFrame, tables: Tables) -> DataFrame:
     """The payments whose subscription is among the given ones, with its columns."""
-    return lookup(payments, subscriptions, "subscription_id", like=tables.raw("payment"))
+    return lookup(payments, subscriptions, "subscription_id", like=tables.sample("payment"))
 
 
 def in_force_at_month_starts(tables: Tables, until: date, *columns: Column | str) -> DataFrame:

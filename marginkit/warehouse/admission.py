@@ -1,22 +1,58 @@
-"""Deciding which rows may enter a warehouse table, and setting the others aside with reasons."""
+"""Deciding which rows may enter a warehouse table, and setting the others aside with reasons.
 
-from collections.abc import Mapping
+Rules that compare rows are settled on distinct values first: which foreign keys lead nowhere, and
+which unique values are contested. Those are few, so the rows themselves are shuffled only once, to
+bring them into the table's layout. Repeats are removed there, and one write stores both the
+accepted and the rejected rows.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marginkit.functions.columns import names_where
-from marginkit.functions.dates import month_of
-from marginkit.operators.combine import union_all
+from marginkit.functions.dates import day_of
+from marginkit.functions.money import total
+from marginkit.operators.combine import is_listed, union_all
+from marginkit.operators.days import Days
 from marginkit.quality import constraints
-from marginkit.session import run_concurrently
-from marginkit.sources.schema import TableSpec, Unique
+from marginkit.sources.schema import USER, TableSpec, Unique
 from marginkit.sources.scratch import staged
 from marginkit.sources.store import NO_MONTH, UNPARTITIONED, Layout, Snapshot, Transaction
 from marginkit.sources.tables import Tables
 
 # The array column that says why a row is rejected; it is empty for an acceptable row.
 REASONS = "reasons"
+# The column of a quarantine that holds the number of a row's delivery, if that had one.
+DELIVERY = "delivery"
+# A table of events that is sorted by time can hold their dates here, so that scans skip other days.
+EVENT_DAY = "event_day"
+
+# Records of what was done to the loaded tables. Each is void once a table it describes is replaced.
+DELIVERY_LOG = "delivery_log"
+LAST_CHANGES = "subscription_last_change"
+RENEWAL_LOG = "renewal_log"
+_SUBSCRIPTION_RECORDS = (LAST_CHANGES, RENEWAL_LOG, "subscription_change_quarantine")
+
+_ENTITY_LAYOUTS = {
+    "user_account": Layout(order_by=[USER]),
+    "user_subscription": Layout("plan_start_date", [USER, "subscription_id"]),
+    "document_metadata": Layout(order_by=[USER, "document_metadata_id"]),
+}
+
+
+class Admitted(NamedTuple):
+    """What became of delivered rows. A rejected one counts under the first cause that applies."""
+
+    rows_read: int
+    rows_repeated: int
+    bad_value: int
+    not_unique: int
+    no_parent: int
+    inserted: int
 
 
 def quarantine_of(spec: TableSpec) -> str:
@@ -25,31 +61,15 @@ def quarantine_of(spec: TableSpec) -> str:
 
 
 def layout_of(spec: TableSpec) -> Layout:
-    """Event tables are stored by month, clustered by owner and time; others as they come."""
+    """Growing tables are clustered by owner; events and subscriptions are also stored by month."""
     if spec.event_time is None:
-        return UNPARTITIONED
+        return _ENTITY_LAYOUTS.get(spec.name, UNPARTITIONED)
     return Layout(spec.event_time, [spec.owner, spec.event_time, *spec.key])
 
 
-def screen(
-    rows: DataFrame, spec: TableSpec, parents: Tables, rules: Mapping[str, Column], like: DataFrame
-) -> DataFrame:
-    """Add `reasons`: the names of the rules that a row breaks, in the order given.
-
-    A rule is a condition that is true for a bad row, and may use `lacks_parent`. `like` is
-    the delivery that the rows come from, which is cheap to sample for hot keys.
-    """
-    linked = rows
-    for name, parent in spec.parents.items():
-        linked = constraints.with_parent(
-            linked.alias("child"), f"child.{name}", parents, parent, like.alias("child")
-        ).selectExpr("child.*", f"{parent}.{name} IS NULL AS _lacks_{name}")
-    return linked.select(*rows.columns, names_where(rules).alias(REASONS))
-
-
 def lacks_parent(foreign_key: str) -> Column:
-    """Within `screen`: whether this foreign key is null or matches no parent row."""
-    return F.col(f"_lacks_{foreign_key}")
+    """Within `screened`: whether this foreign key is null or matches no parent row."""
+    return F.col(foreign_key).isNull() | F.col(f"_lacks_{foreign_key}")
 
 
 def link_rules(spec: TableSpec) -> dict[str, Column]:
@@ -57,80 +77,153 @@ def link_rules(spec: TableSpec) -> dict[str, Column]:
     return {f"no_parent:{name}": lacks_parent(name) for name in spec.parents}
 
 
-def screen_by_schema(
-    rows: DataFrame, spec: TableSpec, parents: Tables, like: DataFrame
-) -> DataFrame:
-    """Screen distinct rows by every constraint that their table declares."""
+def row_rules(spec: TableSpec) -> dict[str, Column]:
+    """Every declared constraint that a row can break without regard to the table's other rows."""
     by_column = {
         "required": constraints.missing_values(spec),
         "enum": constraints.unlisted_values(spec),
         "width": constraints.overlong_values(spec),
     }
     rules = {f"{kind}:{c}": bad for kind, found in by_column.items() for c, bad in found.items()}
-    rules |= constraints.failed_checks(spec) | link_rules(spec)
-    screened = screen(rows, spec, parents, rules, like)
-    if spec.event_time:
-        # Events with equal keys are copies, so distinct ones cannot collide.
-        return screened
-
-    uniqueness = [Unique("primary_key", tuple(spec.key)), *spec.unique]
-    broken = F.sort_array(F.collect_set(F.concat(F.lit("unique:"), "rule_name")))
-    collisions = (
-        constraints.shared_values(rows, spec, uniqueness, like)
-        .groupBy("row_key")
-        .agg(broken.alias("collisions"))
-    )
-    reasons = F.concat(REASONS, F.coalesce("collisions", F.array()))
-    return (
-        screened.select("*", constraints.row_key(spec))
-        .join(collisions, "row_key", "left")
-        .select(*rows.columns, reasons.alias(REASONS))
-    )
+    return rules | constraints.failed_checks(spec) | link_rules(spec)
+
 
+@contextmanager
+def screened(
+    rows: DataFrame,
+    spec: TableSpec,
+    parents: Tables,
+    rules: Mapping[str, Column],
+    unique: Sequence[Unique] = (),
+) -> Iterator[DataFrame]:
+    """The rows with `reasons`: the names of the rules that each breaks, in the order given.
 
-def admit(transaction: Transaction, spec: TableSpec, screened: DataFrame) -> None:
-    """Append the acceptable rows to their table and the others to its quarantine."""
+    A rule is a condition that is true for a bad row, and may use `lacks_parent`. A row breaks one
+    of the `unique` rules if it collides with a different row here or in its table among `parents`.
+    """
+    suspects = [_missing_parents(rows, spec, parents)] if spec.parents else []
+    if unique:
+        suspects.append(_contested_values(rows, parents.raw(spec.name), unique))
+    with staged(union_all(suspects)) as found:
+        marked = rows
+        for name in spec.parents:
+            missing = found.where(F.col("foreign_key") == name).select("id")
+            marked = is_listed(marked, F.col(name), missing, f"_lacks_{name}")
+        for rule in sorted(unique, key=lambda rule: rule.name):
+            contested = found.where(F.col("rule_name") == rule.name).select("value")
+            flag = f"_shares_{rule.name}"
+            marked = is_listed(marked, constraints.unique_value(rule), contested, flag)
+            rules = {**rules, f"unique:{rule.name}": F.col(flag)}
+        yield marked.select(*rows.columns, names_where(rules).alias(REASONS))
+
+
+def screened_by_schema(
+    rows: DataFrame, spec: TableSpec, stored: Tables
+) -> AbstractContextManager[DataFrame]:
+    """Screen rows by every constraint that their table declares."""
+    # Events with equal keys are copies, so different ones cannot collide.
+    unique = [] if spec.event_time else [Unique("primary_key", tuple(spec.key)), *spec.unique]
+    return screened(rows, spec, stored, row_rules(spec), unique)
+
+
+def admit(
+    transaction: Transaction, spec: TableSpec, rows: DataFrame, delivery: int | None = None
+) -> Admitted:
+    """Append one copy of each screened row: to its table if acceptable, else to the quarantine."""
     declare_with_quarantine(transaction, spec)
-    is_acceptable = F.size(REASONS) == 0
-    with staged(screened) as rows:
-        outputs = {
-            spec.name: rows.where(is_acceptable).drop(REASONS),
-            quarantine_of(spec): rows.where(~is_acceptable),
-        }
-        run_concurrently(transaction.spark, lambda t: transaction.append(t, outputs[t]), outputs)
+    reasons, observation = F.col(REASONS), Observation()
+    is_acceptable = F.size(reasons) == 0
+    outcome = (
+        F.when(is_acceptable, "inserted")
+        .when(F.exists(reasons, lambda name: ~name.rlike("^(unique|no_parent):")), "bad_value")
+        .when(F.exists(reasons, lambda name: name.startswith("unique:")), "not_unique")
+        .otherwise("no_parent")
+    )
+    counts = [
+        total("count").alias("rows_read"),
+        total(F.col("count") - 1).alias("rows_repeated"),
+        *[F.count_if(outcome == name).alias(name) for name in Admitted._fields[2:]],
+    ]
+
+    def once_and_counted(clustered: DataFrame) -> DataFrame:
+        distinct = clustered.groupBy(*clustered.columns).count().observe(observation, *counts)
+        return distinct.drop("count").withColumn(DELIVERY, F.lit(delivery).cast("int"))
+
+    table = F.when(is_acceptable, spec.name).otherwise(quarantine_of(spec))
+    transaction.deal([spec.name, quarantine_of(spec)], rows, table, once_and_counted)
+    return Admitted(**observation.get)
 
 
 def declare_with_quarantine(transaction: Transaction, spec: TableSpec) -> None:
     """Start a table and its quarantine, empty, unless they exist."""
     transaction.declare(spec.name, spec.columns, layout_of(spec))
-    declare_quarantine(transaction, spec)
-
-
-def declare_quarantine(transaction: Transaction, spec: TableSpec) -> None:
-    """Start a table's quarantine, empty, unless it exists."""
-    columns = {**spec.columns, REASONS: "array<string>"}
-    transaction.declare(quarantine_of(spec), columns, Layout(spec.event_time))
+    columns = {**spec.columns, REASONS: "array<string>", DELIVERY: "int"}
+    transaction.declare(quarantine_of(spec), columns, transaction.layout(spec.name))
 
 
 def empty_out(transaction: Transaction, spec: TableSpec) -> None:
-    """Leave a table and its quarantine without rows."""
-    transaction.drop(spec.name)
-    transaction.drop(quarantine_of(spec))
+    """Leave a table and its quarantine without rows, and forget what was done to them."""
+    records = _SUBSCRIPTION_RECORDS if spec.name == "user_subscription" else ()
+    for name in (spec.name, quarantine_of(spec), DELIVERY_LOG, *records):
+        transaction.drop(name)
     declare_with_quarantine(transaction, spec)
 
 
-def unseen(events: DataFrame, spec: TableSpec, snapshot: Snapshot, *tables: str) -> DataFrame:
-    """One copy of each event whose id is in none of the given tables.
+def unseen(rows: DataFrame, spec: TableSpec, snapshot: Snapshot, *tables: str) -> DataFrame:
+    """One copy of each row that is in none of the given tables; events are compared by id.
 
-    A copy has the time of its original, so only the ids of the delivery's own months are read.
-    Those are first cut down to the delivered ids, so that a small delivery is joined with a small
-    table and the stored ids need not be sorted.
+    The stored rows are first cut down to the delivered keys, so that a small delivery is joined
+    with a small table and the stored rows need not be sorted.
     """
-    delivered = events.distinct()
+    delivered = rows.distinct()
     tables = [name for name in tables if name in snapshot and snapshot.folders(name)]
     if not tables:
         return delivered
-    months = [NO_MONTH, *events.agg(F.collect_set(month_of(spec.event_time))).first()[0]]
-    stored = union_all(snapshot.read(name, months).select(*spec.key) for name in tables)
-    seen = stored.join(delivered.select(*spec.key), spec.key, "left_semi")
-    return delivered.join(seen, spec.key, "left_anti")
+    if spec.event_time:
+        stored = _ids_near(rows, spec, snapshot, tables)
+    else:
+        stored = union_all(snapshot.read(name).select(*spec.columns) for name in tables)
+
+    # Structs, unlike columns, are equal where both hold a null.
+    def boxed(table: DataFrame) -> DataFrame:
+        return table.withColumn("_row", F.struct(*stored.columns))
+
+    seen = boxed(stored).join(boxed(delivered).select("_row"), "_row", "left_semi")
+    return boxed(delivered).join(seen.select("_row"), "_row", "left_anti").drop("_row")
+
+
+def _ids_near(
+    events: DataFrame, spec: TableSpec, snapshot: Snapshot, tables: Sequence[str]
+) -> DataFrame:
+    """A copy has the time of its original, so only the delivery's days and id range are read."""
+    (key,), time = spec.key, spec.event_time
+    found, lowest, highest = events.agg(F.collect_set(day_of(time)), F.min(key), F.max(key)).first()
+    days = Days(found)
+    is_among = F.col(key).between(lowest, highest) | F.col(key).isNull()
+
+    def ids(name: str) -> DataFrame:
+        stored = snapshot.read(name, [NO_MONTH, *days.months])
+        day = EVENT_DAY if EVENT_DAY in stored.columns else time
+        return stored.where(is_among & (days.touch(day) | F.col(day).isNull())).select(key)
+
+    return union_all(map(ids, tables))
+
+
+def _missing_parents(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+    """Each `id` that a `foreign_key` of the rows holds and its parent table lacks."""
+
+    def ids(table: DataFrame, names: Sequence[str]) -> DataFrame:
+        return table.unpivot([], list(names), "foreign_key", "id")
+
+    known = union_all(ids(parents.rows(parent), [name]) for name, parent in spec.parents.items())
+    used = ids(rows, spec.parents).where("id IS NOT NULL").distinct()
+    # An anti join could be moved ahead of the step that reduces a hot key to one row.
+    matched = used.join(known.withColumn("is_known", F.lit(True)), used.columns, "left")
+    return matched.where("is_known IS NULL").drop("is_known")
+
+
+def _contested_values(rows: DataFrame, stored: DataFrame, rules: Sequence[Unique]) -> DataFrame:
+    """Each `rule_name` and `value` that two different rows hold, not both of them stored."""
+    new, old = (constraints.unique_values(table, rules) for table in (rows.distinct(), stored))
+    holders = new.union(old.join(new, new.columns, "left_semi")).groupBy(*new.columns).count()
+    return holders.where("count > 1").drop("count")

@@ -5,20 +5,31 @@ from pyspark.sql import functions as F
 
 from marginkit.functions.columns import any_of, names_where
 from marginkit.functions.dates import month_of
-from marginkit.operators.combine import union_all
+from marginkit.operators.combine import is_listed, union_all
 from marginkit.operators.sliced_window import Next, RunningTotal, SlicedWindow
 from marginkit.quality.constraints import unlisted_values
-from marginkit.sources.schema import SUBSCRIPTION_CHANGE, USER_SUBSCRIPTION
+from marginkit.session import run_concurrently
+from marginkit.sources.schema import SUBSCRIPTION_CHANGE, USER, USER_SUBSCRIPTION, WAREHOUSE_TABLES
 from marginkit.sources.scratch import staged
-from marginkit.sources.store import Layout, Store, Transaction
-from marginkit.sources.tables import Source, open_tables
-from marginkit.warehouse.admission import REASONS, declare_quarantine, quarantine_of, unseen
+from marginkit.sources.store import NO_MONTH, Layout, Snapshot, Store, Transaction
+from marginkit.sources.tables import Source, Warehouse, open_tables
+from marginkit.views.publish import publish_views
+from marginkit.views.subscriptions import END, START
+from marginkit.warehouse.admission import (
+    LAST_CHANGES,
+    REASONS,
+    layout_of,
+    quarantine_of,
+    row_rules,
+    screened,
+    unseen,
+)
+from marginkit.warehouse.loading import load_all_tables
 
-# The newest entry of each subscription. A delete stays as an entry, so that an older change which
-# arrives later cannot revive the row.
-STATE_TABLE = "subscription_state"
 HISTORY_TABLE = "subscription_history"
 
+_TABLE = USER_SUBSCRIPTION.name
+_QUARANTINE = quarantine_of(SUBSCRIPTION_CHANGE)
 _KEY = "subscription_id"
 _VALUES = [name for name in USER_SUBSCRIPTION.columns if name != _KEY]
 # Both are null for a starting row, which so sorts before every change.
@@ -26,24 +37,61 @@ _ORDER = ["changed_at", "change_id"]
 
 
 def merge_subscription_changes(spark: SparkSession, source: Source, *, target: str) -> DataFrame:
-    """Merge the source's changes, as one batch, into the subscriptions stored at `target`.
+    """Merge the source's changes, as one batch, into `user_subscription` of the store at `target`.
 
-    The first call starts from the source's subscriptions. The latest change to a subscription
-    wins, then the highest change id, so batches may come in any order and any number of times.
-    Changes without a subscription or of an unknown type are quarantined. Returns the current
-    subscriptions, each with the id of its last change.
+    A store without that table starts from the source's. The latest change to a subscription wins,
+    then the highest change id, so batches may come in any order and any number of times. Changes
+    without a subscription or of an unknown type are quarantined, and no other constraint is
+    checked; `maintain_live_views` checks them all. Returns the current subscriptions, each with
+    the id of its last change.
     """
     tables = open_tables(spark, source)
-    changes = tables.raw(SUBSCRIPTION_CHANGE.name)
     with Store(spark, target).transaction() as transaction:
-        if STATE_TABLE not in transaction:
-            start = _entries(tables.rows(USER_SUBSCRIPTION.name), changes.limit(0))
-            transaction.replace(STATE_TABLE, _filed(start), Layout("filed_under"))
-        _quarantine_unusable(transaction, changes)
-        with staged(_filed(_newest(_change_entries(changes)))) as incoming:
-            _merge(transaction, incoming)
-    current = transaction.read(STATE_TABLE).where("NOT is_delete")
-    return current.select(_KEY, *_VALUES, F.col("change_id").alias("last_change_id"))
+        if _TABLE not in transaction:
+            transaction.replace(_TABLE, tables.rows(_TABLE), layout_of(USER_SUBSCRIPTION))
+        changes = _not_refused_before(transaction, tables.raw(SUBSCRIPTION_CHANGE.name))
+        _apply(transaction, changes.withColumn(REASONS, names_where(_unusable())))
+    return transaction.read(_TABLE).join(_last_change_ids(transaction), _KEY, "left")
+
+
+def maintain_live_views(spark: SparkSession, source: Source, *, target: str) -> DataFrame:
+    """Merge the source's changes, as one batch, into a loaded warehouse under its constraints.
+
+    An empty store is first set up from the source's tables.
+
+    Besides the unusable changes, those are refused that would write a row which the load rejects,
+    or delete a subscription that has a payment. A refusal is final. The others compete as in
+    `merge_subscription_changes`, and the views are then published anew. Returns the subscriptions
+    that the views show, each with the id of its last change and its number of refused ones.
+    """
+    tables, store = open_tables(spark, source), Store(spark, target)
+    tables.verify([SUBSCRIPTION_CHANGE])
+    kind = F.col("change_type")
+    writes, deletes = kind.isin("insert", "update"), kind == "delete"
+    rules = {name: writes & bad for name, bad in row_rules(USER_SUBSCRIPTION).items()}
+    rules |= _unusable() | {"has_payment": deletes & F.col("is_paid")}
+    with store.transaction() as transaction:
+        if not transaction.names:
+            tables.verify(WAREHOUSE_TABLES)
+            load_all_tables(transaction, tables)
+        loaded, delivered = Warehouse(transaction), tables.raw(SUBSCRIPTION_CHANGE.name)
+        paid = loaded.raw("payment").join(delivered.where(deletes), _KEY, "left_semi")
+        with (
+            staged(_not_refused_before(transaction, delivered)) as changes,
+            staged(paid.select(_KEY).distinct()) as protected,
+        ):
+            changes = is_listed(changes, F.col(_KEY), protected, "is_paid")
+            with screened(changes, USER_SUBSCRIPTION, loaded, rules) as judged:
+                _apply(transaction, judged.drop("is_paid"))
+    publish_views(spark, store)
+    refusals = transaction.read(_QUARANTINE).groupBy(_KEY).count().toDF(_KEY, "refused_changes")
+    return (
+        spark.table("vw_subscription_enriched")
+        .select(_KEY, USER, "plan_price_id", "plan_name", "plan_status", START, END, "next_renewal")
+        .join(_last_change_ids(transaction), _KEY, "left")
+        .join(refusals, _KEY, "left")
+        .fillna({"refused_changes": 0})
+    )
 
 
 def subscription_version_history(
@@ -93,30 +141,50 @@ def _entries(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all([_change_entries(changes), starting])
 
 
-def _filed(entries: DataFrame) -> DataFrame:
-    """File entries by the start of their period: changes mostly concern the recent ones."""
-    return entries.withColumn("filed_under", F.coalesce("plan_start_date", "changed_at"))
+def _not_refused_before(transaction: Transaction, changes: DataFrame) -> DataFrame:
+    return unseen(changes, SUBSCRIPTION_CHANGE, transaction, _QUARANTINE)
 
 
-def _newest(entries: DataFrame) -> DataFrame:
-    entry = F.struct(*_ORDER, *[name for name in entries.columns if name not in (_KEY, *_ORDER)])
-    return entries.groupBy(_KEY).agg(F.max(entry).alias("entry")).select(_KEY, "entry.*")
+def _last_change_ids(snapshot: Snapshot) -> DataFrame:
+    last = F.max(F.struct(*_ORDER))["change_id"].alias("last_change_id")
+    return snapshot.read(LAST_CHANGES).groupBy(_KEY).agg(last)
 
 
-def _quarantine_unusable(transaction: Transaction, changes: DataFrame) -> None:
-    quarantine = quarantine_of(SUBSCRIPTION_CHANGE)
-    declare_quarantine(transaction, SUBSCRIPTION_CHANGE)
-    unusable = changes.where(any_of(_unusable().values()))
-    new = unseen(unusable, SUBSCRIPTION_CHANGE, transaction, quarantine)
-    transaction.append(quarantine, new.withColumn(REASONS, names_where(_unusable())))
+def _apply(transaction: Transaction, judged: DataFrame) -> None:
+    """Quarantine the changes with reasons, and apply those others that are newer than all before.
 
-
-def _merge(transaction: Transaction, incoming: DataFrame) -> None:
+    Every applied change is recorded, a delete too, so an older one that comes later does nothing.
+    """
+    columns, by_time = SUBSCRIPTION_CHANGE.columns, Layout("changed_at")
+    transaction.declare(_QUARANTINE, {**columns, REASONS: "array<string>"}, by_time)
+    transaction.declare(LAST_CHANGES, {name: columns[name] for name in (_KEY, *_ORDER)}, by_time)
+    is_accepted = F.size(REASONS) == 0
+    with staged(judged) as changes:
+        transaction.append(_QUARANTINE, changes.where(~is_accepted))
+        entries = _change_entries(changes.where(is_accepted))
+        applied = transaction.read(LAST_CHANGES).join(entries, _KEY, "left_semi")
+        # A change that comes again ties with its own record, and the record wins.
+        ranked = F.struct(*_ORDER, "is_record", "is_delete", *_VALUES)
+        winners = (
+            union_all([entries, applied.withColumn("is_record", F.lit(True))])
+            .groupBy(_KEY)
+            .agg(F.max(ranked).alias("newest"))
+            .select(_KEY, "newest.*")
+            .where("is_record IS NULL")
+        )
+        with staged(winners) as winners:
+            _rewrite(transaction, winners)
+
+
+def _rewrite(transaction: Transaction, winners: DataFrame) -> None:
     """Rewrite only the months that hold, or will hold, a changed subscription."""
-    contested = transaction.read(STATE_TABLE).join(incoming, _KEY, "left_semi")
-    affected = contested.unionByName(incoming).agg(F.collect_set(month_of("filed_under")))
-    months = affected.first()[0]
-    stored = transaction.read(STATE_TABLE, months)
-    winners = _newest(stored.join(incoming, _KEY, "left_semi").unionByName(incoming))
-    untouched = stored.join(incoming, _KEY, "left_anti")
-    transaction.replace_months(STATE_TABLE, untouched.unionByName(winners), months)
+    written = winners.where("NOT is_delete").select(_KEY, *_VALUES)
+    replaced = transaction.read(_TABLE).join(winners, _KEY, "left_semi")
+    affected = replaced.unionByName(written).select(month_of(START)).distinct().collect()
+    months = [month or NO_MONTH for (month,) in affected]
+    untouched = transaction.read(_TABLE, months).join(winners, _KEY, "left_anti")
+    writes = [
+        lambda: transaction.replace_months(_TABLE, untouched.unionByName(written), months),
+        lambda: transaction.append(LAST_CHANGES, winners.select(_KEY, *_ORDER)),
+    ]
+    run_concurrently(transaction.spark, lambda write: write(), writes)

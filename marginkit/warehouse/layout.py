@@ -1,6 +1,7 @@
 """The file layout that does the work of indexes on the event tables, and its upkeep."""
 
 from collections import Counter
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from marginkit.sources.store import Store, Transaction, month_of_folder
 from marginkit.sources.tables import Source, open_tables
 from marginkit.warehouse.admission import layout_of
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 def write_month_partitioned(
     spark: SparkSession, source: Source, *, target: str | None = None
@@ -43,15 +46,19 @@ def write_month_partitioned(
     )
 
 
-def compact(transaction: Transaction, max_pieces: int = 8) -> list[str]:
+def compact(
+    transaction: Transaction, max_pieces: int = 8, folds: Mapping[str, Fold] | None = None
+) -> list[str]:
     """Rewrite each month that appends have left in more than `max_pieces` folders.
 
-    Returns the names of the tables that changed; their rows stay the same.
+    Returns the names of the tables that changed. Their rows stay the same, unless `folds` has a
+    function that merges a table's entries.
     """
     compacted = []
     for name in [name for name in transaction.names if transaction.layout(name).by_month_of]:
         pieces = Counter(map(month_of_folder, transaction.folders(name)))
         if months := [month for month, count in pieces.items() if count > max_pieces]:
-            transaction.replace_months(name, transaction.read(name, months), months)
+            fold, rows = (folds or {}).get(name), transaction.read(name, months)
+            transaction.replace_months(name, fold(rows) if fold else rows, months)
             compacted.append(name)
     return compacted

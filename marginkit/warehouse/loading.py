@@ -4,32 +4,46 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginkit.session import run_concurrently
+from marginkit.session import Result, run_concurrently
+from marginkit.sources.literals import literal_table
 from marginkit.sources.schema import ACTIVITY_TABLES, WAREHOUSE_TABLES, TableSpec
 from marginkit.sources.store import Store, Transaction
 from marginkit.sources.tables import HAS_REPEATS, Source, Tables, Warehouse, open_tables
 from marginkit.views.publish import publish_views
 from marginkit.warehouse.admission import (
+    Admitted,
     admit,
     declare_with_quarantine,
     empty_out,
     link_rules,
     quarantine_of,
-    screen,
-    screen_by_schema,
+    screened,
+    screened_by_schema,
 )
 from marginkit.warehouse.profiles import count_rows
 
 
-def load_all_tables(transaction: Transaction, raw: Tables) -> None:
+def parents_first(
+    spark: SparkSession, load: Callable[[TableSpec], Result], specs: Sequence[TableSpec]
+) -> list[Result]:
+    """Load each table after its parents; tables that do not wait for each other load together."""
+
+    def is_child(spec: TableSpec, other: TableSpec) -> bool:
+        return other.name in spec.parents.values()
+
+    return run_concurrently(spark, load, specs, waits_for=is_child)
+
+
+def load_all_tables(transaction: Transaction, raw: Tables) -> list[Admitted]:
     """Replace the eleven tables by the distinct raw rows that satisfy every constraint."""
 
-    def screened(spec: TableSpec) -> DataFrame:
-        delivered = raw.raw(spec.name)
-        return screen_by_schema(delivered.distinct(), spec, Warehouse(transaction), delivered)
+    def replace(spec: TableSpec) -> Admitted:
+        empty_out(transaction, spec)
+        with screened_by_schema(raw.raw(spec.name), spec, Warehouse(transaction)) as rows:
+            return admit(transaction, spec, rows)
 
-    _replace_tables(transaction, WAREHOUSE_TABLES, screened)
     transaction.notes.pop(HAS_REPEATS, None)
+    return parents_first(transaction.spark, replace, WAREHOUSE_TABLES)
 
 
 def setup_warehouse(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -43,21 +57,15 @@ def setup_warehouse(spark: SparkSession, source: Source, *, target: str | None =
     raw, store = open_tables(spark, source), Store(spark, target)
     raw.verify(WAREHOUSE_TABLES)
     with store.transaction() as transaction:
-        load_all_tables(transaction, raw)
+        outcomes = load_all_tables(transaction, raw)
     publish_views(spark, store)
-    counts = count_rows(
-        WAREHOUSE_TABLES,
-        rows_read=lambda spec: raw.raw(spec.name),
-        rows_rejected=lambda spec: transaction.read(quarantine_of(spec)),
-        rows_loaded=lambda spec: transaction.read(spec.name),
-    )
-    return counts.selectExpr(
-        "table_name",
-        "rows_read",
-        "rows_read - rows_rejected - rows_loaded AS rows_repeated",
-        "rows_rejected",
-        "rows_loaded",
-    )
+    counts = [
+        (spec.name, n.rows_read, n.rows_repeated, n.bad_value + n.not_unique + n.no_parent)
+        for spec, n in zip(WAREHOUSE_TABLES, outcomes)
+    ]
+    schema = "table_name string, rows_read bigint, rows_repeated bigint, rows_rejected bigint"
+    written = count_rows(WAREHOUSE_TABLES, rows_loaded=lambda spec: transaction.read(spec.name))
+    return literal_table(spark, counts, schema).join(written, "table_name")
 
 
 def reload_activity_tables(spark: SparkSession, source: Source, *, target: str) -> DataFrame:
@@ -73,32 +81,17 @@ def reload_activity_tables(spark: SparkSession, source: Source, *, target: str)
         for spec in ACTIVITY_TABLES:
             declare_with_quarantine(transaction, spec)
         before = {spec.name: transaction.read(spec.name) for spec in ACTIVITY_TABLES}
-        loaded = Warehouse(transaction)
-        _replace_tables(
-            transaction,
-            ACTIVITY_TABLES,
-            lambda s: screen(raw.rows(s.name), s, loaded, link_rules(s), like=raw.raw(s.name)),
-        )
+
+        def replace(spec: TableSpec) -> None:
+            empty_out(transaction, spec)
+            loaded = Warehouse(transaction)
+            with screened(raw.raw(spec.name), spec, loaded, link_rules(spec)) as rows:
+                admit(transaction, spec, rows)
+
+        parents_first(spark, replace, ACTIVITY_TABLES)
     return count_rows(
         ACTIVITY_TABLES,
         rows_before=lambda spec: before[spec.name],
         rows_after=lambda spec: transaction.read(spec.name),
         rows_rejected=lambda spec: transaction.read(quarantine_of(spec)),
     )
-
-
-def _replace_tables(
-    transaction: Transaction,
-    specs: Sequence[TableSpec],
-    screened: Callable[[TableSpec], DataFrame],
-) -> None:
-    """Write each table after its parents; tables that do not wait for each other load together."""
-
-    def replace(spec: TableSpec) -> None:
-        empty_out(transaction, spec)
-        admit(transaction, spec, screened(spec))
-
-    def is_child(spec: TableSpec, other: TableSpec) -> bool:
-        return other.name in spec.parents.values()
-
-    run_concurrently(transaction.spark, replace, specs, waits_for=is_child)

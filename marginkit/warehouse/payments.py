@@ -9,6 +9,7 @@ from marginkit.functions.money import CASH
 from marginkit.operators.combine import union_all
 from marginkit.quality.constraints import failed_checks, missing_values, unlisted_values
 from marginkit.sources.schema import PAYMENT
+from marginkit.sources.scratch import staged
 from marginkit.sources.store import Store
 from marginkit.sources.tables import Source, open_tables
 from marginkit.warehouse.admission import (
@@ -16,7 +17,7 @@ from marginkit.warehouse.admission import (
     admit,
     lacks_parent,
     quarantine_of,
-    screen,
+    screened,
     unseen,
 )
 
@@ -40,9 +41,12 @@ def append_payments(spark: SparkSession, source: Source, *, target: str) -> Data
         "missing_value": any_of(missing_values(PAYMENT).values()),
     }
     delivery, outputs = tables.raw(PAYMENT.name), (PAYMENT.name, quarantine_of(PAYMENT))
-    with Store(spark, target).transaction() as transaction:
-        new = unseen(delivery, PAYMENT, transaction, *outputs)
-        admit(transaction, PAYMENT, screen(new, PAYMENT, tables, rules, like=delivery))
+    with (
+        Store(spark, target).transaction() as transaction,
+        staged(unseen(delivery, PAYMENT, transaction, *outputs)) as new,
+        screened(new, PAYMENT, tables, rules) as judged,
+    ):
+        admit(transaction, PAYMENT, judged)
     return (
         union_all(map(transaction.read, outputs))
         .groupBy(

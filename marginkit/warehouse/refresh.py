@@ -1,34 +1,39 @@
-"""Keeping monthly user profitability as a stored table that only new events are added to."""
+"""Keeping monthly user profitability as a stored table that new events are added to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.money import USER_MONTH_AMOUNT
 from marginkit.operators.combine import union_all
-from marginkit.sources.schema import EVENT_TABLES, USER
+from marginkit.sources.schema import EVENT_TABLES, USER, TableSpec
 from marginkit.sources.scratch import staged
 from marginkit.sources.store import Layout, Store, Transaction
 from marginkit.sources.tables import Frames, Source, Tables, open_tables
 from marginkit.views.monthly import (
     PROFIT_COLUMNS,
     USER_MONTH,
+    event_measures,
     published_profit_columns,
-    user_month_totals,
+    sum_by_user_month,
     with_profit,
 )
 
 PROFITABILITY_TABLE = "monthly_user_profitability"
-# The note that holds the number of loads so far and the highest loaded id of each event table.
+# The note that holds the number and names of the loads, and each event table's highest loaded id.
 PROGRESS_NOTE = "profitability_progress"
 
-_MEASURES = ("subscription_revenue", "requests", "characters", "impressions")
+_MEASURES = ("subscription_revenue", "requests", "characters", "impressions", "checksum")
 _COLUMNS = {
     USER: "bigint",
     "month_ref": "date",
     "requests": "bigint",
     "characters": "bigint",
     "impressions": "bigint",
+    "checksum": "decimal(38,0)",
     **PROFIT_COLUMNS,
     "written_by_load": "int",
     "profit_before_load": USER_MONTH_AMOUNT,
@@ -36,28 +41,39 @@ _COLUMNS = {
 
 
 def refresh_profitability_table(
-    spark: SparkSession, source: Source, *, target: str, costs: CostModel = DEFAULT_COSTS
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str,
+    load: str | None = None,
+    audit: bool = True,
+    costs: CostModel = DEFAULT_COSTS,
 ) -> DataFrame:
-    """Add the events that arrived since the last load to the table stored at `target`.
+    """Bring the table stored at `target` up to date with the source, which holds all events so far.
+
+    Events with ids above each table's mark are added to the stored sums. They may be late; only
+    months that get one are rewritten. The table keeps unrounded sums, so it always equals
+    `monthly_user_profitability` for non-null users. Marks and rows are published together, so a
+    stopped load is simply run again.
 
-    Event ids follow arrival, so the new events are those above each source's mark. They may be
-    late and restate earlier months; only months that get one are rewritten. The table keeps the
-    unrounded sums, so it always equals `monthly_user_profitability` for non-null users. Marks and
-    rows are published together, so a stopped load is simply run again.
+    Returns the table with `previous_profit`: a row's profit before the last load, null if new.
 
-    Returns the table with `previous_profit`: a row's profit before the last load that brought
-    anything, null if the row is new.
+    Args:
+        load: A name for this load. A new name counts as a load even if nothing has arrived, and
+            one used before changes nothing. Without a name, a load counts if it brings anything.
+        audit: Compare the events at or below the marks with a checksum of those loaded, and work
+            out anew each month that differs: after a late low id, a reseed or a changed
+            subscription. This reads all history. Turn it off only where none of those can occur.
     """
     tables = open_tables(spark, source)
     with Store(spark, target).transaction() as transaction:
         transaction.declare(PROFITABILITY_TABLE, _COLUMNS, Layout("month_ref"))
-        progress = transaction.notes.setdefault(PROGRESS_NOTE, {"loads": 0, "marks": {}})
-        arrived = _above_marks(tables, progress["marks"])
-        if marks := _highest_ids(arrived):
-            progress["loads"] += 1
-            progress["marks"] |= marks
-            with staged(user_month_totals(arrived).where(F.col(USER).isNotNull())) as added:
-                _add_totals(transaction, added, progress["loads"], costs)
+        start = {"loads": 0, "names": [], "marks": {}}
+        progress = transaction.notes.setdefault(PROGRESS_NOTE, start)
+        if load not in progress["names"]:
+            has_changed = _load(transaction, tables, progress, audit, costs)
+            progress["names"] += [load] if load else []
+            progress["loads"] += bool(load or has_changed)
     previous_profit = F.when(
         F.col("written_by_load") == progress["loads"], F.col("profit_before_load")
     ).otherwise(F.col("estimated_profit"))
@@ -65,13 +81,44 @@ def refresh_profitability_table(
     return table.select(*published_profit_columns(), previous_profit.alias("previous_profit"))
 
 
-def _above_marks(tables: Tables, marks: dict[str, int]) -> Tables:
-    """The unloaded events. Their files are listed here, once, so marks and sums see the same."""
-    frames = {"user_subscription": tables.rows("user_subscription")}
-    for spec in EVENT_TABLES:
-        is_new = F.col(*spec.key) > marks[spec.name] if spec.name in marks else F.lit(True)
-        frames[spec.name] = tables.raw(spec.name).where(is_new)
-    return Frames(tables.spark, frames)
+def _load(
+    transaction: Transaction, tables: Tables, progress: dict, audit: bool, costs: CostModel
+) -> bool:
+    """Write what is new and move the marks; tell whether there was anything."""
+    marks = dict(progress["marks"])
+
+    def is_new(spec: TableSpec) -> Column:
+        return F.col(*spec.key) > marks[spec.name] if spec.name in marks else F.lit(True)
+
+    arrived, earlier = _events_where(tables, is_new), _events_where(tables, lambda s: ~is_new(s))
+    stale = _stale_months(transaction, earlier) if audit and marks else []
+    progress["marks"] |= _highest_ids(arrived)
+    if progress["marks"] == marks and not stale:
+        return False
+    recounted = [_measures(earlier).where(F.col("month_ref").isin(stale))] if stale else []
+    with staged(sum_by_user_month(_measures(arrived), *recounted)) as added:
+        _add_totals(transaction, added, stale, progress["loads"] + 1, costs)
+    return True
+
+
+def _events_where(tables: Tables, condition: Callable[[TableSpec], Column]) -> Tables:
+    frames = {spec.name: tables.raw(spec.name).where(condition(spec)) for spec in EVENT_TABLES}
+    chosen = Frames(tables.spark, frames | {"user_subscription": tables.rows("user_subscription")})
+    chosen.has_repeats = tables.has_repeats
+    return chosen
+
+
+def _measures(tables: Tables) -> DataFrame:
+    """What each event adds to its user's month, and to that month's checksum."""
+    measures = union_all(event_measures(tables)).where(F.col(USER).isNotNull()).fillna(0)
+    return measures.withColumn("checksum", F.xxhash64(*measures.columns).cast("decimal(20,0)"))
+
+
+def _stale_months(transaction: Transaction, earlier: Tables) -> list[date]:
+    loaded = transaction.read(PROFITABILITY_TABLE).select("month_ref", -F.col("checksum"))
+    both = _measures(earlier).select("month_ref", "checksum").union(loaded)
+    differences = both.groupBy("month_ref").agg(F.sum("checksum").alias("difference"))
+    return [month for month, _ in differences.where("difference != 0").collect()]
 
 
 def _highest_ids(tables: Tables) -> dict[str, int]:
@@ -82,15 +129,21 @@ def _highest_ids(tables: Tables) -> dict[str, int]:
     return dict(ids.groupBy("source").max("id").collect())
 
 
-def _add_totals(transaction: Transaction, added: DataFrame, load: int, costs: CostModel) -> None:
-    months = added.agg(F.collect_set("month_ref")).first()[0]
+def _add_totals(
+    transaction: Transaction, added: DataFrame, stale: list[date], load: int, costs: CostModel
+) -> None:
+    """Add totals to the stored ones; of the `stale` months, only the previous profit is kept."""
+    months = [*added.agg(F.collect_set("month_ref")).first()[0], *stale]
+    stored = transaction.read(PROFITABILITY_TABLE, months)
+    is_sound = ~F.col("month_ref").isin(stale)
     restated = (
-        union_all([transaction.read(PROFITABILITY_TABLE, months), added])
+        union_all([stored.withColumns({m: F.when(is_sound, F.col(m)) for m in _MEASURES}), added])
         .groupBy(*USER_MONTH)
         .agg(
             *[F.sum(name).alias(name) for name in _MEASURES],
             F.max("estimated_profit").alias("profit_before_load"),
         )
+        .where("checksum IS NOT NULL")
         .transform(with_profit, costs)
         .withColumn("written_by_load", F.lit(load))
         .select(*[F.col(name).cast(kind) for name, kind in _COLUMNS.items()])

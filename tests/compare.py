@@ -1,10 +1,13 @@
 """Comparing Spark results with each other and with SQL run by DuckDB."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -56,3 +59,18 @@ def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
 def plan_of(result: DataFrame) -> str:
     """The text of a result's physical plan."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, how many rows its stages have read from files and have shuffled."""
+    context = spark.sparkContext._jsc.sc()
+    work, first = SimpleNamespace(), context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    # Spark soon forgets the stages that it skipped.
+    is_known = spark.sparkContext.statusTracker().getStageInfo
+    numbers = filter(is_known, range(first, context.dagScheduler().nextStageId()))
+    stages = list(map(context.statusStore().lastStageAttempt, numbers))
+    work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)

@@ -35,12 +35,14 @@ def records(table: str, rows) -> list[dict]:
     return [dict(zip(SPECS[table].columns, row, strict=True)) for row in rows]
 
 
-def deliver(folder, table: str, rows: list[dict]) -> None:
-    """Add one file to a table of an export."""
+def deliver(folder, table: str, rows: list[dict]) -> Path:
+    """Add one file to a table of an export, and return it."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in SPECS[table].columns.items()])
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{uuid4().hex}.parquet")
+    file = path / f"{uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, schema), file)
+    return file
 
 
 def write_export(folder, tables: Rows) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marginkit import models, open_tables
 from marginkit.definitions import definition, with_definitions
 from marginkit.functions.dates import instant
-from marginkit.models.recommendation import Priorities
+from marginkit.models.recommendation import FEE_FACTORS, Priorities
 from marginkit.sources.schema import SPECS
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.datasets import at, clean_tables, records
@@ -107,6 +107,14 @@ class TestPredictions:
         tables["user_subscription"] = [tables["user_subscription"][0] | period]
         assert_same_rows(models.churn_prediction(spark, export(tables)), [(1, True, 0.0)])
 
+    def test_history_from_three_years_back_is_learned(self, spark, export):
+        tables = clean_tables()
+        tables["user_subscription"] = [
+            row | {"plan_start_date": at(f"{year}-03-20"), "plan_end_date": at(f"{year}-04-20")}
+            for row, year in zip(tables["user_subscription"], (2025, 2022))
+        ]
+        assert_same_rows(models.churn_prediction(spark, export(tables)), [(1, True, 1.0)])
+
 
 class TestClusters:
     def test_groups_are_tight_stable_and_named_in_order(self, spark, realistic):
@@ -188,15 +196,17 @@ class TestRecommendation:
         priorities = Priorities(observed_months=2)
         menus = models.subscription_model_candidates(spark, market, priorities=priorities).collect()
         assert sorted(menu.menu_rank for menu in menus) == list(range(1, len(menus) + 1))
-        assert len(menus) > 100
+        assert len({menu[2:7] for menu in menus}) == len(menus) > 100
+        assert sum(menu.standard_requests is None for menu in menus) == len(FEE_FACTORS)
         for menu in menus:
             profit = retained = 0.0
             for requests in self.REQUESTS.values():
-                included = requests if menu.standard_requests is None else menu.standard_requests
-                bill = 13.99 * menu.fee_factor + min(
-                    menu.overage_price * max(requests - included, 0),
-                    menu.overage_price * max(requests - menu.ai_requests, 0) + menu.ai_surcharge,
-                )
+                extras = [0] if menu.standard_requests is None else []
+                tiers = (menu.standard_requests, 0), (menu.ai_requests, menu.ai_surcharge)
+                for included, surcharge in tiers:
+                    if included is not None:
+                        extras.append(surcharge + menu.overage_price * max(requests - included, 0))
+                bill = 13.99 * menu.fee_factor + min(extras)
                 lapse, paying = (0 if requests else 1 / 4) * (bill / 13.99) ** 1.5, 1.0
                 for _ in range(12):
                     profit += paying * (bill * 3 / 14 - 0.05 * requests) - 0.10
@@ -224,5 +234,37 @@ class TestRecommendation:
         assert standard_tier(0, 0, 1).monthly_fee < Decimal("13.99") < for_profit.monthly_fee
         assert (for_profit.included_requests, for_access.included_request_share) == (0, 1)
 
+    def test_a_market_worked_out_by_hand(self, spark, export):
+        """Long ago, a Pro user left after one busy month in three, and a Lite user after four."""
+        start, end, busy = at("2022-01-01"), at("2022-03-02"), at("2022-02-10")
+        tables = clean_tables()
+        tables["service_plan"] += records("service_plan", [(3, "Lite", True), (4, "Old", False)])
+        for plan in (3, 4):
+            price = {"plan_price_id": plan + 1, "plan_id": plan}
+            tables["plan_price"].append(tables["plan_price"][1] | price)
+        for grant in tables["plan_feature"]:
+            grant["daily_limit"] = 25
+        rows = {
+            "user_subscription": [
+                (1, 1, 2, start, end, None, "active"),
+                (2, 2, 4, start, at("2022-05-01"), None, "canceled"),
+                (3, 3, 5, start, end, None, "active"),
+            ],
+            "payment": [(n, n, Decimal("99.00"), "USD", start, "succeeded") for n in (1, 2, 3)],
+            "ai_request": [(n, 1, None, "feedback", 9_000, busy) for n in range(100)],
+        }
+        folder = export(tables | {name: records(name, own) for name, own in rows.items()})
+        greedy = Priorities(1, 0, 0, price_sensitivity=0)
+        pro, lite = models.recommend_subscription_model(spark, folder, priorities=greedy).collect()
+
+        # The usual 33 requests, at three times their cost of 0.10, stay below the highest surcharge
+        # of 10.00. So the user keeps to the metered tier, and pays 30.00 for the busy month.
+        assert (pro.tier, pro.users, pro.included_requests) == ("standard", 1, 0)
+        assert (pro.fee_factor, pro.overage_price) == (1.1, Decimal("0.30"))
+        assert float(pro.average_bill) == pytest.approx(13.99 * 1.1 + 10, abs=0.02)
+        assert (pro.included_request_share_today, pro.added_features) == (0.25, "")
+        assert lite.added_features == "assist_feedback, assist_suggestion"
+        assert lite.retention_today == pytest.approx((1 - (1 + 20 / 3) / 24) ** 12, abs=1e-6)
+
     def test_no_subscribers_give_no_tiers(self, spark, empty):
         assert models.recommend_subscription_model(spark, empty).collect() == []

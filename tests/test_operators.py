@@ -28,7 +28,7 @@ from marginkit.operators.sliced_window import (
 )
 from marginkit.operators.timeline import Events, Periods
 from marginkit.sources.literals import literal_table
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, measured, plan_of
 from tests.datasets import MICROSECOND, at
 
 # Spark's own remedies are turned off, so any balance is the operator's doing.
@@ -207,6 +207,30 @@ class TestIntervals:
         assert latest_covering(events, periods, "id").where("id = event").count() == n
 
 
+def test_open_ended_periods_are_not_copied_to_their_months(spark):
+    periods = spark.range(1_001).selectExpr(
+        "id",
+        "id % 500 AS key",
+        "make_timestamp_ntz(if(id = 1000, 9999, 2020 + id % 7), 1, 1, 0, 0, 0) AS start",
+        "if(id < 100, start + INTERVAL 1 YEAR, TIMESTAMP_NTZ '9999-12-31') AS end",
+    )
+    events = spark.range(1_500).selectExpr(
+        "id AS event",
+        "id % 500 AS key",
+        "make_timestamp_ntz(if(id % 4 = 0, 9999, 2019 + id % 9), 6, 1, 0, 0, 0) AS time",
+    )
+    timeline = Events(events, "event", "time"), Periods(periods, "key", "id", "start", "end")
+    pairs = events.join(periods, "key").where("time BETWEEN start AND end")
+    with measured(spark) as work:
+        found = join_covering(*timeline).select("event", "id").collect()
+    assert 0 < work.rows_shuffled < 10_000
+    assert_same_rows(found, pairs.select("event", "id"))
+    assert_same_rows(
+        latest_covering(*timeline, "id").select("event", "id"),
+        pairs.groupBy("event").agg(F.max(F.struct("start", "id"))["id"]),
+    )
+
+
 def test_a_gap_of_exactly_the_limit_continues_a_session(spark):
     gap, noon = timedelta(minutes=30), at("2025-01-31 12:00")
     spans = [

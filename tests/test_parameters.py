@@ -71,6 +71,9 @@ def test_quotas_can_follow_features_with_other_names(spark, export):
     tables = clean_tables()
     for grant in tables["plan_feature"]:
         grant["daily_limit"] = 0
+    assert analytics.quota_overage(spark, export(tables)).count() == 2
+    for feature in tables["feature"]:
+        feature["feature_name"] = feature["feature_name"].replace("assist_", "ai_")
     folder = export(tables)
     assert analytics.quota_overage(spark, folder).collect() == []
     assert_same_rows(

@@ -74,6 +74,17 @@ def test_compaction_keeps_the_rows_and_removes_no_file(store, days):
     assert files < set(Path(store.root).rglob("*.parquet"))
 
 
+def test_expiry_removes_only_its_own_folders_that_no_retained_state_uses(spark, store, days):
+    later_run, states = Store(spark, store.root), [store.snapshot()]
+    for _ in range(3):
+        with later_run.transaction() as transaction:
+            transaction.replace_months("days", days.where("id = 0"), [JANUARY])
+        states.append(later_run.snapshot())
+    later_run.expire(retained=2)
+    intact = [all(Path(folder).exists() for folder in state.folders("days")) for state in states]
+    assert intact == [True, False, True, True]
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark, days):
     folder = shared_folder(spark).removeprefix("file:")
     files = stage(days).inputFiles()

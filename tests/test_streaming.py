@@ -1,16 +1,22 @@
 """Streams end at the batch result, whatever the batches, the arrival order and the restarts."""
 
-from datetime import timedelta
+import os
+import time
+from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marginkit import Store, streaming, warehouse
 from marginkit.definitions import definition
+from marginkit.sources.schema import SPECS
 from marginkit.streaming.ai_requests import MonthlyAiCost
 from marginkit.warehouse.backup import back_up, restore
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, measured
 from tests.datasets import MICROSECOND, at, awkward_tables, clean_tables, deliver, records
 
 STREAMED_TABLES = {
@@ -52,6 +58,45 @@ def test_shuffled_overlapping_batches_with_a_stop(spark, export, target, stop_be
     assert_matches_sql(job(spark, folder, target=target), definition(name), folder)
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_old_files_and_the_ends_of_the_calendar_are_taken_in(spark, export, target, name):
+    tables, spec, job = clean_tables(), SPECS[STREAMED_TABLES[name]], getattr(streaming, name)
+    folder, sixty_days_ago = export(tables), time.time() - 60 * 86_400
+    job(spark, folder, target=target)
+    moments = [datetime.min, datetime.min + MINUTE, at("9999-12-31 23:59:59")]
+    late = [
+        row | {spec.key[0]: 100 + n, spec.event_time: moment, "context_length": 60_000}
+        for n, (row, moment) in enumerate(product(tables[spec.name], moments))
+    ]
+    os.utime(deliver(folder, spec.name, late), (sixty_days_ago, sixty_days_ago))
+    assert_matches_sql(job(spark, folder, target=target), definition(name), folder)
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_small_batch_reads_and_writes_little_of_its_month(spark, export, target, name):
+    tables, spec, job = clean_tables(), SPECS[STREAMED_TABLES[name]], getattr(streaming, name)
+    size, store = 120_000, Store(spark, target)
+
+    def event(n):
+        moment = MIDNIGHT + n * timedelta(days=27) / size
+        return tables[spec.name][n % 3] | {spec.key[0]: n, spec.event_time: moment}
+
+    def files():
+        snapshot = store.snapshot()
+        folders = [folder for table in snapshot.names for folder in snapshot.folders(table)]
+        return {file for folder in folders for file in Path(folder).glob("*.parquet")}
+
+    folder = export(tables | {spec.name: list(map(event, range(size)))})
+    job(spark, folder, target=target)
+    before = files()
+    deliver(folder, spec.name, [event(size), event(size + 1)])
+    with measured(spark) as work:
+        job(spark, folder, target=target)
+    assert 0 < work.rows_read < size / 4
+    assert before < files()
+    assert sum(pq.read_metadata(file).num_rows for file in files() - before) < 10
+
+
 def test_a_batch_replayed_after_its_commit_adds_nothing(spark, awkward, target):
     class StopsAfterCommit(MonthlyAiCost):
         def _process(self, batch, batch_id):
@@ -78,7 +123,7 @@ def test_a_stream_makes_up_for_what_a_restore_undid(spark, feed, target, tmp_pat
 
 def test_a_running_stream_keeps_its_table_current_and_its_ledger_compact(spark, export, target):
     folder, job = export({}), MonthlyAiCost(spark, target)
-    job.max_pieces = 1
+    job.max_pieces = job.retained_batches = 1
     query = job.start(folder, every="1 second", files_per_batch=1)
     try:
         for requests in (1, 2):
@@ -87,6 +132,7 @@ def test_a_running_stream_keeps_its_table_current_and_its_ledger_compact(spark,
             query.processAllAvailable()
             assert job.present(job.store.snapshot()).first().total_requests == requests
             assert len(job.store.snapshot().folders(job.ledger)) == 1
+            assert len(list(Path(target).rglob("month=*"))) == len(job.store.snapshot().names)
     finally:
         query.stop()
 

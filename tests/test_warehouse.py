@@ -42,6 +42,20 @@ class TestSetup:
         months = {Path(file).parent.name for file in files if "month=" in file}
         assert min(months) == "month=2025-04-01"
 
+    @pytest.mark.parametrize("view", ["monthly_user_profitability", "monthly_revenue_by_plan"])
+    def test_a_view_asked_for_one_month_opens_no_other(self, spark, settings, clean, target, view):
+        warehouse.setup_warehouse(spark, clean, target=target)
+        job, store, march = getattr(views, view), Store(spark, target), date(2024, 3, 1)
+        expected = job(spark, clean).where(f"month_ref = '{march}'").collect()
+        # The events of all other months are made unreadable on purpose.
+        for spec in EVENT_TABLES:
+            for file in Path(target, spec.name).rglob("*.parquet"):
+                if file.parent.name != f"month={march}":
+                    file.write_bytes(b"")
+        assert_same_rows(spark.table(f"vw_{view}").where(f"month_ref = '{march}'"), expected)
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        assert_same_rows(job(spark, store, since=march, until=date(2024, 4, 1)), expected)
+
     def test_rejection_is_explained_and_passes_down(self, spark, export, target):
         tables, store = clean_tables(), Store(spark, target)
         tables["plan_price"][2].update(currency_code="EURO", billing_interval="annual")
@@ -71,6 +85,8 @@ class TestSetup:
         with pytest.raises(SchemaMismatch, match="amount is double.*currency_code is missing"):
             warehouse.setup_warehouse(spark, folder, target=target)
         assert not Path(target).exists()
+        with pytest.raises(SchemaMismatch, match="currency_code is missing"):
+            analytics.current_profitability(spark, folder)
 
 
 class TestRuns:
@@ -187,7 +203,7 @@ class TestChanges:
             delivery = export(tables | {"subscription_change": [change]})
             current = warehouse.merge_subscription_changes(spark, delivery, target=target)
             assert sorted(row.subscription_id for row in current.collect()) == [2, 3, 4, 5]
-            january += store.snapshot().folders("subscription_state", [date(2024, 1, 1)])
+            january += store.snapshot().folders("user_subscription", [date(2024, 1, 1)])
         assert january[0] == january[1]
 
 
@@ -214,6 +230,31 @@ def test_refresh_equals_the_view_after_every_load(spark, export, target, stop_be
         previous = {row[:2]: row.estimated_profit for row in rows}
 
 
+class TestRefresh:
+    def test_an_empty_load_counts_if_it_is_named_and_a_repeated_one_does_not(
+        self, spark, clean, target
+    ):
+        def profits(load):
+            rows = warehouse.refresh_profitability_table(spark, clean, target=target, load=load)
+            return [(row.previous_profit, row.estimated_profit) for row in rows.collect()]
+
+        assert [previous for previous, _ in profits("first") + profits("first")] == [None] * 14
+        assert [previous == now for previous, now in profits("second")] == [True] * 7
+
+    def test_late_low_ids_and_replaced_events_are_restated(self, spark, export, target):
+        tables, store = clean_tables(), Store(spark, target)
+        warehouse.refresh_profitability_table(spark, export(tables), target=target)
+        april = store.snapshot().folders("monthly_user_profitability", [date(2024, 4, 1)])
+        tables["ai_request"].append(tables["ai_request"][0] | {"ai_request_id": 0})
+        tables["ad_impression"][4]["impression_date"] = at("2024-02-02")
+        tables["user_subscription"][1]["user_account_id"] = 5
+        changed = export(tables)
+        stored = warehouse.refresh_profitability_table(spark, changed, target=target)
+        view = views.monthly_user_profitability(spark, changed)
+        assert_same_rows(stored.drop("previous_profit"), view)
+        assert store.snapshot().folders("monthly_user_profitability", [date(2024, 4, 1)]) == april
+
+
 def test_event_files_hold_one_month_in_key_and_time_order(spark, awkward, target):
     warehouse.write_month_partitioned(spark, awkward, target=target)
     for spec in EVENT_TABLES:
