@@ -18,6 +18,7 @@ from marginkit.analytics.billing import (
     price_as_of,
 )
 from marginkit.analytics.entitlements import quota_overage, user_entitlements
+from marginkit.analytics.price_changes import price_change_impact
 from marginkit.analytics.pricing import (
     allowance_break_even,
     credit_rollover_balances,
@@ -83,6 +84,7 @@ __all__ = [
     "paid_tenure_survival",
     "plan_mix",
     "price_as_of",
+    "price_change_impact",
     "pricing_scenarios",
     "profitability_per_segment",
     "quota_overage",
