@@ -57,7 +57,7 @@ def run_renewal_billing(
     store at `target`, which starts from the source's tables if it has none of its own.
 
     What is due is judged by the stored subscriptions, so running again adds nothing. Returns all
-    renewals that start in the span.
+    renewals that start in the span; the views show them once they are published again.
     """
     tables, now = open_tables(spark, source), instant(as_of)
     horizon = instant(until) if until else plus_months(now, F.lit(HORIZON_MONTHS))
