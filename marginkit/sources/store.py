@@ -175,38 +175,27 @@ class Transaction(Snapshot):
         columns = self._entry(name).columns
         if dict(rows.dtypes) != columns:
             raise ValueError(f"{name} has columns {columns}, not {dict(rows.dtypes)}")
-        return self.deal([name], rows.select(*columns), F.lit(name))
+        layout, folder = self.layout(name), f"{_new_folder(name)}/{_TABLE}={name}"
+        _write(_clustered(rows.select(*columns), layout), layout, f"{self.root}/{folder}")
+        return Snapshot(self.store, {name: self._enlist(name, folder)}, {})
 
     def deal(
         self,
         names: Sequence[str],
         rows: DataFrame,
         table: Column,
-        when_clustered: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> Snapshot:
+        when_clustered: Callable[[DataFrame], DataFrame],
+    ) -> None:
         """Append each row to the one of `names` that `table` gives, with one shuffle and one write.
 
         The first table's layout holds for all. `when_clustered` may work on the rows after that
         shuffle, where grouping them by all their columns needs no other.
         """
-        layout, folder = self.layout(names[0]), f"{names[0]}/{_WRITE}={uuid4().hex}"
-        months = [_MONTH] if layout.by_month_of else []
-        if months:
-            rows = rows.withColumn(_MONTH, month_of(layout.by_month_of))
-        # Each task gets few months, while a large month or a hot key is shared by many tasks.
-        if layout.order_by:
-            rows = rows.repartitionByRange(*months, *layout.order_by)
-        elif months:
-            rows = rows.hint("rebalance", *months)
-        (
-            when_clustered(rows)
-            .withColumn(_TABLE, table)
-            .sortWithinPartitions(_TABLE, *months, *layout.order_by)
-            .write.option("parquet.page.row.count.limit", _PAGE_ROWS)
-            .parquet(f"{self.root}/{folder}", partitionBy=[_TABLE, *months])
-        )
-        written = {name: self._enlist(name, f"{folder}/{_TABLE}={name}") for name in names}
-        return Snapshot(self.store, written, {})
+        layout, folder = self.layout(names[0]), _new_folder(names[0])
+        rows = when_clustered(_clustered(rows, layout)).withColumn(_TABLE, table)
+        _write(rows, layout, f"{self.root}/{folder}", _TABLE)
+        for name in names:
+            self._enlist(name, f"{folder}/{_TABLE}={name}")
 
     def replace_months(self, name: str, rows: DataFrame, months: Collection[date]) -> Snapshot:
         """Put `rows` in the place of what `read` gives for some months; other files stay."""
@@ -233,6 +222,28 @@ class Transaction(Snapshot):
         return replace(entry, folders=written)
 
 
+def _new_folder(name: str) -> str:
+    return f"{name}/{_WRITE}={uuid4().hex}"
+
+
+def _clustered(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Give each task few months, while a large month or a hot key is shared by many tasks."""
+    if not layout.by_month_of:
+        return rows.repartitionByRange(*layout.order_by) if layout.order_by else rows
+    rows = rows.withColumn(_MONTH, month_of(layout.by_month_of))
+    if not layout.order_by:
+        return rows.hint("rebalance", _MONTH)
+    return rows.repartitionByRange(_MONTH, *layout.order_by)
+
+
+def _write(rows: DataFrame, layout: Layout, path: str, *above_months: str) -> None:
+    levels = [*above_months, *([_MONTH] if layout.by_month_of else [])]
+    if layout.order_by:
+        rows = rows.sortWithinPartitions(*levels, *layout.order_by)
+    options = {"parquet.page.row.count.limit": _PAGE_ROWS} if layout.order_by else {}
+    rows.write.options(**options).parquet(path, partitionBy=levels or None)
+
+
 class Store:
     """The tables under `root`; without a root, a scratch store that ends with the application."""
 

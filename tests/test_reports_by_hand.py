@@ -62,14 +62,15 @@ def test_recurring_revenue_counts_a_period_at_its_start_but_not_at_its_end(spark
         (2, YEARLY, "2024-01-01 00:00:01", "2025-01-01"),
         (2, MONTHLY, "2024-02-15", "2024-03-15"),
     )
-    rows = sorted(analytics.recurring_revenue_movements(spark, folder, as_of=MARCH).collect())
-    sums = [[abs(value) for value in row if isinstance(value, Decimal)] for row in rows]
-    # A year of the monthly price is 167.88, which is 37.89 more than the yearly price.
-    assert [sorted(map(float, filter(None, month))) for month in sums] == [
-        [167.88, 167.88],
-        [37.89, 129.99, 259.98],
-        [37.89, 129.99, 167.88],
-    ]
+    monthly, yearly, apart = Decimal("167.88"), Decimal("129.99"), Decimal("37.89")
+    assert_same_rows(
+        analytics.recurring_revenue_movements(spark, folder, as_of=MARCH),
+        [
+            (JANUARY, 1, monthly, monthly, 0, 0, 0),
+            (FEBRUARY, 2, 2 * yearly, yearly, 0, apart, 0),
+            (MARCH, 1, monthly, 0, apart, 0, yearly),
+        ],
+    )
 
 
 def test_retention_counts_clicks_but_not_failed_payments(spark, clean):

@@ -39,7 +39,8 @@ class TestSetup:
 
     def test_the_report_lists_only_recent_months(self, spark, loaded):
         files = analytics.current_profitability(spark, loaded).inputFiles()
-        months = {Path(file).parent.name for file in files if "month=" in file}
+        events = [file for file in files for spec in EVENT_TABLES if f"/{spec.name}/" in file]
+        months = {Path(file).parent.name for file in events}
         assert min(months) == "month=2025-04-01"
 
     @pytest.mark.parametrize("view", ["monthly_user_profitability", "monthly_revenue_by_plan"])
