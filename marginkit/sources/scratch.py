@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from marginkit.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_owner: ContextVar[ExitStack | None] = ContextVar("owner", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -24,8 +27,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared one, which lasts until the application ends."""
-    return TemporaryFolder(spark, shared_folder(spark)).name
+    """A new folder inside the shared one, which lasts until its owner or the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if owner := _owner.get():
+        owner.callback(folder.remove)
+    return folder.name
+
+
+@contextmanager
+def owned_by(owner: ExitStack) -> Iterator[None]:
+    """Have the scratch folders that this thread makes in the block removed when `owner` closes."""
+    previous = _owner.set(owner)
+    try:
+        yield
+    finally:
+        _owner.reset(previous)
 
 
 def stage(rows: DataFrame) -> DataFrame:
