@@ -1,13 +1,16 @@
 """What the corpus operators share: inputs, document identity, samples and intermediate tables."""
 
 import os
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.llm.sieve import hashed, sift
 from marginkit.operators.combine import union_all
-from marginkit.sources.scratch import stage
+from marginkit.sources.scratch import owned_by, stage
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,6 +51,19 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def tidy(step: Callable) -> Callable:
+    """Make a step remove the tables that it settles on its way, once its own result is safe."""
+
+    @wraps(step)
+    def run(*arguments, **options):
+        with ExitStack() as intermediates:
+            with owned_by(intermediates):
+                result = step(*arguments, **options)
+            return settle(result) if isinstance(result, DataFrame) else result
+
+    return run
+
+
 def document_key() -> Column:
     """`doc`: the id, and a hash that tells apart different texts under it. It sorts by the id."""
     doc_id = F.col("doc_id").cast("bigint").alias("id")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marginkit.llm import linking
 from marginkit.llm.batches import binary_rows, matrix_of
-from marginkit.llm.corpus import settle
+from marginkit.llm.corpus import settle, tidy
 from marginkit.operators.combine import lookup
 
 # The other vector of a pair is rounded at random to four bits for each component.
@@ -55,6 +55,7 @@ class SearchSettings:
             raise ValueError("threshold and recall must lie between 0 and 1")
 
 
+@tidy
 def near_duplicate_vectors(
     embeddings: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:

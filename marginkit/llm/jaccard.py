@@ -28,7 +28,7 @@ from marginkit.llm.batches import (
     matrix_of,
     offsets_of,
 )
-from marginkit.llm.corpus import document_key, keyed_texts, settle, with_texts
+from marginkit.llm.corpus import document_key, keyed_texts, settle, tidy, with_texts
 from marginkit.llm.sieve import hashed, sift
 from marginkit.llm.words import Words, mix, window_hashes
 from marginkit.operators.combine import lookup, union_all
@@ -64,6 +64,7 @@ class JoinSettings:
             raise ValueError("threshold and recall must lie between 0 and 1")
 
 
+@tidy
 def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row per `doc_id`, with `class_id`, `n_links` and `kept`.
 
@@ -105,7 +106,7 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows of the documents that `near_duplicate_classes` keeps, and those without an id."""
-    dropped = settle(near_duplicate_classes(docs, settings).where("NOT kept").select("doc_id"))
+    dropped = near_duplicate_classes(docs, settings).where("NOT kept").select("doc_id")
     wrapped = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     concerned, others = sift(wrapped, dropped, "doc_id")
     return concerned.join(hashed(dropped), "doc_id", "left_anti").union(others).select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginkit.llm.batches import flat_bytes, offsets_of, run_sums, spread, text_udf
-from marginkit.llm.corpus import draw, settle, updated_rows
+from marginkit.llm.corpus import draw, settle, tidy, updated_rows
 from marginkit.llm.words import distinct_words, words_of
 
 UNDETERMINED = "und"
@@ -125,6 +125,7 @@ class LanguageModel:
         return np.column_stack([run_sums(totals[numbers], offsets) for totals in by_word])
 
 
+@tidy
 def train(
     docs: DataFrame, rank_file: str, documents_per_language: int = 2_000, iterations: int = 3
 ) -> LanguageModel:

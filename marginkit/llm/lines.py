@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.llm.corpus import DOCUMENT_KEY, keyed_texts, settle, updated_rows, with_edits
+from marginkit.llm.corpus import DOCUMENT_KEY, keyed_texts, settle, tidy, updated_rows, with_edits
 from marginkit.operators.combine import lookup
 
 
@@ -43,21 +43,17 @@ def remove_common_blocks(
         min_line_chars: Shorter lines may be equal by chance. They are deleted only as part of a
             block that also has a longer one.
     """
-    hashed = settle(_hash_lines(keyed_texts(docs), min_line_chars))
-    copies = settle(_later_copies(hashed, rare_documents))
-    frequent = copies.where("NOT is_rare").select("doc", "positions")
-    deletions = settle(
-        _aligned_blocks(copies.where("is_rare"), hashed)
-        .unionByName(frequent)
-        .select("doc", F.explode("positions").alias("position"))
-        .groupBy("doc")
-        .agg(F.collect_set("position").alias("deleted"))
-    )
-    lines = F.when(F.col("deleted").isNotNull(), F.split("row.text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
-    shortened = F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n")
+    deletions = _deletions(keyed_texts(docs), rare_documents, min_line_chars)
+
+    def without_deleted(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
+        return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+    # As the argument of a function, the text is split once, wherever Spark moves the expression.
+    lines = F.when(F.col("deleted").isNotNull(), F.array(F.split("row.text", "\n")))
+    shortened = F.transform(lines, without_deleted)[0]
     return updated_rows(
-        with_edits(docs, deletions).withColumn("lines", lines),
+        with_edits(docs, deletions),
         text=F.coalesce(shortened, "row.text"),
         **{counter: F.coalesce(F.array_size("deleted"), F.lit(0)).cast("bigint")},
     )
@@ -106,6 +102,20 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return series[::-1]
 
 
+@tidy
+def _deletions(texts: DataFrame, rare_documents: int, min_line_chars: int) -> DataFrame:
+    """For each `doc` that loses lines, their positions as `deleted`."""
+    hashed = settle(_hash_lines(texts, min_line_chars))
+    copies = settle(_later_copies(hashed, rare_documents))
+    return (
+        _aligned_blocks(copies.where("is_rare"), hashed)
+        .unionByName(copies.where("NOT is_rare").select("doc", "positions"))
+        .select("doc", F.explode("positions").alias("position"))
+        .groupBy("doc")
+        .agg(F.collect_set("position").alias("deleted"))
+    )
+
+
 def _hash_lines(texts: DataFrame, min_line_chars: int) -> DataFrame:
     """For each `doc`, the `hashes` of all its lines and the positions of its `long_lines`."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))

@@ -33,6 +33,7 @@ from marginkit.llm.corpus import (
     DOCUMENT_KEY,
     keyed_texts,
     settle,
+    tidy,
     updated_rows,
     with_edits,
     with_texts,
@@ -83,6 +84,7 @@ def remove_repeats(
     )
 
 
+@tidy
 def _maximal_repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     if not 0 < anchor_words <= min_words:
         raise ValueError("anchor_words must be from 1 to min_words")

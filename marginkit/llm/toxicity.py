@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marginkit.llm.batches import offsets_of, text_udf
 from marginkit.llm.boosting import logistic
-from marginkit.llm.corpus import draw, label_sample, settle
+from marginkit.llm.corpus import draw, label_sample, settle, tidy
 from marginkit.llm.words import Words, mix, window_hashes
 
 TOXIC_SCORE = 0.3
@@ -97,6 +97,7 @@ class ToxicityModel:
         return pa.array(logistic(_terms(self.dictionaries.shares(texts)) @ self.weights))
 
 
+@tidy
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000) -> ToxicityModel:
     """Learn `labels.toxic` from the texts of at most `max_documents` labelled documents.
 

@@ -30,6 +30,13 @@ def prose(seed, count, letters="abcdefghiklmnoprstu"):
     return ["".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(count)]
 
 
+def rant(seed, count):
+    """The same prose with some "insults", which are nonsense words."""
+    chance, insults = random.Random(seed), ["zorvex", "quizzwax", "jyxxy"]
+    plain = prose(seed, count)
+    return [chance.choice(insults) if at % 25 == 3 else word for at, word in enumerate(plain)]
+
+
 def text(*parts):
     return " ".join(word for part in parts for word in part)
 

@@ -6,8 +6,7 @@ import pytest
 
 import corpus_pipeline
 from marginkit.llm.corpus import read_table, settle
-from tests.llm.samples import ODD_TEXTS, by_id, prose, text
-from tests.llm.test_toxicity import rant
+from tests.llm.samples import ODD_TEXTS, by_id, prose, rant, text
 
 CLEAN = {n: text(prose(n, 200)) for n in range(150)}
 TOXIC = {n: text(rant(n, 200)) for n in range(150, 200)}

@@ -1,20 +1,11 @@
-"""Toxicity scores. The "insults" here are nonsense words, made up for the test."""
-
-import random
+"""Toxicity scores on made-up rants, and on held-out documents."""
 
 import numpy as np
 import pytest
 
 from marginkit.llm import queries, toxicity
 from marginkit.sources.literals import literal_table
-from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, text
-
-INSULTS = ["zorvex", "quizzwax", "jyxxy"]
-
-
-def rant(seed, count):
-    chance, words = random.Random(seed), prose(seed, count)
-    return [chance.choice(INSULTS) if at % 25 == 3 else word for at, word in enumerate(words)]
+from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, rant, text
 
 
 def labels_of(spark, rows):
