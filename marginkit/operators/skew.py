@@ -18,6 +18,8 @@ _SAMPLES_PER_SLICE = 20
 _SLICES_PER_TASK = 2
 # Stored rows are taken to be no larger than this, so that a table's bytes tell how many to draw.
 _STORED_ROW_BYTES = 64
+# What Spark reports for a source that cannot tell its size.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -58,9 +60,8 @@ class Sample:
             return self._rows
 
     def _size(self) -> float:
-        if self.table.inputFiles():
-            return input_bytes(self.table) / _STORED_ROW_BYTES
-        return self.table.count()
+        size = input_bytes(self.table)
+        return size / _STORED_ROW_BYTES if size < _UNKNOWN_BYTES else self.table.count()
 
 
 def hot_values(sample: DataFrame) -> list:
