@@ -84,7 +84,7 @@ def train(statistics: DataFrame, labels: DataFrame, max_documents: int = 50_000)
     return fit_forest(rows, examples["label"].to_numpy(), np.array(list(FEATURES.values())))
 
 
-def judge(statistics: DataFrame, forest: Forest, min_score: float = 0.5) -> DataFrame:
+def assess(statistics: DataFrame, forest: Forest, min_score: float = 0.5) -> DataFrame:
     """Add `base_failed` (too short or repetitive), the trees' `quality_score`, and `kept`."""
 
     @F.arrow_udf("double")

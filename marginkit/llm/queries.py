@@ -100,7 +100,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics and verdict, by trees trained on those that are not `held_out`."""
     statistics = settle(quality.with_statistics(_texts(spark, folder)).drop("text"))
     forest = quality.train(statistics, _training_labels(spark, folder))
-    return quality.judge(statistics, forest).select(
+    return quality.assess(statistics, forest).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "quality_score", is_held_out().alias("held_out")),
     )

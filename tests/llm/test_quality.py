@@ -35,7 +35,7 @@ def test_odd_texts_and_boundaries_without_usable_labels(spark):
     labels = literal_table(spark, [(1, None), (None, 1), (2, 7)], "doc_id bigint, quality int")
     docs = documents(spark, texts).selectExpr("*", "'old' AS n_words")
     statistics = quality.with_statistics(docs)
-    judged = quality.judge(statistics, quality.train(statistics, labels))
+    judged = quality.assess(statistics, quality.train(statistics, labels))
     expected = enumerate(map(base_statistics, texts))
     assert by_id(judged, *BASE, "kept") == {n: (*own, not own[-1]) for n, own in expected}
 
@@ -44,7 +44,7 @@ def test_repeated_rows_and_empty_tables(spark):
     labels = literal_table(spark, [(1, 0), (1, 1)], "doc_id bigint, quality int")
     for rows in ([], [(1, "a"), (1, "a"), (None, "b")]):
         statistics = quality.with_statistics(documents(spark, rows))
-        judged = quality.judge(statistics, quality.train(statistics, labels))
+        judged = quality.assess(statistics, quality.train(statistics, labels))
         assert len(judged.collect()) == len(rows)
 
 
