@@ -5,13 +5,13 @@ The method follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Simi
 token sampled anew for it. Two sets stay together at each split with the probability of their
 Jaccard similarity. The small buckets are compared by brute force, first on sketches, then exactly.
 
-How deep a set went tells how likely the run was to find its partners. Runs are repeated for the
-sets that have not reached the target recall, until none is left.
+The deeper a set goes, the likelier a run is to part it from a partner. Runs are repeated until
+every set has had as many as the target recall takes at its depth.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, log, sqrt
+from math import ceil, comb, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ from marginkit.operators.combine import lookup, union_all
 _SAMPLED_TOKENS = 128
 # Each shuffle takes a path this many splits further.
 _SPLITS_PER_LEVEL = 2
+# Beyond this depth, the further runs would cost more than comparing the buckets that are left.
+_MOST_SPLITS = 10
 # A pair is ruled out if its sketches put it this many standard errors below the threshold.
 _SKETCH_MARGIN = 4.5
 # Shared tokens that are counted in one matrix product.
@@ -112,33 +114,41 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return concerned.join(hashed(dropped), "doc_id", "left_anti").union(others).select("row.*")
 
 
+def runs_for_recall(settings: JoinSettings, splits: int) -> int:
+    """How many runs it takes until a pair at the threshold has stayed together over so many splits.
+
+    The share of the sampled tokens that such a pair has in common is itself binomial.
+    """
+    n, p = _SAMPLED_TOKENS, settings.threshold
+    missed = np.array([comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(1, n + 1)])
+    parted, runs = 1 - (np.arange(1, n + 1) / n) ** splits, 0
+    while missed.sum() > 1 - settings.recall:
+        missed, runs = missed * parted, runs + 1
+    return runs
+
+
 def _run_until_recall(sets: DataFrame, count: int, settings: JoinSettings) -> DataFrame:
     """The final `bucket` of each `id` in each run, where it was not alone.
 
-    A pair needs further runs only while both of its sets do. So the first runs, which suffice for
-    the sets that never go deep, take all sets, and the later ones only the others.
+    Two sets can only be parted at a level if both got there. So the first runs take all sets, and
+    the further ones that each deeper level needs only the sets that have reached it.
     """
     # At this depth even sets that have a quarter of their tokens in common are in small buckets.
-    levels = max(2, ceil(log(max(count / settings.bucket_size, 1), 4) / _SPLITS_PER_LEVEL))
-    survival = settings.threshold**_SPLITS_PER_LEVEL
-    allowed_miss = log(1 - settings.recall)
-    shallow_miss, deep_miss = log(1 - survival), log(1 - survival**levels)
-
-    runs = ceil(allowed_miss / shallow_miss)
-    leaves = _split(sets, range(runs), levels, settings.bucket_size)
-    worse = F.sum(F.log(1 - F.pow(F.lit(survival), "level")) - shallow_miss)
-    miss = (runs * shallow_miss + worse).alias("miss")
-    short = leaves.where("level > 1").groupBy("id").agg(miss).where(F.col("miss") > allowed_miss)
-    worst = short.agg(F.max("miss")).first()[0]
-    if worst is None:
-        return leaves
-    further = range(runs, runs + ceil((allowed_miss - worst) / deep_miss))
-    deep = sets.join(short, "id", "left_semi")
-    return leaves.unionByName(_split(deep, further, levels, settings.bucket_size))
-
-
-def _split(sets: DataFrame, runs: range, levels: int, bucket_size: int) -> DataFrame:
-    """Follow each set down until its bucket is small: `id`, `bucket` and `level`.
+    splits = min(log(max(count / settings.bucket_size, 1), 4), _MOST_SPLITS)
+    levels = max(2, ceil(splits / _SPLITS_PER_LEVEL))
+    visits, runs = [], 0
+    for level in range(1, levels + 1):
+        needed = max(runs_for_recall(settings, level * _SPLITS_PER_LEVEL), runs + 1)
+        visits += _split(sets, range(runs, needed), levels, settings.bucket_size)
+        deeper = union_all(visits).where(f"level = {level} AND NOT is_final").select("id")
+        if deeper.isEmpty():
+            break
+        sets, runs = sets.join(deeper.distinct(), "id"), needed
+    return union_all(visits).where("is_final").select("id", "bucket")
+
+
+def _split(sets: DataFrame, runs: range, levels: int, bucket_size: int) -> list[DataFrame]:
+    """Follow each set down until its bucket is small: a table for each `level` that any reached.
 
     A bucket that is still large at the last level holds sets that are really alike. Further splits
     would not thin it out, so it is compared tile by tile.
@@ -151,17 +161,17 @@ def _split(sets: DataFrame, runs: range, levels: int, bucket_size: int) -> DataF
         started = started.withColumn(name, F.col("path"))
     open_paths = settle(started.select("id", *names))
 
-    leaves = []
+    visits = []
     for level, name in enumerate(names, start=1):
         members = open_paths.withColumnRenamed(name, "bucket")
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        sized = settle(lookup(members, sizes, "bucket"))
         is_final = (F.col("size") <= bucket_size) | F.lit(level == levels)
-        leaves.append(sized.where(is_final).select("id", "bucket", F.lit(level).alias("level")))
-        open_paths = sized.where(~is_final).drop("bucket", "size")
+        sized = settle(lookup(members, sizes, "bucket")).withColumn("is_final", is_final)
+        visits.append(sized.select("id", "bucket", "is_final", F.lit(level).alias("level")))
+        open_paths = sized.where("NOT is_final").select("id", *names[level:])
         if open_paths.isEmpty():
             break
-    return union_all(leaves)
+    return visits
 
 
 def _extended(path: Column) -> Column:

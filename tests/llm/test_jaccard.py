@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from marginkit.llm import definitions, jaccard, queries
@@ -51,6 +52,14 @@ def test_dropping_keeps_all_columns_and_rows_without_an_id(spark):
     assert sorted(map(tuple, result.collect()), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("splits", [2, 6])
+def test_the_number_of_runs_reaches_the_recall_in_a_simulation(splits):
+    chance, pairs = np.random.default_rng(0), 100_000
+    runs = jaccard.runs_for_recall(jaccard.JoinSettings(recall=0.99), splits)
+    first_success = chance.geometric((chance.binomial(128, 0.8, pairs) / 128) ** splits)
+    assert np.mean(first_success < runs) - 0.001 < 0.99 < np.mean(first_success <= runs) + 0.001
+
+
 def test_certain_recall_is_refused():
     with pytest.raises(ValueError):
         jaccard.JoinSettings(recall=1)
