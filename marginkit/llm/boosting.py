@@ -6,7 +6,7 @@ import numpy as np
 
 _BINS = 64
 # Added to a node's curvature, which shrinks the values of nodes with few rows.
-_PENALTY = 5.0
+_PENALTY = 1.0
 # A split must lower the loss by more than chance alone typically would.
 _LEAST_GAIN = 2.0
 

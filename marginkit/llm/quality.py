@@ -70,10 +70,12 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def train(statistics: DataFrame, labels: DataFrame, max_documents: int = 50_000) -> Forest:
     """Fit trees to `labels.quality`, on a sample of at most `max_documents` labelled documents.
 
-    Without labels every score is one half, so only the fixed rules reject anything.
+    Texts that are too short to be kept teach nothing. Without labels every score is one half, so
+    only the fixed rules reject anything.
     """
     examples = (
-        statistics.select("doc_id", _features().alias("features"))
+        statistics.where(F.col("n_words") >= MIN_WORDS)
+        .select("doc_id", _features().alias("features"))
         .join(F.broadcast(label_sample(labels, "quality", max_documents)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("features").alias("features"))

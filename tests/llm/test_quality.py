@@ -73,4 +73,4 @@ def test_statistics_and_held_out_accuracy_on_a_table(spark, large):
     labels = spark.read.parquet(f"{large}/labels.parquet")
     judged = result.where("held_out AND NOT base_failed").join(labels, "doc_id").collect()
     assert np.mean([row.kept for row in judged if row.quality == 1]) > 0.97
-    assert np.mean([row.kept for row in judged if row.quality == 0]) < 0.35
+    assert np.mean([row.kept for row in judged if row.quality == 0]) < 0.1
