@@ -57,6 +57,8 @@ def expand_texts(
                 owners, added = compute(batch["text"][rows].fill_null(""))
                 repeated = {name: batch[name][rows].take(owners) for name in names}
                 yield pa.record_batch(repeated | added)
+        # The worker outlives the task, and would hold on to its largest working set.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(expand, StructType(kept.fields + StructType.fromDDL(adds).fields))
 

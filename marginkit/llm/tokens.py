@@ -1,6 +1,7 @@
 """Token ids of documents by the tokenizers library, cut into pieces that fit a sequence."""
 
 from array import array
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from marginkit.llm.batches import (
 )
 from marginkit.llm.words import distinct_words
 
-# The cache of encoded words stays under about 200 MB in each worker.
-_CACHED_WORDS = 1_300_000
-_LONGEST_CACHED_WORD = 32
+# Bounds the cache of encoded words in each worker.
+_CACHE_BYTES = 48 << 20
+# The cache is asked once for each distinct word of so much text.
+_SLICE_BYTES = 8 << 20
 # Split off from words before the cache is asked, since any word may be followed by them.
 _MARKS = ".,"
 _PROBE = "It's 12 o'clock,  naïve\nReader.\t(Yes?) "
@@ -51,7 +53,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int, end_id: int
         }
 
     columns = "start bigint, length bigint, doc_tokens bigint, ids binary"
-    return expand_texts(docs.select("doc_id", "text"), cut, columns)
+    return expand_texts(docs.select("doc_id", "text"), cut, columns, _SLICE_BYTES)
 
 
 class _Encoder:
@@ -61,7 +63,7 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         probe = pa.array([_PROBE])
         marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
         self._is_wordwise = marks_word_ends and np.array_equal(
@@ -73,30 +75,33 @@ class _Encoder:
         return self._by_words(texts) if self._is_wordwise else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = flat_bytes(pa.array(self._ids_of(texts.to_pylist()), pa.binary()))
+        data, offsets = flat_bytes(self._ids_of(texts))
         return data.view(np.uint32), offsets // 4
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, numbers, text_offsets = distinct_words(texts)
+        words, numbers, text_offsets = distinct_words(texts.cast(pa.string()))
         is_marked = pc.match_substring_regex(words, f"[A-Za-z][{_MARKS}]$")
-        stems = pc.if_else(is_marked, pc.ascii_rtrim(words, _MARKS), words)
-        ids = self._cached(stems.to_pylist())
-        for mark in _MARKS:
+        stems = pc.if_else(is_marked, pc.ascii_rtrim(words, _MARKS), words).dictionary_encode()
+        ids = self._cached(stems.dictionary).take(stems.indices)
+        for mark, mark_ids in zip(_MARKS, self._ids_of(pa.array(list(_MARKS)))):
             has_mark = pc.and_(is_marked, pc.ends_with(words, mark))
-            ending = pc.if_else(has_mark, self._cached([mark])[0], b"")
-            ids = pc.binary_join_element_wise(ids, ending, b"")
+            ids = pc.binary_join_element_wise(ids, pc.if_else(has_mark, mark_ids, b""), b"")
         data, offsets = flat_bytes(ids.take(numbers))
         return data.view(np.uint32), offsets[text_offsets] // 4
 
-    def _cached(self, words: list[str]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._ids_of([words[at] for at in missing])):
-            found[at] = ids
-            if len(words[at]) <= _LONGEST_CACHED_WORD and len(self._known) < _CACHED_WORDS:
-                self._known[words[at]] = ids
-        return pa.array(found, pa.binary())
-
-    def _ids_of(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [array("I", encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+    def _cached(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full cache keeps its first words, which are the frequent."""
+        met = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[met.drop_null()] = np.flatnonzero(met.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._ids_of(new)])
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _CACHE_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
+    def _ids_of(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        encodings = map(encode, texts.to_numpy(zero_copy_only=False))
+        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())
