@@ -29,7 +29,7 @@ def remove_common_blocks(
     min_line_chars: int = 20,
     counter: str = "n_removed_lines",
 ) -> DataFrame:
-    """Delete from `text` the blocks it shares with earlier documents; `counter` gets the lines.
+    """Delete from `text` the blocks it shares with earlier documents.
 
     Earlier means a smaller `doc_id`, and all pairs are judged on the input. Lines end at a line
     feed and are compared without the white space around them. The earliest holder of a line
@@ -42,6 +42,7 @@ def remove_common_blocks(
         rare_documents: A line is rare if at most this many documents hold it.
         min_line_chars: Shorter lines may be equal by chance. They are deleted only as part of a
             block that also has a longer one.
+        counter: The name of an added column, which counts the deleted lines.
     """
     deletions = _deletions(keyed_texts(docs), rare_documents, min_line_chars)
 

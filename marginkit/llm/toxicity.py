@@ -102,8 +102,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000) -> To
     """Learn `labels.toxic` from the texts of at most `max_documents` labelled documents.
 
     Near copies count once, or every rare word of a much copied text would pass for a marker.
-    Scores are calibrated on a quarter of them, under dictionaries trained on the others; the final
-    dictionaries are trained on all. Without toxic examples, no text is found toxic.
+    Scores are calibrated on a quarter of the sample, under dictionaries trained on the rest; the
+    final dictionaries are trained on all. Without toxic examples, no text is found toxic.
     """
     sample = F.broadcast(label_sample(labels, "toxic", max_documents))
     labelled = settle(docs.select("doc_id", "text").join(sample, "doc_id").distinct())
