@@ -118,14 +118,16 @@ def _winnow(texts: pa.Array, min_words: int, anchor_words: int) -> tuple[np.ndar
 def _chain_seeds(anchors: DataFrame) -> DataFrame:
     """The words from `start` to `end` of a `doc` that may recur `shift` words on in a `source`.
 
-    A chain is `contested` if one of its anchors has a third occurrence.
+    `contested` lists the starts and ends of the chain's seeds whose anchor has a third occurrence.
     """
+    start, end = F.col("at") - F.col("before"), F.col("at") + F.col("after")
+    contested = F.when(F.col("occurrences") > 2, F.array(start, end))
     earliest = (
         anchors.groupBy("anchor")
         .agg(
             F.min(F.struct("doc", "at")).alias("origin"),
             F.max("doc.id").alias("latest_id"),
-            (F.count("*") > 2).alias("contested"),
+            F.count("*").alias("occurrences"),
         )
         .where("origin.doc.id < latest_id")
     )
@@ -140,9 +142,9 @@ def _chain_seeds(anchors: DataFrame) -> DataFrame:
             (F.col("origin.at") - F.col("at")).alias("shift"),
         )
         .agg(
-            F.min(F.col("at") - F.col("before")).alias("start"),
-            F.max(F.col("at") + F.col("after")).alias("end"),
-            F.max("contested").alias("contested"),
+            F.min(start).alias("start"),
+            F.max(end).alias("end"),
+            F.flatten(F.collect_list(contested)).alias("contested"),
         )
     )
 
@@ -196,7 +198,7 @@ def _segments(texts: pa.Array, margin: int) -> tuple[np.ndarray, dict]:
 
 
 def _extend(chains: DataFrame, min_words: int) -> DataFrame:
-    """The matches of each chain, and with a `fingerprint` what contested ones leave over."""
+    """The matches of each chain, and with a `fingerprint` what contested seeds leave over."""
 
     def extend(chains: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         own, offsets = flat_bytes(chains["passage"])
@@ -206,7 +208,9 @@ def _extend(chains: DataFrame, min_words: int) -> DataFrame:
         agrees = (own == flat_bytes(chains["source_passage"])[0].view(np.uint64)) & is_earlier[rows]
         agreed = offsets_of(agrees)
         windows = np.flatnonzero(places + min_words <= np.diff(offsets)[rows])
-        is_match = agreed[windows + min_words] - agreed[windows] == min_words
+
+        def is_match(windows: np.ndarray) -> np.ndarray:
+            return agreed[windows + min_words] - agreed[windows] == min_words
 
         def spans(first: np.ndarray, last: np.ndarray, fingerprints: pa.Array) -> pa.RecordBatch:
             found = chains.select(["doc", "source_id", "start"]).take(rows[first])
@@ -221,13 +225,17 @@ def _extend(chains: DataFrame, min_words: int) -> DataFrame:
                 }
             )
 
-        matches = windows[is_match]
+        matches = windows[is_match(windows)]
         first = matches[np.diff(matches + rows[matches], prepend=-2) != 1]
         last = matches[np.diff(matches + rows[matches], append=-2) != 1]
         yield spans(first, last, pa.nulls(len(first), pa.binary()))
 
-        contested = chains["contested"].to_numpy(zero_copy_only=False)
-        left_over = windows[~is_match & contested[rows[windows]]]
+        starts, ends = chains["contested"].flatten().to_numpy().reshape(-1, 2).T
+        origins = offsets[:-1] - chains["start"].to_numpy()
+        origins = np.repeat(origins, chains["contested"].value_lengths().to_numpy() // 2)
+        seeds, steps = spread(ends - starts - min_words + 1)
+        contested = (origins + starts)[seeds] + steps
+        left_over = contested[~is_match(contested)]
         halves = [window_hashes(hashes, min_words)[left_over] for hashes in (own, mix(own))]
         yield spans(left_over, left_over, binary_rows(np.column_stack(halves)))
 
