@@ -87,7 +87,7 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
     groups = linking.copy_groups(sets)
     distinct_sets = sets.drop("fingerprint").join(groups.drop("fingerprint"), "id")
 
-    buckets = _distinct_buckets(_run_until_recall(distinct_sets, groups.count(), settings))
+    buckets = _distinct_buckets(_run_until_recall(sets, groups.select("id"), settings))
     members = buckets.join(sets.select("id", "bytes", "sketch"), "id")
     may_link = partial(_sketches_agree, threshold=settings.threshold)
     contenders = settle(
@@ -127,23 +127,24 @@ def runs_for_recall(settings: JoinSettings, splits: int) -> int:
     return runs
 
 
-def _run_until_recall(sets: DataFrame, count: int, settings: JoinSettings) -> DataFrame:
-    """The final `bucket` of each `id` in each run, where it was not alone.
+def _run_until_recall(sets: DataFrame, ids: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The final `bucket` of each of the `ids` in each run, where it was not alone.
 
     Two sets can only be parted at a level if both got there. So the first runs take all sets, and
     the further ones that each deeper level needs only the sets that have reached it.
     """
     # At this depth even sets that have a quarter of their tokens in common are in small buckets.
-    splits = min(log(max(count / settings.bucket_size, 1), 4), _MOST_SPLITS)
+    splits = min(log(max(ids.count() / settings.bucket_size, 1), 4), _MOST_SPLITS)
     levels = max(2, ceil(splits / _SPLITS_PER_LEVEL))
     visits, runs = [], 0
     for level in range(1, levels + 1):
         needed = max(runs_for_recall(settings, level * _SPLITS_PER_LEVEL), runs + 1)
-        visits += _split(sets, range(runs, needed), levels, settings.bucket_size)
+        taking_part = sift(sets, ids, "id")[0].join(hashed(ids), "id")
+        visits += _split(taking_part, range(runs, needed), levels, settings.bucket_size)
         deeper = union_all(visits).where(f"level = {level} AND NOT is_final").select("id")
         if deeper.isEmpty():
             break
-        sets, runs = sets.join(deeper.distinct(), "id"), needed
+        ids, runs = settle(deeper.distinct()), needed
     return union_all(visits).where("is_final").select("id", "bucket")
 
 
