@@ -49,6 +49,8 @@ def count_overlaps(periods: Periods) -> DataFrame:
     A period overlaps all that are open when it starts. One that ends no later than it starts is
     never open itself, and is counted apart.
     """
+    # The sweep counts, samples and scans the periods, so their source is read just once for it.
+    periods = replace(periods, rows=stage(periods.rows))
     improper = _starts(periods.where(F.col(periods.end) <= F.col(periods.start)))
     swept = sweep(
         improper, _half_open(periods), [periods.key], _open=open_periods(), _rank=events_so_far()

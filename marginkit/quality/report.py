@@ -18,6 +18,7 @@ from marginkit.quality.offenders import (
     user_has_multiple_subscriptions,
 )
 from marginkit.quality.row_checks import (
+    AD_CHECKS,
     CATALOG_CHECKS,
     LINK_CHECKS,
     PAYMENT_CHECKS,
@@ -25,12 +26,13 @@ from marginkit.quality.row_checks import (
     VALUE_CHECKS,
     as_check_rows,
     count_offenders,
+    count_offenders_by_user,
     overdue_renewal_check,
 )
 from marginkit.session import run_concurrently
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
-from marginkit.views.monthly import USER_MONTH
+from marginkit.views.monthly import USER_MONTH, summarised
 from marginkit.views.subscriptions import as_events
 
 
@@ -55,7 +57,7 @@ def catalog_checks(spark: SparkSession, source: Source) -> DataFrame:
 
 def view_consistency_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Five counts that tell whether the monthly views are complete, unique by key and add up."""
-    tables = open_tables(spark, source)
+    tables = summarised(open_tables(spark, source))
     return check_views(
         profitability=views.monthly_user_profitability(spark, tables),
         subscription_revenue=views.monthly_subscription_revenue_by_user(spark, tables),
@@ -113,7 +115,8 @@ def all_quality_checks(
 ) -> DataFrame:
     """The count of each of the 44 checks, zeros included."""
     tables = open_tables(spark, source)
-    row_checks = (*LINK_CHECKS, *VALUE_CHECKS, *CATALOG_CHECKS, *PAYMENT_CHECKS, *REQUEST_CHECKS)
+    links = [check for check in LINK_CHECKS if check not in AD_CHECKS]
+    row_checks = (*links, *VALUE_CHECKS, *CATALOG_CHECKS, *PAYMENT_CHECKS, *REQUEST_CHECKS)
     ads, requests = as_events(tables, "ad_impression"), as_events(tables, "ai_request")
     live, paid, free = live_periods(tables), paid_periods(tables), free_periods(tables)
     repeat_users = user_has_multiple_subscriptions(spark, tables).groupBy().count()
@@ -125,7 +128,7 @@ def all_quality_checks(
         lambda: _named("overlapping_active_subscriptions_per_user", count_overlaps(live)),
         lambda: _named("ad_events_for_paid_users", count_covering(ads, paid)),
         lambda: _named("ai_requests_for_free_users", count_covering(requests, free)),
-        lambda: view_consistency_checks(spark, tables),
+        lambda: _checks_on_summaries(summarised(tables)),
     ]
     return union_all(run_concurrently(spark, lambda plan: plan(), parts))
 
@@ -138,6 +141,11 @@ def quality_report(
     return checks.where("offending_rows > 0").orderBy("check_name")
 
 
+def _checks_on_summaries(tables: Tables) -> DataFrame:
+    of_views = view_consistency_checks(tables.spark, tables)
+    return of_views.union(count_offenders_by_user(tables, AD_CHECKS))
+
+
 def _competing_prices(tables: Tables) -> DataFrame:
     on_sale = tables.rows("plan_price").where("is_enabled").select("plan_id", "billing_interval")
     return _repeated_keys("multiple_enabled_plan_price_per_interval", on_sale)

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginkit.functions.columns import any_of, names_where
+from marginkit.functions.money import total
 from marginkit.operators.combine import union_all
 from marginkit.quality.constraints import with_parent
-from marginkit.sources.schema import SPECS, WAREHOUSE_TABLES
+from marginkit.sources.schema import SPECS, USER, WAREHOUSE_TABLES
 from marginkit.sources.tables import Tables
 
 
@@ -50,13 +51,16 @@ def _breaks(name: str, constraint: str) -> RowCheck:
     return RowCheck(name, spec.name, f"NOT {spec.name}.{constraint}")
 
 
+# All that is asked of an ad event is whether its user exists.
+AD_CHECKS = tuple(_link_checks("ad_impression", "ad_impression"))
+
 LINK_CHECKS = (
     *_link_checks("plan_price", "plan_price"),
     *_link_checks("user_subscription", "subscription"),
     *_link_checks("payment", "payment"),
     *_link_checks("document_metadata", "document_metadata"),
     *_link_checks("ai_request", "ai_request"),
-    *_link_checks("ad_impression", "ad_impression"),
+    *AD_CHECKS,
 )
 
 VALUE_CHECKS = (
@@ -147,6 +151,19 @@ def count_offenders(tables: Tables, checks: Iterable[RowCheck]) -> DataFrame:
     return union_all(as_check_rows(counts(table, group)) for table, group in by_table.items())
 
 
+def count_offenders_by_user(tables: Tables, checks: Sequence[RowCheck]) -> DataFrame:
+    """Like `count_offenders`, for checks on nothing but the user of one summarised event table.
+
+    Each user is tested once and weighs as much as their events, so no event is read or shuffled.
+    """
+    table = checks[0].table
+    users = tables.summaries[table].groupBy(USER).agg(F.sum("events").alias("events")).alias(table)
+    accounts = tables.rows("user_account").alias("user_account")
+    joined = users.join(accounts, F.expr(f"{table}.{USER} = user_account.{USER}"), "left")
+    counts = [total(F.when(F.expr(c.offends), F.col("events"))).alias(c.name) for c in checks]
+    return as_check_rows(joined.agg(*counts))
+
+
 def list_offenders(tables: Tables, checks: Sequence[RowCheck], *columns: str) -> DataFrame:
     """`check_name` and the given SQL expressions for each row and failed check of one table."""
     failed = names_where({check.name: F.expr(check.offends) for check in checks})

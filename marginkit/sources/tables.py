@@ -37,6 +37,8 @@ class Tables(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        # For some event tables, their sums per user and month, already computed.
+        self.summaries: Mapping[str, DataFrame] = {}
         self._since: date | None = None
         self._until: date | None = None
         self._samples: dict[str, Sample] = {}
@@ -60,9 +62,15 @@ class Tables(ABC):
         bounded = copy(self)
         bounded._since = max(filter(None, (since, self._since)), default=None)
         bounded._until = min(filter(None, (until, self._until)), default=None)
-        bounded._samples = {}
+        bounded._samples, bounded.summaries = {}, {}
         return bounded
 
+    def with_summaries(self, summaries: Mapping[str, DataFrame]) -> "Tables":
+        """The same tables, whose monthly views are built from these sums instead of the events."""
+        summarised = copy(self)
+        summarised.summaries = summaries
+        return summarised
+
     def raw(self, name: str) -> DataFrame:
         """A table as delivered, repeats included."""
         return self._in_bounds(SPECS[name], self._scan(SPECS[name]))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.money import CASH, ESTIMATE, USER_MONTH_AMOUNT, USER_MONTH_RATE, total
 from marginkit.operators.combine import union_all
+from marginkit.session import run_concurrently
 from marginkit.sources.schema import AD_IMPRESSION, AI_REQUEST, USER, TableSpec
+from marginkit.sources.scratch import stage
 from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.subscriptions import plan_subscriptions, with_subscription
 
@@ -59,13 +61,13 @@ def payment_measures(tables: Tables) -> DataFrame:
 
 def request_measures(tables: Tables) -> DataFrame:
     """The `requests` and `characters` that each AI request adds to its user's month."""
-    characters = F.col("context_length").alias("characters")
-    return _event_measure(tables, AI_REQUEST, characters).withColumn("requests", F.lit(1))
+    characters = F.col("context_length")
+    return _measures_of(tables, AI_REQUEST, characters=characters, requests=F.lit(1))
 
 
 def ad_measures(tables: Tables) -> DataFrame:
     """The `impressions` that each ad event adds to its user's month; a click adds 0."""
-    return _event_measure(tables, AD_IMPRESSION, is_impression().cast("int").alias("impressions"))
+    return _measures_of(tables, AD_IMPRESSION, impressions=is_impression().cast("int"))
 
 
 def event_measures(tables: Tables) -> list[DataFrame]:
@@ -85,6 +87,21 @@ def user_month_totals(tables: Tables) -> DataFrame:
     return sum_by_user_month(*event_measures(tables))
 
 
+def summarised(tables: Tables) -> Tables:
+    """The same tables for a job that needs several views: requests and ads are read only once.
+
+    Each summary holds the measures of a user's month, and the number of its `events`.
+    """
+    if tables.summaries:
+        return tables
+    measures = {AI_REQUEST.name: request_measures, AD_IMPRESSION.name: ad_measures}
+
+    def summary(name: str) -> tuple[str, DataFrame]:
+        return name, stage(sum_by_user_month(measures[name](tables).withColumn("events", F.lit(1))))
+
+    return tables.with_summaries(dict(run_concurrently(tables.spark, summary, measures)))
+
+
 def with_profit(totals: DataFrame, costs: CostModel) -> DataFrame:
     """Price user-month totals, in types wide enough to be summed further.
 
@@ -190,9 +207,12 @@ def monthly_user_profitability(
     return with_profit(totals, costs).select(*published_profit_columns())
 
 
-def _event_measure(tables: Tables, spec: TableSpec, measure: Column) -> DataFrame:
+def _measures_of(tables: Tables, spec: TableSpec, **measures: Column) -> DataFrame:
     """Cutting the time to its month before repeats are removed nearly halves that shuffle."""
-    events = tables.by_month(spec.name).select(*spec.key, *USER_MONTH, measure)
+    if spec.name in tables.summaries:
+        return tables.summaries[spec.name].select(*USER_MONTH, *measures)
+    named = [measure.alias(name) for name, measure in measures.items()]
+    events = tables.by_month(spec.name).select(*spec.key, *USER_MONTH, *named)
     return tables.once(spec.name, events).drop(*spec.key)
 
 

@@ -1,5 +1,6 @@
 """Every quality check is silent on clean tables and fires on a fault made up for it."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from marginkit import quality, views
 from marginkit.quality.report import check_views
+from marginkit.sources.tables import open_tables
+from marginkit.views.monthly import summarised
+from tests.compare import assert_same_rows
 from tests.datasets import CLEAN_AS_OF, MICROSECOND, at, clean_tables
 
 LISTINGS = [
@@ -164,3 +168,14 @@ def test_damaged_views_are_caught(spark, clean):
         "vw_monthly_ai_cost_by_user_duplicate_grain": 2,
         "vw_monthly_revenue_by_plan_duplicate_grain": 1,
     }
+
+
+def test_views_on_summaries_equal_those_on_events_and_read_none(spark, awkward):
+    tables, since = summarised(open_tables(spark, awkward)), date(2025, 3, 15)
+    profitability = views.monthly_user_profitability
+    for view in (views.monthly_ai_cost_by_user, views.monthly_ad_revenue_by_user, profitability):
+        on_summaries = view(spark, tables)
+        assert_same_rows(on_summaries, view(spark, awkward))
+        files = " ".join(on_summaries.inputFiles())
+        assert "ai_request" not in files and "ad_impression" not in files
+    assert_same_rows(*(profitability(spark, source, since=since) for source in (tables, awkward)))
