@@ -6,18 +6,21 @@ index; the byte ranges of the selected records are sorted, and neighbours are re
 
 Each attempt of a task writes files with new names, and only the index says which files count. So
 a lost or repeated task leaves at worst a file that nothing refers to.
+
+Archives that another program wrote are scanned once, a file per task, for the same kind of index.
 """
 
 import base64
 import hashlib
+import re
 import string
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
@@ -58,7 +61,10 @@ ARCHIVE_BYTES = 1 << 30
 _SPAN_BYTES = 1 << 20
 # Reading over a gap of this size is cheaper than another request.
 _GAP_BYTES = 64 << 10
+# A scan reads and inflates this much at a time, and looks for a record's header in as much.
+_SCAN_BYTES = 256 << 10
 _GZIP_FORMAT = 31
+_BASE32_SHA1 = "[A-Z2-7]{32}"
 _BLANK_LINE = b"\r\n\r\n"
 
 
@@ -113,11 +119,33 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{folder}/index")
 
 
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Index every record of the files `archives/*.warc.gz` in `folder`, whoever wrote them.
+
+    Each record must be a gzip member of its own, as the standard recommends. A file that is
+    compressed as a whole, damaged or cut short fails the job. What a header lacks is null.
+    """
+    root = Location(spark, folder).uri()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = _archive_folder(root)
+        for name in (unquote(name) for batch in batches for name in batch["file"].to_pylist()):
+            with system.open_input_file(f"{path}/{name}") as archive:
+                entries = _scan(archive, name)
+                while some := list(islice(entries, 1_000)):
+                    yield pa.RecordBatch.from_pylist(some, INDEX)
+
+    files = spark.read.load(f"{folder}/archives", "binaryFile", pathGlobFilter="*.warc.gz")
+    names = files.select(F.col("_metadata.file_name").alias("file"))
+    return settle(names.mapInArrow(scan, from_arrow_schema(INDEX)))
+
+
 def read_records(selection: DataFrame, folder: str) -> DataFrame:
     """The record of each selected row of the folder's index; see `RECORD`.
 
-    A revisit has the size and digest of the full payload, and a null `payload`. A response whose
-    payload does not match its digest fails the job.
+    The payload is a record's block, without the head if that is an HTTP message. A revisit has the
+    size and digest of the full payload, and a null `payload`. A payload that does not match its
+    SHA-1 digest fails the job, unless its record is marked as truncated.
     """
     root = Location(selection.sparkSession, folder).uri()
 
@@ -223,25 +251,56 @@ def _append(
     }
 
 
+def _scan(archive: pa.NativeFile, name: str) -> Iterator[dict]:
+    """The index entry of each gzip member; no more than its beginning is ever held."""
+    offset, data = 0, b""
+    while data := data or archive.read(_SCAN_BYTES):
+        member, beginning, size = zlib.decompressobj(_GZIP_FORMAT), b"", 0
+        while not member.eof:
+            if not (data := data or archive.read(_SCAN_BYTES)):
+                raise ValueError(f"{name} ends inside the record at {offset}")
+            inflated = member.decompress(data, _SCAN_BYTES)
+            beginning += inflated[: _SCAN_BYTES - len(beginning)]
+            size += len(inflated)
+            data = member.unused_data if member.eof else member.unconsumed_tail
+        fields, rest = _split_head(beginning)
+        declared = len(beginning) - len(rest) + int(fields["content-length"])
+        if not declared <= size <= declared + len(_BLANK_LINE):
+            raise ValueError(f"the gzip member at {offset} of {name} is not one record")
+        end = archive.tell() - len(data)
+        yield _described(fields) | ByteRange(name, offset, end - offset)._asdict()
+        offset = end
+
+
 def _parse(member: bytes) -> dict:
     fields, rest = _split_head(zlib.decompress(member, _GZIP_FORMAT))
-    http, payload = _split_head(rest[: int(fields["Content-Length"])])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    is_response = fields["WARC-Type"] == "response"
-    if is_response and hashlib.sha1(payload).digest() != base64.b32decode(digest):
-        raise ValueError(f"the payload of record {fields['WARC-Record-ID']} is damaged")
-    ids = {name: int(value) for name, value in fields.items() if name.endswith("Page-ID")}
+    record, http, payload = _described(fields), {}, rest[: int(fields["content-length"])]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, payload = _split_head(payload)
+    if record["record_type"] == "revisit":
+        original, size = _number(fields, "refers-to-page-id"), _number(http, "content-length")
+        return record | {"refers_to": original, "payload_bytes": size}
+    digest = record["payload_digest"] or ""
+    is_checkable = re.fullmatch(_BASE32_SHA1, digest) and "warc-truncated" not in fields
+    if is_checkable and hashlib.sha1(payload).digest() != base64.b32decode(digest):
+        raise ValueError(f"the payload of record {fields['warc-record-id']} is damaged")
+    return record | {"payload_bytes": len(payload), "payload": payload}
+
+
+def _described(fields: dict[str, str]) -> dict:
+    """What both the index and the reader take from a record's header."""
     return {
-        "page_id": ids.get("Page-ID"),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": ids.get("Refers-To-Page-ID"),
-        "payload_digest": digest,
-        "payload_bytes": len(payload) if is_response else int(http["Content-Length"]),
-        "payload": payload if is_response else None,
+        "page_id": _number(fields, "page-id"),
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
+        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
     }
 
 
+def _number(fields: dict[str, str], name: str) -> int | None:
+    return int(fields[name]) if re.fullmatch("-?[0-9]+", fields.get(name, "")) else None
+
+
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid5(NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
 
@@ -252,5 +311,7 @@ def _head(first_line: str, fields: dict) -> bytes:
 
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields of a message by their names in lower case, and its body."""
     head, _, body = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, body

@@ -1,6 +1,7 @@
 """Archives hold well-formed records, and the index finds them again."""
 
 import gzip
+import random
 import re
 from pathlib import Path
 
@@ -68,6 +69,49 @@ def test_neighbouring_ranges_are_read_together_up_to_a_bound():
     assert list(warc.coalesce_ranges(near + far)) == [near, far[:3], far[3:]]
 
 
+def test_a_scan_finds_the_index_that_the_writer_made(spark, target):
+    rows = [(n - 3, f"http://a.test/{n}", f"page {n % 40}" * 3 ** (n % 12)) for n in range(60)]
+    written = warc.write_archives(pages(spark, rows), target)
+    assert sorted(warc.index_archives(spark, target).collect()) == sorted(written.collect())
+
+
+def foreign_record(kind, block, *fields):
+    head = ["WARC/1.0", f"warc-type:{kind}", *fields, f"content-length: {len(block)}"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def foreign_folder(folder, content):
+    (folder / "archives").mkdir()
+    (folder / "archives" / "crawl 1.warc.gz").write_bytes(content)
+    return str(folder)
+
+
+def test_archives_of_another_writer_are_indexed_and_read(spark, tmp_path):
+    noise, http = random.Random(0).randbytes(900_000), "Content-Type: application/http"
+    records = [
+        foreign_record("warcinfo", b"software: other"),
+        foreign_record("request", b"GET / HTTP/1.1\r\n\r\n", http),
+        foreign_record("response", b"HTTP/1.1 200 OK\r\nServer: \xe9\r\n\r\n" + noise, http),
+        foreign_record("revisit", b""),
+    ]
+    folder = foreign_folder(tmp_path, b"".join(map(gzip.compress, records)))
+    found = warc.read_records(warc.index_archives(spark, folder), folder)
+    assert by_id(found.select("record_type", "payload"), "payload") == {
+        "warcinfo": b"software: other",
+        "request": b"",
+        "response": noise,
+        "revisit": None,
+    }
+
+
+@pytest.mark.parametrize("records, end, error", [(2, None, "not one"), (1, -5, "ends inside")])
+def test_an_archive_that_cannot_be_indexed_whole_is_refused(spark, tmp_path, records, end, error):
+    # Made up for the test: two records in one gzip member, and a file that is cut short.
+    content = gzip.compress(foreign_record("resource", b"text") * records)[:end]
+    with pytest.raises(Exception, match=error):
+        warc.index_archives(spark, foreign_folder(tmp_path, content))
+
+
 def test_no_pages(spark, target):
     assert warc.read_records(warc.write_archives(pages(spark, []), target), target).collect() == []
 
