@@ -31,8 +31,9 @@ def text_udf(
     """A column function that gives `compute` one slice of texts at a time, nulls as empty."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, size)])
+        results = [compute(texts[rows].fill_null("")) for rows in text_slices(texts, size)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(over_texts, returns)
 
@@ -57,12 +58,20 @@ def expand_texts(
                 owners, added = compute(batch["text"][rows].fill_null(""))
                 repeated = {name: batch[name][rows].take(owners) for name in names}
                 yield pa.record_batch(repeated | added)
-        # The worker outlives the task, and would hold on to its largest working set.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return docs.mapInArrow(expand, StructType(kept.fields + StructType.fromDDL(adds).fields))
 
 
+def release_memory() -> None:
+    """Hand freed memory back; a worker outlives its task, and would keep its largest working set.
+
+    Arrow has its own allocator. The system's is the one that numpy and the tokenizers use.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class PerWorker(Generic[Value]):
     """A value that each Python worker builds on first use and keeps between tasks.
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginkit.llm.batches import release_memory
 from marginkit.llm.corpus import settle
 from marginkit.operators.combine import lookup
 from marginkit.operators.components import connected_components
@@ -115,6 +116,7 @@ def _compare_tiles(items: DataFrame, scope: Column | str, compare: Comparison) -
             found = [rows for tile in tiles if (rows := _compare_tile(tile, compare)) is not None]
             if found:
                 yield pa.concat_batches(found)
+        release_memory()
 
     # The count is given because the work of a tile is far more than its bytes suggest.
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -26,6 +26,7 @@ from marginkit.llm.batches import (
     expand_texts,
     flat_bytes,
     offsets_of,
+    release_memory,
     spread,
     text_slices,
 )
@@ -243,6 +244,7 @@ def _extend(chains: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             for rows in text_slices(batch["passage"]):
                 yield from extend(batch[rows])
+        release_memory()
 
     columns = "source_id bigint, start bigint, end bigint, fingerprint binary"
     return chains.mapInArrow(extend_all, f"doc {DOCUMENT_KEY}, {columns}")

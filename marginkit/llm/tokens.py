@@ -1,6 +1,7 @@
 """Token ids of documents by the tokenizers library, cut into pieces that fit a sequence."""
 
 from array import array
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -17,12 +18,11 @@ from marginkit.llm.batches import (
     offsets_of,
     spread,
 )
-from marginkit.llm.words import distinct_words
+from marginkit.llm.words import distinct_words, span_hashes
 
-# Bounds the cache of encoded words in each worker.
-_CACHE_BYTES = 48 << 20
-# The cache is asked once for each distinct word of so much text.
-_SLICE_BYTES = 8 << 20
+# These bound the cache of encoded words in each worker to 32 MB.
+_CACHED_WORDS = 1 << 20
+_CACHED_ID_BYTES = 16 << 20
 # Split off from words before the cache is asked, since any word may be followed by them.
 _MARKS = ".,"
 _PROBE = "It's 12 o'clock,  naïve\nReader.\t(Yes?) "
@@ -53,7 +53,39 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int, end_id: int
         }
 
     columns = "start bigint, length bigint, doc_tokens bigint, ids binary"
-    return expand_texts(docs.select("doc_id", "text"), cut, columns, _SLICE_BYTES)
+    return expand_texts(docs.select("doc_id", "text"), cut, columns)
+
+
+class _WordCache:
+    """The ids of the first words met, which are the frequent ones, by the words' 64-bit hashes."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode = encode
+        # It starts with the empty word. Hashes are sorted, and each has its entry in the offsets.
+        self._hashes, self._entries = _word_hashes(pa.array([""])), np.zeros(1, np.int32)
+        self._ids, self._offsets = np.empty(_CACHED_ID_BYTES, np.uint8), np.zeros(2, np.int32)
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words; only those not met before are encoded."""
+        hashes = _word_hashes(words)
+        order = hashes.argsort()
+        places = np.searchsorted(self._hashes, hashes[order])
+        is_new = self._hashes.take(places, mode="clip") != hashes[order]
+        known, new = order[~is_new], order[is_new]
+        known_ids = binary_runs(self._ids, self._offsets).take(self._entries[places[~is_new]])
+        new_ids = self._encode(words.take(new))
+        if new.size:
+            self._add_if_room(places[is_new], hashes[new], new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(np.append(known, new).argsort())
+
+    def _add_if_room(self, places: np.ndarray, hashes: np.ndarray, ids: pa.Array) -> None:
+        data, offsets = flat_bytes(ids)
+        words, used = len(self._hashes), int(self._offsets[-1])
+        if words + len(ids) <= _CACHED_WORDS and used + len(data) <= len(self._ids):
+            self._ids[used : used + len(data)] = data
+            self._offsets = np.append(self._offsets, (used + offsets[1:]).astype(np.int32))
+            self._hashes = np.insert(self._hashes, places, hashes)
+            self._entries = np.insert(self._entries, places, words + np.arange(len(ids)))
 
 
 class _Encoder:
@@ -62,8 +94,8 @@ class _Encoder:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._ids_of = partial(_token_ids, tokenizer)
+        self._cache = _WordCache(self._ids_of)
         probe = pa.array([_PROBE])
         marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
         self._is_wordwise = marks_word_ends and np.array_equal(
@@ -82,26 +114,20 @@ class _Encoder:
         words, numbers, text_offsets = distinct_words(texts.cast(pa.string()))
         is_marked = pc.match_substring_regex(words, f"[A-Za-z][{_MARKS}]$")
         stems = pc.if_else(is_marked, pc.ascii_rtrim(words, _MARKS), words).dictionary_encode()
-        ids = self._cached(stems.dictionary).take(stems.indices)
+        ids = self._cache.ids_of(stems.dictionary).take(stems.indices)
         for mark, mark_ids in zip(_MARKS, self._ids_of(pa.array(list(_MARKS)))):
             has_mark = pc.and_(is_marked, pc.ends_with(words, mark))
             ids = pc.binary_join_element_wise(ids, pc.if_else(has_mark, mark_ids, b""), b"")
         data, offsets = flat_bytes(ids.take(numbers))
         return data.view(np.uint32), offsets[text_offsets] // 4
 
-    def _cached(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. A full cache keeps its first words, which are the frequent."""
-        met = pc.index_in(self._known_words, words)
-        places = np.full(len(words), -1)
-        places[met.drop_null()] = np.flatnonzero(met.is_valid())
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._ids_of(new)])
-        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _CACHE_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
-        return ids.take(places)
-
-    def _ids_of(self, texts: pa.Array) -> pa.Array:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        encodings = map(encode, texts.to_numpy(zero_copy_only=False))
-        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())
+
+def _token_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    encodings = map(encode, texts.to_numpy(zero_copy_only=False))
+    return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(pc.binary_join_element_wise(words, "", " "))
+    return span_hashes(data, offsets[:-1], offsets[1:])

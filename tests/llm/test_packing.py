@@ -4,15 +4,16 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from marginkit.llm import packing, queries
+from marginkit.llm import packing, queries, tokens
 from marginkit.llm.corpus import tokenizer_file
 from marginkit.llm.tokens import cut_documents
-from tests.llm.samples import ODD_TEXTS, by_id, documents
+from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 
 
 def assert_holds_histogram(layouts, histogram, window):
@@ -69,6 +70,17 @@ def test_odd_texts_are_cut_into_the_librarys_ids(spark, name):
     assert found == {number: [*ids, 2] for number, ids in enumerate(encoded)}
 
 
+@pytest.mark.parametrize("bound", ["_CACHED_WORDS", "_CACHED_ID_BYTES"])
+def test_ids_stay_right_while_the_word_cache_fills_up(monkeypatch, bound):
+    monkeypatch.setattr(tokens, bound, 1_000)
+    library = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    encoder = tokens._Encoder(library)
+    for seed in [*range(40), *range(40)]:
+        text = ", ".join(prose(seed, 50) + prose(seed // 2, 10))
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_are_padded_unless_a_power_of_two(spark):
     file = tokenizer_file(queries.WORD_TOKENIZER)
     docs = documents(spark, [(1, "a " * 7), (1, "a " * 7), (None, "a " * 8)])
