@@ -1,11 +1,12 @@
 """Removing blocks of lines that an earlier document already holds, by pairwise alignment.
 
-A rare line that two documents share is evidence that they overlap. Each document is paired with
-the earliest holder of each of its rare lines, so pairs grow with the lines and not with the square
-of a group of copies. A patience diff aligns each pair, and the later document loses the blocks.
+A line that two documents share is evidence that they overlap. Each document is paired with the
+earliest holder of each of its lines, so pairs grow with the lines and not with the square of a
+group of copies. A patience diff aligns each pair, and the later document loses the blocks.
 
-A frequent line, such as a footer, says nothing about two particular documents. It needs no
-alignment either: it is a block of its own, which only its earliest holder keeps.
+A whole copy of an earlier document needs no alignment: it loses every line and counts as no holder.
+A frequent line, such as a footer, is aligned like any other. It is also a block of its own, which
+only its earliest holder keeps, wherever it stands.
 
 Lines are compared by 64-bit hashes, and only those are shuffled until the texts are rewritten.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginkit.llm.corpus import DOCUMENT_KEY, keyed_texts, settle, tidy, updated_rows, with_edits
-from marginkit.operators.combine import lookup
+from marginkit.operators.combine import lookup, rows_in_groups, union_all
 
 
 def remove_common_blocks(
@@ -39,7 +40,7 @@ def remove_common_blocks(
     are no source either. Rows that share an id are not earlier than one another.
 
     Args:
-        rare_documents: A line is rare if at most this many documents hold it.
+        rare_documents: A line is rare if at most this many different documents hold it.
         min_line_chars: Shorter lines may be equal by chance. They are deleted only as part of a
             block that also has a longer one.
         counter: The name of an added column, which counts the deleted lines.
@@ -107,10 +108,12 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _deletions(texts: DataFrame, rare_documents: int, min_line_chars: int) -> DataFrame:
     """For each `doc` that loses lines, their positions as `deleted`."""
     hashed = settle(_hash_lines(texts, min_line_chars))
-    copies = settle(_later_copies(hashed, rare_documents))
+    whole_copies = settle(_whole_copies(hashed.where(F.size("long_lines") > 0)))
+    originals = settle(hashed.join(whole_copies, "doc", "left_anti"))
+    copies = settle(_later_copies(originals, rare_documents))
+    frequent = copies.where("NOT is_rare").select("doc", "positions")
     return (
-        _aligned_blocks(copies.where("is_rare"), hashed)
-        .unionByName(copies.where("NOT is_rare").select("doc", "positions"))
+        union_all([whole_copies, frequent, _aligned_blocks(copies, originals)])
         .select("doc", F.explode("positions").alias("position"))
         .groupBy("doc")
         .agg(F.collect_set("position").alias("deleted"))
@@ -132,6 +135,18 @@ def _hash_lines(texts: DataFrame, min_line_chars: int) -> DataFrame:
     )
 
 
+def _whole_copies(hashed: DataFrame) -> DataFrame:
+    """All `positions` of each `doc` that has just the lines of an earlier one, in their order."""
+    contents = hashed.select(
+        "doc", F.xxhash64("hashes").alias("content"), F.size("hashes").alias("size")
+    )
+    return (
+        rows_in_groups(contents, ["content"], earliest=F.min("doc.id"))
+        .where("earliest < doc.id")
+        .select("doc", F.sequence(F.lit(0), F.col("size") - 1).alias("positions"))
+    )
+
+
 def _later_copies(hashed: DataFrame, rare_documents: int) -> DataFrame:
     """A row for each long line of a `doc` that an earlier document holds, the first as `source`.
 
@@ -166,7 +181,8 @@ def _later_copies(hashed: DataFrame, rare_documents: int) -> DataFrame:
 
 def _aligned_blocks(copies: DataFrame, hashed: DataFrame) -> DataFrame:
     """For each pair, the `positions` in the later `doc` of the blocks in the part they share."""
-    pairs = copies.groupBy("doc", F.col("source.doc").alias("source")).agg(
+    # Frequent lines are aligned apart, so that they cannot push a rare one out of the alignment.
+    pairs = copies.groupBy("doc", F.col("source.doc").alias("source"), "is_rare").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.min("source.start").alias("source_start"),

@@ -2,6 +2,7 @@
 
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -61,6 +62,15 @@ def test_frequent_lines_stay_with_their_first_holder(spark, settings):
     assert deduplicated(spark, pages, rare_documents=5) == ["ABZ", *[""] * 199, "C", "D"]
 
 
+@pytest.mark.parametrize("size", [100, 101])
+def test_short_lines_go_with_their_block_in_a_group_of_any_size(spark, size):
+    bodies = [f"the body of page number {number}" for number in range(size)]
+    footed = [f"{body}\n{page('uZ v')}" for body in bodies]
+    docs = documents(spark, [page("xAyBz")] * size + footed)
+    expected = [page("xAyBz"), *[""] * (size - 1), footed[0], *bodies[1:]]
+    assert by_id(lines.remove_common_blocks(docs), "text") == dict(enumerate(expected))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "\n".join(f"this is line number {number}" for number in range(20_000))
     rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (None, long), (21, "another text")]
