@@ -14,20 +14,22 @@ Lines are compared by 64-bit hashes, and only those are shuffled until the texts
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginkit.llm.corpus import DOCUMENT_KEY, keyed_texts, settle, tidy, updated_rows, with_edits
+from marginkit.llm.words import WORD_PATTERN
 from marginkit.operators.combine import lookup, rows_in_groups, union_all
 
 
 def remove_common_blocks(
     docs: DataFrame,
     rare_documents: int = 100,
-    min_line_chars: int = 20,
+    min_block_chars: int = 20,
     counter: str = "n_removed_lines",
 ) -> DataFrame:
     """Delete from `text` the blocks it shares with earlier documents.
@@ -36,16 +38,17 @@ def remove_common_blocks(
     feed and are compared without the white space around them. The earliest holder of a line
     always keeps it, also where it repeats the line itself.
 
-    Every row is returned. Null and empty texts are unchanged, and so are rows without an id, which
+    Every row is returned. Null and blank texts are unchanged, and so are rows without an id, which
     are no source either. Rows that share an id are not earlier than one another.
 
     Args:
         rare_documents: A line is rare if at most this many different documents hold it.
-        min_line_chars: Shorter lines may be equal by chance. They are deleted only as part of a
-            block that also has a longer one.
+        min_block_chars: A block with fewer characters in all its lines may be equal by chance. It
+            is deleted only if it is a whole copy, or if one of its lines has that many when it is
+            counted once for each other holder.
         counter: The name of an added column, which counts the deleted lines.
     """
-    deletions = _deletions(keyed_texts(docs), rare_documents, min_line_chars)
+    deletions = _deletions(keyed_texts(docs), rare_documents, min_block_chars)
 
     def without_deleted(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
@@ -105,31 +108,38 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 @tidy
-def _deletions(texts: DataFrame, rare_documents: int, min_line_chars: int) -> DataFrame:
+def _deletions(texts: DataFrame, rare_documents: int, min_block_chars: int) -> DataFrame:
     """For each `doc` that loses lines, their positions as `deleted`."""
-    hashed = settle(_hash_lines(texts, min_line_chars))
-    whole_copies = settle(_whole_copies(hashed.where(F.size("long_lines") > 0)))
+    hashed = settle(_hash_lines(texts, min_block_chars))
+    whole_copies = settle(_whole_copies(hashed))
     originals = settle(hashed.join(whole_copies, "doc", "left_anti"))
-    copies = settle(_later_copies(originals, rare_documents))
+    copies = settle(_later_copies(originals, rare_documents, min_block_chars))
     frequent = copies.where("NOT is_rare").select("doc", "positions")
+    blocks = _aligned_blocks(_earliest_pairs(copies), originals, min_block_chars)
     return (
-        union_all([whole_copies, frequent, _aligned_blocks(copies, originals)])
+        union_all([whole_copies, frequent, blocks])
         .select("doc", F.explode("positions").alias("position"))
         .groupBy("doc")
         .agg(F.collect_set("position").alias("deleted"))
     )
 
 
-def _hash_lines(texts: DataFrame, min_line_chars: int) -> DataFrame:
-    """For each `doc`, the `hashes` of all its lines and the positions of its `long_lines`."""
+def _hash_lines(texts: DataFrame, min_block_chars: int) -> DataFrame:
+    """For each `doc` that is not blank, the `hashes` and `lengths` of all its lines.
+
+    `fences` are the positions of the lines long enough to be a block, and those beyond both ends.
+    """
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
-    positions = F.transform("lines", lambda line, at: F.when(F.length(line) >= min_line_chars, at))
+    positions = F.transform("lines", lambda line, at: F.when(F.length(line) >= min_block_chars, at))
+    fences = F.concat(F.array(F.lit(-1)), F.array_compact(positions), F.array(F.size("lines")))
     return (
-        texts.select("doc", trimmed.alias("lines"))
+        texts.where(F.col("text").rlike(WORD_PATTERN))
+        .select("doc", trimmed.alias("lines"))
         .select(
             "doc",
             F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-            F.array_compact(positions).alias("long_lines"),
+            F.transform("lines", lambda line: F.length(line)).alias("lengths"),
+            fences.alias("fences"),
         )
         .distinct()
     )
@@ -147,23 +157,29 @@ def _whole_copies(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _later_copies(hashed: DataFrame, rare_documents: int) -> DataFrame:
-    """A row for each long line of a `doc` that an earlier document holds, the first as `source`.
+def _later_copies(hashed: DataFrame, rare_documents: int, min_block_chars: int) -> DataFrame:
+    """A row for each non-blank line of a `doc` that an earlier one holds, the first as `source`.
 
-    `start` and `end` enclose the line's `positions` and the short lines next to them.
+    `start` and `end` enclose the line's `positions` and the short lines next to them. A line
+    `is_evidence` if it is too long or too widespread to be shared by chance.
     """
-    long_lines, number = F.col("long_lines"), F.col("number")
+    fences, number, position = F.col("fences"), F.col("number"), F.col("position")
+    is_long = position == fences[number]
     held = settle(
-        hashed.select("*", F.posexplode(long_lines).alias("number", "position"))
+        hashed.withColumn("number", F.explode(F.sequence(F.lit(0), F.size(fences) - 2)))
+        .withColumn("position", F.explode(F.sequence(fences[number], fences[number + 1] - 1)))
+        .where(F.get("lengths", position) > 0)
         # The arrays must be gone before the aggregation, which would copy them for every line.
         .select(
             "doc",
             "position",
-            F.col("hashes")[F.col("position")].alias("line"),
-            F.coalesce(F.get(long_lines, number - 1) + 1, F.lit(0)).alias("start"),
-            F.coalesce(F.get(long_lines, number + 1), F.size("hashes")).alias("end"),
+            F.col("hashes")[position].alias("line"),
+            F.col("lengths")[position].alias("length"),
+            is_long.alias("is_long"),
+            (fences[number - is_long.cast("int")] + 1).alias("start"),
+            fences[number + 1].alias("end"),
         )
-        .groupBy("doc", "line")
+        .groupBy("doc", "line", "length", "is_long")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
@@ -174,46 +190,84 @@ def _later_copies(hashed: DataFrame, rare_documents: int) -> DataFrame:
         held.groupBy("line")
         .agg(F.min(F.struct("doc", "start", "end")).alias("source"), F.count("*").alias("holders"))
         .where("holders > 1")
-        .select("line", "source", (F.col("holders") <= rare_documents).alias("is_rare"))
     )
-    return lookup(held, shared, "line").where("source.doc.id < doc.id").drop("line")
+    is_rare = F.col("holders") <= rare_documents
+    is_evidence = ~is_rare | (F.col("length") * (F.col("holders") - 1) >= min_block_chars)
+    return (
+        lookup(held, shared, "line")
+        .where("source.doc.id < doc.id")
+        .withColumns({"is_rare": is_rare, "is_evidence": is_evidence})
+        .drop("line", "length", "holders")
+    )
 
 
-def _aligned_blocks(copies: DataFrame, hashed: DataFrame) -> DataFrame:
-    """For each pair, the `positions` in the later `doc` of the blocks in the part they share."""
-    # Frequent lines are aligned apart, so that they cannot push a rare one out of the alignment.
-    pairs = copies.groupBy("doc", F.col("source.doc").alias("source"), "is_rare").agg(
+def _earliest_pairs(copies: DataFrame) -> DataFrame:
+    """Each `doc` and `source`, with the parts they share and the positions of the `evidence`."""
+    # Short and frequent lines are aligned apart, so that they cannot push the others out.
+    is_telling = (F.col("is_rare") & F.col("is_long")).alias("is_telling")
+    evidence = F.when(F.col("is_evidence"), F.col("positions"))
+    return copies.groupBy("doc", F.col("source.doc").alias("source"), is_telling).agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.min("source.start").alias("source_start"),
         F.max("source.end").alias("source_end"),
-        F.flatten(F.collect_list("positions")).alias("shared"),
+        F.flatten(F.collect_list(evidence)).alias("evidence"),
     )
 
-    def part(start: str, end: str) -> Column:
-        return F.slice("hashes", F.col(start) + 1, F.col(end) - F.col(start))
 
-    hashes = hashed.select("doc", "hashes")
+def _aligned_blocks(pairs: DataFrame, hashed: DataFrame, min_block_chars: int) -> DataFrame:
+    """For each pair, the `positions` in the later `doc` of the blocks in the part they share."""
+
+    def part(values: str, start: str = "start", end: str = "end") -> Column:
+        return F.slice(values, F.col(start) + 1, F.col(end) - F.col(start))
+
+    pairs, align = settle(pairs), partial(_align, min_block_chars)
     return (
-        lookup(pairs, hashes.withColumnRenamed("doc", "source"), "source")
-        .withColumn("earlier", part("source_start", "source_end"))
+        lookup(pairs, hashed.select(F.col("doc").alias("source"), "hashes"), "source")
+        .withColumn("earlier", part("hashes", "source_start", "source_end"))
         .drop("hashes")
-        .transform(lookup, hashes, "doc", like=copies)
-        .select("doc", "earlier", part("start", "end").alias("later"), "start", "shared")
-        .mapInArrow(_align, f"doc {DOCUMENT_KEY}, positions array<int>")
+        .transform(lookup, hashed.drop("fences"), "doc", like=pairs)
+        .withColumns({"later": part("hashes"), "lengths": part("lengths")})
+        .select("doc", "earlier", "later", "lengths", "start", "evidence")
+        .mapInArrow(align, f"doc {DOCUMENT_KEY}, positions array<int>")
     )
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_block_positions(**pair) for pair in batch.drop_columns("doc").to_pylist()]
+        pairs = batch.drop_columns("doc").to_pylist()
+        found = [_block_positions(min_chars, **pair) for pair in pairs]
         positions = pa.array(found, pa.list_(pa.int32()))
         yield pa.record_batch({"doc": batch["doc"], "positions": positions})
 
 
-def _block_positions(earlier: list, later: list, start: int, shared: list[int]) -> list[int]:
-    """The later positions of the runs of aligned lines that have one of the `shared` lines."""
-    numbered, evidence = enumerate(patience_diff(earlier, later)), set(shared)
-    runs = groupby(numbered, lambda step: (step[1][0] - step[0], step[1][1] - step[0]))
-    blocks = ([start + at for _, (_, at) in run] for _, run in runs)
-    return [at for block in blocks if not evidence.isdisjoint(block) for at in block]
+def _block_positions(
+    min_chars: int, earlier: list, later: list, lengths: list[int], start: int, evidence: list[int]
+) -> list[int]:
+    """The later positions of the blocks that are large enough or have a line of `evidence`."""
+    marked, found = {at - start for at in evidence}, set()
+    for block in _common_blocks(earlier, later):
+        if sum(lengths[block.start : block.stop]) >= min_chars or not marked.isdisjoint(block):
+            found.update(block)
+    return [start + at for at in found]
+
+
+def _common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> Iterator[range]:
+    """The later positions of each whole run of equal lines that has an aligned one.
+
+    Lines of only one side are left out of the diff, where they would hide a run without a unique
+    line, such as the cells of a table.
+    """
+    both = set(earlier) & set(later)
+    there = [at for at, line in enumerate(earlier) if line in both]
+    here = [at for at, line in enumerate(later) if line in both]
+    shift, end = 0, 0
+    for i, j in patience_diff([earlier[at] for at in there], [later[at] for at in here]):
+        if here[j] < end and there[i] - here[j] == shift:
+            continue
+        shift, start, end = there[i] - here[j], here[j], here[j]
+        while start > max(0, -shift) and later[start - 1] == earlier[start - 1 + shift]:
+            start -= 1
+        while end < min(len(later), len(earlier) - shift) and later[end] == earlier[end + shift]:
+            end += 1
+        yield range(start, end)

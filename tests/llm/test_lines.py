@@ -1,5 +1,6 @@
 """Line deduplication by alignment."""
 
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -71,6 +72,29 @@ def test_short_lines_go_with_their_block_in_a_group_of_any_size(spark, size):
     assert by_id(lines.remove_common_blocks(docs), "text") == dict(enumerate(expected))
 
 
+def test_blocks_and_copies_of_short_lines_are_found(spark):
+    menu, table = "abcdefghijklmnopqrst", "01" * 10
+    pages = {
+        f"A{menu}B": f"A{menu}B",
+        f"C{menu}D": "CD",
+        f"u{table}v": f"u{table}v",
+        f"w{table}x": "wx",
+        # So small a block may be equal by chance.
+        "EabF": "EabF",
+        "yz": "yz",
+        " ": " ",
+    }
+    assert deduplicated(spark, [*pages, "yz", " "]) == [*pages.values(), "", " "]
+
+
+@pytest.mark.parametrize("size", [10, 100, 101])
+def test_a_short_line_can_be_boilerplate_but_a_blank_one_cannot(spark, size):
+    bodies = [f"title {number}\n\nbody {number}" for number in range(size)]
+    docs = documents(spark, [f"{body}\nTop" for body in bodies])
+    expected = [f"{bodies[0]}\nTop", *bodies[1:]]
+    assert by_id(lines.remove_common_blocks(docs), "text") == dict(enumerate(expected))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "\n".join(f"this is line number {number}" for number in range(20_000))
     rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (None, long), (21, "another text")]
@@ -83,13 +107,23 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_a_table_keeps_every_long_line_and_no_whole_copy(spark, realistic):
     before = by_id(spark.read.parquet(f"{realistic}/documents.parquet"), "text")
     after = by_id(queries.line_dedup(spark, realistic), "text")
+    held = {text: {line.strip() for line in text.split("\n")} for text in before.values()}
+    holders = Counter(line for own in held.values() for line in own)
+    boilerplate = {line for line, count in holders.items() if len(line) * (count - 1) >= 20}
     seen_lines, seen_texts = set(), set()
+
+    def without(text, dropped):
+        return [line for line in text.splitlines() if line.strip() not in dropped]
+
     for doc_id, text in sorted(before.items()):
-        long = {line.strip() for line in text.split("\n") if len(line.strip()) >= 20}
-        assert long - seen_lines <= {line.strip() for line in after[doc_id].split("\n")}
-        if long.isdisjoint(seen_lines):
+        shared = held[text] & seen_lines
+        assert held[text] - shared <= {line.strip() for line in after[doc_id].split("\n")}
+        if text in seen_texts:
+            assert after[doc_id] == ""
+        elif shared.isdisjoint(boilerplate):
             assert after[doc_id] == text
-        elif text in seen_texts:
-            assert all(len(line.strip()) < 20 for line in after[doc_id].split("\n"))
-        seen_lines |= long
+        elif all(len(line) < 20 for line in shared):
+            dropped = shared & boilerplate
+            assert without(after[doc_id], dropped) == without(text, dropped)
+        seen_lines |= held[text]
         seen_texts.add(text)
