@@ -3,6 +3,7 @@
 A line that two documents share is evidence that they overlap. Each document is paired with the
 earliest holder of each of its lines, so pairs grow with the lines and not with the square of a
 group of copies. A patience diff aligns each pair, and the later document loses the blocks.
+A document that still has a rare line after that is aligned with every earlier holder of the line.
 
 A whole copy of an earlier document needs no alignment: it loses every line and counts as no holder.
 A frequent line, such as a footer, is aligned like any other. It is also a block of its own, which
@@ -113,12 +114,20 @@ def _deletions(texts: DataFrame, rare_documents: int, min_block_chars: int) -> D
     hashed = settle(_hash_lines(texts, min_block_chars))
     whole_copies = settle(_whole_copies(hashed))
     originals = settle(hashed.join(whole_copies, "doc", "left_anti"))
-    copies = settle(_later_copies(originals, rare_documents, min_block_chars))
-    frequent = copies.where("NOT is_rare").select("doc", "positions")
-    blocks = _aligned_blocks(_earliest_pairs(copies), originals, min_block_chars)
+    shared = settle(_shared_lines(originals, rare_documents, min_block_chars))
+    copies = shared.where("source.doc.id < doc.id")
+
+    def each_position(rows: DataFrame) -> DataFrame:
+        return rows.select("doc", F.explode("positions").alias("position"))
+
+    def aligned(pairs: DataFrame) -> DataFrame:
+        return each_position(_aligned_blocks(pairs, originals, min_block_chars))
+
+    found = settle(aligned(_earliest_pairs(copies)))
+    rest = aligned(_leftover_pairs(shared.where("is_rare"), found))
+    frequent = copies.where("NOT is_rare")
     return (
-        union_all([whole_copies, frequent, blocks])
-        .select("doc", F.explode("positions").alias("position"))
+        union_all([each_position(whole_copies), each_position(frequent), found, rest])
         .groupBy("doc")
         .agg(F.collect_set("position").alias("deleted"))
     )
@@ -157,8 +166,8 @@ def _whole_copies(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _later_copies(hashed: DataFrame, rare_documents: int, min_block_chars: int) -> DataFrame:
-    """A row for each non-blank line of a `doc` that an earlier one holds, the first as `source`.
+def _shared_lines(hashed: DataFrame, rare_documents: int, min_block_chars: int) -> DataFrame:
+    """A row for each non-blank line of a `doc` that others hold too, the first as `source`.
 
     `start` and `end` enclose the line's `positions` and the short lines next to them. A line
     `is_evidence` if it is too long or too widespread to be shared by chance.
@@ -195,9 +204,8 @@ def _later_copies(hashed: DataFrame, rare_documents: int, min_block_chars: int)
     is_evidence = ~is_rare | (F.col("length") * (F.col("holders") - 1) >= min_block_chars)
     return (
         lookup(held, shared, "line")
-        .where("source.doc.id < doc.id")
         .withColumns({"is_rare": is_rare, "is_evidence": is_evidence})
-        .drop("line", "length", "holders")
+        .drop("length", "holders")
     )
 
 
@@ -215,11 +223,33 @@ def _earliest_pairs(copies: DataFrame) -> DataFrame:
     )
 
 
+def _leftover_pairs(rare: DataFrame, found: DataFrame) -> DataFrame:
+    """Each `doc` with every earlier holder of its `rare` lines that are not yet `found`.
+
+    The parts to align have no end: they are the whole documents.
+    """
+    leftovers = (
+        rare.where("source.doc.id < doc.id")
+        .select("doc", "line", "is_evidence", F.explode("positions").alias("position"))
+        .join(found, ["doc", "position"], "left_anti")
+        .groupBy("doc", "line")
+        .agg(F.collect_list(F.when(F.col("is_evidence"), F.col("position"))).alias("evidence"))
+    )
+    start, end = F.lit(0), F.lit(None).cast("int")
+    return (
+        leftovers.join(rare.select("line", F.col("doc").alias("source")), "line")
+        .where("source.id < doc.id")
+        .groupBy("doc", "source")
+        .agg(F.flatten(F.collect_list("evidence")).alias("evidence"))
+        .withColumns({"start": start, "end": end, "source_start": start, "source_end": end})
+    )
+
+
 def _aligned_blocks(pairs: DataFrame, hashed: DataFrame, min_block_chars: int) -> DataFrame:
     """For each pair, the `positions` in the later `doc` of the blocks in the part they share."""
 
     def part(values: str, start: str = "start", end: str = "end") -> Column:
-        return F.slice(values, F.col(start) + 1, F.col(end) - F.col(start))
+        return F.slice(values, F.col(start) + 1, F.coalesce(end, F.size(values)) - F.col(start))
 
     pairs, align = settle(pairs), partial(_align, min_block_chars)
     return (

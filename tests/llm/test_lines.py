@@ -1,5 +1,6 @@
 """Line deduplication by alignment."""
 
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -95,6 +96,35 @@ def test_a_short_line_can_be_boilerplate_but_a_blank_one_cannot(spark, size):
     assert by_id(lines.remove_common_blocks(docs), "text") == dict(enumerate(expected))
 
 
+def test_leftover_lines_are_aligned_with_every_earlier_holder(spark):
+    pages = {
+        "AB": "AB",
+        "BA": "B",
+        "BAC": "C",
+        # Only the document just before has the line nearly as often.
+        "D": "D",
+        "EDD": "ED",
+        "FDDD": "FD",
+        "GDDDH": "GH",
+        # The lines of a block may have different first holders.
+        "I": "I",
+        "Jx": "Jx",
+        "KIx": "Kx",
+        "LIx": "L",
+    }
+    assert deduplicated(spark, [*pages, "BA"]) == [*pages.values(), ""]
+
+
+def test_no_line_stays_that_any_earlier_document_aligns(spark):
+    chance = random.Random(1)
+    pages = ["".join(chance.sample("ABCDEFGHIJKLMNOP", 6)) for _ in range(60)]
+    for number, kept in enumerate(deduplicated(spark, pages)):
+        later = pages[number]
+        assert set(later).difference(*pages[:number]) <= set(kept)
+        for earlier in pages[:number]:
+            assert all(later[at] not in kept for _, at in lines.patience_diff(earlier, later))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "\n".join(f"this is line number {number}" for number in range(20_000))
     rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (None, long), (21, "another text")]
