@@ -57,7 +57,7 @@ class AdEventIngest(StreamJob):
         new = unseen(batch, self.events, transaction, self.name, quarantine_of(self.events))
         parents = open_tables(self.spark, self.accounts)
         with staged(new) as rows, screened_by_schema(rows, self.events, parents) as judged:
-            admit(transaction, self.events, judged)
+            admit(transaction, self.events, judged, like=rows)
 
     def present(self, snapshot: Snapshot) -> DataFrame:
         accepted = snapshot.read(self.name).select("impression_date", "event_type")

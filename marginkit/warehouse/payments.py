@@ -46,7 +46,7 @@ def append_payments(spark: SparkSession, source: Source, *, target: str) -> Data
         staged(unseen(delivery, PAYMENT, transaction, *outputs)) as new,
         screened(new, PAYMENT, tables, rules) as judged,
     ):
-        admit(transaction, PAYMENT, judged)
+        admit(transaction, PAYMENT, judged, like=new)
     return (
         union_all(map(transaction.read, outputs))
         .groupBy(

@@ -72,5 +72,6 @@ def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
     is_known = spark.sparkContext.statusTracker().getStageInfo
     numbers = filter(is_known, range(first, context.dagScheduler().nextStageId()))
     stages = list(map(context.statusStore().lastStageAttempt, numbers))
+    work.stages = stages
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
