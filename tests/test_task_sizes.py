@@ -56,3 +56,22 @@ def test_a_job_is_exact_with_few_rows_to_a_task(spark, busy, target, name):
     with measured(spark) as work:
         assert_matches_sql(JOBS[name](spark, busy, **arguments), definition(name), busy)
     assert largest_task(spark, work) < MOST_ROWS
+
+
+def test_activity_is_stored_and_reloaded_with_few_rows_to_a_task(spark, busy, target):
+    tables = open_tables(spark, busy)
+    with measured(spark) as work:
+        with Store(spark, target).transaction() as transaction:
+            for name in ("user_account", "document_setting", "ad_impression"):
+                transaction.replace(name, tables.rows(name))
+        counts = warehouse.reload_activity_tables(spark, tables, target=target).collect()
+    assert ("ad_impression", EVENTS, EVENTS // 4, EVENTS * 3 // 4) in counts
+    assert largest_task(spark, work) < MOST_ROWS
+
+
+def test_very_many_copies_of_an_event_are_read_as_one_and_fill_no_task(spark, export):
+    events = ad_events()
+    tables = open_tables(spark, export({"ad_impression": events + events[1:2] * EVENTS}))
+    with measured(spark) as work:
+        assert_same_rows(tables.rows("ad_impression"), {tuple(row.values()) for row in events})
+    assert largest_task(spark, work) < MOST_ROWS
