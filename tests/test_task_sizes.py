@@ -49,6 +49,7 @@ def largest_task(spark, work) -> float:
     "name",
     [
         "maintain_live_views",
+        "run_end_to_end",
     ],
 )
 def test_a_job_is_exact_with_few_rows_to_a_task(spark, busy, target, name):
