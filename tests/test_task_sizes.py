@@ -50,6 +50,7 @@ def largest_task(spark, work) -> float:
     [
         "maintain_live_views",
         "run_end_to_end",
+        "setup_warehouse",
     ],
 )
 def test_a_job_is_exact_with_few_rows_to_a_task(spark, busy, target, name):
