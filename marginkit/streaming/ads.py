@@ -22,9 +22,9 @@ from marginkit.warehouse.admission import (
     REASONS,
     admit,
     declare_with_quarantine,
+    newcomers,
     quarantine_of,
     screened_by_schema,
-    unseen,
 )
 
 CLICK_WINDOW = timedelta(minutes=10)
@@ -54,10 +54,12 @@ class AdEventIngest(StreamJob):
         declare_with_quarantine(transaction, self.events)
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
-        new = unseen(batch, self.events, transaction, self.name, quarantine_of(self.events))
         parents = open_tables(self.spark, self.accounts)
-        with staged(new) as rows, screened_by_schema(rows, self.events, parents) as judged:
-            admit(transaction, self.events, judged, like=rows)
+        with (
+            newcomers(batch, self.events, transaction) as new,
+            screened_by_schema(new, self.events, parents) as judged,
+        ):
+            admit(transaction, self.events, judged, like=new)
 
     def present(self, snapshot: Snapshot) -> DataFrame:
         accepted = snapshot.read(self.name).select("impression_date", "event_type")

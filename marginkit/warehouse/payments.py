@@ -9,16 +9,15 @@ from marginkit.functions.money import CASH
 from marginkit.operators.combine import union_all
 from marginkit.quality.constraints import failed_checks, missing_values, unlisted_values
 from marginkit.sources.schema import PAYMENT
-from marginkit.sources.scratch import staged
 from marginkit.sources.store import Store
 from marginkit.sources.tables import Source, open_tables
 from marginkit.warehouse.admission import (
     REASONS,
     admit,
     lacks_parent,
+    newcomers,
     quarantine_of,
     screened,
-    unseen,
 )
 
 
@@ -43,7 +42,7 @@ def append_payments(spark: SparkSession, source: Source, *, target: str) -> Data
     delivery, outputs = tables.raw(PAYMENT.name), (PAYMENT.name, quarantine_of(PAYMENT))
     with (
         Store(spark, target).transaction() as transaction,
-        staged(unseen(delivery, PAYMENT, transaction, *outputs)) as new,
+        newcomers(delivery, PAYMENT, transaction) as new,
         screened(new, PAYMENT, tables, rules) as judged,
     ):
         admit(transaction, PAYMENT, judged, like=new)

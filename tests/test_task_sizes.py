@@ -51,6 +51,7 @@ def largest_task(spark, work) -> float:
         "maintain_live_views",
         "run_end_to_end",
         "setup_warehouse",
+        "stream_ingest_ad_events",
     ],
 )
 def test_a_job_is_exact_with_few_rows_to_a_task(spark, busy, target, name):
@@ -77,3 +78,12 @@ def test_very_many_copies_of_an_event_are_read_as_one_and_fill_no_task(spark, ex
     with measured(spark) as work:
         assert_same_rows(tables.rows("ad_impression"), {tuple(row.values()) for row in events})
     assert largest_task(spark, work) < MOST_ROWS
+
+
+def test_a_batch_with_very_many_copies_of_an_event_is_shuffled_once(spark, export):
+    name, events = "stream_ingest_ad_events", ad_events()
+    folder = export(clean_tables() | {"ad_impression": events + events[:1] * EVENTS})
+    with measured(spark) as work:
+        result = JOBS[name](spark, folder)
+    assert work.rows_shuffled < 1.5 * EVENTS
+    assert_matches_sql(result, definition(name), folder)
