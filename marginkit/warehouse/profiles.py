@@ -2,9 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginkit.operators.combine import union_all
+from marginkit.operators.repeats import drop_repeats
+from marginkit.operators.skew import Sample, tasks_for_input
+from marginkit.session import run_concurrently
 from marginkit.sources.schema import WAREHOUSE_TABLES, TableSpec
 from marginkit.sources.tables import Source, open_tables
 
@@ -31,12 +35,28 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
 
     def profile(spec: TableSpec) -> DataFrame:
+        rows = tables.raw(spec.name)
         columns = [
-            f"""named_struct('table_name', '{spec.name}', 'column_name', '{name}',
-                             'row_count', count(*), 'null_count', count(*) - count({name}),
-                             'distinct_count', count(DISTINCT {name}))"""
-            for name in spec.columns
+            F.struct(
+                F.lit(spec.name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(name)).alias("null_count"),
+                distinct_count.alias("distinct_count"),
+            )
+            for name, distinct_count in _distinct_counts(rows, spec).items()
         ]
-        return tables.raw(spec.name).selectExpr(f"inline(array({', '.join(columns)}))")
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return union_all(profile(spec) for spec in WAREHOUSE_TABLES)
+    return union_all(run_concurrently(spark, profile, WAREHOUSE_TABLES))
+
+
+def _distinct_counts(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """One aggregation holds the values of all columns at once, which only a small table allows."""
+    if not tasks_for_input(rows):
+        return {name: F.count_distinct(name) for name in spec.columns}
+    sample = Sample(rows, spec.name)
+    return {
+        name: drop_repeats(rows.select(name), [name], sample).agg(F.count(name)).scalar()
+        for name in spec.columns
+    }

@@ -52,6 +52,7 @@ def largest_task(spark, work) -> float:
         "run_end_to_end",
         "setup_warehouse",
         "stream_ingest_ad_events",
+        "column_profile",
     ],
 )
 def test_a_job_is_exact_with_few_rows_to_a_task(spark, busy, target, name):
