@@ -88,3 +88,13 @@ def test_a_batch_with_very_many_copies_of_an_event_is_shuffled_once(spark, expor
         result = JOBS[name](spark, folder)
     assert work.rows_shuffled < 1.5 * EVENTS
     assert_matches_sql(result, definition(name), folder)
+
+
+def test_a_refresh_and_its_audit_have_few_rows_to_a_task(spark, busy, target):
+    with measured(spark) as work:
+        for load in ("first", "second"):
+            table = warehouse.refresh_profitability_table(spark, busy, target=target, load=load)
+    assert largest_task(spark, work) < MOST_ROWS
+    expected = f"""SELECT *, estimated_profit AS previous_profit
+        FROM ({definition("monthly_user_profitability")}) WHERE user_account_id IS NOT NULL"""
+    assert_matches_sql(table, expected, busy)
