@@ -105,3 +105,15 @@ def test_a_refresh_and_its_audit_have_few_rows_to_a_task(spark, busy, target):
     expected = f"""SELECT *, estimated_profit AS previous_profit
         FROM ({definition("monthly_user_profitability")}) WHERE user_account_id IS NOT NULL"""
     assert_matches_sql(table, expected, busy)
+
+
+def test_deliveries_of_other_days_are_shuffled_once(spark, export, target):
+    events, half = ad_events(), EVENTS // 2
+    first = export(clean_tables() | {"ad_impression": events[half:EVENTS]})
+    second = export({"ad_impression": events[:half] + events[EVENTS:]})
+    for folder in (first, second):
+        with measured(spark) as work:
+            log = warehouse.load_checked_deliveries(spark, folder, target=target)
+        assert work.rows_shuffled < 1.5 * half
+    expected = [(n, "ad_impression", 2_500, 0, 5_000, 2_500, n * 2_500) for n in (1, 2)]
+    assert_same_rows(log.where("table_name = 'ad_impression'"), expected)
