@@ -11,6 +11,7 @@ from marginkit.functions.money import total
 from marginkit.operators.combine import union_all
 from marginkit.operators.covering import count_covering
 from marginkit.operators.overlaps import count_overlaps
+from marginkit.operators.skew import spread, tasks_for_input
 from marginkit.quality.offenders import (
     free_periods,
     live_periods,
@@ -89,8 +90,9 @@ def check_views(
         ad_revenue.selectExpr(*USER_MONTH, "'revenue' AS view"),
     ]
     is_missing = F.expr(f"cost + revenue > 0 AND (profit = 0 OR {USER} IS NULL)")
+    rows = union_all(tagged)
     by_user = (
-        union_all(tagged)
+        spread(rows, tasks_for_input(rows), *USER_MONTH)
         .groupBy(*USER_MONTH)
         .agg(
             *[F.count_if(F.col("view") == v).alias(v) for v in ("profit", "cost", "revenue")],
