@@ -9,6 +9,8 @@ from marginkit import open_tables
 from marginkit.cli import JOBS
 from marginkit.definitions import definition
 from marginkit.operators import skew
+from marginkit.sources.schema import USER_ACCOUNT
+from marginkit.warehouse.admission import screened_by_schema
 from tests.compare import assert_matches_sql, measured
 from tests.datasets import at, clean_tables, records, write_export
 from tests.test_task_sizes import largest_task
@@ -68,3 +70,18 @@ def test_quality_checks_salt_a_hot_key_in_small_tasks(spark, export):
     with measured(spark) as work:
         assert_matches_sql(JOBS[name](spark, folder), definition(name), folder)
     assert largest_task(spark, work) < ACCOUNTS
+
+
+def test_a_load_finds_shared_unique_values_in_small_tasks(spark, export, clean):
+    accounts = many_accounts()["user_account"][5:]
+    accounts[0]["email"], accounts[2]["username"] = accounts[1]["email"], "u1"
+    rows = open_tables(spark, export({"user_account": accounts + accounts[:9]})).raw("user_account")
+
+    def rejected(stored) -> set[int]:
+        with screened_by_schema(rows, USER_ACCOUNT, open_tables(spark, stored)) as screened:
+            return {row.user_account_id for row in screened.where("size(reasons) > 0").collect()}
+
+    with measured(spark) as work:
+        assert rejected({"user_account": rows.limit(0)}) == {100, 101}
+    assert largest_task(spark, work) < MOST_ROWS
+    assert rejected(clean) == {100, 101, 102}
