@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.money import USER_MONTH_AMOUNT
 from marginkit.operators.combine import union_all
+from marginkit.operators.skew import spread, tasks_for_rows
 from marginkit.sources.schema import EVENT_TABLES, USER, TableSpec
 from marginkit.sources.scratch import staged
 from marginkit.sources.store import Layout, Store, Transaction
@@ -136,8 +137,10 @@ def _add_totals(
     months = [*added.agg(F.collect_set("month_ref")).first()[0], *stale]
     stored = transaction.read(PROFITABILITY_TABLE, months)
     is_sound = ~F.col("month_ref").isin(stale)
+    tasks = tasks_for_rows(transaction.spark, stored.count() + added.count())
     restated = (
         union_all([stored.withColumns({m: F.when(is_sound, F.col(m)) for m in _MEASURES}), added])
+        .transform(spread, tasks, *USER_MONTH)
         .groupBy(*USER_MONTH)
         .agg(
             *[F.sum(name).alias(name) for name in _MEASURES],
@@ -148,4 +151,4 @@ def _add_totals(
         .withColumn("written_by_load", F.lit(load))
         .select(*[F.col(name).cast(kind) for name, kind in _COLUMNS.items()])
     )
-    transaction.replace_months(PROFITABILITY_TABLE, restated, months)
+    transaction.replace_months(PROFITABILITY_TABLE, restated, months, tasks)

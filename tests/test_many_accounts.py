@@ -4,8 +4,9 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from marginkit import open_tables
+from marginkit import Store, open_tables, warehouse
 from marginkit.cli import JOBS
 from marginkit.definitions import definition
 from marginkit.operators import skew
@@ -85,3 +86,10 @@ def test_a_load_finds_shared_unique_values_in_small_tasks(spark, export, clean):
         assert rejected({"user_account": rows.limit(0)}) == {100, 101}
     assert largest_task(spark, work) < MOST_ROWS
     assert rejected(clean) == {100, 101, 102}
+
+
+def test_a_refresh_writes_a_large_month_from_several_tasks(spark, crowd, target):
+    warehouse.refresh_profitability_table(spark, crowd, target=target)
+    stored = Store(spark, target).read("monthly_user_profitability")
+    (largest,) = stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()
+    assert largest < 1.5 * ROWS_PER_TASK
