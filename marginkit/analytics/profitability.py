@@ -16,7 +16,7 @@ from marginkit.operators.calendar import (
     trim_to_active,
 )
 from marginkit.operators.combine import union_all
-from marginkit.operators.skew import slice_count
+from marginkit.operators.skew import slice_count, spread, tasks_for_sums
 from marginkit.sources.schema import USER
 from marginkit.sources.tables import Source, Tables, open_tables
 from marginkit.views.monthly import PROFIT_COLUMNS, user_month_totals, with_profit
@@ -105,8 +105,9 @@ def revenue_and_cost_per_plan(
     Every user-month goes to exactly one plan, or to `Unattributed`, so the plans add up to the
     totals of `monthly_user_profitability`.
     """
+    tables = open_tables(spark, source)
     return (
-        _profit_with_plan(open_tables(spark, source), costs)
+        _profit_with_plan(user_month_totals(tables), tables, costs)
         .groupBy("month_ref", "plan_name")
         .agg(
             F.count("*").alias("users"),
@@ -127,11 +128,15 @@ def top_loss_making_users(
     """The `k` users who lose the most money on each plan in each month.
 
     The users are first ranked within shares of a plan, so the free plan's never meet in one task.
+    A share is the users that one task has summed, which thus passes on only its own worst.
     """
-    group, share = ["month_ref", "plan_name"], F.hash(USER) % slice_count(spark)
+    tables = open_tables(spark, source)
+    totals = user_month_totals(tables)
+    group = ["month_ref", "plan_name"]
+    share = F.pmod(F.hash(USER), tasks_for_sums(totals) or slice_count(spark))
     worst_first = Window.partitionBy(*group).orderBy("estimated_profit", USER)
     return (
-        _profit_with_plan(open_tables(spark, source), costs)
+        _profit_with_plan(totals, tables, costs)
         .where(F.col(USER).isNotNull() & (F.col("estimated_profit") < 0))
         .withColumn("rank_in_share", F.row_number().over(worst_first.partitionBy(*group, share)))
         .where(F.col("rank_in_share") <= k)
@@ -222,9 +227,11 @@ def cohort_lifetime_value(
     """
     tables = open_tables(spark, source)
     accounts = tables.rows("user_account").select(USER, month_of("created_date").alias("cohort"))
+    totals = user_month_totals(tables)
+    tasks = tasks_for_sums(totals)
     earned = (
-        with_profit(user_month_totals(tables), costs)
-        .join(accounts, USER)
+        with_profit(spread(totals, tasks, USER), costs)
+        .join(spread(accounts, tasks, USER), USER)
         .groupBy("cohort", "month_ref")
         .agg(*_sums("revenue", "profit"))
     )
@@ -246,8 +253,8 @@ def cohort_lifetime_value(
     )
 
 
-def _profit_with_plan(tables: Tables, costs: CostModel) -> DataFrame:
-    attributed = with_attributed_plan(user_month_totals(tables), tables)
+def _profit_with_plan(totals: DataFrame, tables: Tables, costs: CostModel) -> DataFrame:
+    attributed = with_attributed_plan(totals, tables)
     return with_profit(attributed, costs).fillna({"plan_name": UNATTRIBUTED})
 
 

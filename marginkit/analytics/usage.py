@@ -11,8 +11,10 @@ from marginkit.functions.dates import day_of
 from marginkit.functions.money import EXACT_COST, ratio, total
 from marginkit.operators.calendar import fill_idle_periods, share_of_total, trim_to_active
 from marginkit.operators.combine import union_all
+from marginkit.operators.grouping import deal, reduce_by
 from marginkit.operators.ranking import exact_percentiles
-from marginkit.sources.schema import AD_IMPRESSION, AI_REQUEST, PAYMENT, USER, TableSpec
+from marginkit.operators.skew import tasks_for_input
+from marginkit.sources.schema import AD_IMPRESSION, AI_REQUEST, PAYMENT, SPECS, USER, TableSpec
 from marginkit.sources.scratch import stage
 from marginkit.sources.tables import Source, Tables, open_tables
 
@@ -30,22 +32,19 @@ _ACTIVE_WITHIN_DAYS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
 def account_usage(tables: Tables, activities: Collection[str] = tuple(_USAGE)) -> DataFrame:
     """Each account's all-time totals of documents and of AI requests, or of one of the two.
 
-    The tables meet in one aggregation and not in joins, so a busy account is reduced before the
-    shuffle.
+    The tables meet in one aggregation and not in joins, so a busy account is reduced before its
+    rows are brought together.
     """
-    parts, totals = [tables.rows("user_account").selectExpr(USER, "true AS has_account")], []
+    parts = [tables.rows("user_account").selectExpr(USER, "1 AS accounts")]
     for table in activities:
         count, total_size, size = _USAGE[table]
-        rows = tables.rows(table, USER, size)
-        parts.append(rows.selectExpr(USER, f"1 AS {count}", f"{size} AS {total_size}"))
-        totals += [total(name).alias(name) for name in (count, total_size)]
-    return (
-        union_all(parts)
-        .groupBy(USER)
-        .agg(F.max("has_account").alias("has_account"), *totals)
-        .where("has_account")
-        .drop("has_account")
-    )
+        spec = SPECS[table]
+        rows = tables.dealt_once(table, tables.raw(table).select(*spec.key, USER, size))
+        if tables.has_repeats and not spec.event_time:
+            rows = deal(rows, tasks_for_input(rows), F.xxhash64(*spec.key))
+        measures = {count: F.lit(1), total_size: F.col(size)}
+        parts.append(rows.withColumns(measures).drop(*spec.key, size))
+    return reduce_by(parts, [USER], total).where("accounts > 0").drop("accounts")
 
 
 def usage_segments(spark: SparkSession, source: Source) -> DataFrame:

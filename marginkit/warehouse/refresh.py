@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marginkit.assumptions import DEFAULT_COSTS, CostModel
 from marginkit.functions.money import USER_MONTH_AMOUNT
 from marginkit.operators.combine import union_all
+from marginkit.operators.grouping import TASK
 from marginkit.operators.skew import spread, tasks_for_rows
 from marginkit.sources.schema import EVENT_TABLES, USER, TableSpec
 from marginkit.sources.scratch import staged
@@ -96,8 +97,9 @@ def _load(
     progress["marks"] |= _highest_ids(arrived)
     if progress["marks"] == marks and not stale:
         return False
-    recounted = [_measures(earlier).where(F.col("month_ref").isin(stale))] if stale else []
-    with staged(sum_by_user_month(_measures(arrived), *recounted)) as added:
+    is_stale = F.col("month_ref").isin(stale)
+    recounted = [part.where(is_stale) for part in _measures(earlier)] if stale else []
+    with staged(sum_by_user_month(*_measures(arrived), *recounted)) as added:
         _add_totals(transaction, added, stale, progress["loads"] + 1, costs)
     return True
 
@@ -109,15 +111,22 @@ def _events_where(tables: Tables, condition: Callable[[TableSpec], Column]) -> T
     return chosen
 
 
-def _measures(tables: Tables) -> DataFrame:
+def _measures(tables: Tables) -> list[DataFrame]:
     """What each event adds to its user's month, and to that month's checksum."""
-    measures = union_all(event_measures(tables)).where(F.col(USER).isNotNull()).fillna(0)
-    return measures.withColumn("checksum", F.xxhash64(*measures.columns).cast("decimal(20,0)"))
+    parts = [part.where(F.col(USER).isNotNull()) for part in event_measures(tables)]
+    kinds = union_all(parts).drop(TASK, *USER_MONTH).dtypes
+    zeros = {name: F.lit(0).cast(kind) for name, kind in kinds}
+
+    def checksum(part: DataFrame) -> Column:
+        own = {name: F.coalesce(name, zeros[name]) for name in part.columns if name in zeros}
+        return F.xxhash64(*USER_MONTH, *(zeros | own).values()).cast("decimal(20,0)")
+
+    return [part.withColumn("checksum", checksum(part)) for part in parts]
 
 
 def _stale_months(transaction: Transaction, earlier: Tables) -> list[date]:
     loaded = transaction.read(PROFITABILITY_TABLE).select("month_ref", -F.col("checksum"))
-    both = _measures(earlier).select("month_ref", "checksum").union(loaded)
+    both = union_all(_measures(earlier)).select("month_ref", "checksum").union(loaded)
     differences = both.groupBy("month_ref").agg(F.sum("checksum").alias("difference"))
     return [month for month, _ in differences.where("difference != 0").collect()]
 

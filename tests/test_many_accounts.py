@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginkit import Store, open_tables, warehouse
+from marginkit.analytics import profitability, usage
 from marginkit.cli import JOBS
 from marginkit.definitions import definition
 from marginkit.operators import skew
 from marginkit.sources.schema import USER_ACCOUNT
+from marginkit.sources.scratch import stage
 from marginkit.warehouse.admission import screened_by_schema
-from tests.compare import assert_matches_sql, measured
+from tests.compare import assert_matches_sql, assert_same_rows, measured
 from tests.datasets import at, clean_tables, records, write_export
 from tests.test_task_sizes import largest_task
 
@@ -93,3 +95,53 @@ def test_a_refresh_writes_a_large_month_from_several_tasks(spark, crowd, target)
     stored = Store(spark, target).read("monthly_user_profitability")
     (largest,) = stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()
     assert largest < 1.5 * ROWS_PER_TASK
+
+
+def test_cohorts_meet_their_monthly_totals_in_small_tasks(spark, crowd, monkeypatch):
+    totals = stage(profitability.user_month_totals(open_tables(spark, crowd)))
+    monkeypatch.setattr(profitability, "user_month_totals", lambda tables: totals)
+    assert_exact_in_small_tasks(spark, "cohort_lifetime_value", crowd)
+
+
+def test_a_refresh_sums_in_small_tasks_and_keeps_its_checksums(spark, crowd, target, monkeypatch):
+    with measured(spark) as work:
+        warehouse.refresh_profitability_table(spark, crowd, target=target, load="first")
+    assert largest_task(spark, work) < MOST_ROWS
+    written = Store(spark, target).snapshot().folders("monthly_user_profitability")
+    monkeypatch.undo()
+    table = warehouse.refresh_profitability_table(spark, crowd, target=target, load="second")
+    assert Store(spark, target).snapshot().folders("monthly_user_profitability") == written
+    expected = f"""SELECT *, estimated_profit AS previous_profit
+        FROM ({definition("monthly_user_profitability")}) WHERE user_account_id IS NOT NULL"""
+    assert_matches_sql(table, expected, crowd)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cohort_lifetime_value",
+        "monthly_user_profitability",
+        "revenue_and_cost_per_user",
+        "monthly_company_profit",
+        "revenue_and_cost_per_plan",
+        "top_loss_making_users",
+    ],
+)
+def test_a_report_on_many_accounts_is_exact_in_small_tasks(spark, crowd, name):
+    assert_exact_in_small_tasks(spark, name, crowd)
+
+
+def test_the_payments_of_one_account_fill_no_task(spark, export):
+    tables = many_accounts()
+    for subscription in tables["user_subscription"]:
+        subscription["user_account_id"] = 1
+    assert_exact_in_small_tasks(spark, "monthly_company_profit", export(tables))
+
+
+def test_segments_sum_the_usage_of_accounts_in_small_tasks(spark, crowd):
+    with measured(spark) as work:
+        totals = usage.account_usage(open_tables(spark, crowd)).where("user_account_id >= 100")
+        assert_same_rows(totals, [(n, 1, n, 1, n) for n in range(100, 100 + ACCOUNTS)])
+    assert largest_task(spark, work) < MOST_ROWS
+    name = "profitability_per_segment"
+    assert_matches_sql(JOBS[name](spark, crowd), definition(name), crowd)
