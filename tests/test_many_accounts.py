@@ -1,5 +1,6 @@
 """Joins and sums by account are shared among tasks even if the session asks for just one."""
 
+import re
 from datetime import timedelta
 from decimal import Decimal
 
@@ -14,7 +15,7 @@ from marginkit.operators import skew
 from marginkit.sources.schema import USER_ACCOUNT
 from marginkit.sources.scratch import stage
 from marginkit.warehouse.admission import screened_by_schema
-from tests.compare import assert_matches_sql, assert_same_rows, measured
+from tests.compare import assert_matches_sql, assert_same_rows, measured, plan_of
 from tests.datasets import at, clean_tables, records, write_export
 from tests.test_task_sizes import largest_task
 
@@ -145,3 +146,16 @@ def test_segments_sum_the_usage_of_accounts_in_small_tasks(spark, crowd):
     assert largest_task(spark, work) < MOST_ROWS
     name = "profitability_per_segment"
     assert_matches_sql(JOBS[name](spark, crowd), definition(name), crowd)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cohort_lifetime_value",
+    ],
+)
+def test_a_report_shared_out_by_account_is_exact_on_awkward_rows(spark, awkward, name, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    result = JOBS[name](spark, awkward)
+    assert re.search(r"\(user_account_id#\w+, \d+\), REPARTITION_BY_NUM", plan_of(result))
+    assert_matches_sql(result, definition(name), awkward)
